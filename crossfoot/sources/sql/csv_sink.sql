@@ -1,0 +1 @@
+SELECT * FROM journal_entries
