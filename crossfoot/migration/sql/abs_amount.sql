@@ -1,0 +1,2 @@
+-- uses: journal_lines
+SELECT *, abs(amount) AS magnitude FROM journal_lines

@@ -1,0 +1,2 @@
+-- uses: validate_balances
+SELECT * FROM validate_balances
