@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.defaults import SEED, THRESHOLD_PCT, YEAR
@@ -89,14 +89,19 @@ def frequent_magnitudes(journal: DataFrame, one_in: int = 1000) -> DataFrame:
         journal.where(F.col("amount") != 0)
         .select(F.abs("amount").alias("magnitude"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(magnitude, {_COUNTERS}) AS sketch"))
-        .agg(F.sum("lines").alias("total_lines"), F.expr(f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch"))
-        .where(F.isnotnull("total_lines"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {_COUNTERS})) AS (magnitude, approx_count)", "total_lines")
+        .agg(F.count("*").alias("lines"), _top_k("accumulate", "magnitude").alias("sketch"))
+        # Merging no sketches is an error. Unlike a global aggregate, this one has no row without input.
+        .groupBy(F.lit(True))
+        .agg(F.sum("lines").alias("total_lines"), _top_k("combine", "sketch").alias("sketch"))
+        .select(F.inline(_top_k("estimate", "sketch")).alias("magnitude", "approx_count"), "total_lines")
         .where(F.col("approx_count") * one_in >= F.col("total_lines"))
     )
 
 
+def _top_k(step: str, column: str) -> Column:
+    return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(_COUNTERS))
+
+
 def estimate_gate(
     journal: DataFrame,
     accounts: DataFrame,

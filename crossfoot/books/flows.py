@@ -8,6 +8,7 @@ from crossfoot.migration.balances import identified, of_transactions, without_tr
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.operators.page_rank import page_rank
+from crossfoot.session import shuffle_partitions
 
 # Transactions with more lines than this are cut into tiles of about this many accounts per side.
 _TILE_SIZE = 256
@@ -88,7 +89,7 @@ def _tiles(lines: DataFrame, tile_size: int) -> DataFrame:
     receivers = blocks(parties.where(receives), "receivers", "column", "row").drop("received")
     tile = ["transaction_id", "row", "column"]
     # A tile is few bytes but much work, so the number of tasks is fixed rather than left to its size.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(lines.sparkSession)
     tiles = senders.repartition(tasks, *tile).join(receivers.repartition(tasks, *tile).hint("merge"), tile)
     return tiles.select("transaction_id", "senders", "receivers", "received")
 

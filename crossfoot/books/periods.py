@@ -97,8 +97,10 @@ def age_open_items(clean_lines: DataFrame, year: int = YEAR) -> DataFrame:
     open_amount = F.abs(debits - credits)
     open_up_to = [F.lit(0), *(F.least(larger_side[band], open_amount) for band in range(len(_AGE_BANDS)))]
     return (
-        clean_lines.groupBy("account_number")
-        .agg(up_to_each_age("debit_amount").alias("debits"), up_to_each_age("credit_amount").alias("credits"))
+        clean_lines.groupBy("account_number", "transaction_date")
+        .agg(F.sum("debit_amount").alias("debits"), F.sum("credit_amount").alias("credits"))
+        .groupBy("account_number")
+        .agg(up_to_each_age("debits").alias("debits"), up_to_each_age("credits").alias("credits"))
         .where(debits != credits)
         .select(
             "account_number",

@@ -25,7 +25,7 @@ def year_trial_balance(journal: DataFrame, accounts: DataFrame, year: int = YEAR
     """
     lines = identified(journal)
     movements = (
-        without_transactions(with_day(lines), differences(lines))
+        with_day(without_transactions(lines, differences(lines)))
         .groupBy("account_number")
         .agg(total("amount", F.year("day") < year).alias("opening_balance"), *side_totals(in_year(year)))
     )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 # The period of lines that have no readable day.
 UNDATED = "undated"
 
+_DATE = r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])-[0-3]\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
-_DATE_WITH_TIME = rf"^\d{{4}}-\d\d-\d\d[ T]{_CLOCK}{_ZONE}?\z"
+_ISO = rf"^{_DATE}(?:[ T]{_CLOCK}{_ZONE}?)?\z"
 
 # All-digit date forms that the lenient reading tries, in order: month first before day first.
 _Y, _M, _D = r"(?<y>(?!0000)\d{4})", r"(?<m>\d\d?)", r"(?<d>\d\d?)"
@@ -29,29 +30,12 @@ def iso_day(text: Column) -> Column:
     Readable text is exactly `yyyy-MM-dd`, optionally followed by a space or `T`, then
     `HH:mm[:ss[.digits]]` and optionally `Z` or an offset of at most 18 hours.
     """
-    # Spark's cast also takes "2024", "2024-3-5" and padded text. Pinning both dashes and the last
-    # digit rules those out, so plain dates, the great majority, never meet a regular expression.
-    is_full_date = (
-        (F.substring(text, 5, 1) == "-")
-        & (F.substring(text, 8, 1) == "-")
-        & F.substring(text, 10, 1).between("0", "9")
-        & ~text.startswith("0000")
-    )
-    local_day = F.when(is_full_date, F.substring(text, 1, 10).try_cast("date"))
-    shift = F.when(F.octet_length(text) == 10, 0).when(text.rlike(_DATE_WITH_TIME), _days_to_utc(text))
-    return F.date_add(local_day, shift)
-
-
-def _days_to_utc(text: Column) -> Column:
-    """-1, 0 or 1: how far the zone offset at the end of a date with a time moves its day."""
-
-    def minutes_at(position: int) -> Column:
-        hours, minutes = (F.substring(text, at, 2).try_cast("int") for at in (position, position + 3))
-        return hours * 60 + minutes
-
-    sign = F.substring(text, -6, 1)
-    offset = F.when(sign == "+", 1).when(sign == "-", -1) * minutes_at(-5)
-    return F.coalesce(F.floor((minutes_at(12) - offset) / (24 * 60)).cast("int"), F.lit(0))
+    has_offset = (F.octet_length(text) > 16) & F.substring(text, -6, 1).isin("+", "-")
+    # Spark reads an offset only after seconds. Those cannot change the day, so any will do.
+    moment = F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, -6, 6)).try_cast("timestamp")
+    day = F.when(has_offset, utc_day(moment)).otherwise(text.try_cast("date"))
+    # The casts alone would also take "2024", "2024-3-5", padding and trailing words.
+    return F.when(text.rlike(_ISO), day)
 
 
 def lenient_readings(text: Column) -> dict[str, Column]:

@@ -17,7 +17,7 @@ def control_totals(journal: DataFrame, accounts: DataFrame, year: int = YEAR) ->
     plus unbalanced plus migrated.
     """
     groups = (
-        with_listed(with_day(journal), differences(journal))
+        with_day(with_listed(journal, differences(journal)))
         .groupBy("account_number", in_year(year).alias("in_year"), "is_listed")
         .agg(F.count("*").alias("lines"), total("amount").alias("amount"))
         .join(accounts.groupBy("account_number").count(), "account_number", "left")

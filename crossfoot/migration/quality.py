@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crossfoot.defaults import THRESHOLD_PCT, YEAR
 from crossfoot.errors import QualityGateError
 from crossfoot.functions.dates import month_text, utc_day
-from crossfoot.functions.money import percentage
-from crossfoot.migration.balances import differences, with_listed, without_transactions
+from crossfoot.functions.money import percentage, total
+from crossfoot.migration.balances import differences, without_transactions
 from crossfoot.migration.transform import FLAG, annotate, in_year, is_valid, transform
 from crossfoot.schemas import require_columns
 
@@ -35,7 +35,9 @@ def clean(transformed: DataFrame, listed: DataFrame) -> DataFrame:
 
 def migrated_lines(journal: DataFrame, accounts: DataFrame, year: int = YEAR) -> DataFrame:
     """The migrated ledger: the valid lines of all transactions that balance in the raw journal."""
-    return clean(transform(journal, accounts, year), differences(journal))
+    # Excluding first means that, if lines have to be shuffled, they are still narrow.
+    balanced = without_transactions(journal, differences(journal))
+    return flagged(transform(balanced, accounts, year), valid=True).drop(FLAG)
 
 
 def with_verdict(counts: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
@@ -53,10 +55,22 @@ def gate_figures(transformed: DataFrame, listed: DataFrame, threshold_pct: float
     Valid lines of listed transactions are neither invalid nor clean, so imbalance never fails the gate.
     """
     _check_columns(transformed, listed)
-    counts = with_listed(transformed.select("transaction_id", FLAG), listed).agg(
-        F.count("*").alias("total_records"),
-        F.count_if(F.col(FLAG) == 0).alias("invalid_records"),
-        F.count_if((F.col(FLAG) == 1) & ~F.col("is_listed")).alias("valid_records"),
+    marks = listed.select("transaction_id", F.lit(True).alias("is_listed"))
+    counts = (
+        transformed.select("transaction_id", FLAG)
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(
+            F.count_if(F.isnull("is_listed")).alias("lines"),
+            F.count_if(F.col(FLAG) == 0).alias("invalid"),
+            F.count_if(F.col(FLAG) == 1).alias("valid"),
+            F.some("is_listed").alias("is_listed"),
+        )
+        .agg(
+            total("lines").alias("total_records"),
+            total("invalid").alias("invalid_records"),
+            total("valid", F.isnull("is_listed")).alias("valid_records"),
+        )
     )
     return with_verdict(counts, threshold_pct)
 
@@ -78,6 +92,11 @@ class Gate:
         figures = gate_figures(transformed, listed, threshold_pct).first()
         return cls(**figures.asDict(), threshold_pct=threshold_pct)
 
+    @property
+    def has_report(self) -> bool:
+        """Whether a report is due: not after a failed gate, and not for an empty journal."""
+        return self.passed and self.total_records > 0
+
     def enforce(self) -> None:
         """Raise `QualityGateError` unless the gate passed."""
         if not self.passed:

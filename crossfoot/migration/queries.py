@@ -78,13 +78,14 @@ def quality_gate(spark: SparkSession, data_dir: str, threshold_pct: float = THRE
 def migration_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Gate the written transformed lines, then write the text report; no rows if there is none."""
     folder = work_folder(spark, work_dir)
-    transformed = checkpoint(transform_journal(spark, data_dir, folder))
+    transformed = transform_journal(spark, data_dir, folder)
     unbalanced = checkpoint(unbalanced_transactions(spark, data_dir))
     validation = write_csv(balances.shortlist(unbalanced), f"{folder}/validation")
     gate = quality.Gate.measure(transformed, unbalanced)
-    if write_report(gate, quality.clean(transformed, unbalanced), validation, f"{folder}/report"):
-        return read_report(spark, f"{folder}/report")
-    return spark.createDataFrame([], REPORT_SCHEMA)
+    if not gate.has_report:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    write_report(gate, checkpoint(quality.clean(transformed, unbalanced)), validation, f"{folder}/report")
+    return read_report(spark, f"{folder}/report")
 
 
 def quality_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,13 +55,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("line") != "").select("section", "line")
 
 
-def write_report(gate: Gate, clean_lines: DataFrame, validation: DataFrame, path: str) -> bool:
-    """Write the title, the gate's figures, the clean lines and the validation list.
-
-    Returns whether there is a report: a failed gate or an empty journal has none.
-    """
-    if not gate.passed or not gate.total_records:
-        return False
+def write_report(gate: Gate, clean_lines: DataFrame, validation: DataFrame, path: str) -> None:
+    """Write the title, the gate's figures, the clean lines and the validation list."""
     migrated = render_table(clean_lines)
     listed = render_table(validation.select(*VALIDATION_COLUMNS).orderBy("transaction_id"))
     sections = [
@@ -75,4 +70,3 @@ def write_report(gate: Gate, clean_lines: DataFrame, validation: DataFrame, path
         listed.body,
     ]
     write_sections(clean_lines.sparkSession, sections, path)
-    return True

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfoot.operators.lineage import checkpoint
+from crossfoot.session import shuffle_partitions
 
 # Session setting: the most uncompressed bytes that `lookup` broadcasts.
 BROADCAST_LIMIT = "spark.crossfoot.broadcastLimitBytes"
@@ -23,6 +24,8 @@ _MAX_HOT_KEYS = 100_000
 # A stream cannot be sampled ahead, so each of its keys gets this many salts.
 _STREAM_SALTS = 32
 
+SALT = "_salt"
+
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
@@ -63,43 +66,34 @@ def lookup(
     if fits:
         return join_on(lines, F.broadcast(table), keys, how, null_safe=null_safe, where=where)
     if lines.isStreaming:
-        return join_streams(lines, table, keys, how, null_safe=null_safe, where=where)
-    hot_keys = F.broadcast(_hot_keys(lines, keys))
-    lines, table = (join_on(rows, hot_keys, keys, "left", null_safe=True) for rows in (lines, table))
-    return _join_salted(lines, table.hint("merge"), keys, how, F.coalesce("_salts", F.lit(1)), null_safe, where)
+        lines, table = salt_all_keys(lines, table)
+    else:
+        lines, table = _salt_hot_keys(lines, table, keys)
+    return join_on(lines, table, [*keys, SALT], how, null_safe=null_safe, where=where).drop(SALT)
 
 
-def join_streams(
-    lines: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: JoinType,
-    *,
-    null_safe: bool = False,
-    where: Column | None = None,
-) -> DataFrame:
-    """Join a stream of lines to a much smaller table or stream. Any key may become hot, so all are salted."""
-    return _join_salted(lines, table, keys, how, F.lit(_STREAM_SALTS), null_safe, where)
+def salt_all_keys(lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add `SALT`, a further join key, to a stream of lines and to a much smaller table or stream."""
+    salt = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), F.lit(_STREAM_SALTS))
+    return lines.withColumn(SALT, salt), _copy_per_salt(table, F.lit(_STREAM_SALTS))
 
 
-def _join_salted(
-    lines: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: JoinType,
-    salts: Column,
-    null_safe: bool,
-    where: Column | None,
-) -> DataFrame:
+def _salt_hot_keys(lines: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    hot_keys = F.broadcast(_hot_keys(lines, keys))
+    lines, table = (join_on(rows, hot_keys, keys, "left", null_safe=True) for rows in (lines, table))
+    salts = F.coalesce("_salts", F.lit(1))
     # The input partition parts identical lines too, and unlike a random salt it is the same on a retry.
-    lines = lines.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return join_on(lines, table, [*keys, "_salt"], how, null_safe=null_safe, where=where).drop("_salt")
+    lines = lines.withColumn(SALT, F.spark_partition_id() % salts)
+    return lines.drop("_salts"), _copy_per_salt(table, salts).drop("_salts").hint("merge")
+
+
+def _copy_per_salt(table: DataFrame, salts: Column) -> DataFrame:
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _hot_keys(lines: DataFrame, keys: list[str]) -> DataFrame:
     """The most frequent keys, with how many salts each needs. The sample steers the work, not the result."""
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(lines.sparkSession)
     salts = F.least(F.ceil(F.col("_hits") / _HITS_PER_SALT), F.lit(4 * partitions)).cast("int")
     return checkpoint(
         lines.sample(_SAMPLE_FRACTION, seed=0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.money import or_zero
 from crossfoot.operators.joins import join_on, lookup
 from crossfoot.operators.lineage import checkpoint
+from crossfoot.session import shuffle_partitions
 
 # Bands of values per factor of e; each band is about 3 percent wide.
 _BANDS_PER_UNIT = 32
@@ -30,6 +31,11 @@ def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    # Left to itself, a window would hash the slices, and give some tasks several and others none.
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
+
 def _with_carry(sliced: DataFrame, carries: DataFrame, by: Sequence[str]) -> DataFrame:
     return join_on(sliced, F.broadcast(carries), ["_slice", *by], "left", null_safe=True)
 
@@ -50,7 +56,7 @@ def running_totals(
         .dropna(how="all", subset=[f"_before_{name}" for name in sums])
     )
     so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+    local = _task_per_slice(sliced).withColumns({name: F.sum(sums[name]).over(so_far) for name in sums})
     return _with_carry(local, carries, by).select(
         *rows.columns, *((or_zero(name) + or_zero(f"_before_{name}")).alias(name) for name in sums)
     )
@@ -70,7 +76,8 @@ def with_next(rows: DataFrame, by: Sequence[str], key: str, name: str) -> DataFr
         .withColumn("_after", F.lead("_after").over(Window.partitionBy(*by).orderBy("_slice")))
         .dropna(subset="_after")
     )
-    local = sliced.withColumn(name, F.lead(key).over(Window.partitionBy("_slice", *by).orderBy(key)))
+    in_slice = Window.partitionBy("_slice", *by).orderBy(key)
+    local = _task_per_slice(sliced).withColumn(name, F.lead(key).over(in_slice))
     return _with_carry(local, carries, by).select(*rows.columns, F.coalesce(name, "_after").alias(name))
 
 

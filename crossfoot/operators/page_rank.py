@@ -41,7 +41,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     state = checkpoint(nodes.select("source", *(F.lit(1.0).alias(name) for name in _ITERATES)))
     if state.isEmpty():
         return state.select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
-    fits = fits_broadcast(state)
+    if fits := fits_broadcast(state):
+        # Laid out by target, the steps need no shuffle. No node has more links in than the state has rows.
+        shares = shares.repartition("target")
     for _ in range(_MAX_CYCLES):
         for _ in range(_STEPS):
             flows = lookup(shares, state, "source", "inner", fits=fits)

@@ -194,16 +194,15 @@ class Migration:
         self.write("summary", balances.summary(journal, accounts, self.settings.year))
 
     def _gate_and_report(self) -> None:
-        # The lines are needed four times, and a checkpoint is much cheaper to read than CSV.
-        transformed = checkpoint(self.output("transformed"))
-        validation = self.output("validation")
+        transformed, validation = self.output("transformed"), self.output("validation")
         excluded = validation if self.settings.exclude_only_listed else self.output("unbalanced")
         gate = quality.Gate.measure(transformed, excluded, self.settings.threshold_pct)
         self._facts["gate"] = asdict(gate)
         gate.enforce()
-        clean_lines = quality.clean(transformed, excluded)
+        clean_lines = checkpoint(quality.clean(transformed, excluded))
         self.write("clean", clean_lines)
-        write_report(gate, clean_lines, validation, f"{self.folder}/report")
+        if gate.has_report:
+            write_report(gate, clean_lines, validation, f"{self.folder}/report")
 
 
 def migrate_csv(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crossfoot.defaults import YEAR
 from crossfoot.migration.quality import flagged
 from crossfoot.migration.transform import transform
-from crossfoot.operators.joins import join_streams
+from crossfoot.operators.joins import SALT, join_on, salt_all_keys
 from crossfoot.sources.store import Table
-from crossfoot.streaming.runner import Stream, append_once, cached
+from crossfoot.streaming.runner import Stream, append_once
 
 
 def transform_arriving_lines(
@@ -19,9 +19,8 @@ def transform_arriving_lines(
     """Transform each line as it arrives, and append it to the valid or the invalid table."""
 
     def store_batch(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            append_once(valid, flagged(batch, valid=True), tag)
-            append_once(invalid, flagged(batch, valid=False), tag)
+        append_once(valid, flagged(batch, valid=True), tag)
+        append_once(invalid, flagged(batch, valid=False), tag)
 
     return Stream(transform(journal, accounts, year), store_batch)
 
@@ -51,5 +50,5 @@ def hold_rejected_lines(journal: DataFrame, reviews: DataFrame, holds: Table, wi
     rejections = reviews.where("is_rejected").select("transaction_id", "review_id", "reviewed_at")
     waited = F.unix_micros("reviewed_at") - F.unix_micros("posted_at")
     in_time = waited.between(0, within_hours * 3_600_000_000)
-    held = join_streams(lines, rejections, ["transaction_id"], "inner", where=in_time)
+    held = join_on(*salt_all_keys(lines, rejections), ["transaction_id", SALT], "inner", where=in_time)
     return Stream(held.select("review_id", *lines.columns, "reviewed_at"), partial(append_once, holds))

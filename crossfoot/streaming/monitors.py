@@ -12,6 +12,7 @@ from crossfoot.migration import balances
 from crossfoot.migration.quality import with_verdict
 from crossfoot.migration.transform import annotate, is_valid
 from crossfoot.operators.joins import join_on
+from crossfoot.schemas import JOURNAL_COLUMNS
 from crossfoot.sources.store import Table
 from crossfoot.streaming.runner import Stream, append_once, cached
 
@@ -77,7 +78,7 @@ def watch_summary(
                 summary.replace(_next_summary(summary, shares, arrived), tag)
             append_once(shares, arrived, tag)
 
-    return Stream(journal, store_batch)
+    return Stream(journal.select(*JOURNAL_COLUMNS), store_batch)
 
 
 def _counted(shares: DataFrame) -> DataFrame:

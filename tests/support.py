@@ -1,10 +1,11 @@
 """Building small inputs and comparing results."""
 
 import datetime
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,11 +13,21 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from crossfoot.operators.joins import BROADCAST_LIMIT
 from crossfoot.schemas import EXPORT_TABLES
 
+# Settings under which small tables take the paths of large ones: no table is small enough to
+# broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def sample_export(scale: str) -> str:
     """The folder of a supplied export, such as "sf0.001"."""
@@ -97,6 +108,18 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """The sizes of the partitions that hold rows."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""
