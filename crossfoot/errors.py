@@ -13,6 +13,10 @@ class MissingTableError(CrossfootError, LookupError):
     """A stored table was read before any write to it had finished, or after it was dropped."""
 
 
+class OccupiedFolderError(CrossfootError, FileExistsError):
+    """An output was not written, because overwriting its folder would destroy other files."""
+
+
 class LoadError(CrossfootError, ValueError):
     """A delivery cannot be loaded. The stored tables are as they were."""
 

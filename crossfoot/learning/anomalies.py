@@ -9,90 +9,104 @@ from pyspark.sql import functions as F
 from crossfoot.functions.dates import utc_day, utc_hour
 from crossfoot.migration.balances import identified
 from crossfoot.migration.transform import chart_numbers, with_chart, with_day
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import fits_broadcast, lookup
 from crossfoot.operators.lineage import checkpoint
 
 # Imagined further sightings per context, so that nothing looks certain in a context seen only twice.
 _DOUBT = 4
 
+# The accounts that stand for a transaction's combination, however many lines it has.
+_PAIRINGS = (
+    ("largest_debit", "largest_credit"),
+    ("largest_debit", "smallest_credit"),
+    ("smallest_debit", "largest_credit"),
+)
+
 
 def _bits(count: Column, out_of: Column) -> Column:
     return F.log2((out_of + _DOUBT) / count)
 
 
+def _signed_band(value: Column) -> Column:
+    return (F.signum(value) * F.ceil(F.log1p(F.abs(value)))).cast("int")
+
+
 def _with_surprise(rows: DataFrame, context: str, band: str, name: str) -> DataFrame:
     """Add how rare the row's `band`, one of some dozen values, is within its `context`."""
-    in_context = F.sum("count").over(Window.partitionBy(context))
-    surprises = rows.groupBy(context, band).count().select(context, band, _bits(F.col("count"), in_context).alias(name))
+    surprise = _bits(F.col("count"), F.sum("count").over(Window.partitionBy(context)))
+    surprises = rows.groupBy(context, band).count().select(context, band, surprise.alias(name))
     return lookup(rows, checkpoint(surprises), [context, band], null_safe=True)
 
 
-def _with_pairing_surprise(legs: DataFrame, name: str) -> DataFrame:
-    """Add how rarely `account` and `counterpart` meet, judged from the less busy of the two.
+def _pairing_surprises(transactions: DataFrame) -> DataFrame:
+    """How rarely two accounts meet, judged from the less busy of the two.
 
     A small depot's account always meets the bank account, so that pair is usual although the bank
     account seldom meets that depot.
     """
-    keys = ["account", "counterpart"]
-    pairs = counts = checkpoint(legs.groupBy(*keys).count())
-    for key in keys:
-        totals = counts.groupBy(key).agg(F.sum("count").alias(f"{key}_count"))
-        pairs = lookup(pairs, totals, key, null_safe=True)
-    surprise = _bits(F.col("count"), F.least("account_count", "counterpart_count"))
-    return lookup(legs, checkpoint(pairs.select(*keys, surprise.alias(name))), keys, null_safe=True)
+    meetings = F.array(*(F.struct(F.col(a).alias("debited"), F.col(b).alias("credited")) for a, b in _PAIRINGS))
+    pairs = counts = checkpoint(
+        transactions.select(F.inline(F.array_distinct(meetings))).groupBy("debited", "credited").count()
+    )
+    for side in ("debited", "credited"):
+        totals = counts.groupBy(side).agg(F.sum("count").alias(f"{side}_count"))
+        pairs = lookup(pairs, totals, side, null_safe=True)
+    surprise = _bits(F.col("count"), F.least("debited_count", "credited_count"))
+    return checkpoint(pairs.select("debited", "credited", surprise.alias("surprise")))
+
+
+def _describe_transactions(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One short row per transaction, in the only shuffle of the journal."""
+    amount = F.col("amount")
+    lines = with_chart(identified(journal), chart_numbers(accounts)).withColumns(
+        {"account": F.when(F.col("is_known"), F.col("account_number")), "size_band": _signed_band(amount)}
+    )
+    debits = F.when(amount > 0, F.struct(amount, "account"))
+    credits = F.when(amount < 0, F.struct(-amount, "account"))
+    return checkpoint(
+        with_day(_with_surprise(lines, "account", "size_band", "by_size"))
+        .groupBy("transaction_id")
+        .agg(
+            F.max("by_size").alias("amount_score"),
+            F.max(debits)["account"].alias("largest_debit"),
+            F.min(debits)["account"].alias("smallest_debit"),
+            F.max(credits)["account"].alias("largest_credit"),
+            F.min(credits)["account"].alias("smallest_credit"),
+            F.min(F.xxhash64(F.lower(F.trim("source_system")))).alias("source"),
+            F.floor(utc_hour(F.min("posted_at")) / 3).alias("hour_band"),
+            _signed_band(F.max(F.date_diff(utc_day("posted_at"), "day"))).alias("lag_band"),
+        )
+    )
 
 
 def score_transactions(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per transaction with three surprises, their sum as `anomaly_score`, and the largest's name.
 
-    - combination_score: its rarest pairing of an account with the main account of the other side.
-    - amount_score: its rarest side and order of magnitude for the account concerned.
+    - combination_score: its rarest pairing of a debited and a credited account, among the largest and
+      smallest line of each side.
+    - amount_score: its rarest side and order of magnitude for the account concerned, over all lines.
     - timing_score: how rare its time of day and its posting delay are for its source system.
 
     All accounts outside the chart count as one.
     """
-    amount, lag = F.col("amount"), F.date_diff(utc_day("posted_at"), "day")
-    legs = checkpoint(
-        with_chart(with_day(identified(journal)), chart_numbers(accounts))
-        .groupBy(
-            "transaction_id",
-            F.when(F.col("is_known"), F.col("account_number")).alias("account"),
-            (F.signum(amount) * F.ceil(F.log1p(F.abs(amount)))).cast("int").alias("size_band"),
-        )
-        .agg(
-            F.min(F.xxhash64(F.lower(F.trim("source_system")))).alias("source"),
-            F.min("posted_at").alias("posted_at"),
-            F.max((F.signum(lag) * F.ceil(F.log1p(F.abs(lag)))).cast("int")).alias("lag_band"),
-        )
-    )
-    band = F.col("size_band")
-    headers = checkpoint(
-        legs.groupBy("transaction_id").agg(
-            F.max(F.when(band > 0, F.struct(band, "account")))["account"].alias("main_debit"),
-            F.min(F.when(band < 0, F.struct(band, "account")))["account"].alias("main_credit"),
-            F.min("source").alias("source"),
-            F.floor(utc_hour(F.min("posted_at")) / 3).alias("hour_band"),
-            F.max("lag_band").alias("lag_band"),
-        )
-    )
-    mains = headers.select("transaction_id", "main_debit", "main_credit")
-    counterpart = F.when(band > 0, F.col("main_credit")).otherwise(F.col("main_debit"))
-    legs = checkpoint(
-        lookup(legs, mains, "transaction_id").select("transaction_id", "account", band, counterpart.alias("counterpart"))
-    )
-    by_lines = (
-        _with_pairing_surprise(_with_surprise(legs, "account", "size_band", "by_size"), "by_pairing")
-        .groupBy("transaction_id")
-        .agg(F.max("by_pairing").alias("combination_score"), F.max("by_size").alias("amount_score"))
-    )
-    timed = _with_surprise(_with_surprise(headers, "source", "hour_band", "by_hour"), "source", "lag_band", "by_lag")
-    by_time = timed.selectExpr("transaction_id", "by_hour + by_lag AS timing_score")
-
-    scores = {reason: F.col(f"{reason}_score") for reason in ("combination", "amount", "timing")}
+    transactions = _describe_transactions(journal, accounts)
+    scored = _with_surprise(transactions, "source", "hour_band", "by_hour")
+    scored = _with_surprise(scored, "source", "lag_band", "by_lag")
+    pairings = _pairing_surprises(transactions)
+    fits = fits_broadcast(pairings)
+    by_pairing = {"_".join(pair): pair for pair in _PAIRINGS}
+    for name, pair in by_pairing.items():
+        scored = lookup(scored, pairings.toDF(*pair, name), pair, null_safe=True, fits=fits)
+
+    scores = {
+        "combination": F.greatest(*by_pairing),
+        "amount": F.col("amount_score"),
+        "timing": F.col("by_hour") + F.col("by_lag"),
+    }
     highest = F.greatest(*scores.values())
-    return by_lines.join(by_time, "transaction_id").withColumns(
-        {
-            "anomaly_score": sum(scores.values()),
-            "main_reason": F.coalesce(*(F.when(score == highest, reason) for reason, score in scores.items())),
-        }
+    return scored.select(
+        "transaction_id",
+        *(score.alias(f"{reason}_score") for reason, score in scores.items()),
+        sum(scores.values()).alias("anomaly_score"),
+        F.coalesce(*(F.when(score == highest, reason) for reason, score in scores.items())).alias("main_reason"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crossfoot.migration.balances import VALIDATION_COLUMNS
 from crossfoot.migration.quality import Gate
 from crossfoot.operators.text_table import render_table
-from crossfoot.sources.folders import MARK_SUCCESS
+from crossfoot.sources.folders import overwriting
 
 REPORT_SCHEMA = "section int, line string"
 
@@ -44,9 +44,7 @@ def write_sections(spark: SparkSession, sections: Sequence[str | Column | DataFr
     for number, section in numbered:
         if isinstance(section, DataFrame):
             lines = lines.unionByName(section.withColumn("section", F.lit(number)))
-    lines.write.options(**MARK_SUCCESS, partitionOverwriteMode="static").save(
-        path, format="text", mode="overwrite", partitionBy="section"
-    )
+    overwriting(lines, path).save(format="text", partitionBy="section")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -21,19 +21,18 @@ def association_rules(
     """The rules "`given` (one or two items, in order), `then` another" in entries (basket, item).
 
     A rule's items must occur together in at least `min_count` baskets and in `min_share` of all
-    baskets. The share must be positive: it limits the frequent items, and so the length of every
-    array used here, to the mean basket size divided by `min_share`, however many baskets there are.
+    baskets. The share must be positive: it limits the items worth counting, and so the length of
+    every array used here, to the mean entries per basket divided by `min_share`.
     """
     if min_share <= 0:
         raise ValueError("min_share must be positive")
-    entries = checkpoint(entries.select("basket", "item").distinct())
     basket_count = entries.select("basket").distinct().count()
     min_support = max(min_count, math.ceil(min_share * basket_count))
 
-    singles = checkpoint(
-        entries.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-    )
-    baskets = _distinct_baskets(lookup(entries, singles.select("item"), "item", "left_semi"))
+    # Counting repeats too overrates some items, but spares a shuffle of all entries.
+    common = entries.groupBy("item").count().where(F.col("count") >= min_support).select("item")
+    baskets = _distinct_baskets(lookup(entries, checkpoint(common), "item", "left_semi"))
+    singles = checkpoint(_support(baskets.withColumn("item", F.explode("items")), ["item"], min_support))
     pairs = _frequent_pairs(baskets, min_support)
     triples = _frequent_triples(baskets, pairs, min_support)
 
@@ -56,11 +55,10 @@ def association_rules(
 
 
 def _distinct_baskets(entries: DataFrame) -> DataFrame:
-    """Each content of two or more `items`, in order, with the number of `copies` of it."""
+    """Each set of `items`, in order, with the number of baskets (`copies`) that hold exactly these."""
     return checkpoint(
         entries.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") >= 2)
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .groupBy("items")
         .agg(F.count("*").alias("copies"))
     )

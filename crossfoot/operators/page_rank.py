@@ -6,6 +6,8 @@ steps run as one query. After each dozen, reduced rank extrapolation (Eddy 1979;
 the iterates into a better start, which saves about two thirds of the steps.
 """
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from crossfoot.operators.lineage import checkpoint
 _STEPS = 12
 # A node's last values, oldest first.
 _ITERATES = [f"x{step}" for step in range(_STEPS + 1)]
+_MOVES = [f"({newer} - {older})" for older, newer in pairwise(_ITERATES)]
+# Keeps the extrapolation solvable when the moves are linearly dependent.
+_RIDGE = 1e-14
 _MAX_CYCLES = 200
 
 
@@ -32,10 +37,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     )
     # A link without a share, from each node to itself, hands on the node's earlier values.
     shares = checkpoint(shares.union(nodes.select("source", "source", F.lit(None))))
-    handed_on = [
-        F.max(F.when(F.isnull("share"), F.col(newer))).alias(older)
-        for older, newer in zip(_ITERATES, _ITERATES[1:], strict=False)
-    ]
+    is_own = F.isnull("share")
+    handed_on = [F.max(F.when(is_own, F.col(newer))).alias(older) for older, newer in pairwise(_ITERATES)]
     newest = (1 + F.coalesce(F.sum(F.col("share") * F.col(_ITERATES[-1])), F.lit(0))).alias(_ITERATES[-1])
 
     state = checkpoint(nodes.select("source", *(F.lit(1.0).alias(name) for name in _ITERATES)))
@@ -57,30 +60,31 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _best_estimate(state: DataFrame) -> tuple[Column, float, float]:
-    """The better of the newest and the extrapolated iterate, its sum, and how much its last step moved."""
-    moves = [f"({newer} - {older})" for older, newer in zip(_ITERATES, _ITERATES[1:], strict=False)]
+def _extrapolation_weights(state: DataFrame) -> np.ndarray:
+    """The weights, one per step and summing to 1, under which the steps' moves nearly cancel."""
     rows = (
-        state.selectExpr("*", f"posexplode(array({', '.join(moves)})) AS (step, move)")
+        state.select("*", F.posexplode(F.array(*map(F.expr, _MOVES))).alias("step", "move"))
         .groupBy("step")
-        .agg(*(F.expr(f"sum(move * {move})") for move in moves))
+        .agg(*(F.expr(f"sum(move * {move})") for move in _MOVES))
         .collect()
     )
     products = np.array([row[1:] for row in sorted(rows)])
-    candidates = [np.eye(_STEPS)[-1]]
-    if (lengths := np.sqrt(products.diagonal())).all():
-        # The weights that sum to 1 and make the combined move shortest.
-        weights = np.linalg.lstsq(products / np.outer(lengths, lengths), 1 / lengths, rcond=1e-14)[0] / lengths
-        if weights.sum() > 0:
-            candidates.append(weights / weights.sum())
+    lengths = np.sqrt(products.diagonal()) + np.finfo(float).eps
+    weights = np.linalg.solve(products / np.outer(lengths, lengths) + _RIDGE * np.eye(_STEPS), 1 / lengths)
+    return weights / lengths / (weights / lengths).sum()
+
 
-    def combined(weights: np.ndarray, terms: list[str]) -> Column:
-        return sum(float(weight) * F.expr(term) for weight, term in zip(weights, terms, strict=True) if weight)
+def _weighted_sum(weights: np.ndarray, terms: list[str]) -> Column:
+    return F.expr(" + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights, terms, strict=True)))
 
-    estimates = [combined(weights, _ITERATES[1:]) for weights in candidates]
+
+def _best_estimate(state: DataFrame) -> tuple[Column, float, float]:
+    """The better of the newest and the extrapolated iterate, its sum, and how far its last step moved."""
+    candidates = [np.eye(_STEPS)[-1], _extrapolation_weights(state)]
+    estimates = [_weighted_sum(weights, _ITERATES[1:]) for weights in candidates]
     masses, residuals = state.agg(
-        F.array(*(F.sum(estimate) for estimate in estimates)),
-        F.array(*(F.sum(F.abs(combined(weights, moves))) for weights in candidates)),
+        F.array(*map(F.sum, estimates)),
+        F.array(*(F.sum(F.abs(_weighted_sum(weights, _MOVES))) for weights in candidates)),
     ).first()
-    best = int(np.argmin(residuals))
+    best = np.nanargmin(residuals)
     return estimates[best], masses[best], residuals[best]

@@ -79,13 +79,13 @@ def receive_csv(
 
 
 def load(store: Store, ledger: Ledger) -> None:
-    """Replace both stored tables.
+    """Replace the stored chart and journal, and forget the corrections of the old journal.
 
     Both are dropped before either is written, so a load that stops midway leaves an incomplete
     store, never a new chart beside an old journal.
     """
-    store.accounts.drop()
-    store.journal.drop()
+    for table in (store.accounts, store.journal, store.revisions):
+        table.drop()
     store.accounts.replace(ledger.accounts)
     store.journal.replace(ledger.journal)
 

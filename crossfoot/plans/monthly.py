@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from crossfoot.functions.dates import UNDATED, period
 from crossfoot.functions.money import side_totals
 from crossfoot.migration.transform import with_day
+from crossfoot.operators.lineage import checkpoint
 from crossfoot.schemas import JOURNAL_COLUMNS, JOURNAL_ENTRIES
+from crossfoot.sources.folders import overwriting
 
 _SCHEMA = T.StructType([JOURNAL_ENTRIES[name] for name in JOURNAL_COLUMNS]).add("period", T.StringType())
 _PERIOD = re.compile(rf"[0-9]{{4}}-(0[1-9]|1[0-2])|{UNDATED}")
@@ -29,16 +31,16 @@ class MonthlyJournal:
 
     def write(self, journal: DataFrame) -> None:
         """Replace all periods."""
-        writer = _with_period(journal).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="period")
+        overwriting(_with_period(journal), self.path).save(format="parquet", partitionBy="period")
 
     def reload(self, journal: DataFrame, month: str) -> None:
         """Replace one period with the lines of `journal` that fall in it. Other folders are not touched."""
         if not _PERIOD.fullmatch(month):
             raise ValueError(f"{month!r} is neither yyyy-MM nor {UNDATED!r}")
+        # The new lines are complete before the old ones go, so they may even be derived from those.
+        lines = checkpoint(_with_period(journal).where(F.col("period") == month).drop("period"))
         # Dynamic partition overwrite would keep the old lines of a month that has become empty.
-        lines = _with_period(journal).where(F.col("period") == month).drop("period")
-        lines.write.parquet(f"{self.path}/period={month}", mode="overwrite")
+        overwriting(lines, f"{self.path}/period={month}").save(format="parquet")
 
     def read(self) -> DataFrame:
         """The stored lines with their `period`. A filter on it reads only the folders concerned."""

@@ -20,7 +20,6 @@ from crossfoot.sources.csv_files import write_csv
 from crossfoot.sources.store import Store
 
 # Further tables of the store.
-REVISIONS = "revisions"
 SUMMARY = "account_summary"
 UNCORRECTED_SUMMARY = "uncorrected_summary"
 RELEASED_LINES = "released_lines"
@@ -29,21 +28,27 @@ QUARANTINED_LINES = "quarantined_lines"
 
 def record_revisions(store: Store, corrections: DataFrame) -> None:
     """Keep the highest revision of each transaction among these corrections and all earlier ones."""
-    revisions = store.table(REVISIONS)
     rows = corrections.select(*REVISION_COLUMNS)
-    revisions.replace(latest_revisions(rows.unionByName(revisions.read()) if revisions.exists() else rows))
+    if store.revisions.exists():
+        rows = rows.unionByName(store.revisions.read())
+    store.revisions.replace(latest_revisions(rows))
 
 
 def corrected_journal(store: Store) -> DataFrame:
     """The stored journal with all recorded revisions applied, whether or not it was rewritten since."""
-    journal, revisions = store.journal.read(), store.table(REVISIONS)
-    return apply_revisions(journal, revisions.read()) if revisions.exists() else journal
+    journal = store.journal.read()
+    return apply_revisions(journal, store.revisions.read()) if store.revisions.exists() else journal
+
+
+def rewrite_journal(store: Store) -> None:
+    """Write the recorded revisions into the journal's own files. Until that ends, the old ones count."""
+    store.journal.replace(corrected_journal(store))
 
 
 def merge_into_journal(store: Store, corrections: DataFrame) -> None:
-    """Rewrite the stored journal with restated transactions replaced and cancelled ones removed."""
+    """Replace the restated transactions of the stored journal, and remove the cancelled ones."""
     record_revisions(store, corrections)
-    store.journal.replace(corrected_journal(store))
+    rewrite_journal(store)
 
 
 def insert_new_transactions(store: Store, delivery: DataFrame, quarantine_dir: str) -> None:

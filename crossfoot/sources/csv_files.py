@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from crossfoot.schemas import require_columns
-from crossfoot.sources.folders import MARK_SUCCESS
+from crossfoot.sources.folders import overwriting
 
 _DIALECT = {
     "header": True,
@@ -27,7 +27,6 @@ _RECORDS_PER_FILE = 1_000_000
 
 _WRITE_OPTIONS = {
     **_DIALECT,
-    **MARK_SUCCESS,
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "maxRecordsPerFile": _RECORDS_PER_FILE,
@@ -42,7 +41,7 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the folder `path` with CSV files of `rows`, and return the rows as read from there."""
-    rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
+    overwriting(rows, path).save(format="csv", **_WRITE_OPTIONS)
     return _reader(rows.sparkSession).schema(rows.schema).csv(path)
 
 

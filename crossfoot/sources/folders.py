@@ -1,8 +1,11 @@
 """Listing folders and keeping small notes in them, on any file system that Spark can reach."""
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from crossfoot.errors import OccupiedFolderError
 
 # Spark puts this file into an output folder once every task's data is in place.
 SUCCESS_MARKER = "_SUCCESS"
@@ -10,6 +13,9 @@ SUCCESS_MARKER = "_SUCCESS"
 # Writer options that ask for the marker even where the cluster has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What Spark leaves in an output folder, finished or not.
+_OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\w+=.*")
+
 
 class Folder:
     """A folder, which need not exist yet. Nothing is ever deleted through it."""
@@ -49,3 +55,11 @@ class Folder:
         note = self._new_path(self._path, name)
         if self._files.exists(note) or not self._files.rename(draft, note):
             raise FileExistsError(note.toString())
+
+
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the whole output at `path`. A path that holds anything else is refused."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not _OUTPUT_ENTRY.fullmatch(name)]
+    if foreign:
+        raise OccupiedFolderError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
+    return rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static", path=path)

@@ -108,6 +108,11 @@ class Store:
         """The stored chart of accounts."""
         return self.table("accounts")
 
+    @property
+    def revisions(self) -> Table:
+        """The highest revision of every transaction that was corrected since the journal was loaded."""
+        return self.table("revisions")
+
     def is_complete(self) -> bool:
         """Whether both the journal and the chart are stored."""
         return self.journal.exists() and self.accounts.exists()

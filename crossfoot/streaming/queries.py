@@ -6,7 +6,7 @@ See `crossfoot.catalog` for the arguments that the queries share.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossfoot.plans.updates import corrected_journal
+from crossfoot.plans.updates import rewrite_journal
 from crossfoot.schemas import EXPORT_TABLES, JOURNAL_COLUMNS
 from crossfoot.session import work_folder
 from crossfoot.sources.export import Export
@@ -77,4 +77,5 @@ def stream_merge_corrections(spark: SparkSession, data_dir: str, work_dir: str |
         store.journal.replace(export.journal.select(*JOURNAL_COLUMNS))
     stream = ingest.merge_arriving_corrections(store, _arriving(export, "journal_corrections"))
     stream.drain(f"{store.path}/progress/corrections")
-    return corrected_journal(store)
+    rewrite_journal(store)
+    return store.journal.read()

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crossfoot.errors import MissingTableError, SchemaError
+from crossfoot.errors import MissingTableError, OccupiedFolderError, SchemaError
 from crossfoot.schemas import ACCOUNTS
 from crossfoot.sources.csv_files import infer_csv, read_csv, write_csv
 from crossfoot.sources.deliveries import read_lines
@@ -36,6 +36,14 @@ def test_an_empty_output_replaces_the_old_one_and_keeps_its_header(spark, tmp_pa
     assert [part.read_text() for part in tmp_path.glob("out/part-*")] == ["account_number,account_name\n"]
 
 
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(OccupiedFolderError, match="notes.txt"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_csv_columns_bind_by_name_or_are_inferred(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes(b"note,amount,day,id\r\nx,1.50,2024-03-05,7")

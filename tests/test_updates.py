@@ -6,6 +6,7 @@ import pytest
 
 from crossfoot.definitions import definition
 from crossfoot.plans import updates
+from crossfoot.plans.load import Ledger, load
 from crossfoot.plans.monthly import MonthlyJournal
 from crossfoot.schemas import JOURNAL_COLUMNS
 from crossfoot.sources.csv_files import infer_csv
@@ -27,6 +28,13 @@ def test_repeated_and_outdated_corrections_change_nothing(export, store):
         assert_matches_sql(store.journal.read(), export.folder, definition("merge_corrections"))
 
 
+def test_a_full_reload_forgets_earlier_corrections(export, store):
+    ledger = Ledger.from_export(export)
+    updates.record_revisions(store, export.table("journal_corrections"))
+    load(store, ledger)
+    assert_same_rows(updates.corrected_journal(store), ledger.journal)
+
+
 def test_a_delivery_is_inserted_once_and_lines_without_an_id_never(spark, store, tmp_path):
     def lines(rows):
         return frame(spark, "journal_entries", rows).select(*JOURNAL_COLUMNS)
