@@ -62,14 +62,11 @@ def draw_by_value(
         raise ValueError("start must be positive and at most the interval")
     order = ["transaction_date", "transaction_id", "account_number", "debit_amount"]
     debits = clean_lines.where(F.col("debit_amount") > 0).select(*order)
-
-    def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount + F.lit(interval - start), F.lit(interval))
-
-    reached = F.col("cumulative_amount")
-    hits = points_up_to(reached) - points_up_to(reached - F.col("debit_amount"))
+    # Shifted so that the selection points are the multiples of the interval.
+    end, step = F.col("cumulative_amount") + F.lit(interval - start), F.lit(interval)
+    hits = F.call_function("div", end, step) - F.call_function("div", end - F.col("debit_amount"), step)
     return (
         running_totals(debits, [], order, {"cumulative_amount": F.col("debit_amount")})
-        .select(reached.cast(TOTAL), *order, hits.alias("hits"))
-        .where(F.col("hits") > 0)
+        .where(end % step < F.col("debit_amount"))
+        .select(F.col("cumulative_amount").cast(TOTAL), *order, hits.alias("hits"))
     )

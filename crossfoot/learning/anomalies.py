@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.dates import utc_day, utc_hour
 from crossfoot.migration.balances import identified
 from crossfoot.migration.transform import chart_numbers, with_chart, with_day
-from crossfoot.operators.joins import fits_broadcast, lookup
+from crossfoot.operators.joins import lookup, measure_bytes
 from crossfoot.operators.lineage import checkpoint
 
 # Imagined further sightings per context, so that nothing looks certain in a context seen only twice.
@@ -93,10 +93,10 @@ def score_transactions(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     scored = _with_surprise(transactions, "source", "hour_band", "by_hour")
     scored = _with_surprise(scored, "source", "lag_band", "by_lag")
     pairings = _pairing_surprises(transactions)
-    fits = fits_broadcast(pairings)
+    size = measure_bytes(pairings)
     by_pairing = {"_".join(pair): pair for pair in _PAIRINGS}
     for name, pair in by_pairing.items():
-        scored = lookup(scored, pairings.toDF(*pair, name), pair, null_safe=True, fits=fits)
+        scored = lookup(scored, pairings.toDF(*pair, name), pair, null_safe=True, table_bytes=size)
 
     scores = {
         "combination": F.greatest(*by_pairing),

@@ -81,8 +81,11 @@ def balanced_lines(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     also count towards the balances. Lines without a transaction id are never included.
     """
     lines = identified(journal)
-    with_copies = lookup(lines, accounts.select("account_number"), "account_number")
-    return without_transactions(lines, differences(with_copies))
+    repeated = accounts.groupBy("account_number").agg(F.count("*").alias("copies")).where("copies > 1")
+    weighted = lookup(lines, repeated, "account_number").withColumn(
+        "amount", F.coalesce(F.col("copies") * F.col("amount"), "amount")
+    )
+    return without_transactions(lines, differences(weighted))
 
 
 def yearly_summary(journal: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfoot.operators.lineage import checkpoint
-from crossfoot.session import shuffle_partitions
+from crossfoot.session import broadcast_limit, shuffle_partitions
 
-# Session setting: the most uncompressed bytes that `lookup` broadcasts.
-BROADCAST_LIMIT = "spark.crossfoot.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
+# The further join key that spreads the lines of one key over several tasks.
+SALT = "_salt"
 
 # A key gets one salt per `_HITS_PER_SALT` sampled lines, that is, per 200,000 lines.
 _SAMPLE_FRACTION = 0.001
@@ -24,19 +25,16 @@ _MAX_HOT_KEYS = 100_000
 # A stream cannot be sampled ahead, so each of its keys gets this many salts.
 _STREAM_SALTS = 32
 
-SALT = "_salt"
-
-JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+_VARIABLE_LENGTH = T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's rows, which file sizes understate, against the broadcast limit."""
+def measure_bytes(table: DataFrame) -> int:
+    """The size of the table's rows in memory, which the size of compressed files would understate."""
     row_bytes = F.lit(8 + 8 * len(table.columns))
     for field in table.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType):
+        if isinstance(field.dataType, _VARIABLE_LENGTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def lookup(
@@ -47,33 +45,53 @@ def lookup(
     *,
     null_safe: bool = False,
     where: Column | None = None,
-    fits: bool | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join `table` to `lines` by the columns `on`, adding the table's other columns.
 
-    A table within the broadcast limit is broadcast, and the lines stay where they are. A larger one
-    is joined by shuffle, with the lines of hot keys spread over many tasks. The table is read twice,
-    to measure and to join it, so `checkpoint` one that is costly to compute.
+    A table that measures within the session's broadcast limit is broadcast, and the lines stay where
+    they are. A larger one is joined by shuffle, with the lines of hot keys spread over many tasks.
+    The table is read twice, to measure and to join it, so `checkpoint` one that is costly to compute.
 
     Args:
         null_safe: let null keys match each other.
         where: a further condition that a match must meet.
-        fits: the answer of `fits_broadcast`, from a caller that joins equally large tables repeatedly.
+        table_bytes: the result of `measure_bytes`, from a caller that joins equally large tables repeatedly.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits is None:
-        fits = fits_broadcast(table)
-    if fits:
+    spark, keys = lines.sparkSession, [on] if isinstance(on, str) else list(on)
+    size, limit = measure_bytes(table) if table_bytes is None else table_bytes, broadcast_limit(spark)
+    if size <= limit:
         return join_on(lines, F.broadcast(table), keys, how, null_safe=null_safe, where=where)
-    if lines.isStreaming:
-        lines, table = salt_all_keys(lines, table)
-    else:
-        lines, table = _salt_hot_keys(lines, table, keys)
+
+    lines, table = salt_all_keys(lines, table) if lines.isStreaming else _salt_hot_keys(lines, table, keys)
+    # A membership test keeps only distinct keys, which hash evenly. If a task's share of them fits in
+    # memory, the lines need not be sorted.
+    is_membership = how in ("left_semi", "left_anti") and where is None
+    table = table.hint("shuffle_hash" if is_membership and size <= limit * shuffle_partitions(spark) else "merge")
     return join_on(lines, table, [*keys, SALT], how, null_safe=null_safe, where=where).drop(SALT)
 
 
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: JoinType,
+    *,
+    null_safe: bool = False,
+    where: Column | None = None,
+) -> DataFrame:
+    """A plain join by equally named columns, which can match null keys and keeps the left column order."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = F.equal_null if null_safe else operator.eq
+    conditions = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
+    if where is not None:
+        conditions.append(where)
+    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, conditions), how)
+    return joined.drop(*renamed.values())
+
+
 def salt_all_keys(lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT`, a further join key, to a stream of lines and to a much smaller table or stream."""
+    """Add `SALT` to a stream of lines, and to copies of a much smaller table or stream."""
     salt = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), F.lit(_STREAM_SALTS))
     return lines.withColumn(SALT, salt), _copy_per_salt(table, F.lit(_STREAM_SALTS))
 
@@ -84,7 +102,7 @@ def _salt_hot_keys(lines: DataFrame, table: DataFrame, keys: list[str]) -> tuple
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition parts identical lines too, and unlike a random salt it is the same on a retry.
     lines = lines.withColumn(SALT, F.spark_partition_id() % salts)
-    return lines.drop("_salts"), _copy_per_salt(table, salts).drop("_salts").hint("merge")
+    return lines.drop("_salts"), _copy_per_salt(table, salts).drop("_salts")
 
 
 def _copy_per_salt(table: DataFrame, salts: Column) -> DataFrame:
@@ -93,8 +111,8 @@ def _copy_per_salt(table: DataFrame, salts: Column) -> DataFrame:
 
 def _hot_keys(lines: DataFrame, keys: list[str]) -> DataFrame:
     """The most frequent keys, with how many salts each needs. The sample steers the work, not the result."""
-    partitions = shuffle_partitions(lines.sparkSession)
-    salts = F.least(F.ceil(F.col("_hits") / _HITS_PER_SALT), F.lit(4 * partitions)).cast("int")
+    most_salts = 4 * shuffle_partitions(lines.sparkSession)
+    salts = F.least(F.ceil(F.col("_hits") / _HITS_PER_SALT), F.lit(most_salts)).cast("int")
     return checkpoint(
         lines.sample(_SAMPLE_FRACTION, seed=0)
         .groupBy(*keys)
@@ -104,22 +122,3 @@ def _hot_keys(lines: DataFrame, keys: list[str]) -> DataFrame:
         .limit(_MAX_HOT_KEYS)
         .select(*keys, salts.alias("_salts"))
     )
-
-
-def join_on(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: JoinType,
-    *,
-    null_safe: bool = False,
-    where: Column | None = None,
-) -> DataFrame:
-    """A plain join by equally named columns, which can match null keys and keeps the left column order."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = F.equal_null if null_safe else operator.eq
-    conditions = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
-    if where is not None:
-        conditions.append(where)
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, conditions), how)
-    return joined.drop(*renamed.values())

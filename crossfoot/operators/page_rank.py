@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.operators.joins import fits_broadcast, lookup
+from crossfoot.operators.joins import lookup, measure_bytes
 from crossfoot.operators.lineage import checkpoint
+from crossfoot.session import broadcast_limit
 
 _STEPS = 12
 # A node's last values, oldest first.
@@ -44,12 +45,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     state = checkpoint(nodes.select("source", *(F.lit(1.0).alias(name) for name in _ITERATES)))
     if state.isEmpty():
         return state.select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
-    if fits := fits_broadcast(state):
+    size = measure_bytes(state)
+    if size <= broadcast_limit(links.sparkSession):
         # Laid out by target, the steps need no shuffle. No node has more links in than the state has rows.
         shares = shares.repartition("target")
     for _ in range(_MAX_CYCLES):
         for _ in range(_STEPS):
-            flows = lookup(shares, state, "source", "inner", fits=fits)
+            flows = lookup(shares, state, "source", "inner", table_bytes=size)
             state = flows.groupBy(F.col("target").alias("source")).agg(*handed_on, newest)
         state = checkpoint(state)
         estimate, mass, residual = _best_estimate(state)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import or_zero
-from crossfoot.operators.joins import fits_broadcast, lookup
+from crossfoot.operators.joins import lookup, measure_bytes
 from crossfoot.operators.lineage import checkpoint
 
 
@@ -15,12 +15,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     runs into a cycle.
     """
     walks = checkpoint(links.select("source", "target", F.lit(1).alias("hops"), F.lit(False).alias("ended")))
-    walking = walks.count()
-    fits = fits_broadcast(walks)
+    walking, size = walks.count(), measure_bytes(walks)
     while walking:
         onward = walks.toDF("target", "next_target", "next_hops", "next_ended")
         walks = checkpoint(
-            lookup(walks, onward, "target", fits=fits).select(
+            lookup(walks, onward, "target", table_bytes=size).select(
                 "source",
                 F.coalesce("next_target", "target").alias("target"),
                 (F.col("hops") + or_zero("next_hops")).alias("hops"),

@@ -1,5 +1,6 @@
 """The Spark session and the shared folder in which jobs keep intermediate data."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -10,6 +11,7 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Tuning only. No result depends on these, nor on the session's time zone or ANSI mode.
 _TUNING = {
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Journal files compress so well that even a small one is worth sharing between cores.
     "spark.sql.files.openCostInBytes": "512k",
@@ -23,6 +25,13 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("crossfoot").config(map={**_TUNING, **(settings or {})}).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast table; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -71,7 +71,7 @@ def times_named(column: str) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: `header_line`, the names in `header`, and `header_ok`.
+    """One row per file: `header_line`, the names in `header`, `header_ok`, and whether it `skips_numbers`.
 
     A broken or empty header names nothing. It is in order if it names each journal column once.
     """
@@ -79,7 +79,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     names = F.coalesce(F.when(text != "", split_record(text)), F.array())
     return checkpoint(
         lines.groupBy("file_name")
-        .agg(F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header"))
+        .agg(
+            F.min("line_no").alias("header_line"),
+            F.min_by("line_text", "line_no").alias("header"),
+            (F.max("line_no") - F.min("line_no") >= F.count("*")).alias("skips_numbers"),
+        )
         .withColumn("header", names)
         .withColumn("header_ok", F.least(*(times_named(column) == 1 for column in JOURNAL_COLUMNS)))
     )

@@ -1,6 +1,6 @@
 """Looking at delivered files before anything is loaded. Inputs are numbered lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.csv_fields import is_integer, is_number
@@ -16,56 +16,42 @@ from crossfoot.sources.deliveries import DEFAULT_RULES, CsvRules, file_headers,
 _TYPES = ["empty", "bigint", "double", "string"]
 
 
-def _shared_contents(files: DataFrame) -> DataFrame:
-    """The files whose `content` another file has too, with the lowest such name as `copy_of`."""
-    files = checkpoint(files)
-    shared = (
-        files.groupBy("content")
-        .agg(F.min("file_name").alias("copy_of"), F.count("*").alias("files"))
-        .where(F.col("files") > 1)
-    )
-    return lookup(files, checkpoint(shared), "content", "inner").select("file_name", "copy_of")
+def _in_order(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines with their `position` in the file, from 1. Only files that skip line numbers are sorted."""
+    lines = lookup(lines, headers.select("file_name", "header_line", "skips_numbers"), "file_name", "inner")
+    position = F.col("line_no") - F.col("header_line") + 1
+    consecutive = lines.where(~F.col("skips_numbers")).withColumn("position", position)
+    if headers.where("skips_numbers").isEmpty():
+        return consecutive
+    return consecutive.unionByName(with_position(lines.where("skips_numbers"), ["file_name"], ["line_no"]))
 
 
-def repeated_files(lines: DataFrame) -> DataFrame:
-    """The files that have the same lines, in the same order, as a file with a lower name (`copy_of`).
+def check_files(lines: DataFrame) -> DataFrame:
+    """One row per file: what is wrong with its header, its record count, and which file it repeats.
 
-    Comparing regardless of order needs no sort and clears most files, so only the rest are put in order.
+    `copy_of` is the lowest name with the same lines in the same order; null if that is the file's own.
     """
-    suspects = _shared_contents(lines.groupBy("file_name").agg(fingerprint("line_text").alias("content")))
-    suspect_lines = lookup(lines, suspects.select("file_name"), "file_name", "left_semi")
-    in_order = (
-        with_position(suspect_lines, ["file_name"], ["line_no"])
-        .groupBy("file_name")
-        .agg(fingerprint("position", "line_text").alias("content"))
-    )
-    return _shared_contents(in_order).where(F.col("file_name") != F.col("copy_of"))
-
-
-def check_files(lines: DataFrame) -> DataFrame:
-    """One row per file: what is wrong with its header, its record count, and which file it repeats."""
     headers = file_headers(lines)
-    record_counts = (
-        lookup(lines, headers.select("file_name", "header_line"), "file_name")
-        .where((F.col("line_no") > F.col("header_line")) & (F.col("line_text") != ""))
+    files = checkpoint(
+        _in_order(lines, headers)
         .groupBy("file_name")
-        .count()
+        .agg(
+            fingerprint("position", "line_text").alias("content"),
+            F.count_if((F.col("position") > 1) & (F.col("line_text") != "")).alias("record_count"),
+        )
     )
-    named: dict[str, Column] = {column: times_named(column) for column in JOURNAL_COLUMNS}
+    originals = files.groupBy("content").agg(F.min("file_name").alias("original"))
+    named = {column: times_named(column) for column in JOURNAL_COLUMNS}
     missing = F.concat_ws(",", *(F.when(times == 0, column) for column, times in named.items()))
     repeated = F.concat_ws(",", *(F.when(times > 1, column) for column, times in named.items()))
-    return (
-        headers.join(record_counts, "file_name", "left")
-        .join(repeated_files(lines), "file_name", "left")
-        .select(
-            "file_name",
-            missing.alias("missing_columns"),
-            repeated.alias("repeated_columns"),
-            (F.size("header") - sum(named.values())).alias("extra_columns"),
-            "header_ok",
-            or_zero("count").alias("record_count"),
-            "copy_of",
-        )
+    return headers.join(lookup(files, originals, "content"), "file_name").select(
+        "file_name",
+        missing.alias("missing_columns"),
+        repeated.alias("repeated_columns"),
+        (F.size("header") - sum(named.values())).alias("extra_columns"),
+        "header_ok",
+        "record_count",
+        F.nullif("original", "file_name").alias("copy_of"),
     )
 
 

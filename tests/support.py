@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crossfoot.operators.joins import BROADCAST_LIMIT
 from crossfoot.schemas import EXPORT_TABLES
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 # Settings under which small tables take the paths of large ones: no table is small enough to
 # broadcast, and shuffles keep all their partitions.
 AS_IF_LARGE = {
     BROADCAST_LIMIT: -1,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 

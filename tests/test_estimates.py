@@ -82,6 +82,12 @@ def test_the_sampled_gate_brackets_the_true_share(spark, sample, threshold_pct,
         assert abs(found.estimated_pct - end) == pytest.approx(1.96 * math.sqrt(end * (100 - end) / found.sample_size))
 
 
+def test_a_sample_of_everything_counts_like_the_gate(spark, awkward):
+    export = Export(spark, awkward)
+    found = estimates.estimate_gate(export.journal, export.accounts, fraction=1.0).first()
+    assert found[:2] == rows_of(run_sql(awkward, definition("quality_gate")))[0][:2]
+
+
 def test_an_empty_sample_is_unsure(spark, empty):
     assert_same_rows(queries.sampled_quality_gate(spark, empty), [(0, 0, None, None, None, "unsure")])
 

@@ -85,10 +85,12 @@ def test_page_rank_of_dead_ends_and_closed_loops(spark, links, session):
     assert scores == pytest.approx(solve_page_rank(links), abs=1e-9)
 
 
-def test_account_ranks_solve_the_walk_over_the_flows(spark, sample):
-    flows = rows_of(run_sql(sample, definition("account_flows")))
+@pytest.mark.parametrize("export", ["sample", "awkward"])
+def test_account_ranks_solve_the_walk_over_the_flows(spark, request, export):
+    data_dir = request.getfixturevalue(export)
+    flows = rows_of(run_sql(data_dir, definition("account_flows")))
     links = [(source, target, count) for source, target, _, count in flows if None not in (source, target)]
-    expected, ranked = solve_page_rank(links), account_flow_rank(spark, sample).collect()
+    expected, ranked = solve_page_rank(links), account_flow_rank(spark, data_dir).collect()
     assert sorted(row.account_number for row in ranked) == list(expected)
     assert sum(abs(row.score - expected[row.account_number]) for row in ranked) < 1e-9
     links_out, links_in = (Counter(link[end] for link in links) for end in (0, 1))

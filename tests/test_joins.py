@@ -1,29 +1,35 @@
-"""`lookup` gives a plain join's rows by either strategy, and spreads hot keys."""
+"""`lookup` gives a plain join's rows by every strategy, and spreads hot keys."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.operators.intervals import lookup_as_of
-from crossfoot.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup
-from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, rows_per_task, settings
+from crossfoot.operators.joins import lookup
+from tests.support import AS_IF_LARGE, BROADCAST_LIMIT, assert_same_rows, plan_of, rows_per_task, settings
 
 
-@pytest.mark.parametrize("fits", [True, False])
+@pytest.mark.parametrize(
+    "limit, strategy", [("1KB", "BroadcastHashJoin"), (50, "ShuffledHashJoin"), (-1, "SortMergeJoin")]
+)
 @pytest.mark.parametrize("null_safe", [True, False])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, how, null_safe, fits):
+def test_lookup_equals_a_plain_join(spark, how, null_safe, limit, strategy):
     lines = spark.sql("VALUES (1, 'a'), (1, 'a'), (2, 'b'), (NULL, 'c'), (3, 'd') AS lines(key, line)")
     table = spark.sql("VALUES (1, 'x'), (1, 'y'), (NULL, 'z'), (3, NULL), (4, 'w') AS facts(key, fact)")
     condition = lines.key.eqNullSafe(table.key) if null_safe else lines.key == table.key
     expected = lines.join(table, condition, how).drop(table.key)
-    assert_same_rows(lookup(lines, table, "key", how, null_safe=null_safe, fits=fits), expected)
-
-
-def test_the_broadcast_limit_counts_the_length_of_texts(spark):
-    with settings(spark, {BROADCAST_LIMIT: 10_000}):
-        assert fits_broadcast(spark.range(100).withColumn("name", F.lit("short")))
-        assert not fits_broadcast(spark.range(100).withColumn("name", F.lit("long" * 100)))
-        assert not fits_broadcast(spark.range(1000))
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        joined = lookup(lines, table, "key", how, null_safe=null_safe)
+        only_sorting_is_safe = strategy == "ShuffledHashJoin" and how in ("inner", "left")
+        assert ("SortMergeJoin" if only_sorting_is_safe else strategy) in plan_of(joined)
+        assert_same_rows(joined, expected)
+
+
+@pytest.mark.parametrize("rows, name, fits", [(100, "short", True), (100, "long" * 100, False), (1000, "", False)])
+def test_the_broadcast_limit_counts_rows_and_the_length_of_texts(spark, rows, name, fits):
+    with settings(spark, {BROADCAST_LIMIT: "10k"}):
+        plan = plan_of(lookup(spark.range(5), spark.range(rows).withColumn("name", F.lit(name)), "id"))
+    assert ("SortMergeJoin" not in plan) is fits
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])

@@ -1,5 +1,6 @@
 """Models are accurate on held-out rows, do not see those rows, and repeat their results."""
 
+import calendar
 import math
 
 import numpy as np
@@ -97,8 +98,9 @@ def test_the_forecast_beats_repeating_november_without_seeing_december(clean_lin
     forecast = behaviour.forecast_december(clean_lines)
     found = forecast.toPandas().set_index("account_number").sort_index().astype(float)
 
-    lines = clean_lines.selectExpr("*", "month(transaction_date) AS month", "double(debit_amount + credit_amount) AS size")
-    months = lines.toPandas().pivot_table("size", "account_number", "month", "sum").dropna(subset=range(1, 12)).fillna(0)
+    size = (F.col("debit_amount") + F.col("credit_amount")).cast("double")
+    lines = clean_lines.withColumns({"month": F.month("transaction_date"), "size": size}).toPandas()
+    months = lines.pivot_table("size", "account_number", "month", "sum").dropna(subset=range(1, 12)).fillna(0)
     np.testing.assert_allclose(found[["november_turnover", "december_turnover"]], months[[11, 12]])
     assert (found.predicted_turnover - months[12]).abs().median() < 0.8 * (months[11] - months[12]).abs().median()
 
@@ -106,6 +108,22 @@ def test_the_forecast_beats_repeating_november_without_seeing_december(clean_lin
     assert_same_rows(blind.drop("december_turnover"), forecast.drop("december_turnover"))
 
 
+def test_the_forecast_follows_steady_growth_and_ignores_a_mistyped_amount(spark):
+    def month_of(account, month):
+        amount = f"{1000 * 1.05**month * calendar.monthrange(2024, month)[1]:.2f}"
+        if (account, month) == (3, 11):
+            amount = "999999999999999.99"
+        return [(None, f"2024-{month:02d}-15", account, sign + amount) for sign in ("", "-")]
+
+    # Account 4 lacks a month, and no account has a December.
+    months = [(account, month) for account in range(1, 5) for month in range(1, 12) if (account, month) != (4, 6)]
+    journal = frame(spark, "journal_entries", [line for key in months for line in month_of(*key)])
+    accounts = frame(spark, "accounts", [(number,) for number in range(1, 5)])
+    forecast = behaviour.forecast_december(migrated_lines(journal, accounts)).collect()
+    assert sorted((row.account_number, row.december_turnover) for row in forecast) == [(1, 0), (2, 0), (3, 0)]
+    assert [row.predicted_turnover for row in forecast] == pytest.approx([2 * 1000 * 1.05**12 * 31] * 3, rel=0.01)
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     def transfer(number, debited=1, credited=2, amount=50, posted_at="2024-03-01T10:00"):
         sides = (debited, amount), (credited, -amount)

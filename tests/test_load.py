@@ -35,7 +35,8 @@ def test_loading_twice_changes_nothing(loaded, tmp_path):
 
 def test_each_file_has_its_own_layout_and_damage_is_quarantined(store, tmp_path):
     accounts, journal = write_delivery(tmp_path, [])
-    lines = ["\ufeffamount,memo,account_number,transaction_date,transaction_id", "", '1.005,"a,b",10.0,x,NA', "abc,,1,x,1"]
+    header = "\ufeffamount,memo,account_number,transaction_date,transaction_id"
+    lines = [header, "", '1.005,"a,b",10.0,x,NA', "abc,,1,x,1"]
     Path(journal, "reordered.csv").write_text("\r\n".join(lines), encoding="utf-8")
     Path(journal, "refused.csv").write_text("transaction_id,amount\n1,2\n")
     load(store, receive_csv(store, accounts, journal))
@@ -66,7 +67,8 @@ def test_a_failed_strict_load_keeps_the_old_tables(loaded, tmp_path, name, text,
 
 def test_chart_names_are_kept_exactly(spark, tmp_path):
     path = tmp_path / "accounts.csv"
-    path.write_bytes('\ufeffaccount_name,account_number\n"a, ""b""\r\nc\\",1.0\nNA,NA\n"",3\n,4\n caf\u00e9 ,5'.encode())
+    records = ['"a, ""b""\r\nc\\",1.0', "NA,NA", '"",3', ",4", " caf\u00e9 ,5"]
+    path.write_bytes("\n".join(["\ufeffaccount_name,account_number", *records]).encode())
     expected = [(1, 'a, "b"\r\nc\\'), (None, "NA"), (3, ""), (4, None), (5, " caf\u00e9 ")]
     assert_same_rows(read_chart(spark, str(path)), expected)
 

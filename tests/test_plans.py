@@ -11,7 +11,7 @@ from crossfoot.migration.transform import explain_invalid, transform
 from crossfoot.session import shared_folder
 from crossfoot.sources.export import Export
 from crossfoot.sources.queries import LARGE_TRANSACTIONS
-from tests.support import plan_of, settings
+from tests.support import BROADCAST_LIMIT, plan_of, settings
 
 
 def shortlist(journal, _):
@@ -20,7 +20,13 @@ def shortlist(journal, _):
 
 @pytest.mark.parametrize(
     "job, shuffles, date_readings",
-    [(transform, 0, 1), (explain_invalid, 0, 1), (quality.migrated_lines, 0, 1), (shortlist, 1, 0), (balances.summary, 2, 1)],
+    [
+        (transform, 0, 1),
+        (explain_invalid, 0, 1),
+        (quality.migrated_lines, 0, 1),
+        (shortlist, 1, 0),
+        (balances.summary, 2, 1),
+    ],
 )
 def test_core_jobs_scan_narrowly_and_stay_in_the_jvm(spark, sample, job, shuffles, date_readings):
     export = Export(spark, sample)
@@ -43,7 +49,7 @@ def test_adaptive_execution_can_split_a_huge_transaction_in_the_drill_down(spark
     store.journal.replace(lines)
     store.accounts.replace(spark.sql("SELECT 1L AS account_number, 'Bank' AS account_name"))
     small_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
+        BROADCAST_LIMIT: -1,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
