@@ -1,16 +1,13 @@
-"""Why transactions do not balance, and which stray lines would repair them."""
+"""Why transactions do not balance."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.migration.balances import differences, identified, without_transactions
+from crossfoot.migration.balances import differences, identified
 from crossfoot.migration.transform import with_day
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lineage import checkpoint
-from crossfoot.operators.ordering import pair_off, with_position
-
-# The lines of a transaction are normally booked together, so orphans equal in these form a fragment.
-_FRAGMENT = ["posted_at", "source_system", "day"]
+from crossfoot.operators.ordering import pair_off
 
 
 def diagnose(journal: DataFrame) -> DataFrame:
@@ -41,8 +38,11 @@ def diagnose(journal: DataFrame) -> DataFrame:
     )
 
 
-def _unbalanced(journal: DataFrame, *earliest: str) -> DataFrame:
-    """Each unbalanced transaction's surplus, as `amount` and `is_debit_heavy`, with some earliest values."""
+def surpluses(journal: DataFrame, *earliest: str) -> DataFrame:
+    """Each unbalanced transaction's surplus, as `amount` and `is_debit_heavy`.
+
+    Of each column named in `earliest`, which may be `day`, the lowest value among its lines is added.
+    """
     return (
         with_day(identified(journal))
         .groupBy("transaction_id")
@@ -60,68 +60,10 @@ def offsetting_pairs(journal: DataFrame) -> DataFrame:
 
     That is the mark of a line filed under the wrong id. Candidates pair off in ascending order of id.
     """
-    dated = _unbalanced(journal, "day").where(F.isnotnull("day"))
+    dated = surpluses(journal, "day").where(F.isnotnull("day"))
     return pair_off(dated, ["day", "amount"], "is_debit_heavy", ["transaction_id"]).select(
         F.col("left.transaction_id").alias("debit_heavy_id"),
         F.col("right.transaction_id").alias("credit_heavy_id"),
         F.col("day").alias("transaction_date"),
         "amount",
     )
-
-
-def _completions(transactions: DataFrame, pieces: DataFrame, shared: str) -> DataFrame:
-    """Give pieces (`piece`, signed `amount`) to transactions that lack just that and agree in `shared`."""
-    offers = pieces.where(F.col("amount") != 0).select(
-        shared, "piece", F.abs("amount").alias("amount"), (F.col("amount") < 0).alias("is_debit_heavy")
-    )
-    both = (
-        transactions.select(shared, "transaction_id", "amount", "is_debit_heavy")
-        .unionByName(offers, allowMissingColumns=True)
-        .where(F.isnotnull(shared))
-        .withColumn("is_transaction", F.isnotnull("transaction_id"))
-    )
-    pairs = pair_off(both, [shared, "amount", "is_debit_heavy"], "is_transaction", ["transaction_id", "piece"])
-    return checkpoint(pairs.select("right.piece", "left.transaction_id"))
-
-
-def regroup_orphans(journal: DataFrame, first_new_id: int | None = None) -> DataFrame:
-    """Propose an `assigned_id` for each line without a transaction id, by the first `method` that works.
-
-    - "same_posting": the orphans booked at one instant complete a transaction booked at that instant.
-    - "new_transaction": the orphans booked at one instant balance by themselves. They get new ids
-      from `first_new_id`, by default the one after the journal's highest.
-    - "same_day": the line alone completes a transaction of its business day.
-    - "unassigned": none of these; the id stays null.
-
-    Every transaction that is given lines balances with them. Balanced transactions are never changed.
-    """
-    if first_new_id is None:
-        first_new_id = 1 + (journal.agg(F.max("transaction_id")).first()[0] or 0)
-    values = [name for name in journal.columns if name != "transaction_id"]
-    # Ordered by their values first, so the numbering only tells equal lines apart.
-    line = F.struct(F.xxhash64(*values).alias("values"), F.monotonically_increasing_id().alias("number"))
-    orphans = checkpoint(with_day(journal.where(F.isnull("transaction_id"))).select(*values, "day", line.alias("line")))
-    orphans = orphans.withColumn("fragment", F.struct(*_FRAGMENT))
-    transactions = checkpoint(_unbalanced(journal, "day", "posted_at"))
-
-    fragments = (
-        orphans.where(F.isnotnull("posted_at"))
-        .groupBy(F.col("fragment").alias("piece"), "posted_at")
-        .agg(F.sum("amount").alias("amount"), F.some(F.col("amount") != 0).alias("moves_money"))
-    )
-    same_posting = _completions(transactions, fragments, "posted_at")
-    self_contained = with_position(fragments.where("amount = 0 AND moves_money"), [], ["piece"])
-    by_fragment = checkpoint(
-        same_posting.withColumn("method", F.lit("same_posting"))
-        .union(self_contained.select("piece", F.col("position") + (first_new_id - 1), F.lit("new_transaction")))
-        .toDF("fragment", "assigned_id", "method")
-    )
-    placed = lookup(orphans, by_fragment, "fragment")
-
-    loose = placed.where(F.isnull("method")).withColumnRenamed("line", "piece")
-    same_day = _completions(without_transactions(transactions, same_posting), loose, "day")
-    return lookup(placed, same_day.toDF("line", "same_day_id"), "line").select(
-        *values,
-        F.coalesce("assigned_id", "same_day_id").alias("assigned_id"),
-        F.coalesce("method", F.when(F.isnull("same_day_id"), "unassigned").otherwise("same_day")).alias("method"),
-    )

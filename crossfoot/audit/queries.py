@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossfoot.audit import amounts, connections, duplicates, estimates, imbalances, profile, sampling
+from crossfoot.audit import amounts, connections, duplicates, estimates, imbalances, orphans, profile, sampling
 from crossfoot.migration.balances import of_transactions
 from crossfoot.migration.quality import migrated_lines
 from crossfoot.operators.lineage import checkpoint
@@ -63,7 +63,7 @@ def offsetting_imbalances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regroup_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign lines without an id to the transactions that they complete, or to new balanced ones."""
-    return imbalances.regroup_orphans(Export(spark, data_dir).journal)
+    return orphans.regroup_orphans(Export(spark, data_dir).journal)
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

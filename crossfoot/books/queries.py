@@ -18,6 +18,12 @@ def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.year_trial_balance(export.journal, export.accounts)
 
 
+def opening_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the closing balances into the balanced opening transaction of the next year."""
+    export = Export(spark, data_dir)
+    return statements.opening_transaction(export.journal, export.accounts)
+
+
 def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the general ledger: each account's migrated lines in order, with the running balance."""
     return statements.general_ledger(_migrated(spark, data_dir))

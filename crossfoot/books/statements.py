@@ -1,15 +1,18 @@
 """The trial balance and the line-by-line views of each account."""
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.chart.changes import one_name_per_number
 from crossfoot.defaults import YEAR
-from crossfoot.functions.money import or_zero, side_totals, signed_amount, total
+from crossfoot.functions.money import credit, debit, or_zero, side_totals, signed_amount, total
 from crossfoot.migration.balances import differences, identified, without_transactions
 from crossfoot.migration.transform import in_year, with_day
+from crossfoot.operators.lineage import checkpoint
 from crossfoot.operators.ordering import running_totals
-from crossfoot.schemas import TOTAL
+from crossfoot.schemas import ACCOUNTS, TOTAL
 
 _POSTING_ORDER = ("transaction_date", "transaction_id", "amount")
 
@@ -38,6 +41,28 @@ def year_trial_balance(journal: DataFrame, accounts: DataFrame, year: int = YEAR
     )
 
 
+def opening_transaction(journal: DataFrame, accounts: DataFrame, year: int = YEAR) -> DataFrame:
+    """The transaction that opens the books on the day after `year`: a line per non-zero closing balance.
+
+    If those do not sum to zero, because invalid lines were left out, a line without an account takes
+    the difference, to be posted to suspense.
+    """
+    closing = checkpoint(
+        year_trial_balance(journal, accounts, year).selectExpr(*ACCOUNTS.names, "closing_balance AS amount")
+    )
+    difference = closing.agg((-F.sum("amount")).cast(TOTAL).alias("amount"))
+    return (
+        closing.unionByName(difference, allowMissingColumns=True)
+        .where(F.col("amount") != 0)
+        .select(
+            F.lit(datetime.date(year + 1, 1, 1)).alias("transaction_date"),
+            *ACCOUNTS.names,
+            debit().alias("debit_amount"),
+            credit().alias("credit_amount"),
+        )
+    )
+
+
 def general_ledger(clean_lines: DataFrame) -> DataFrame:
     """Every line with its position and running balance in its account, by date, transaction and amount."""
     sums = {"position": F.lit(1), "running_balance": F.col("amount")}

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from crossfoot.catalog import QUERIES
@@ -110,11 +111,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data is at fault, as with a failed gate."""
+    """Run a command. The exit status is 1 if the input is at fault, as with a failed gate."""
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except CrossfootError as error:
+    except (CrossfootError, AnalysisException) as error:
         print(f"crossfoot: {error}", file=sys.stderr)
         return 1
     return 0

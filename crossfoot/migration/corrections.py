@@ -8,6 +8,7 @@ from crossfoot.functions.dates import lenient_day
 from crossfoot.functions.evaluation import once
 from crossfoot.functions.money import total
 from crossfoot.migration.balances import identified, of_transactions, without_transactions
+from crossfoot.migration.quality import migrated_lines
 from crossfoot.migration.transform import chart_numbers, is_valid, with_chart, with_day
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lineage import checkpoint
@@ -37,6 +38,25 @@ def apply_revisions(journal: DataFrame, revisions: DataFrame) -> DataFrame:
     return without_transactions(journal, revisions).unionByName(restated, allowMissingColumns=True)
 
 
+def migrated_changes(journal: DataFrame, accounts: DataFrame, corrections: DataFrame, year: int = YEAR) -> DataFrame:
+    """What a target that holds the journal's migrated lines must do to reflect the corrections.
+
+    One row per distinct migrated line that changes, with the `action`, "add" or "remove", and the
+    number of `copies`. Only the corrected transactions are migrated again.
+    """
+    revisions = checkpoint(latest_revisions(corrections))
+    before = migrated_lines(checkpoint(of_transactions(journal.select(*JOURNAL_COLUMNS), revisions)), accounts, year)
+    after = migrated_lines(revisions.where(~F.col("is_void")), accounts, year)
+    change = F.sum("change")
+    return (
+        after.withColumn("change", F.lit(1))
+        .unionByName(before.withColumn("change", F.lit(-1)))
+        .groupBy(*after.columns)
+        .agg(F.when(change > 0, "add").otherwise("remove").alias("action"), F.abs(change).alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+
+
 def new_transactions(journal: DataFrame, delivery: DataFrame) -> DataFrame:
     """The delivered lines whose transaction id is not null and not in the journal."""
     # Narrowed to the delivered ids first, a large journal is only scanned for a small delivery.

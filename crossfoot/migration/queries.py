@@ -117,3 +117,9 @@ def reconcile_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the delivery with the journal, to find the transactions that are new or were changed."""
     export = Export(spark, data_dir)
     return corrections.reconcile(export.journal, accepted_lines(export.table("journal_csv")))
+
+
+def cutover_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines to add to or remove from an already migrated ledger because of the corrections."""
+    export = Export(spark, data_dir)
+    return corrections.migrated_changes(export.journal, export.accounts, export.table("journal_corrections"))

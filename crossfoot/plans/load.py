@@ -12,7 +12,7 @@ from crossfoot.functions.csv_fields import parse_key
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.schemas import ACCOUNTS, JOURNAL_COLUMNS, require_columns
 from crossfoot.sources import deliveries
-from crossfoot.sources.csv_files import read_csv
+from crossfoot.sources.csv_files import MALFORMED, read_csv
 from crossfoot.sources.deliveries import DEFAULT_RULES, CsvRules
 from crossfoot.sources.export import Export
 from crossfoot.sources.store import Store
@@ -42,15 +42,16 @@ class Ledger:
 def read_chart(spark: SparkSession, path: str, rules: CsvRules = DEFAULT_RULES) -> DataFrame:
     """Read and check a whole chart of accounts from CSV. Names are kept exactly, even "NA".
 
-    A malformed number fails the load, because a chart with a hole would invalidate sound lines.
+    A malformed record fails the load, because a chart with a hole would invalidate sound lines.
     """
-    texts = T.StructType([T.StructField(name, T.StringType()) for name in ACCOUNTS.names])
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in (*ACCOUNTS.names, MALFORMED)])
     chart = checkpoint(read_csv(spark, path, texts))
     text = rules.value(F.col("account_number"))
     number = parse_key(text, rules.key_type)
-    if malformed := chart.where(text.isNotNull() & number.isNull()).first():
-        raise LoadError(f"{path} has the malformed account number {malformed.account_number!r}")
-    return chart.withColumn("account_number", number)
+    faults = chart.select(F.coalesce(MALFORMED, F.when(number.isNull(), text)).alias("text")).dropna()
+    if fault := faults.first():
+        raise LoadError(f"{path} has a malformed record: {fault.text!r}")
+    return chart.select(number.alias("account_number"), "account_name")
 
 
 def receive_csv(

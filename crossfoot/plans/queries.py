@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.migration.corrections import apply_revisions, latest_revisions
 from crossfoot.operators.lineage import checkpoint
-from crossfoot.plans import updates
+from crossfoot.plans import repairs, updates
 from crossfoot.plans.load import Ledger
 from crossfoot.plans.migrate import Migration, Settings
 from crossfoot.plans.monthly import MonthlyJournal
@@ -75,3 +75,16 @@ def reload_month(
     revisions = checkpoint(latest_revisions(export.table("journal_corrections")))
     stored.reload(apply_revisions(export.journal, revisions), month)
     return stored.totals().withColumn("reloaded", F.col("period") == month)
+
+
+def repair_journal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the journal with dates recovered, accounts renumbered, ids restored and harmful copies dropped."""
+    export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
+    store.journal.replace(repairs.repaired(export.journal, export.accounts, export.table("account_mappings")))
+    return store.journal.read()
+
+
+def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each automatic repair moves the quality gate, to decide which are worth approving."""
+    export = Export(spark, data_dir)
+    return repairs.gate_by_repair(export.journal, export.accounts, export.table("account_mappings"))

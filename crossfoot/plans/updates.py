@@ -15,7 +15,7 @@ from crossfoot.migration.corrections import (
     retry_invalid,
 )
 from crossfoot.operators.lineage import checkpoint
-from crossfoot.schemas import BALANCE
+from crossfoot.schemas import BALANCE, JOURNAL_COLUMNS
 from crossfoot.sources.csv_files import write_csv
 from crossfoot.sources.store import Store
 
@@ -83,7 +83,8 @@ def refresh_summary(
     be those given to `store_summary`.
     """
     revisions = checkpoint(latest_revisions(corrections))
-    withdrawn = counted_summary(checkpoint(of_transactions(journal, revisions)), accounts, year)
+    superseded = checkpoint(of_transactions(journal.select(*JOURNAL_COLUMNS), revisions))
+    withdrawn = counted_summary(superseded, accounts, year)
     restated = counted_summary(revisions.where(~F.col("is_void")), accounts, year)
     old, summary = store.table(UNCORRECTED_SUMMARY).read(), store.table(SUMMARY)
     summary.replace(add_summaries(old, restated, without=withdrawn))

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from crossfoot.schemas import require_columns
 from crossfoot.sources.folders import overwriting
 
+MALFORMED = "_malformed"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -48,11 +50,17 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the columns of `schema` by name, whatever their order in the header; others are ignored.
 
-    A missing column fails at once, and a malformed record when it is read.
+    A missing column fails at once. A malformed record fails when it is read, unless the schema has
+    the text column `MALFORMED`, which then receives it.
     """
-    header = require_columns(_reader(spark).csv(path), schema.names, f"the header of {path}").columns
-    fields = [schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header]
-    return _reader(spark).schema(T.StructType(fields)).csv(path).select(*schema.names)
+    wanted = [name for name in schema.names if name != MALFORMED]
+    header = require_columns(_reader(spark).csv(path), wanted, f"the header of {path}").schema
+    layout = T.StructType([schema[field.name] if field.name in wanted else field for field in header])
+    reader = _reader(spark)
+    if MALFORMED in schema.names:
+        layout.add(schema[MALFORMED])
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
+    return reader.schema(layout).csv(path).select(*schema.names)
 
 
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:

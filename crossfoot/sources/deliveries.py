@@ -4,7 +4,7 @@ Everything works on numbered lines (file_name, line_no, line_text), so one huge
 between tasks like many small ones. A file's first line is its header, and no record spans lines.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,14 +16,15 @@ from crossfoot.functions.evaluation import once
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.schemas import AMOUNT, JOURNAL_COLUMNS, KEY
+from crossfoot.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class CsvRules:
     """How delivered fields become values."""
 
-    key_type: T.DataType = field(default=KEY)
-    amount_type: T.DecimalType = field(default=AMOUNT)
+    key_type: T.DataType = KEY
+    amount_type: T.DecimalType = AMOUNT
     # The ways in which exporters spell a missing value.
     null_words: tuple[str, ...] = ("", "NA", "N/A", "NULL", "null", "NaN")
 
@@ -37,32 +38,41 @@ DEFAULT_RULES = CsvRules()
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the files at `path`, each with its file and the start of the split that it is from."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return reader.text(path).select(
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    return reader.text(path).selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines of `scan_lines` from 1 within each file, without shuffling them."""
+def number_lines(scanned: DataFrame, path: str) -> DataFrame:
+    """Number the lines that `scan_lines` found at `path` from 1 within each file, without shuffling them."""
     # A split is read by one task from start to end, so its lines get consecutive ids.
     lines = checkpoint(scanned.withColumn("id", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
     splits = (
-        lines.groupBy("file_name", "split_start")
+        lines.groupBy("uri", "split_start")
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select("file_name", "split_start", (lines_so_far - F.col("last_id")).alias("shift"))
+        .withColumn("shift", lines_so_far - F.col("last_id"))
+        .withColumn("file_name", _file_name(Folder(scanned.sparkSession, path).absolute_path))
     )
-    return lookup(lines, checkpoint(splits), ["file_name", "split_start"]).select(
-        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
+    return lookup(lines, checkpoint(splits), ["uri", "split_start"], "inner").selectExpr(
+        "file_name", "id + shift AS line_no", "line_text"
+    )
+
+
+def _file_name(root: str) -> Column:
+    """The file's path below `root`, so that equally named files in different folders stay apart."""
+    encoded = F.regexp_replace("uri", r"^[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return (
+        F.when(path == root, F.substring_index(path, "/", -1))
+        .when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
+        .otherwise(path)
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file, or of the files in a folder."""
-    return number_lines(scan_lines(spark.read, path))
+    """The numbered lines of a file, of the files in a folder, or of those that match a pattern."""
+    return number_lines(scan_lines(spark.read, path), path)
 
 
 def times_named(column: str) -> Column:

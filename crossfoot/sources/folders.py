@@ -25,6 +25,11 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def absolute_path(self) -> str:
+        """The path from the root of its file system."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def names(self) -> list[str]:
         """The names of the entries, in order, without hidden ones."""
         if not self._files.exists(self._path):

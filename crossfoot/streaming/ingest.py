@@ -24,7 +24,7 @@ def load_arriving_files(
     """
 
     def store_batch(batch: DataFrame, tag: str) -> None:
-        lines = deliveries.number_lines(batch)
+        lines = deliveries.number_lines(batch, landing_dir)
         headers = deliveries.file_headers(lines)
         records = deliveries.parse_journal(lines, headers, rules)
         append_once(store.table(REJECTED_RECORDS), deliveries.rejected(records), tag)

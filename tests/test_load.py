@@ -55,6 +55,7 @@ def test_each_file_has_its_own_layout_and_damage_is_quarantined(store, tmp_path)
         ("journal/more.csv", "only,a,header", LoadError),
         ("accounts.csv", "number,account_name\n10,Bank", SchemaError),
         ("accounts.csv", "account_number,account_name\nten,Bank", LoadError),
+        ("accounts.csv", "account_number,account_name\n10,Bank,London", LoadError),
     ],
 )
 def test_a_failed_strict_load_keeps_the_old_tables(loaded, tmp_path, name, text, error):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from crossfoot.audit.imbalances import regroup_orphans
+from crossfoot.audit.orphans import regroup_orphans
 from crossfoot.migration.balances import differences, identified, of_transactions
 from crossfoot.sources.export import Export
 from tests.support import assert_same_rows, frame

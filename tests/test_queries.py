@@ -7,6 +7,7 @@ from crossfoot.definitions import definition, has_definition
 from tests.support import assert_matches_sql
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
+ALWAYS_WITH_ROWS = {"sampled_quality_gate", "repair_impact"}
 
 
 @pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
@@ -16,6 +17,6 @@ def test_query_matches_its_definition(spark, request, name, export):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition(name))
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED) - {"sampled_quality_gate"}))
-def test_estimates_and_models_give_no_rows_for_an_empty_ledger(spark, empty, name):
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED) - ALWAYS_WITH_ROWS))
+def test_other_queries_give_no_rows_for_an_empty_ledger(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []

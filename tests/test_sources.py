@@ -65,6 +65,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_same_rows(numbered, expected)
 
 
+def test_equally_named_files_in_different_folders_stay_apart(spark, tmp_path):
+    files = [tmp_path / folder / "journal.csv" for folder in ("north", "south")]
+    for file in files:
+        file.parent.mkdir()
+        file.write_text(file.parent.name)
+    assert_same_rows(read_lines(spark, str(files[0])), [("journal.csv", 1, "north")])
+    assert_same_rows(read_lines(spark, f"{tmp_path}/*/*.csv"), [(str(file), 1, file.parent.name) for file in files])
+
+
 def test_a_table_is_replaced_from_itself_extended_and_dropped(spark, store):
     table = store.table("numbers")
     table.drop()
