@@ -49,19 +49,7 @@ def linked_groups(journal: DataFrame) -> DataFrame:
         .select(F.col("transaction_id").alias("source"), F.col("related_id").alias("target"))
         .distinct()
     )
-    # Marking the ends of links in this aggregation keeps the unlinked majority out of every join.
-    ends = links.select(F.explode(F.array("source", "target")).alias("transaction_id"), F.lit(1).alias("end"))
-    transactions = checkpoint(
-        lines.select("transaction_id", "amount")
-        .unionByName(ends, allowMissingColumns=True)
-        .groupBy("transaction_id")
-        .agg(
-            (total("amount") == 0).alias("is_balanced"),
-            F.some(F.isnotnull("end")).alias("is_linked"),
-            F.some(F.isnull("end")).alias("has_lines"),
-        )
-        .where("has_lines")
-    )
+    transactions = _mark_transactions(lines, links)
     linked = transactions.where("is_linked")
     present = lookup(links, linked.select(F.col("transaction_id").alias("target")), "target", "left_semi")
     components = connected_components(present).withColumnRenamed("node", "transaction_id")
@@ -81,3 +69,19 @@ def linked_groups(journal: DataFrame) -> DataFrame:
         .select("transaction_id", "group_id", "group_size", "group_balanced")
         .union(alone.select("transaction_id", "transaction_id", F.lit(1), "is_balanced"))
     )
+
+
+def _mark_transactions(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """Each transaction with `is_balanced` and `is_linked`. The mark keeps the unlinked majority out of all joins."""
+    ends = links.select(F.explode(F.array("source", "target")).alias("transaction_id"), F.lit(True).alias("is_end"))
+    return checkpoint(
+        lines.select("transaction_id", "amount", F.lit(False).alias("is_end"))
+        .unionByName(ends, allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(
+            (total("amount") == 0).alias("is_balanced"),
+            F.some("is_end").alias("is_linked"),
+            F.every("is_end").alias("is_absent"),
+        )
+        .where(~F.col("is_absent"))
+    )

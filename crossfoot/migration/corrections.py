@@ -92,7 +92,7 @@ def reconcile(journal: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def retry_invalid(journal: DataFrame, accounts: DataFrame, new_chart: DataFrame, year: int = YEAR) -> DataFrame:
-    """Judge the lines that are invalid under `accounts` again, with lenient dates and `new_chart`.
+    """Validate the lines that are invalid under `accounts` again, with lenient dates and `new_chart`.
 
     `released` tells whether a line now passes. `new_chart` must list each number once.
     """

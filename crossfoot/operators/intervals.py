@@ -18,24 +18,9 @@ def lookup_as_of(lines: DataFrame, versions: DataFrame, key: str, at: str) -> Da
     the versions that reach into its own cell. That at most doubles the table of versions.
     """
     versions = checkpoint(versions)
-    start, end = F.unix_seconds("valid_from"), F.unix_seconds("valid_to")
-    first, last = F.min(F.least(start, end)), F.max(F.greatest(start, end))
-    grids = checkpoint(
-        versions.groupBy(key)
-        .agg(
-            first.alias("_origin"),
-            ((last - first + 1) / F.count("*")).alias("_width"),
-            (F.count("*") - 1).alias("_last_cell"),
-        )
-        .where(F.col("_last_cell") > 0)
-    )
-
-    def cell(seconds: Column) -> Column:
-        unbounded = F.floor((seconds - F.col("_origin")) / F.col("_width"))
-        return F.least(F.greatest(unbounded, F.lit(0)), "_last_cell")
-
-    final_cell = F.when(end.isNull(), or_zero("_last_cell")).otherwise(cell(end))
-    cells = F.explode(F.sequence(cell(start), final_cell))
+    grids = _grids(versions, key)
+    final_cell = F.when(F.isnull("valid_to"), or_zero("_last_cell")).otherwise(_cell("valid_to"))
+    cells = F.explode(F.sequence(_cell("valid_from"), final_cell))
     instant = F.col(at)
     in_force = (
         instant.isNotNull()
@@ -43,8 +28,29 @@ def lookup_as_of(lines: DataFrame, versions: DataFrame, key: str, at: str) -> Da
         & (F.isnull("valid_to") | (instant < F.col("valid_to")))
     )
     return lookup(
-        lookup(lines, grids, key).select(*lines.columns, cell(F.unix_seconds(at)).alias("_cell")),
+        lookup(lines, grids, key).select(*lines.columns, _cell(at).alias("_cell")),
         lookup(versions, grids, key).select(*versions.columns, cells.alias("_cell")),
         [key, "_cell"],
         where=in_force,
     ).drop("_cell")
+
+
+def _grids(versions: DataFrame, key: str) -> DataFrame:
+    """Where the cells of each key with several versions begin, how many seconds they span, and the last one."""
+    bounds = F.unix_seconds("valid_from"), F.unix_seconds("valid_to")
+    first, last = F.min(F.least(*bounds)), F.max(F.greatest(*bounds))
+    return checkpoint(
+        versions.groupBy(key)
+        .agg(
+            first.alias("_origin"),
+            ((last - first + 1) / F.count("*")).alias("_width"),
+            (F.count("*") - 1).alias("_last_cell"),
+        )
+        .where(F.col("_last_cell") > 0)
+    )
+
+
+def _cell(instant: str) -> Column:
+    """The instant's cell, the nearest one if it is outside the grid, and 0 without an instant or a grid."""
+    unbounded = F.floor((F.unix_seconds(instant) - F.col("_origin")) / F.col("_width"))
+    return F.least(F.greatest(unbounded, F.lit(0)), "_last_cell")

@@ -30,38 +30,51 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     The scores sum to 1, and their errors sum to at most `tolerance`.
     """
-    links = checkpoint(links.select("source", "target", "weight"))
-    nodes = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    outflow = checkpoint(links.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    shares = lookup(links, outflow, "source").select(
-        "source", "target", (F.col("weight") / F.col("outflow") * damping).alias("share")
-    )
-    # A link without a share, from each node to itself, hands on the node's earlier values.
-    shares = checkpoint(shares.union(nodes.select("source", "source", F.lit(None))))
-    is_own = F.isnull("share")
-    handed_on = [F.max(F.when(is_own, F.col(newer))).alias(older) for older, newer in pairwise(_ITERATES)]
-    newest = (1 + F.coalesce(F.sum(F.col("share") * F.col(_ITERATES[-1])), F.lit(0))).alias(_ITERATES[-1])
-
-    state = checkpoint(nodes.select("source", *(F.lit(1.0).alias(name) for name in _ITERATES)))
-    if state.isEmpty():
+    shares = _shares(links, damping)
+    nodes = shares.where(F.isnull("share"))
+    state = nodes.select("source", *(F.lit(1.0).alias(name) for name in _ITERATES))
+    if not (state_bytes := measure_bytes(state)):
         return state.select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
-    size = measure_bytes(state)
-    if size <= broadcast_limit(links.sparkSession):
+    if state_bytes <= broadcast_limit(links.sparkSession):
         # Laid out by target, the steps need no shuffle. No node has more links in than the state has rows.
         shares = shares.repartition("target")
     for _ in range(_MAX_CYCLES):
-        for _ in range(_STEPS):
-            flows = lookup(shares, state, "source", "inner", table_bytes=size)
-            state = flows.groupBy(F.col("target").alias("source")).agg(*handed_on, newest)
-        state = checkpoint(state)
+        state = _iterate(shares, state, state_bytes)
         estimate, mass, residual = _best_estimate(state)
-        # The error is at most residual / (1 - damping), and normalising can double it.
+        # The error is at most residual * damping / (1 - damping), and normalising can double it.
         if 2 * damping * residual <= tolerance * (1 - damping) * mass:
             return state.select(F.col("source").alias("node"), (estimate / mass).alias("score"))
         state = state.withColumn(_ITERATES[-1], estimate)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
+def _shares(links: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its source's value that each link passes on.
+
+    Every node also gets a link to itself without a share, along which its earlier values travel.
+    """
+    links = checkpoint(links.select("source", "target", "weight"))
+    outflows = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    share = F.col("weight") / F.col("outflow") * damping
+    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return checkpoint(
+        lookup(links, outflows, "source")
+        .select("source", "target", share.alias("share"))
+        .union(nodes.select("node", "node", F.lit(None)))
+    )
+
+
+def _iterate(shares: DataFrame, state: DataFrame, state_bytes: int) -> DataFrame:
+    """The state after a dozen steps. Each step reads the one before just once, so the plan stays a chain."""
+    is_own, newest = F.isnull("share"), _ITERATES[-1]
+    values = [F.max(F.when(is_own, F.col(newer))).alias(older) for older, newer in pairwise(_ITERATES)]
+    values.append((1 + F.coalesce(F.sum(F.col("share") * F.col(newest)), F.lit(0))).alias(newest))
+    for _ in range(_STEPS):
+        flows = lookup(shares, state, "source", "inner", table_bytes=state_bytes)
+        state = flows.groupBy(F.col("target").alias("source")).agg(*values)
+    return checkpoint(state)
+
+
 def _extrapolation_weights(state: DataFrame) -> np.ndarray:
     """The weights, one per step and summing to 1, under which the steps' moves nearly cancel."""
     rows = (

@@ -1,50 +1,24 @@
-"""The whole migration: load, transform, validate, summarise, gate and report.
+"""The whole migration: load, transform, validate, summarise, gate and report."""
 
-Every run writes to a folder of its own, so a failed run never stands beside an earlier report:
-
-    run-000001/transformed, invalid        every line with its flag; the invalid ones with reasons
-               unbalanced, validation      all unbalanced transactions; the first ten of them
-               summary                     the final balance per account name
-               clean, report               only if the gate passed
-               log                         the settings, and what became of each stage
-"""
-
-import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
 
 from crossfoot.defaults import LISTED_TRANSACTIONS, THRESHOLD_PCT, YEAR
-from crossfoot.errors import MissingTableError, QualityGateError, ResumeError
-from crossfoot.functions.money import total
+from crossfoot.errors import QualityGateError, ResumeError
 from crossfoot.migration import balances, quality
-from crossfoot.migration.report import read_report, write_report
+from crossfoot.migration.report import write_report
 from crossfoot.migration.transform import explain_invalid, transform
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.plans.load import Ledger, ensure_loaded, receive_csv
-from crossfoot.plans.run_log import Entry, RunLog
-from crossfoot.sources.csv_files import read_csv, write_csv
+from crossfoot.plans.run_log import START
+from crossfoot.plans.runs import Run
 from crossfoot.sources.deliveries import DEFAULT_RULES, CsvRules
-from crossfoot.sources.folders import Folder
 from crossfoot.sources.store import Store
 
-# The stages in order, each with the output that it is known by.
-STAGES = {
-    "load": "journal",
-    "transform": "transformed",
-    "validate": "validation",
-    "summary": "summary",
-    "report": "report",
-}
-PUBLISHED_OUTPUTS = ("transformed", "validation", "summary", "invalid", "clean", "report")
-
-_RUN_NAME = re.compile(r"run-(\d+)")
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -60,151 +34,6 @@ class Settings:
 DEFAULT_SETTINGS = Settings()
 
 
-class Migration:
-    """One run of the migration, in a new folder below `output_dir`.
-
-    `offer` is asked for a ledger only if the store is incomplete. With `resume`, the latest run in
-    `output_dir` is continued instead: its finished stages stay as they are, and the others are redone.
-    """
-
-    def __init__(
-        self,
-        store: Store,
-        offer: Callable[[], Ledger],
-        output_dir: str,
-        settings: Settings = DEFAULT_SETTINGS,
-        *,
-        resume: bool = False,
-    ):
-        self.spark = store.spark
-        self.store = store
-        self.settings = settings
-        self._offer = offer
-        runs = (_RUN_NAME.fullmatch(name) for name in Folder(self.spark, output_dir).names())
-        latest = max((int(run[1]) for run in runs if run), default=0)
-        self.folder = f"{output_dir}/run-{latest if resume and latest else latest + 1:06d}"
-        self.log = RunLog(self.spark, f"{self.folder}/log")
-        self._facts: dict[str, Any] = {}
-
-    def run(self, *, raise_at_gate: bool = True) -> "Migration":
-        """Run the unfinished stages in order, stopping at the first that fails.
-
-        A failed gate is logged like any failure, and raises `QualityGateError` unless told not to.
-        """
-        self._check_resumable()
-        attempt = 1 + max((entry.attempt for entry in self.log.entries), default=0)
-        self.log.add(Entry(attempt, "start", asdict(self.settings)))
-        work = (self._load, self._transform, self._validate, self._summarise, self._gate_and_report)
-        for stage, action in zip(STAGES, work, strict=True):
-            if self.log.has_finished(stage):
-                continue
-            self._facts = {}
-            try:
-                action()
-            except Exception as error:
-                self.log.add(Entry(attempt, stage, self._facts, f"{type(error).__name__}: {error}"))
-                if isinstance(error, QualityGateError) and not raise_at_gate:
-                    break
-                raise
-            self.log.add(Entry(attempt, stage, self._facts))
-        return self
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the named CSV output, note its column types in the log, and return what was written."""
-        written = write_csv(rows, f"{self.folder}/{name}")
-        self._facts.setdefault("outputs", {})[name] = rows.schema.simpleString()
-        return written
-
-    def output(self, name: str) -> DataFrame:
-        """The rows of a finished output; "journal" is the stored journal."""
-        if name == "journal":
-            return self.store.journal.read()
-        if Folder(self.spark, self.folder).has_finished(name):
-            if name == "report":
-                return read_report(self.spark, f"{self.folder}/report")
-            for entry in reversed(self.log.entries):
-                if columns := entry.facts.get("outputs", {}).get(name):
-                    return read_csv(self.spark, f"{self.folder}/{name}", T.StructType.fromDDL(columns))
-        raise MissingTableError(f"{self.folder} has no finished output {name}")
-
-    @property
-    def gate(self) -> quality.Gate:
-        """The gate's figures, whether it passed or not."""
-        entry = self.log.latest("report")
-        if entry is None or "gate" not in entry.facts:
-            raise MissingTableError(f"{self.folder} has not reached the gate")
-        return quality.Gate(**entry.facts["gate"])
-
-    def figures(self) -> DataFrame:
-        """One row on the run: lines loaded, the gate's figures, transactions listed and the total balance."""
-        summary = self.output("summary")
-        return summary.agg(
-            F.lit(self.output("journal").count()).cast("bigint").alias("loaded_records"),
-            *self.gate.columns(),
-            F.lit(self.output("validation").count()).cast("bigint").alias("listed_unbalanced"),
-            total("final_balance").cast(summary.schema["final_balance"].dataType).alias("summary_total"),
-        )
-
-    def output_overview(self) -> DataFrame:
-        """Per published output, whether it was `written` and its `row_count`; null if it was not."""
-        rows = [self._counted(name, F.lit(name).alias("output_name")) for name in PUBLISHED_OUTPUTS]
-        written = F.isnotnull("row_count").alias("written")
-        return reduce(DataFrame.union, rows).select("output_name", written, "row_count")
-
-    def stage_overview(self) -> DataFrame:
-        """Per stage that has run, the last `attempt` that ran it and the `row_count` of its output."""
-        rows = [
-            self._counted(output, F.lit(stage).alias("stage"), F.lit(entry.attempt).alias("attempt"))
-            for stage, output in STAGES.items()
-            if (entry := self.log.latest(stage))
-        ]
-        return reduce(DataFrame.union, rows).fillna({"row_count": 0})
-
-    def _counted(self, output: str, *labels: Column) -> DataFrame:
-        try:
-            return self.output(output).agg(*labels, F.count("*").alias("row_count"))
-        except MissingTableError:
-            return self.spark.range(1).select(*labels, F.lit(None).cast("bigint").alias("row_count"))
-
-    def _stored_parts(self) -> dict[str, list[str]]:
-        return {"accounts": self.store.accounts.parts(), "journal": self.store.journal.parts()}
-
-    def _check_resumable(self) -> None:
-        start = self.log.latest("start")
-        if start and start.facts != asdict(self.settings):
-            raise ResumeError(f"{self.folder} was started with other settings: {start.facts}")
-        if self.log.has_finished("load") and self.log.latest("load").facts["parts"] != self._stored_parts():
-            raise ResumeError(f"the store has changed since {self.folder} was started")
-
-    def _load(self) -> None:
-        self._facts["loaded"] = ensure_loaded(self.store, self._offer)
-        self._facts["parts"] = self._stored_parts()
-
-    def _transform(self) -> None:
-        inputs = self.store.journal.read(), self.store.accounts.read(), self.settings.year
-        self.write("transformed", transform(*inputs))
-        self.write("invalid", explain_invalid(*inputs))
-
-    def _validate(self) -> None:
-        unbalanced = self.write("unbalanced", balances.unbalanced(self.store.journal.read()))
-        self.write("validation", balances.shortlist(unbalanced, self.settings.listed_transactions))
-
-    def _summarise(self) -> None:
-        journal, accounts = self.store.journal.read(), self.store.accounts.read()
-        self.write("summary", balances.summary(journal, accounts, self.settings.year))
-
-    def _gate_and_report(self) -> None:
-        transformed, validation = self.output("transformed"), self.output("validation")
-        excluded = validation if self.settings.exclude_only_listed else self.output("unbalanced")
-        gate = quality.Gate.measure(transformed, excluded, self.settings.threshold_pct)
-        self._facts["gate"] = asdict(gate)
-        gate.enforce()
-        clean_lines = checkpoint(quality.clean(transformed, excluded))
-        self.write("clean", clean_lines)
-        if gate.has_report:
-            write_report(gate, clean_lines, validation, f"{self.folder}/report")
-
-
 def migrate_csv(
     spark: SparkSession,
     accounts_path: str,
@@ -217,12 +46,94 @@ def migrate_csv(
     strict: bool = False,
     resume: bool = False,
     raise_at_gate: bool = True,
-) -> Migration:
-    """Migrate a ledger from its CSV files to the report.
-
-    The files are loaded into the store (by default `output_dir/store`) unless it is already complete;
-    to take up changed files, reload them first. `settings` holds the year and the gate's threshold.
+) -> Run:
+    """Migrate a ledger from its CSV files to the report, in a new run folder below `output_dir`.
+
+    Args:
+        settings: the year, the gate's threshold, and which unbalanced transactions are held back.
+        store_dir: where the files are loaded to; by default `output_dir/store`. A complete store is
+            used as it is, so changed files have to be reloaded first.
+        rules: the types of keys and amounts, and the words for a missing value.
+        strict: fail the load if any record is rejected.
+        resume: continue the latest run instead of beginning a new one.
+        raise_at_gate: as in `migrate`.
     """
     store = Store(spark, store_dir or f"{output_dir}/store")
+    run = Run.latest(store, output_dir) if resume else Run.new(store, output_dir)
     offer = partial(receive_csv, store, accounts_path, journal_path, rules, strict=strict)
-    return Migration(store, offer, output_dir, settings, resume=resume).run(raise_at_gate=raise_at_gate)
+    return migrate(run, offer, settings, raise_at_gate=raise_at_gate)
+
+
+def migrate(
+    run: Run, offer: Callable[[], Ledger], settings: Settings = DEFAULT_SETTINGS, *, raise_at_gate: bool = True
+) -> Run:
+    """Do the run's unfinished stages in order, stopping at the first that fails.
+
+    `offer` is asked for a ledger only if the store is incomplete. A failed gate is logged like any
+    failure, and raises `QualityGateError` unless `raise_at_gate` is false.
+    """
+    _check_resumable(run, settings)
+    run.log.add(START, asdict(settings))
+    stages = {
+        "load": partial(_load, run, offer),
+        "transform": partial(_transform, run, settings),
+        "validate": partial(_validate, run, settings),
+        "summary": partial(_summarise, run, settings),
+        "report": partial(_gate_and_report, run, settings),
+    }
+    for name, stage in stages.items():
+        if run.log.has_finished(name):
+            continue
+        try:
+            facts = stage()
+        except Exception as error:
+            run.log.add(name, error=f"{type(error).__name__}: {error}")
+            if isinstance(error, QualityGateError) and not raise_at_gate:
+                break
+            raise
+        run.log.add(name, facts)
+    return run
+
+
+def _stored_parts(store: Store) -> dict[str, list[str]]:
+    return {"accounts": store.accounts.parts(), "journal": store.journal.parts()}
+
+
+def _check_resumable(run: Run, settings: Settings) -> None:
+    start = run.log.latest(START)
+    if start and start.facts != asdict(settings):
+        raise ResumeError(f"{run.folder} was started with other settings: {start.facts}")
+    if run.log.has_finished("load") and run.log.latest("load").facts["parts"] != _stored_parts(run.store):
+        raise ResumeError(f"the store has changed since {run.folder} was started")
+
+
+def _load(run: Run, offer: Callable[[], Ledger]) -> dict[str, Any]:
+    loaded = ensure_loaded(run.store, offer)
+    return {"loaded": loaded, "parts": _stored_parts(run.store)}
+
+
+def _transform(run: Run, settings: Settings) -> None:
+    journal, accounts = run.store.journal.read(), run.store.accounts.read()
+    run.write("transformed", transform(journal, accounts, settings.year))
+    run.write("invalid", explain_invalid(journal, accounts, settings.year))
+
+
+def _validate(run: Run, settings: Settings) -> None:
+    unbalanced = run.write("unbalanced", balances.unbalanced(run.store.journal.read()))
+    run.write("validation", balances.shortlist(unbalanced, settings.listed_transactions))
+
+
+def _summarise(run: Run, settings: Settings) -> None:
+    run.write("summary", balances.summary(run.store.journal.read(), run.store.accounts.read(), settings.year))
+
+
+def _gate_and_report(run: Run, settings: Settings) -> None:
+    transformed, validation = run.output("transformed"), run.output("validation")
+    excluded = validation if settings.exclude_only_listed else run.output("unbalanced")
+    gate = quality.Gate.measure(transformed, excluded, settings.threshold_pct)
+    run.log.add("gate", asdict(gate))
+    gate.enforce()
+    clean_lines = checkpoint(quality.clean(transformed, excluded))
+    run.write("clean", clean_lines)
+    if gate.has_report:
+        write_report(gate, clean_lines, validation, run.report_dir)

@@ -7,8 +7,9 @@ from crossfoot.migration.corrections import apply_revisions, latest_revisions
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.plans import repairs, updates
 from crossfoot.plans.load import Ledger
-from crossfoot.plans.migrate import Migration, Settings
+from crossfoot.plans.migrate import Settings, migrate
 from crossfoot.plans.monthly import MonthlyJournal
+from crossfoot.plans.runs import Run
 from crossfoot.schemas import JOURNAL_COLUMNS
 from crossfoot.session import work_folder
 from crossfoot.sources.deliveries import accepted_lines
@@ -22,9 +23,9 @@ def run_migration_gate_stop(
     """Migrate the export under a strict threshold, and list which outputs were published."""
     folder = work_folder(spark, work_dir)
     ledger = Ledger.from_export(Export(spark, data_dir))
-    store = Store(spark, f"{folder}/store")
-    migration = Migration(store, lambda: ledger, folder, Settings(threshold_pct=threshold_pct))
-    return migration.run(raise_at_gate=False).output_overview()
+    run = Run.new(Store(spark, f"{folder}/store"), folder)
+    migrate(run, lambda: ledger, Settings(threshold_pct=threshold_pct), raise_at_gate=False)
+    return run.output_overview()
 
 
 def merge_corrections(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,25 @@
-"""The lasting record of a migration run: one small JSON file per stage that finished or failed."""
+"""The lasting record of a migration run: one small JSON file per event."""
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from crossfoot.sources.folders import Folder
 
+# The event that begins each attempt.
+START = "start"
+
 
 @dataclass(frozen=True)
 class Entry:
-    """What became of one stage in one attempt. `facts` holds what later stages and attempts need."""
+    """An event, such as the end of a stage. `facts` holds what later stages and attempts need of it."""
 
     attempt: int
-    stage: str
-    facts: dict[str, Any] = field(default_factory=dict)
-    error: str | None = None
+    event: str
+    facts: dict[str, Any]
+    error: str | None
 
 
 class RunLog:
@@ -26,14 +29,16 @@ class RunLog:
         self._folder = Folder(spark, path)
         self.entries = [Entry(**json.loads(self._folder.read_note(name))) for name in self._folder.names()]
 
-    def add(self, entry: Entry) -> None:
-        """Store a further entry."""
-        self._folder.write_note(f"{len(self.entries) + 1:04d}.json", json.dumps(asdict(entry), indent=2))
+    def add(self, event: str, facts: dict[str, Any] | None = None, error: str | None = None) -> None:
+        """Record an event of the current attempt; `START` begins the next one."""
+        attempt = [*(entry.event for entry in self.entries), event].count(START)
+        entry = Entry(attempt, event, facts or {}, error)
+        self._folder.write_note(f"{len(self.entries) + 1:06d}.json", json.dumps(asdict(entry), indent=2))
         self.entries.append(entry)
 
-    def latest(self, stage: str) -> Entry | None:
-        """The stage's last entry, if it has one."""
-        return next((entry for entry in reversed(self.entries) if entry.stage == stage), None)
+    def latest(self, event: str) -> Entry | None:
+        """The event's last entry, if it has one."""
+        return next((entry for entry in reversed(self.entries) if entry.event == event), None)
 
     def has_finished(self, stage: str) -> bool:
         """Whether the stage has run to its end."""

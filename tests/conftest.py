@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
     session = get_session(
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",

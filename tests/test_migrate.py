@@ -7,7 +7,8 @@ import pytest
 from crossfoot.cli import main
 from crossfoot.errors import QualityGateError, ResumeError
 from crossfoot.plans.load import Ledger
-from crossfoot.plans.migrate import Migration, Settings, migrate_csv
+from crossfoot.plans.migrate import Settings, migrate, migrate_csv
+from crossfoot.plans.runs import Run
 from tests.small_ledger import ACCOUNTS, JOURNAL, SUMMARY, UNBALANCED, write_delivery
 from tests.support import assert_same_rows, frame
 
@@ -64,7 +65,7 @@ def test_a_run_publishes_everything_and_a_failed_one_only_diagnostics(spark, tmp
 
     with pytest.raises(QualityGateError):
         migrate_csv(spark, *paths)
-    failed = Migration(run.store, pytest.fail, paths[-1], resume=True)
+    failed = Run.latest(run.store, paths[-1])
     assert entries_of(failed.folder) == DIAGNOSTICS
     assert not failed.log.latest("load").facts["loaded"]
     assert "20.00%" in failed.log.latest("report").error
@@ -77,7 +78,7 @@ def test_an_empty_journal_passes_without_a_report(spark, tmp_path):
     assert_same_rows(run.figures(), [(0, 0, 0, 0, None, True, 0, 0)])
 
 
-class StopsInSummary(Migration):
+class StopsInSummary(Run):
     def write(self, name, rows):
         if name != "summary":
             return super().write(name, rows)
@@ -89,14 +90,17 @@ class StopsInSummary(Migration):
 
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, store, tmp_path):
     ledger = Ledger(frame(spark, "accounts", ACCOUNTS), frame(spark, "journal_entries", JOURNAL).coalesce(1))
-    arguments = store, lambda: ledger, str(tmp_path)
+
+    def resume(settings):
+        return migrate(Run.latest(store, str(tmp_path)), lambda: ledger, settings)
+
     with pytest.raises(OSError, match="disk full"):
-        StopsInSummary(*arguments, LENIENT).run()
+        migrate(StopsInSummary.new(store, str(tmp_path)), lambda: ledger, LENIENT)
     finished = {part: part.stat().st_mtime_ns for part in tmp_path.rglob("part-*") if part.parent.name != "summary"}
 
     with pytest.raises(ResumeError, match="other settings"):
-        Migration(*arguments, Settings(year=2023), resume=True).run()
-    run = Migration(*arguments, LENIENT, resume=True).run()
+        resume(Settings(year=2023))
+    run = resume(LENIENT)
     assert {part: part.stat().st_mtime_ns for part in finished} == finished
     assert_same_rows(run.output("summary"), SUMMARY)
     assert report_of(run) == REPORT
@@ -105,7 +109,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, store, tmp
 
     store.journal.append(ledger.journal)
     with pytest.raises(ResumeError, match="store has changed"):
-        Migration(*arguments, LENIENT, resume=True).run()
+        resume(LENIENT)
 
 
 def test_the_command_line_loads_migrates_and_queries(spark, tmp_path, capsys):
