@@ -9,7 +9,7 @@ most one row per slice and safe to broadcast. All orders are ascending, with nul
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import or_zero
@@ -36,6 +36,12 @@ def _task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
 
 
+def _across_slices(by: Sequence[str]) -> WindowSpec:
+    # A group has one row per slice here, so even ungrouped rows are few. Naming the single partition
+    # they share keeps Spark from warning that all data is being moved into it.
+    return Window.partitionBy(*(by or [F.col("_slice") >= 0])).orderBy("_slice")
+
+
 def _with_carry(sliced: DataFrame, carries: DataFrame, by: Sequence[str]) -> DataFrame:
     return join_on(sliced, F.broadcast(carries), ["_slice", *by], "left", null_safe=True)
 
@@ -48,7 +54,7 @@ def running_totals(
     Rows that tie in `order` follow each other in any sequence. Nulls add nothing.
     """
     sliced = _slices(rows, [*by, *order])
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = _across_slices(by).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.groupBy("_slice", *by)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
@@ -73,7 +79,7 @@ def with_next(rows: DataFrame, by: Sequence[str], key: str, name: str) -> DataFr
     carries = (
         sliced.groupBy("_slice", *by)
         .agg(F.min(key).alias("_after"))
-        .withColumn("_after", F.lead("_after").over(Window.partitionBy(*by).orderBy("_slice")))
+        .withColumn("_after", F.lead("_after").over(_across_slices(by)))
         .dropna(subset="_after")
     )
     in_slice = Window.partitionBy("_slice", *by).orderBy(key)

@@ -62,9 +62,7 @@ def receive_csv(
     The stored chart and journal are not touched. If `strict`, any rejection raises `LoadError`.
     """
     accounts = read_chart(store.spark, accounts_path, rules)
-    lines = deliveries.read_lines(store.spark, journal_path)
-    headers = deliveries.file_headers(lines)
-    records = deliveries.parse_journal(lines, headers, rules)
+    headers, records = deliveries.parse_files(deliveries.read_lines(store.spark, journal_path), rules)
 
     rejected, refused = store.table(REJECTED_RECORDS), store.table(REFUSED_FILES)
     rejected.replace(deliveries.rejected(records))

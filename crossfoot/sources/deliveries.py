@@ -104,7 +104,7 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         lookup(lines.where(F.col("line_text") != ""), headers, "file_name", "inner")
         .where(F.col("line_no") > F.col("header_line"))
-        .withColumn("fields", once(split_record(F.col("line_text"))))
+        .withColumn("fields", split_record(F.col("line_text")))
     )
 
 
@@ -143,6 +143,17 @@ def parse_journal(lines: DataFrame, headers: DataFrame, rules: CsvRules = DEFAUL
     )
 
 
+def parse_files(lines: DataFrame, rules: CsvRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """The `file_headers` and the `parse_journal` records of lines that `number_lines` has numbered.
+
+    The records are parsed once, for storing both the accepted and the rejected ones. Only the
+    rejected keep their text.
+    """
+    headers = file_headers(lines.where(F.col("line_no") == 1))
+    kept_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    return headers, checkpoint(parse_journal(lines, headers, rules).withColumn("line_text", kept_text))
+
+
 def accepted(records: DataFrame, *keep: str) -> DataFrame:
     """The sound records of `parse_journal` as journal lines, followed by the columns `keep`."""
     return records.where(F.isnull("reason")).select(*JOURNAL_COLUMNS, *keep)

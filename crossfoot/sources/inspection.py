@@ -68,10 +68,10 @@ def infer_types(lines: DataFrame, rules: CsvRules = DEFAULT_RULES) -> DataFrame:
         .when(is_number(value), _TYPES.index("double"))
         .otherwise(_TYPES.index("string"))
     )
+    complete_fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
     found = (
         split_records(lines, headers.select("file_name", "header_line", F.size("header").alias("width")))
-        .where(F.size("fields") == F.col("width"))
-        .select("file_name", F.posexplode("fields").alias("index", "value"))
+        .select("file_name", F.posexplode(complete_fields).alias("index", "value"))
         .withColumn("value", rules.value(value))
         .groupBy("file_name", "index")
         .agg(

@@ -24,9 +24,7 @@ def load_arriving_files(
     """
 
     def store_batch(batch: DataFrame, tag: str) -> None:
-        lines = deliveries.number_lines(batch, landing_dir)
-        headers = deliveries.file_headers(lines)
-        records = deliveries.parse_journal(lines, headers, rules)
+        headers, records = deliveries.parse_files(deliveries.number_lines(batch, landing_dir), rules)
         append_once(store.table(REJECTED_RECORDS), deliveries.rejected(records), tag)
         append_once(store.journal, deliveries.accepted(records, "file_name"), tag)
         append_once(store.table(RECEIVED_FILES), headers.select("file_name", "header_ok"), tag)

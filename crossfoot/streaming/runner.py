@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from crossfoot.session import is_single_machine
 from crossfoot.sources.store import Table
 
 # A backlog is worked off in batches of this many bytes per core.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
-# State that is never dropped outgrows the heap. These apply unless the session has its own choice.
+# State that is never dropped outgrows the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,7 +61,7 @@ class Stream:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(store).trigger(**trigger)
-        with _default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        with _state_settings(self.rows.sparkSession):
             return writer.start(checkpointLocation=checkpoint_dir)
 
     def drain(self, checkpoint_dir: str) -> None:
@@ -69,7 +70,12 @@ class Stream:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves open, for just as long as a starting query needs to copy it."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition is a state store to open and commit per batch, and Spark's default is 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
