@@ -10,19 +10,31 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Tuning only. No result depends on these, nor on the session's time zone or ANSI mode.
-_TUNING = {
+_AT_STARTUP = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Journal files compress so well that even a small one is worth sharing between cores.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's tuning, overridden by `settings`."""
-    return SparkSession.builder.appName("crossfoot").config(map={**_TUNING, **(settings or {})}).getOrCreate()
+    """A session with these settings, and with the library's tuning where the cluster leaves it open."""
+    spark = SparkSession.builder.appName("crossfoot").config(map={**_AT_STARTUP, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, _UNLESS_SET)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session has not set, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -12,18 +12,19 @@ from crossfoot.sources.folders import overwriting
 
 MALFORMED = "_malformed"
 
+# Unicode reserves this code point for uses like these: it stands for "none" where an option needs a character.
+_NO_CHARACTER = "\uffff"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # By default NUL has this role, and would go missing from values.
+    "charToEscapeQuoteEscaping": _NO_CHARACTER,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# With its default null text the reader also takes `""` for null. Given one that no real value has
-# (U+FFFF is no character), it takes only the empty field.
-_NO_VALUE = "\uffff"
-
 # A file whose records may span lines is read by a single task, so files are kept small.
 _RECORDS_PER_FILE = 1_000_000
 
@@ -36,8 +37,9 @@ _WRITE_OPTIONS = {
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
+    # With the default null text, `""` would be read as null too, and not only the empty field.
     return spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=_NO_VALUE, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT, multiLine=True, nullValue=_NO_CHARACTER, enforceSchema=False, mode="FAILFAST"
     )
 
 

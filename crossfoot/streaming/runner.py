@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from crossfoot.session import is_single_machine
+from crossfoot.session import fill_in_settings, is_single_machine
 from crossfoot.sources.store import Table
 
 # A backlog is worked off in batches of this many bytes per core.
@@ -26,10 +26,11 @@ _STATE_SETTINGS = {
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader whose batches are limited by their number of files, or else by the cluster's size."""
+    # By default Spark ignores a file that is over a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
 
 def arriving_rows(
@@ -76,9 +77,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     if is_single_machine(spark):
         # Every partition is a state store to open and commit per batch, and Spark's default is 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = fill_in_settings(spark, settings)
     try:
         yield
     finally:

@@ -1,6 +1,7 @@
 """CSV files, numbered lines and stored tables."""
 
 import datetime
+import itertools
 from decimal import Decimal
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from crossfoot.sources.store import Store
 from tests import small_ledger, support
 from tests.support import assert_same_rows, frame
 
-AWKWARD_TEXT = st.text('a ,"\\\t\r\n#\'\u00e9\ufeff\U0001f375') | st.sampled_from([None, "", "NA", "null", '""'])
+AWKWARD_TEXT = st.text('a ,"\\\0\t\r\n#\'\u00e9\ufeff\U0001f375') | st.sampled_from([None, "", "NA", "null", '""'])
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -29,6 +30,12 @@ def test_any_text_survives_csv(spark, tmp_path_factory, rows):
     assert_same_rows(written, rows)
 
 
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path):
+    texts = ["".join(mix) for length in range(5) for mix in itertools.product('a ",\\\0\r\n', repeat=length)]
+    rows = [(text, text) for text in texts]
+    assert_same_rows(write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path)), rows)
+
+
 def test_an_empty_output_replaces_the_old_one_and_keeps_its_header(spark, tmp_path):
     accounts = frame(spark, "accounts", small_ledger.ACCOUNTS)
     write_csv(accounts, str(tmp_path / "out"))

@@ -1,5 +1,6 @@
 """Streams give the batch results whatever the arrival order, also across restarts and replayed batches."""
 
+import os
 import random
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from crossfoot.plans.updates import corrected_journal
 from crossfoot.schemas import EXPORT_TABLES, JOURNAL_COLUMNS
 from crossfoot.sources.export import Export
 from crossfoot.sources.store import Table
-from crossfoot.streaming import ingest, lines, monitors
+from crossfoot.streaming import ingest, lines, monitors, queries
 from crossfoot.streaming.runner import arriving_rows
 from tests.awkward_ledger import TABLES
 from tests.small_ledger import JOURNAL_HEADER
@@ -136,6 +137,12 @@ def test_corrections(feed, store, run_with_a_crash):
     feed.assert_gives(corrected_journal(store), "merge_corrections")
 
 
+@pytest.mark.parametrize("query", [queries.stream_account_summary, queries.stream_merge_corrections])
+def test_a_query_called_again_resumes_and_counts_nothing_twice(spark, awkward, tmp_path, query):
+    query(spark, awkward, str(tmp_path))
+    assert_matches_sql(query(spark, awkward, str(tmp_path)), awkward, definition(query.__name__))
+
+
 def test_landing_files(store, tmp_path, run_with_a_crash):
     # Made-up deliveries: one with a page footer, its copy, a refused file and a bare header.
     delivery = f"{JOURNAL_HEADER}\n1,2024-01-01,10,2.50\n\n1,2024-01-01,10,2.50\nPage 1 of 1\n"
@@ -146,6 +153,9 @@ def test_landing_files(store, tmp_path, run_with_a_crash):
     def land(wave):
         for name, text in waves[wave].items():
             (landing / name).write_text(text)
+        # A file that is moved into place keeps its age, however great.
+        if wave == 2:
+            os.utime(landing / "d.csv", (86_400, 86_400))
 
     run_with_a_crash(land, lambda: ingest.load_arriving_files(store, str(landing)))
     expected = [("a.csv", 2, 1, 5), ("b.csv", 2, 1, 5), ("c.csv", 0, 2, 0), ("d.csv", 0, 0, 0)]
