@@ -1,3 +1,3 @@
--- uses: drop_flag, unbalanced_transactions
+-- uses: valid_ledger_lines, unbalanced_transactions
 SELECT *
-FROM drop_flag v ANTI JOIN unbalanced_transactions u ON v.transaction_id IS NOT DISTINCT FROM u.transaction_id
+FROM valid_ledger_lines v ANTI JOIN unbalanced_transactions u ON v.transaction_id IS NOT DISTINCT FROM u.transaction_id

@@ -1,4 +1,4 @@
--- uses: quality_gate, format_metric, clean_lines, validate_balances
+-- uses: quality_gate, report_metrics, clean_lines, validate_balances
 WITH table_rows AS (
     SELECT 6 AS section, [
         'transaction_id', 'transaction_date', 'account_number', 'account_name', 'debit_amount', 'credit_amount'
@@ -13,7 +13,7 @@ WITH table_rows AS (
     SELECT *, lpad(cell, (max(length(cell)) OVER (PARTITION BY section < 8, place))::INT, ' ') AS text FROM cells
 ), report AS (
     SELECT 1 AS section, '=== Data Migration Valid Transactions Report ===' AS line
-    UNION ALL SELECT CASE line[1] WHEN 'T' THEN 2 WHEN 'V' THEN 3 ELSE 4 END, line FROM format_metric
+    UNION ALL SELECT CASE line[1] WHEN 'T' THEN 2 WHEN 'V' THEN 3 ELSE 4 END, line FROM report_metrics
     UNION ALL SELECT 5, '=== Transformed Transactions ==='
     UNION ALL SELECT 8, '=== Validation Transactions ==='
     UNION ALL

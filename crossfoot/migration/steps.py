@@ -41,7 +41,7 @@ def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _annotated(spark, data_dir).select(*JOURNAL_COLUMNS, "account_name")
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what identifies each line in the target ledger: transaction, day, account number and name."""
     return _transformed(spark, data_dir).drop("debit_amount", "credit_amount", transform.FLAG)
 
@@ -56,18 +56,18 @@ def credit_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir).withColumn("credit_amount", credit())
 
 
-def abs_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each line with the magnitude of its amount."""
     return _lines(spark, data_dir).withColumn("magnitude", F.abs("amount"))
 
 
-def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which side each line is posted to; null and zero amounts go to neither."""
     side = F.when(F.col("amount") > 0, "debit").when(F.col("amount") < 0, "credit").otherwise("neither")
     return _lines(spark, data_dir).withColumn("side", side)
 
 
-def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each line with the year of its day."""
     return transform.with_day(_lines(spark, data_dir)).withColumn("year_text", year_text("day")).drop("day")
 
@@ -93,28 +93,28 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flagged(_transformed(spark, data_dir), valid=True)
 
 
-def drop_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the valid lines in the target ledger's columns, before any transaction is held back."""
     return valid_lines(spark, data_dir).drop(transform.FLAG)
 
 
-def having_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the totals of the transactions whose debits equal their credits."""
     sums = balances.transaction_sums(_lines(spark, data_dir))
     return sums.where(F.col("difference") == 0).select(*balances.VALIDATION_COLUMNS)
 
 
-def having_unbalanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbalanced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the totals of all transactions from which the validation list is taken."""
     return balances.unbalanced(_lines(spark, data_dir)).select(*balances.VALIDATION_COLUMNS)
 
 
-def limit_unbalanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the validation list without writing it."""
-    return balances.shortlist(having_unbalanced(spark, data_dir))
+    return balances.shortlist(unbalanced_totals(spark, data_dir))
 
 
-def arithmetic_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def imbalance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much each transaction is off, absolutely and as a percentage of its larger side."""
     larger_side = F.greatest("total_debits", "total_credits").cast("double")
     return balances.transaction_sums(_lines(spark, data_dir)).select(
@@ -136,7 +136,7 @@ def exclude_unbalanced(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.without_transactions(_transformed(spark, data_dir), unbalanced)
 
 
-def named_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total both sides per account number in the raw journal, by a SQL statement with a named step."""
     return spark.sql(SIDE_TOTALS_BY_ACCOUNT, journal=_lines(spark, data_dir))
 
@@ -158,13 +158,13 @@ def invalid_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _annotated(spark, data_dir).agg(share.alias("invalid_pct"))
 
 
-def format_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word the gate's figures as the report does, also when the gate fails."""
     figures = quality_gate(spark, data_dir).where(F.col("total_records") > 0)
     return figures.select(F.explode(F.array(*metric_lines())).alias("line"))
 
 
-def text_table_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def summary_as_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the account summary as an aligned text table: the heading is section 1, the rows section 2."""
     export, path = Export(spark, data_dir), f"{work_folder(spark, work_dir)}/summary_text"
     table = render_table(checkpoint(balances.summary(export.journal, export.accounts)))

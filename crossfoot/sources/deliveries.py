@@ -37,9 +37,15 @@ DEFAULT_RULES = CsvRules()
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files at `path`, each with its file and the start of the split that it is from."""
-    return reader.text(path).selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line_text"
+    """The lines of the files at `path`, each with its file and the start of the split that it is from.
+
+    A line ends with LF or CR LF. A lone CR is data, since half a record might pass for a whole one.
+    """
+    line = F.col("value")
+    return reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
 

@@ -44,12 +44,12 @@ def load_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return quarantine.read()
 
 
-def csv_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def journal_as_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the whole journal, memos included, as headered CSV that reads back unchanged."""
     return write_csv(Export(spark, data_dir).journal, f"{work_folder(spark, work_dir)}/journal")
 
 
-def table_overwrite(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def store_journal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create or replace the stored journal from the export."""
     journal = Store(spark, work_folder(spark, work_dir)).journal
     journal.replace(Export(spark, data_dir).journal.select(*JOURNAL_COLUMNS))

@@ -62,7 +62,8 @@ def test_csv_columns_bind_by_name_or_are_inferred(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"long one+%20.csv": [f"line {number}" if number % 9 else "" for number in range(1, 500)], "b.csv": ["x"]}
+    long_file = [f"line {number}" if number % 9 else "" for number in range(1, 500)]
+    files = {"long one+%20.csv": long_file, "short.csv": ["a lone\rreturn"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
