@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     mention. It cannot push one below a generator, and this generator gives exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, even where `use` mentions it for each element of an array."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfoot.operators.lineage import checkpoint
+from crossfoot.schemas import spare_name
 from crossfoot.session import broadcast_limit, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -63,12 +64,13 @@ def lookup(
     if size <= limit:
         return join_on(lines, F.broadcast(table), keys, how, null_safe=null_safe, where=where)
 
-    lines, table = salt_all_keys(lines, table) if lines.isStreaming else _salt_hot_keys(lines, table, keys)
+    salt = spare_name(lines, SALT)
+    lines, table = salt_all_keys(lines, table, salt) if lines.isStreaming else _salt_hot_keys(lines, table, keys, salt)
     # A membership test keeps only distinct keys, which hash evenly. If a task's share of them fits in
     # memory, the lines need not be sorted.
     is_membership = how in ("left_semi", "left_anti") and where is None
     table = table.hint("shuffle_hash" if is_membership and size <= limit * shuffle_partitions(spark) else "merge")
-    return join_on(lines, table, [*keys, SALT], how, null_safe=null_safe, where=where).drop(SALT)
+    return join_on(lines, table, [*keys, salt], how, null_safe=null_safe, where=where).drop(salt)
 
 
 def join_on(
@@ -81,7 +83,7 @@ def join_on(
     where: Column | None = None,
 ) -> DataFrame:
     """A plain join by equally named columns, which can match null keys and keeps the left column order."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: spare_name(left, f"_right_{key}") for key in keys}
     equal = F.equal_null if null_safe else operator.eq
     conditions = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
     if where is not None:
@@ -90,23 +92,22 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def salt_all_keys(lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to a stream of lines, and to copies of a much smaller table or stream."""
-    salt = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), F.lit(_STREAM_SALTS))
-    return lines.withColumn(SALT, salt), _copy_per_salt(table, F.lit(_STREAM_SALTS))
+def salt_all_keys(lines: DataFrame, table: DataFrame, salt: str = SALT) -> tuple[DataFrame, DataFrame]:
+    """Add the column `salt` to a stream of lines, and to copies of a much smaller table or stream."""
+    chosen = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), F.lit(_STREAM_SALTS))
+    return lines.withColumn(salt, chosen), table.withColumn(salt, _each_below(F.lit(_STREAM_SALTS)))
 
 
-def _salt_hot_keys(lines: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    hot_keys = F.broadcast(_hot_keys(lines, keys))
+def _salt_hot_keys(lines: DataFrame, table: DataFrame, keys: list[str], salt: str) -> tuple[DataFrame, DataFrame]:
+    hot_keys = F.broadcast(_hot_keys(lines, keys).toDF(*keys, salt))
     lines, table = (join_on(rows, hot_keys, keys, "left", null_safe=True) for rows in (lines, table))
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce(salt, F.lit(1))
     # The input partition parts identical lines too, and unlike a random salt it is the same on a retry.
-    lines = lines.withColumn(SALT, F.spark_partition_id() % salts)
-    return lines.drop("_salts"), _copy_per_salt(table, salts).drop("_salts")
+    return lines.withColumn(salt, F.spark_partition_id() % salts), table.withColumn(salt, _each_below(salts))
 
 
-def _copy_per_salt(table: DataFrame, salts: Column) -> DataFrame:
-    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _hot_keys(lines: DataFrame, keys: list[str]) -> DataFrame:

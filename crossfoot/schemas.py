@@ -75,3 +75,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> DataFra
     if missing:
         raise SchemaError(f"missing from {what}: {', '.join(missing)}")
     return rows
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
