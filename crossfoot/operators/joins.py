@@ -2,21 +2,22 @@
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.key_filter import KeyFilter
+from crossfoot.operators.lineage import checkpoint, discard, observing
 from crossfoot.schemas import spare_name
 from crossfoot.session import broadcast_limit, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # The further join key that spreads the lines of one key over several tasks.
-SALT = "_salt"
+_SALT = "_salt"
 
 # A key gets one salt per `_HITS_PER_SALT` sampled lines, that is, per 200,000 lines.
 _SAMPLE_FRACTION = 0.001
@@ -31,11 +32,21 @@ _VARIABLE_LENGTH = T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.Str
 
 def measure_bytes(table: DataFrame) -> int:
     """The size of the table's rows in memory, which the size of compressed files would understate."""
+    return observing(discard, table, _bytes_of(table))[1]["bytes"]
+
+
+def checkpoint_measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """The `checkpoint` of a table and its `measure_bytes`, from one pass."""
+    stored, measured = observing(checkpoint, table, _bytes_of(table))
+    return stored, measured["bytes"]
+
+
+def _bytes_of(table: DataFrame) -> Column:
     row_bytes = F.lit(8 + 8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_LENGTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
 
 
 def lookup(
@@ -64,8 +75,8 @@ def lookup(
     if size <= limit:
         return join_on(lines, F.broadcast(table), keys, how, null_safe=null_safe, where=where)
 
-    salt = spare_name(lines, SALT)
-    lines, table = salt_all_keys(lines, table, salt) if lines.isStreaming else _salt_hot_keys(lines, table, keys, salt)
+    salt = spare_name(lines, _SALT)
+    lines, table = _salt_all_keys(lines, table, salt) if lines.isStreaming else _salt_hot_keys(lines, table, keys, salt)
     # A membership test keeps only distinct keys, which hash evenly. If a task's share of them fits in
     # memory, the lines need not be sorted.
     is_membership = how in ("left_semi", "left_anti") and where is None
@@ -73,6 +84,28 @@ def lookup(
     return join_on(lines, table, [*keys, salt], how, null_safe=null_safe, where=where).drop(salt)
 
 
+def lookup_rare(
+    lines: DataFrame, table: DataFrame, on: str, how: JoinType = "left", *, null_safe: bool = False
+) -> DataFrame:
+    """`lookup` for a table that only a small share of the lines match. The table is computed once, now.
+
+    If it is too large to broadcast, a Bloom filter of its keys lets most lines stay where they are,
+    and only those that may match are shuffled.
+    """
+    table, size = checkpoint_measured(table)
+    join = partial(lookup, table=table, on=on, how=how, null_safe=null_safe, table_bytes=size)
+    can_filter = not lines.isStreaming and lines.schema[on].dataType == table.schema[on].dataType
+    if size <= broadcast_limit(lines.sparkSession) or not can_filter:
+        return join(lines)
+    listed = KeyFilter(table, [on])
+    if not listed.is_selective:
+        return join(lines)
+    joined = join(listed.candidates(lines))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(listed.others(lines), allowMissingColumns=True)
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -92,7 +125,7 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def salt_all_keys(lines: DataFrame, table: DataFrame, salt: str = SALT) -> tuple[DataFrame, DataFrame]:
+def _salt_all_keys(lines: DataFrame, table: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
     """Add the column `salt` to a stream of lines, and to copies of a much smaller table or stream."""
     chosen = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), F.lit(_STREAM_SALTS))
     return lines.withColumn(salt, chosen), table.withColumn(salt, _each_below(F.lit(_STREAM_SALTS)))

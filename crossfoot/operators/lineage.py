@@ -1,9 +1,14 @@
-"""Computing an intermediate result once."""
+"""Computing an intermediate result once, and measuring it on the way."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import Any, TypeVar
+
+from pyspark.sql import Column, DataFrame, Observation
 
 from crossfoot.session import shared_folder
 
+Result = TypeVar("Result")
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where no lost executor takes them along."""
@@ -11,3 +16,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def observing(
+    action: Callable[[DataFrame], Result], rows: DataFrame, *aggregates: Column
+) -> tuple[Result, dict[str, Any]]:
+    """The result of an action that passes over all `rows` once, and their named aggregates from the same pass.
+
+    The action must not shuffle the rows: only in its last stage does Spark count a retried task once.
+    """
+    observation = Observation()
+    return action(rows.observe(observation, *aggregates)), observation.get
+
+
+def discard(rows: DataFrame) -> None:
+    """Compute `rows` and keep nothing."""
+    rows.write.save(format="noop", mode="append")

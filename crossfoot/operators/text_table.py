@@ -1,5 +1,6 @@
 """Rendering a table of any length as aligned text, on the executors."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +21,19 @@ def _cell(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(_NULL_CELL))
 
 
-def render_table(rows: DataFrame) -> TextTable:
+def longest_cells(names: Iterable[str], where: Column | None = None) -> list[Column]:
+    """Aggregates, named like the columns, of the longest cell of each among the rows that meet `where`."""
+    lengths = {name: F.length(_cell(name)) for name in names}
+    return [F.max(length if where is None else F.when(where, length)).alias(name) for name, length in lengths.items()]
+
+
+def render_table(rows: DataFrame, longest: Mapping[str, int | None] | None = None) -> TextTable:
     """Right-align every column to its longest cell or name. Line breaks in cells become spaces.
 
-    The rows are read twice: now for the widths, and again when the body is used.
+    Unless the `longest_cells` are given, the rows are read twice: now for those, and again with the body.
     """
-    longest = rows.agg(*(F.max(F.length(_cell(name))) for name in rows.columns)).first()
-    widths = {name: max(len(name), cell or 0) for name, cell in zip(rows.columns, longest, strict=True)}
+    longest = longest or rows.agg(*longest_cells(rows.columns)).first().asDict()
+    widths = {name: max(len(name), longest[name] or 0) for name in rows.columns}
     line = F.concat_ws(" ", *(F.lpad(_cell(name), width, " ") for name, width in widths.items()))
     for line_break in "\r\n":
         line = F.replace(line, F.lit(line_break), F.lit(" "))

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfoot.errors import SchemaError
@@ -56,6 +57,19 @@ ACCOUNT_CHANGES = _schema(
 )
 ACCOUNT_MAPPINGS = _schema(old_number=KEY, new_number=KEY, mapped_at=_INSTANT)
 ACCOUNT_TREE = _schema(account_number=KEY, parent_number=KEY)
+ACCOUNT_TYPES = _schema(account_number=KEY, account_type=_TEXT)
+
+# The outputs of a migration from which its report can be made again.
+TRANSFORMED = _schema(
+    transaction_id=KEY,
+    transaction_date=T.DateType(),
+    account_number=KEY,
+    account_name=_TEXT,
+    debit_amount=AMOUNT,
+    credit_amount=AMOUNT,
+    is_valid_transaction=T.IntegerType(),
+)
+VALIDATION = _schema(transaction_id=KEY, total_debits=TOTAL, total_credits=TOTAL)
 
 EXPORT_TABLES = {
     "accounts": ACCOUNTS,
@@ -66,6 +80,7 @@ EXPORT_TABLES = {
     "account_changes": ACCOUNT_CHANGES,
     "account_mappings": ACCOUNT_MAPPINGS,
     "account_tree": ACCOUNT_TREE,
+    "account_types": ACCOUNT_TYPES,
 }
 
 
@@ -77,6 +92,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> DataFra
     return rows
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the rows' own columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.operators.intervals import lookup_as_of
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import lookup, lookup_rare
 from tests.support import AS_IF_LARGE, BROADCAST_LIMIT, assert_same_rows, plan_of, rows_per_task, settings
 
 
@@ -25,6 +25,16 @@ def test_lookup_equals_a_plain_join(spark, how, null_safe, limit, strategy):
         assert_same_rows(joined, expected)
 
 
+@pytest.mark.parametrize("null_safe", [True, False])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_filtering_out_the_lines_that_cannot_match_changes_no_result(spark, how, null_safe):
+    lines = spark.range(3000).selectExpr("nullif(id % 1000, 5) AS key", "id AS _salt", "id AS _word")
+    table = spark.range(0, 2000, 7).selectExpr("nullif(id, 7) AS key", "id AS fact")
+    expected = lookup(lines, table, "key", how, null_safe=null_safe).toArrow()
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(lookup_rare(lines, table, "key", how, null_safe=null_safe), expected)
+
+
 @pytest.mark.parametrize("rows, name, fits", [(100, "short", True), (100, "long" * 100, False), (1000, "", False)])
 def test_the_broadcast_limit_counts_rows_and_the_length_of_texts(spark, rows, name, fits):
     with settings(spark, {BROADCAST_LIMIT: "10k"}):
