@@ -9,18 +9,14 @@ from pyspark.sql import functions as F
 from crossfoot.functions.dates import utc_day, utc_hour
 from crossfoot.migration.balances import identified
 from crossfoot.migration.transform import chart_numbers, with_chart, with_day
-from crossfoot.operators.joins import lookup, measure_bytes
+from crossfoot.operators.joins import lookup
 from crossfoot.operators.lineage import checkpoint
 
 # Imagined further sightings per context, so that nothing looks certain in a context seen only twice.
 _DOUBT = 4
 
-# The accounts that stand for a transaction's combination, however many lines it has.
-_PAIRINGS = (
-    ("largest_debit", "largest_credit"),
-    ("largest_debit", "smallest_credit"),
-    ("smallest_debit", "largest_credit"),
-)
+# The habits that are learned: in which band of some dozen a line falls, given its account or source system.
+_HABITS = {"size": "account", "hour": "source", "lag": "source"}
 
 
 def _bits(count: Column, out_of: Column) -> Column:
@@ -31,78 +27,91 @@ def _signed_band(value: Column) -> Column:
     return (F.signum(value) * F.ceil(F.log1p(F.abs(value)))).cast("int")
 
 
-def _with_surprise(rows: DataFrame, context: str, band: str, name: str) -> DataFrame:
-    """Add how rare the row's `band`, one of some dozen values, is within its `context`."""
-    surprise = _bits(F.col("count"), F.sum("count").over(Window.partitionBy(context)))
-    surprises = rows.groupBy(context, band).count().select(context, band, surprise.alias(name))
-    return lookup(rows, checkpoint(surprises), [context, band], null_safe=True)
+def _describe_lines(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    return with_chart(with_day(identified(journal)), chart_numbers(accounts)).select(
+        "transaction_id",
+        "amount",
+        F.when(F.col("is_known"), F.xxhash64("account_number")).alias("account"),
+        F.xxhash64(F.lower(F.trim("source_system"))).alias("source"),
+        _signed_band(F.col("amount")).alias("size"),
+        F.floor(utc_hour("posted_at") / 3).cast("int").alias("hour"),
+        _signed_band(F.date_diff(utc_day("posted_at"), "day")).alias("lag"),
+    )
+
+
+def _with_habit_surprises(lines: DataFrame) -> DataFrame:
+    """Add `by_<habit>` for each of `_HABITS`: how rare the line's band is in its context. One pass counts them all."""
+    sightings = (
+        F.struct(F.lit(habit).alias("habit"), F.col(context).alias("context"), F.col(habit).alias("band"))
+        for habit, context in _HABITS.items()
+    )
+    surprise = _bits(F.col("count"), F.sum("count").over(Window.partitionBy("habit", "context")))
+    counts = lines.select(F.inline(F.array(*sightings))).groupBy("habit", "context", "band").count()
+    surprises = checkpoint(counts.select("habit", "context", "band", surprise.alias("surprise")))
+    for habit, context in _HABITS.items():
+        of_habit = surprises.where(F.col("habit") == habit).drop("habit").toDF(context, habit, f"by_{habit}")
+        lines = lookup(lines, of_habit, [context, habit], null_safe=True)
+    return lines
+
+
+def _pairings(lines: DataFrame) -> DataFrame:
+    """Every account of a transaction, paired with the one that has the largest line of the other side.
 
+    That leaves no line out, yet makes no more pairs than there are accounts. Each pair brings the
+    highest amount and timing surprise of its lines.
+    """
+    account, is_credit = F.col("account"), F.col("is_credit")
+
+    def leader(side: Column) -> Column:
+        # A transaction has at most two rows per account of the chart here, whatever its length.
+        return F.max(F.when(side, F.struct("largest", account))).over(Window.partitionBy("transaction_id"))["account"]
+
+    return checkpoint(
+        lines.groupBy("transaction_id", account, (F.col("amount") < 0).eqNullSafe(True).alias("is_credit"))
+        .agg(
+            F.max(F.abs("amount")).alias("largest"),
+            F.max("by_size").alias("amount"),
+            F.max(F.col("by_hour") + F.col("by_lag")).alias("timing"),
+        )
+        .withColumn("debited", F.when(is_credit, leader(~is_credit)).otherwise(account))
+        .withColumn("credited", F.when(is_credit, account).otherwise(leader(is_credit)))
+        .groupBy("transaction_id", "debited", "credited")
+        .agg(F.max("amount").alias("amount"), F.max("timing").alias("timing"))
+    )
 
-def _pairing_surprises(transactions: DataFrame) -> DataFrame:
+
+def _pairing_surprises(pairings: DataFrame) -> DataFrame:
     """How rarely two accounts meet, judged from the less busy of the two.
 
     A small depot's account always meets the bank account, so that pair is usual although the bank
     account seldom meets that depot.
     """
-    meetings = F.array(*(F.struct(F.col(a).alias("debited"), F.col(b).alias("credited")) for a, b in _PAIRINGS))
-    pairs = counts = checkpoint(
-        transactions.select(F.inline(F.array_distinct(meetings))).groupBy("debited", "credited").count()
-    )
+    pairs = counts = checkpoint(pairings.groupBy("debited", "credited").count())
     for side in ("debited", "credited"):
         totals = counts.groupBy(side).agg(F.sum("count").alias(f"{side}_count"))
         pairs = lookup(pairs, totals, side, null_safe=True)
     surprise = _bits(F.col("count"), F.least("debited_count", "credited_count"))
-    return checkpoint(pairs.select("debited", "credited", surprise.alias("surprise")))
-
-
-def _describe_transactions(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One short row per transaction, in the only shuffle of the journal."""
-    amount = F.col("amount")
-    lines = with_chart(identified(journal), chart_numbers(accounts)).withColumns(
-        {"account": F.when(F.col("is_known"), F.col("account_number")), "size_band": _signed_band(amount)}
-    )
-    debits = F.when(amount > 0, F.struct(amount, "account"))
-    credits = F.when(amount < 0, F.struct(-amount, "account"))
-    return checkpoint(
-        with_day(_with_surprise(lines, "account", "size_band", "by_size"))
-        .groupBy("transaction_id")
-        .agg(
-            F.max("by_size").alias("amount_score"),
-            F.max(debits)["account"].alias("largest_debit"),
-            F.min(debits)["account"].alias("smallest_debit"),
-            F.max(credits)["account"].alias("largest_credit"),
-            F.min(credits)["account"].alias("smallest_credit"),
-            F.min(F.xxhash64(F.lower(F.trim("source_system")))).alias("source"),
-            F.floor(utc_hour(F.min("posted_at")) / 3).alias("hour_band"),
-            _signed_band(F.max(F.date_diff(utc_day("posted_at"), "day"))).alias("lag_band"),
-        )
-    )
+    return checkpoint(pairs.select("debited", "credited", surprise.alias("combination")))
 
 
 def score_transactions(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per transaction with three surprises, their sum as `anomaly_score`, and the largest's name.
 
-    - combination_score: its rarest pairing of a debited and a credited account, among the largest and
-      smallest line of each side.
-    - amount_score: its rarest side and order of magnitude for the account concerned, over all lines.
+    Each is the highest over all of the transaction's lines:
+
+    - combination_score: how rarely the line's account meets the leading account of the other side.
+    - amount_score: how rare its side and order of magnitude are for its account.
     - timing_score: how rare its time of day and its posting delay are for its source system.
 
     All accounts outside the chart count as one.
     """
-    transactions = _describe_transactions(journal, accounts)
-    scored = _with_surprise(transactions, "source", "hour_band", "by_hour")
-    scored = _with_surprise(scored, "source", "lag_band", "by_lag")
-    pairings = _pairing_surprises(transactions)
-    size = measure_bytes(pairings)
-    by_pairing = {"_".join(pair): pair for pair in _PAIRINGS}
-    for name, pair in by_pairing.items():
-        scored = lookup(scored, pairings.toDF(*pair, name), pair, null_safe=True, table_bytes=size)
-
-    scores = {
-        "combination": F.greatest(*by_pairing),
-        "amount": F.col("amount_score"),
-        "timing": F.col("by_hour") + F.col("by_lag"),
-    }
+    pairings = _pairings(_with_habit_surprises(_describe_lines(journal, accounts)))
+    scores = {reason: F.col(reason) for reason in ("combination", "amount", "timing")}
+    scored = (
+        lookup(pairings, _pairing_surprises(pairings), ["debited", "credited"], null_safe=True)
+        .groupBy("transaction_id")
+        .agg(*(F.max(score).alias(reason) for reason, score in scores.items()))
+    )
     highest = F.greatest(*scores.values())
     return scored.select(
         "transaction_id",

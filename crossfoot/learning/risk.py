@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from crossfoot.defaults import YEAR
 from crossfoot.functions.dates import utc_day, utc_hour
 from crossfoot.functions.money import or_zero, total
-from crossfoot.migration.balances import identified
+from crossfoot.migration.balances import identified, of_transactions
 from crossfoot.migration.transform import chart_numbers, in_year, with_chart, with_day
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.joins import lookup
+from crossfoot.operators.lineage import checkpoint, observing
 
 TRAIN_BEFORE = datetime.datetime(2024, 10, 1, tzinfo=datetime.UTC)
 
-# This many of the most reviewed source systems get a weight of their own; the rest share the intercept.
-_WEIGHTED_SOURCES = 32
+# A source's rejection rate is pulled towards the overall one as by so many further verdicts.
+_PRIOR_VERDICTS = 10
 _REGULARISATION = 0.01
 # Weights are cut to these decimals, which hides the order in which the tasks' float sums were added.
 _DECIMALS = 4
@@ -45,6 +46,7 @@ def _features(year: int) -> dict[str, Column]:
         "size": F.least(size, F.lit(14)),
         "length": F.log(F.count("*")),
         "lateness": F.log1p(F.least(F.greatest(F.max(lag), F.lit(0)), F.lit(60))),
+        "riskiest_source": F.max(or_zero("source_odds")),
         "single_line": F.count("*") == 1,
         "unbalanced": total(amount) != 0,
         "whole_hundreds": F.some((amount != 0) & (amount.cast("double") % 100 == 0)),
@@ -58,14 +60,28 @@ def _features(year: int) -> dict[str, Column]:
     return {name: or_zero(value.cast("double")) for name, value in features.items()}
 
 
+def _source_odds(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """For every `source` with a verdict, by how much its smoothed log-odds of rejection exceed those of all."""
+    counts, overall = observing(
+        checkpoint,
+        of_transactions(lines.select("transaction_id", "source"), verdicts)
+        .distinct()
+        .join(verdicts, "transaction_id")
+        .groupBy("source")
+        .agg(F.count("*").alias("reviewed"), F.count_if("is_rejected").alias("rejected")),
+        ((total("rejected") + 1) / (total("reviewed") + 2)).alias("rate"),
+    )
+    usual = overall["rate"]
+    rate = (F.col("rejected") + _PRIOR_VERDICTS * usual) / (F.col("reviewed") + _PRIOR_VERDICTS)
+    return counts.select("source", F.log(rate / (1 - rate) * (1 - usual) / usual).alias("source_odds"))
+
+
 def _fit(training: DataFrame, feature_names: list[str]) -> Column:
-    """The learned probability of rejection, as an expression over the features and `source`."""
+    """The learned probability of rejection, as an expression over the features."""
     count, rejected = training.agg(F.count("*"), F.count_if("is_rejected")).first()
     if rejected in (0, count):
         return F.lit((rejected + 1) / (count + 2))
-    sources = training.groupBy("source").count().orderBy(F.desc("count"), "source").take(_WEIGHTED_SOURCES)
     inputs = [F.col(name) for name in feature_names]
-    inputs += [(F.col("source") == row.source).cast("double") for row in sources]
     examples = training.select(
         array_to_vector(F.array(*inputs)).alias("features"), F.col("is_rejected").cast("double").alias("label")
     )
@@ -84,15 +100,14 @@ def rejection_risk(
     year: int = YEAR,
 ) -> DataFrame:
     """Every transaction's `risk` of rejection, learned only from verdicts given before `train_before`."""
-    features = _features(year)
+    features, verdicts = _features(year), checkpoint(deciding_verdicts(reviews, train_before))
+    lines = identified(journal).withColumn("source", F.xxhash64(F.lower(F.trim("source_system"))))
+    lines = lookup(lines, _source_odds(lines, verdicts.where(F.col("split") == "train")), "source")
     transactions = checkpoint(
-        with_chart(with_day(identified(journal)), chart_numbers(accounts))
+        with_chart(with_day(lines), chart_numbers(accounts))
         .groupBy("transaction_id")
-        .agg(
-            F.min(F.xxhash64(F.lower(F.trim("source_system")))).alias("source"),
-            *(value.alias(name) for name, value in features.items()),
-        )
-        .join(deciding_verdicts(reviews, train_before), "transaction_id", "left")
+        .agg(*(value.alias(name) for name, value in features.items()))
+        .join(verdicts, "transaction_id", "left")
         .fillna({"split": "unlabelled"})
     )
     risk = _fit(checkpoint(transactions.where(F.col("split") == "train")), list(features))

@@ -62,6 +62,17 @@ def test_risk_separates_later_verdicts_without_having_seen_them(spark, export):
     assert_same_rows(again.drop("is_rejected"), scored.drop("is_rejected"))
 
 
+def test_even_the_rarest_of_many_sources_get_their_own_risk(spark):
+    reviewed = [(source, (source + copy) % 4 == 0 or source < 5) for source in range(38) for copy in range(20)]
+    reviewed += [(38, True), (39, False)] * 5
+    lines = [(number, "2024-01-02", 10, 5, None, f"system {source}") for number, (source, _) in enumerate(reviewed)]
+    reviews = [(number, number, "2024-02-01", is_rejected) for number, (_, is_rejected) in enumerate(reviewed)]
+    journal, accounts = frame(spark, "journal_entries", lines), frame(spark, "accounts", [(10,)])
+    scored = risk.rejection_risk(journal, accounts, frame(spark, "transaction_reviews", reviews))
+    always, never = (row.risk for row in scored.orderBy("transaction_id").tail(2))
+    assert always > never + 0.2
+
+
 def test_the_latest_decided_review_labels_a_transaction(spark, awkward):
     scored = queries.review_risk_scores(spark, awkward)
     assert all(0 <= row.risk <= 1 for row in scored.collect())
@@ -137,6 +148,19 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert_same_rows(top, [(901, "combination"), (902, "amount"), (903, "timing")])
 
 
+def test_a_middle_line_counts_like_the_largest(spark):
+    def split_payment(number, accounts=(1, 2, 3, 4), middle_posted_at="2024-03-01T10:00"):
+        times = ["2024-03-01T10:00", middle_posted_at, "2024-03-01T10:00", "2024-03-01T10:00"]
+        return [(number, "2024-03-01", *line, "till") for line in zip(accounts, (30, 25, 20, -75), times, strict=True)]
+
+    usual = [line for number in range(200) for line in split_payment(number, [(1, 2, 3, 4), (5, 6, 7, 8)][number % 2])]
+    planted = split_payment(901, (1, 6, 3, 4)) + split_payment(902, middle_posted_at="2024-03-01T23:00")
+    accounts = frame(spark, "accounts", [(number,) for number in range(1, 9)])
+    scores = anomalies.score_transactions(frame(spark, "journal_entries", usual + planted), accounts)
+    unusual = scores.where("anomaly_score > 5").select("transaction_id", "main_reason")
+    assert_same_rows(unusual, [(901, "combination"), (902, "timing")])
+
+
 def test_every_transaction_gets_one_finite_anomaly_score(spark, awkward):
     scores = queries.transaction_anomaly_scores(spark, awkward)
     ids = Export(spark, awkward).journal.select("transaction_id").dropna().distinct()
