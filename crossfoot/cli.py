@@ -1,4 +1,4 @@
-"""The command line: `crossfoot migrate | load | sql | run | list`."""
+"""The command line: `crossfoot migrate | load | report | sql | run | list`."""
 
 import argparse
 import inspect
@@ -12,26 +12,37 @@ from pyspark.sql import DataFrame
 from crossfoot.catalog import QUERIES
 from crossfoot.defaults import THRESHOLD_PCT, YEAR
 from crossfoot.errors import CrossfootError
+from crossfoot.migration.report import report_from_csv
 from crossfoot.plans.load import load, receive_csv
 from crossfoot.plans.migrate import Settings, migrate_csv
 from crossfoot.session import get_session
 from crossfoot.sources.csv_files import write_csv
+from crossfoot.sources.deliveries import CsvRules
 from crossfoot.sources.store import Store
 
 
+def _rules(args: argparse.Namespace) -> CsvRules:
+    return CsvRules(multiline=args.multiline, extra_columns=args.extra_columns, text_columns=tuple(args.text_column))
+
+
 def _migrate(args: argparse.Namespace) -> None:
     settings = Settings(args.year, args.threshold, exclude_only_listed=args.exclude_only_listed)
-    options = {"store_dir": args.store, "strict": args.strict, "resume": args.resume}
+    options = {"store_dir": args.store, "rules": _rules(args), "strict": args.strict, "resume": args.resume}
     run = migrate_csv(get_session(), args.accounts, args.journal, args.output, settings, **options)
     print(f"{run.gate.valid_records} of {run.gate.total_records} lines migrated; see {run.folder}")
 
 
 def _load(args: argparse.Namespace) -> None:
     store = Store(get_session(), args.store)
-    load(store, receive_csv(store, args.accounts, args.journal, strict=args.strict))
+    load(store, receive_csv(store, args.accounts, args.journal, _rules(args), strict=args.strict))
     print(f"{store.accounts.read().count()} accounts and {store.journal.read().count()} lines stored")
 
 
+def _report(args: argparse.Namespace) -> None:
+    gate = report_from_csv(get_session(), args.transformed, args.unbalanced, args.output, args.threshold)
+    print(f"{gate.valid_records} of {gate.total_records} lines are clean" + f"; see {args.output}" * gate.has_report)
+
+
 def _sql(args: argparse.Namespace) -> None:
     _deliver(Store(get_session(), args.store).sql(args.statement, **dict(args.param)), args.csv)
 
@@ -70,20 +81,24 @@ def _parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--accounts", required=True, help="CSV file or folder of the chart of accounts")
     delivery.add_argument("--journal", required=True, help="CSV file or folder of the journal")
-    delivery.add_argument("--strict", action="store_true", help="fail if any record is rejected")
+    delivery.add_argument("--strict", action="store_true", help="fail if any record is rejected or any file refused")
+    delivery.add_argument("--multiline", action="store_true", help="let quoted journal fields hold line breaks")
+    delivery.add_argument(
+        "--extra-columns", choices=["drop", "text", "infer"], default="drop", help="what to do with further columns"
+    )
+    delivery.add_argument("--text-column", action="append", default=[], help="a further column that is never inferred")
+    gate = argparse.ArgumentParser(add_help=False)
+    gate.add_argument("--threshold", type=float, default=THRESHOLD_PCT, help="most invalid percent (%(default)s)")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--csv", help="overwrite this folder with the whole result, instead of showing its start")
 
     parser = argparse.ArgumentParser(prog="crossfoot", description="Migrate, validate and audit a ledger.")
     commands = parser.add_subparsers(required=True)
 
-    migrate = commands.add_parser("migrate", parents=[delivery], help="run the migration from CSV to report")
+    migrate = commands.add_parser("migrate", parents=[delivery, gate], help="run the migration from CSV to report")
     migrate.add_argument("--output", required=True, help="folder that gets a subfolder per run")
     migrate.add_argument("--store", help="folder of the stored tables (default: OUTPUT/store)")
     migrate.add_argument("--year", type=int, default=YEAR, help="year to migrate (default: %(default)s)")
-    migrate.add_argument(
-        "--threshold", type=float, default=THRESHOLD_PCT, help="most invalid percent (default: %(default)s)"
-    )
     migrate.add_argument("--resume", action="store_true", help="continue the latest run in OUTPUT")
     migrate.add_argument(
         "--exclude-only-listed", action="store_true", help="hold back only the ten listed unbalanced transactions"
@@ -94,15 +109,21 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("--store", required=True, help="folder of the stored tables")
     reload.set_defaults(command=_load)
 
+    report = commands.add_parser("report", parents=[gate], help="gate and report from an earlier run's CSV outputs")
+    report.add_argument("--transformed", required=True, help="CSV file or folder of the transformed lines")
+    report.add_argument("--unbalanced", required=True, help="CSV file or folder of the transactions to hold back")
+    report.add_argument("--output", required=True, help="folder for the report")
+    report.set_defaults(command=_report)
+
     sql = commands.add_parser("sql", parents=[result], help="query the stored tables with Spark SQL")
     sql.add_argument("statement", help="may use journal_entries, accounts and :parameters")
     sql.add_argument("--store", required=True, help="folder of the stored tables")
     sql.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     sql.set_defaults(command=_sql)
 
-    run = commands.add_parser("run", parents=[result], help="run a ready-made query over a Parquet export")
+    run = commands.add_parser("run", parents=[result], help="run a ready-made query over an export or a store")
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name shown by the list command")
-    run.add_argument("--data", required=True, help="folder of the export")
+    run.add_argument("--data", required=True, help="folder of a Parquet export or of stored tables")
     run.add_argument("--work-dir", help="folder for what the query itself writes")
     run.set_defaults(command=_run)
 

@@ -11,6 +11,20 @@ from pyspark.sql import types as T
 # One field as in RFC 4180. Possessive quantifiers keep matching linear and off the call stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED_RECORD = rf'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+
+# The ways in which exporters spell a missing value.
+NULL_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN")
+
+
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a quoted field may begin or end on this line without doing both."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def ends_inside_field(line: Column) -> Column:
+    """Whether the line is the sound beginning of a record, up to somewhere inside a quoted field."""
+    return line.rlike(_UNFINISHED_RECORD)
 
 
 def split_record(line: Column) -> Column:

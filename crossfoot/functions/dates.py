@@ -38,6 +38,17 @@ def iso_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO), day)
 
 
+def is_zoned(text: Column) -> Column:
+    """Whether the text is a strict ISO date and time with `Z` or an offset."""
+    return text.rlike(rf"^{_DATE}[ T]{_CLOCK}{_ZONE}\z")
+
+
+def utc_instant(text: Column) -> Column:
+    """The instant of a strict ISO date and time, which is UTC unless it has an offset; null for anything else."""
+    zoned = F.when(is_zoned(text), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(is_zoned(zoned), F.regexp_replace(zoned, "^(.{16})(?=[Z+-])", "$1:00").try_cast("timestamp"))
+
+
 def lenient_readings(text: Column) -> dict[str, Column]:
     """The day that each common date form gives for the trimmed text, in order of preference."""
     text = F.trim(text)

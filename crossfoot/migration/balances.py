@@ -6,15 +6,14 @@ few transactions that fail, so no window or join has to bring a transaction's li
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfoot.defaults import LISTED_TRANSACTIONS, YEAR
 from crossfoot.functions.money import side_totals, total
-from crossfoot.migration.transform import chart_numbers, is_valid, with_chart, with_day
-from crossfoot.operators.joins import lookup
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.migration.transform import chart_copies, chart_numbers, is_valid, with_chart, with_day
+from crossfoot.operators.joins import lookup, lookup_rare
 from crossfoot.schemas import BALANCE
 
 VALIDATION_COLUMNS = ("transaction_id", "total_debits", "total_credits")
@@ -27,15 +26,13 @@ def identified(journal: DataFrame) -> DataFrame:
 
 def transaction_sums(journal: DataFrame) -> DataFrame:
     """Debits, credits, their difference and the line count per transaction. Null ids form one group."""
-    return (
-        journal.groupBy("transaction_id")
-        .agg(*side_totals(), F.count("*").alias("line_count"))
-        .select(
-            *VALIDATION_COLUMNS,
-            (F.col("total_debits") - F.col("total_credits")).alias("difference"),
-            "line_count",
-        )
-    )
+    return with_difference(journal.groupBy("transaction_id").agg(*side_totals(), F.count("*").alias("line_count")))
+
+
+def with_difference(totals: DataFrame) -> DataFrame:
+    """The columns of `transaction_sums`, from rows that have all but the difference."""
+    difference = F.col("total_debits") - F.col("total_credits")
+    return totals.select(*VALIDATION_COLUMNS, difference.alias("difference"), "line_count")
 
 
 def unbalanced(journal: DataFrame) -> DataFrame:
@@ -55,25 +52,30 @@ def differences(journal: DataFrame) -> DataFrame:
 
 
 def _ids(listed: DataFrame) -> DataFrame:
-    return checkpoint(listed.select("transaction_id").distinct())
+    return listed.select("transaction_id").distinct()
 
 
 def of_transactions(lines: DataFrame, listed: DataFrame) -> DataFrame:
     """The lines whose transaction id is not null and is listed."""
-    return lookup(lines, _ids(listed), "transaction_id", "left_semi")
+    return lookup_rare(lines, _ids(listed), "transaction_id", "left_semi")
 
 
 def without_transactions(lines: DataFrame, listed: DataFrame) -> DataFrame:
     """The lines whose transaction is not listed. A null id on the list removes the lines without an id."""
-    return lookup(lines, _ids(listed), "transaction_id", "left_anti", null_safe=True)
+    return lookup_rare(lines, _ids(listed), "transaction_id", "left_anti", null_safe=True)
 
 
 def with_listed(lines: DataFrame, listed: DataFrame) -> DataFrame:
     """Add `is_listed`, which tells whether `without_transactions` would remove the line."""
-    marked = lookup(lines, _ids(listed).withColumn("is_listed", F.lit(True)), "transaction_id", null_safe=True)
+    marked = lookup_rare(lines, _ids(listed).withColumn("is_listed", F.lit(True)), "transaction_id", null_safe=True)
     return marked.withColumn("is_listed", F.isnotnull("is_listed"))
 
 
+def copied_amount() -> Column:
+    """A line's amount, as often as the chart lookup `copies` the line."""
+    return F.when(F.col("copies") > 1, F.col("copies") * F.col("amount")).otherwise(F.col("amount"))
+
+
 def balanced_lines(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """The journal lines, valid or not, of the transactions that balance after the chart lookup.
 
@@ -81,25 +83,27 @@ def balanced_lines(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     also count towards the balances. Lines without a transaction id are never included.
     """
     lines = identified(journal)
-    repeated = accounts.groupBy("account_number").agg(F.count("*").alias("copies")).where("copies > 1")
-    weighted = lookup(lines, repeated, "account_number").withColumn(
-        "amount", F.coalesce(F.col("copies") * F.col("amount"), "amount")
-    )
-    return without_transactions(lines, differences(weighted))
+    weighted = lookup(lines, chart_copies(accounts).where("copies > 1"), "account_number")
+    return without_transactions(lines, differences(weighted.withColumn("amount", copied_amount())))
 
 
 def yearly_summary(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Line count and debits minus credits per year and account name, over `balanced_lines`.
+    """The `balances_by_name` of the `balanced_lines`."""
+    return balances_by_name(balanced_lines(journal, accounts), accounts)
+
+
+def balances_by_name(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Line count and debits minus credits per year and account name.
 
     Lines without a day or a known account are left out, but the rest of their transaction counts.
     Accounts that share a name merge. Nothing is carried over between years.
     """
-    amount = journal.schema["amount"].dataType
+    amount = lines.schema["amount"].dataType
     balance = F.sum("balance")
     if isinstance(amount, T.DecimalType):
         balance = balance.cast(T.DecimalType(min(amount.precision + 11, 38), amount.scale))
     return (
-        with_day(balanced_lines(journal, accounts))
+        with_day(lines)
         .where(F.isnotnull("day"))
         .groupBy(F.year("day").alias("year"), "account_number")
         .agg(F.count("*").alias("lines"), total("amount").alias("balance"))

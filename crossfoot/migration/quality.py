@@ -1,6 +1,8 @@
 """Which lines are migrated, and the gate that stops a migration with too many invalid ones."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,17 @@ from crossfoot.defaults import THRESHOLD_PCT, YEAR
 from crossfoot.errors import QualityGateError
 from crossfoot.functions.dates import month_text, utc_day
 from crossfoot.functions.money import percentage, total
-from crossfoot.migration.balances import differences, without_transactions
-from crossfoot.migration.transform import FLAG, annotate, in_year, is_valid, transform
+from crossfoot.migration.balances import differences, with_listed, without_transactions
+from crossfoot.migration.transform import (
+    FLAG,
+    annotate,
+    chart_copies,
+    in_year,
+    is_valid,
+    transform,
+    with_chart,
+    with_day,
+)
 from crossfoot.schemas import require_columns
 
 # By grouping id: which of source and month a row of the breakdown is grouped by.
@@ -49,30 +60,59 @@ def with_verdict(counts: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> Dat
     return shares.withColumn("passed", F.coalesce(F.col("invalid_pct") <= threshold_pct, F.lit(True)))
 
 
+def with_clean(transformed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add `is_clean`, which tells whether `clean` would keep the line."""
+    _check_columns(transformed, listed)
+    is_clean = (F.col(FLAG) == 1) & ~F.col("is_listed")
+    return with_listed(transformed, listed).withColumn("is_clean", is_clean).drop("is_listed")
+
+
+def line_counts() -> list[Column]:
+    """The gate's counts, as aggregates over lines `with_clean`."""
+    return [
+        F.count("*").alias("total_records"),
+        F.count_if(F.col(FLAG) == 0).alias("invalid_records"),
+        F.count_if("is_clean").alias("valid_records"),
+    ]
+
+
 def gate_figures(transformed: DataFrame, listed: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
     """One row: all, invalid and clean (`valid_records`) lines, the invalid share and the verdict.
 
     Valid lines of listed transactions are neither invalid nor clean, so imbalance never fails the gate.
     """
-    _check_columns(transformed, listed)
-    marks = listed.select("transaction_id", F.lit(True).alias("is_listed"))
-    counts = (
-        transformed.select("transaction_id", FLAG)
-        .unionByName(marks, allowMissingColumns=True)
-        .groupBy("transaction_id")
-        .agg(
-            F.count_if(F.isnull("is_listed")).alias("lines"),
-            F.count_if(F.col(FLAG) == 0).alias("invalid"),
-            F.count_if(F.col(FLAG) == 1).alias("valid"),
-            F.some("is_listed").alias("is_listed"),
-        )
-        .agg(
-            total("lines").alias("total_records"),
-            total("invalid").alias("invalid_records"),
-            total("valid", F.isnull("is_listed")).alias("valid_records"),
-        )
-    )
-    return with_verdict(counts, threshold_pct)
+    return with_verdict(with_clean(transformed, listed).agg(*line_counts()), threshold_pct)
+
+
+def with_copies(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each line once, with `day`, `is_known` and the `copies` of it that the transformation would make."""
+    return with_chart(with_day(journal), chart_copies(accounts)).withColumn("copies", F.coalesce("copies", F.lit(1)))
+
+
+def transaction_tallies(year: int = YEAR) -> list[Column]:
+    """What the gate needs to know of a transaction, as aggregates over its lines `with_copies`."""
+    return [
+        F.sum("copies").alias("records"),
+        total("copies", ~is_valid(year)).alias("invalid"),
+        (total("amount") == 0).alias("is_balanced"),
+    ]
+
+
+def transaction_counts() -> list[Column]:
+    """The gate's counts, as aggregates over `transaction_tallies`."""
+    return [
+        total("records").alias("total_records"),
+        total("invalid").alias("invalid_records"),
+        total(F.col("records") - F.col("invalid"), F.col("is_balanced")).alias("valid_records"),
+    ]
+
+
+def journal_gate(
+    journal: DataFrame, accounts: DataFrame, year: int = YEAR, threshold_pct: float = THRESHOLD_PCT
+) -> DataFrame:
+    """The `gate_figures` that a migration of the journal would get, from one scan of it."""
+    transactions = with_copies(journal, accounts).groupBy("transaction_id").agg(*transaction_tallies(year))
+    return with_verdict(transactions.agg(*transaction_counts()), threshold_pct)
 
 
 @dataclass(frozen=True)
@@ -89,8 +129,14 @@ class Gate:
     @classmethod
     def measure(cls, transformed: DataFrame, listed: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> "Gate":
         """Count the lines now."""
-        figures = gate_figures(transformed, listed, threshold_pct).first()
-        return cls(**figures.asDict(), threshold_pct=threshold_pct)
+        return cls.of(gate_figures(transformed, listed).first(), threshold_pct)
+
+    @classmethod
+    def of(cls, counts: Mapping[str, Any], threshold_pct: float = THRESHOLD_PCT) -> "Gate":
+        """Judge the three counts as `with_verdict` does."""
+        lines, invalid = counts["total_records"], counts["invalid_records"]
+        share = invalid / lines * 100.0 if lines else None
+        return cls(lines, invalid, counts["valid_records"], share, not lines or share <= threshold_pct, threshold_pct)
 
     @property
     def has_report(self) -> bool:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.defaults import THRESHOLD_PCT
 from crossfoot.migration import balances, controls, corrections, quality
-from crossfoot.migration.report import REPORT_SCHEMA, read_report, write_report
+from crossfoot.migration.report import REPORT_SCHEMA, gate_and_report, read_report
 from crossfoot.migration.transform import explain_invalid, transform
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.session import work_folder
@@ -71,20 +71,19 @@ def exclude_listed_transactions(spark: SparkSession, data_dir: str, work_dir: st
 def quality_gate(spark: SparkSession, data_dir: str, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
     """Measure the share of invalid lines and tell whether the migration may go ahead."""
     export = Export(spark, data_dir)
-    transformed = transform(export.journal, export.accounts)
-    return quality.gate_figures(transformed, balances.differences(export.journal), threshold_pct)
+    return quality.journal_gate(export.journal, export.accounts, threshold_pct=threshold_pct)
 
 
-def migration_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migration_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold_pct: float = THRESHOLD_PCT
+) -> DataFrame:
     """Gate the written transformed lines, then write the text report; no rows if there is none."""
     folder = work_folder(spark, work_dir)
     transformed = transform_journal(spark, data_dir, folder)
     unbalanced = checkpoint(unbalanced_transactions(spark, data_dir))
     validation = write_csv(balances.shortlist(unbalanced), f"{folder}/validation")
-    gate = quality.Gate.measure(transformed, unbalanced)
-    if not gate.has_report:
+    if not gate_and_report(transformed, unbalanced, validation, f"{folder}/report", threshold_pct).has_report:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    write_report(gate, checkpoint(quality.clean(transformed, unbalanced)), validation, f"{folder}/report")
     return read_report(spark, f"{folder}/report")
 
 

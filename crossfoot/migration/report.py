@@ -9,9 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.defaults import THRESHOLD_PCT
 from crossfoot.migration.balances import VALIDATION_COLUMNS
-from crossfoot.migration.quality import Gate
-from crossfoot.operators.text_table import render_table
+from crossfoot.migration.quality import Gate, line_counts, with_clean
+from crossfoot.migration.transform import CLEAN_COLUMNS
+from crossfoot.operators.text_table import TextTable, longest_cells, render_table
+from crossfoot.schemas import TRANSFORMED, VALIDATION
+from crossfoot.sources.csv_files import read_csv
 from crossfoot.sources.folders import overwriting
 
 REPORT_SCHEMA = "section int, line string"
@@ -53,9 +57,41 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("line") != "").select("section", "line")
 
 
-def write_report(gate: Gate, clean_lines: DataFrame, validation: DataFrame, path: str) -> None:
+def report_from_csv(
+    spark: SparkSession,
+    transformed_path: str,
+    validation_path: str,
+    report_dir: str,
+    threshold_pct: float = THRESHOLD_PCT,
+    *,
+    raise_at_gate: bool = True,
+) -> Gate:
+    """Gate and report from an earlier run's CSV outputs, which are only read; the journal is not needed.
+
+    The transactions at `validation_path` are both held back and shown. A failed gate raises
+    `QualityGateError` unless `raise_at_gate` is false.
+    """
+    transformed, listed = read_csv(spark, transformed_path, TRANSFORMED), read_csv(spark, validation_path, VALIDATION)
+    gate = gate_and_report(transformed, listed, listed, report_dir, threshold_pct)
+    if raise_at_gate:
+        gate.enforce()
+    return gate
+
+
+def gate_and_report(
+    transformed: DataFrame, held_back: DataFrame, validation: DataFrame, path: str, threshold_pct: float = THRESHOLD_PCT
+) -> Gate:
+    """Measure the gate and the column widths in one pass over the lines. If a report is due, write it in a second."""
+    marked, is_clean = with_clean(transformed, held_back), F.col("is_clean")
+    measured = marked.agg(*line_counts(), *longest_cells(CLEAN_COLUMNS, is_clean)).first().asDict()
+    gate = Gate.of(measured, threshold_pct)
+    if gate.has_report:
+        write_report(gate, render_table(marked.where(is_clean).select(*CLEAN_COLUMNS), measured), validation, path)
+    return gate
+
+
+def write_report(gate: Gate, migrated: TextTable, validation: DataFrame, path: str) -> None:
     """Write the title, the gate's figures, the clean lines and the validation list."""
-    migrated = render_table(clean_lines)
     listed = render_table(validation.select(*VALIDATION_COLUMNS).orderBy("transaction_id"))
     sections = [
         f"{_TITLE}\n",
@@ -67,4 +103,4 @@ def write_report(gate: Gate, clean_lines: DataFrame, validation: DataFrame, path
         listed.heading,
         listed.body,
     ]
-    write_sections(clean_lines.sparkSession, sections, path)
+    write_sections(validation.sparkSession, sections, path)

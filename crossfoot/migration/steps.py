@@ -38,7 +38,7 @@ def _transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each line with every chart row of its account; an unmatched line has no name."""
-    return _annotated(spark, data_dir).select(*JOURNAL_COLUMNS, "account_name")
+    return transform.with_chart(_lines(spark, data_dir), Export(spark, data_dir).accounts).drop("is_known")
 
 
 def line_identities(spark: SparkSession, data_dir: str) -> DataFrame:

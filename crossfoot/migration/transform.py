@@ -48,6 +48,11 @@ def chart_numbers(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_number").dropna().distinct()
 
 
+def chart_copies(accounts: DataFrame) -> DataFrame:
+    """Each account number of the chart once, with the `copies` that a lookup makes of its lines."""
+    return accounts.groupBy("account_number").agg(F.count("*").alias("copies"))
+
+
 def with_chart(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """Add the chart's columns and `is_known`, which tells whether the line's account number is in it.
 
@@ -98,19 +103,20 @@ def transform(journal: DataFrame, accounts: DataFrame, year: int = YEAR) -> Data
 
 def explain_invalid(journal: DataFrame, accounts: DataFrame, year: int = YEAR) -> DataFrame:
     """The transformed lines that are invalid, with the original date text and what is wrong with them."""
+    return explain_annotated(annotate(journal, accounts), year)
+
+
+def explain_annotated(annotated: DataFrame, year: int = YEAR) -> DataFrame:
+    """`explain_invalid` for lines that are annotated already."""
     date_problem = (
         F.when(F.isnull("transaction_date"), "missing")
         .when(F.isnull("day"), "unreadable")
         .when(~in_year(year), "wrong_year")
     )
     account_problem = F.when(F.isnull("account_number"), "missing").when(~F.col("is_known"), "unknown")
-    return (
-        annotate(journal, accounts)
-        .where(~is_valid(year))
-        .select(
-            *ledger_columns(),
-            F.col("transaction_date").alias("raw_date"),
-            date_problem.alias("date_problem"),
-            account_problem.alias("account_problem"),
-        )
+    return annotated.where(~is_valid(year)).select(
+        *ledger_columns(),
+        F.col("transaction_date").alias("raw_date"),
+        date_problem.alias("date_problem"),
+        account_problem.alias("account_problem"),
     )

@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 
 from crossfoot.errors import LoadError
 from crossfoot.functions.csv_fields import parse_key
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.schemas import ACCOUNTS, JOURNAL_COLUMNS, require_columns
 from crossfoot.sources import deliveries
 from crossfoot.sources.csv_files import MALFORMED, read_csv
-from crossfoot.sources.deliveries import DEFAULT_RULES, CsvRules
+from crossfoot.sources.deliveries import DEFAULT_RULES, CsvRules, Delivery
 from crossfoot.sources.export import Export
 from crossfoot.sources.store import Store
 
@@ -45,28 +45,46 @@ def read_chart(spark: SparkSession, path: str, rules: CsvRules = DEFAULT_RULES)
     A malformed record fails the load, because a chart with a hole would invalidate sound lines.
     """
     texts = T.StructType([T.StructField(name, T.StringType()) for name in (*ACCOUNTS.names, MALFORMED)])
-    chart = checkpoint(read_csv(spark, path, texts))
     text = rules.value(F.col("account_number"))
     number = parse_key(text, rules.key_type)
-    faults = chart.select(F.coalesce(MALFORMED, F.when(number.isNull(), text)).alias("text")).dropna()
-    if fault := faults.first():
-        raise LoadError(f"{path} has a malformed record: {fault.text!r}")
+    fault = F.min(F.coalesce(MALFORMED, F.when(number.isNull(), text))).alias("fault")
+    chart, found = observing(checkpoint, read_csv(spark, path, texts, multiline=True), fault)
+    if found["fault"] is not None:
+        raise LoadError(f"{path} has a malformed record: {found['fault']!r}")
     return chart.select(number.alias("account_number"), "account_name")
 
 
 def receive_csv(
     store: Store, accounts_path: str, journal_path: str, rules: CsvRules = DEFAULT_RULES, *, strict: bool = False
 ) -> Ledger:
-    """Read a delivery of CSV files, and quarantine its rejected records and refused files in the store.
-
-    The stored chart and journal are not touched. If `strict`, any rejection raises `LoadError`.
-    """
+    """The chart and the `receive_journal` of a delivery of CSV files. The stored chart and journal are not touched."""
     accounts = read_chart(store.spark, accounts_path, rules)
-    headers, records = deliveries.parse_files(deliveries.read_lines(store.spark, journal_path), rules)
+    return Ledger(accounts, receive_journal(store, journal_path, rules, strict=strict))
+
 
+def receive_journal(store: Store, path: str, rules: CsvRules = DEFAULT_RULES, *, strict: bool = False) -> DataFrame:
+    """The accepted lines of the files at and below `path`; the rest goes to `quarantine`.
+
+    Every file is either read or refused, also one that is empty or whose name hides it from Spark. If
+    none can be read, that is a `LoadError`, because an empty journal must not replace a good one by mistake.
+    """
+    files = deliveries.delivered_files(store.spark, path)
+    if all(file.is_hidden or not file.size for file in files.values()):
+        raise LoadError(f"{path} holds no readable file" + (f", only {', '.join(sorted(files)[:5])}" if files else ""))
+    lines = deliveries.read_lines(store.spark, path, rules.multiline)
+    delivery = deliveries.parse_files(lines, rules, numbered_from_one=True)
+    unread = None
+    if delivery.headers.count() != len(files):
+        unread = deliveries.refusals(store.spark, files.items()).join(delivery.headers, "file_name", "left_anti")
+    quarantine(store, delivery, unread, strict=strict)
+    return delivery.accepted
+
+
+def quarantine(store: Store, delivery: Delivery, unread: DataFrame | None = None, *, strict: bool = False) -> None:
+    """Store the delivery's rejected records, and its refused and `unread` files. If `strict`, any is a `LoadError`."""
     rejected, refused = store.table(REJECTED_RECORDS), store.table(REFUSED_FILES)
-    rejected.replace(deliveries.rejected(records))
-    refused.replace(headers.where(~F.col("header_ok")).select("file_name", "header"))
+    rejected.replace(delivery.rejected)
+    refused.replace(delivery.refused if unread is None else delivery.refused.union(unread))
     if strict:
         record_count, file_count = rejected.read().count(), refused.read().count()
         if record_count or file_count:
@@ -74,7 +92,6 @@ def receive_csv(
                 f"{record_count} records were rejected and {file_count} files refused; "
                 f"see {rejected.path} and {refused.path}"
             )
-    return Ledger(accounts, deliveries.accepted(records))
 
 
 def load(store: Store, ledger: Ledger) -> None:

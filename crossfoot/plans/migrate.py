@@ -2,17 +2,20 @@
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossfoot.defaults import LISTED_TRANSACTIONS, THRESHOLD_PCT, YEAR
 from crossfoot.errors import QualityGateError, ResumeError
+from crossfoot.functions.money import side_totals, total
 from crossfoot.migration import balances, quality
 from crossfoot.migration.report import write_report
-from crossfoot.migration.transform import explain_invalid, transform
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.migration.transform import CLEAN_COLUMNS, annotate, explain_annotated, ledger_columns, validity_flag
+from crossfoot.operators.lineage import checkpoint, observing
+from crossfoot.operators.text_table import longest_cells, render_table
 from crossfoot.plans.load import Ledger, ensure_loaded, receive_csv
 from crossfoot.plans.run_log import START
 from crossfoot.plans.runs import Run
@@ -55,7 +58,7 @@ def migrate_csv(
             used as it is, so changed files have to be reloaded first.
         rules: the types of keys and amounts, and the words for a missing value.
         strict: fail the load if any record is rejected.
-        resume: continue the latest run instead of beginning a new one.
+        resume: continue the latest run instead of beginning a new one, if need be with another threshold.
         raise_at_gate: as in `migrate`.
     """
     store = Store(spark, store_dir or f"{output_dir}/store")
@@ -74,12 +77,13 @@ def migrate(
     """
     _check_resumable(run, settings)
     run.log.add(START, asdict(settings))
+    work = _Stages(run, settings)
     stages = {
         "load": partial(_load, run, offer),
-        "transform": partial(_transform, run, settings),
-        "validate": partial(_validate, run, settings),
-        "summary": partial(_summarise, run, settings),
-        "report": partial(_gate_and_report, run, settings),
+        "transform": work.transform,
+        "validate": work.validate,
+        "summary": work.summarise,
+        "report": work.gate_and_report,
     }
     for name, stage in stages.items():
         if run.log.has_finished(name):
@@ -101,7 +105,9 @@ def _stored_parts(store: Store) -> dict[str, list[str]]:
 
 def _check_resumable(run: Run, settings: Settings) -> None:
     start = run.log.latest(START)
-    if start and start.facts != asdict(settings):
+    # Only the last stage uses the threshold, so a run that the gate stopped can go on under a new one.
+    changeable = {} if run.log.has_finished("report") else {"threshold_pct": settings.threshold_pct}
+    if start and start.facts | changeable != asdict(settings):
         raise ResumeError(f"{run.folder} was started with other settings: {start.facts}")
     if run.log.has_finished("load") and run.log.latest("load").facts["parts"] != _stored_parts(run.store):
         raise ResumeError(f"the store has changed since {run.folder} was started")
@@ -112,28 +118,74 @@ def _load(run: Run, offer: Callable[[], Ledger]) -> dict[str, Any]:
     return {"loaded": loaded, "parts": _stored_parts(run.store)}
 
 
-def _transform(run: Run, settings: Settings) -> None:
-    journal, accounts = run.store.journal.read(), run.store.accounts.read()
-    run.write("transformed", transform(journal, accounts, settings.year))
-    run.write("invalid", explain_invalid(journal, accounts, settings.year))
-
-
-def _validate(run: Run, settings: Settings) -> None:
-    unbalanced = run.write("unbalanced", balances.unbalanced(run.store.journal.read()))
-    run.write("validation", balances.shortlist(unbalanced, settings.listed_transactions))
-
-
-def _summarise(run: Run, settings: Settings) -> None:
-    run.write("summary", balances.summary(run.store.journal.read(), run.store.accounts.read(), settings.year))
-
-
-def _gate_and_report(run: Run, settings: Settings) -> None:
-    transformed, validation = run.output("transformed"), run.output("validation")
-    excluded = validation if settings.exclude_only_listed else run.output("unbalanced")
-    gate = quality.Gate.measure(transformed, excluded, settings.threshold_pct)
-    run.log.add("gate", asdict(gate))
-    gate.enforce()
-    clean_lines = checkpoint(quality.clean(transformed, excluded))
-    run.write("clean", clean_lines)
-    if gate.has_report:
-        write_report(gate, clean_lines, validation, run.report_dir)
+class _Stages:
+    """The stages after the load. What several of them need is computed once, by the first that an attempt runs."""
+
+    def __init__(self, run: Run, settings: Settings):
+        self._run, self._settings = run, settings
+
+    @cached_property
+    def _journal(self) -> DataFrame:
+        return self._run.store.journal.lines()
+
+    @cached_property
+    def _accounts(self) -> DataFrame:
+        return self._run.store.accounts.read()
+
+    @cached_property
+    def _annotated(self) -> DataFrame:
+        return annotate(self._journal, self._accounts)
+
+    @cached_property
+    def _transformed(self) -> DataFrame:
+        return self._annotated.select(*ledger_columns(), validity_flag(self._settings.year))
+
+    @cached_property
+    def _balance_tests(self) -> tuple[DataFrame, dict[str, int]]:
+        """The transactions that fail to balance before or after the chart lookup, and the gate's counts."""
+        transactions = (
+            quality.with_copies(self._journal, self._accounts)
+            .groupBy("transaction_id")
+            .agg(
+                *side_totals(),
+                F.count("*").alias("line_count"),
+                *quality.transaction_tallies(self._settings.year),
+                (total(balances.copied_amount()) == 0).alias("is_counted"),
+            )
+        )
+        fails = ~(F.col("is_balanced") & F.col("is_counted"))
+        return observing(lambda rows: checkpoint(rows.where(fails)), transactions, *quality.transaction_counts())
+
+    def _failing(self, test: str) -> DataFrame:
+        return self._balance_tests[0].where(~F.col(test))
+
+    def transform(self) -> None:
+        """Write all lines with their flag, and the invalid ones with their reasons."""
+        self._run.write("transformed", self._transformed)
+        self._run.write("invalid", explain_annotated(self._annotated, self._settings.year))
+
+    def validate(self) -> None:
+        """Write all unbalanced transactions, and the validation list."""
+        unbalanced = balances.with_difference(self._failing("is_balanced"))
+        self._run.write("unbalanced", unbalanced)
+        self._run.write("validation", balances.shortlist(unbalanced, self._settings.listed_transactions))
+
+    def summarise(self) -> None:
+        """Write the final balance per account name."""
+        counted = balances.without_transactions(balances.identified(self._journal), self._failing("is_counted"))
+        of_year = balances.balances_by_name(counted, self._accounts).where(F.col("year") == self._settings.year)
+        self._run.write("summary", of_year.select("account_name", "final_balance"))
+
+    def gate_and_report(self) -> None:
+        """Log the gate's figures, and only if it passes write the clean lines and the report."""
+        run, threshold_pct, validation = self._run, self._settings.threshold_pct, self._run.output("validation")
+        if self._settings.exclude_only_listed:
+            held_back, gate = validation, quality.Gate.measure(self._transformed, validation, threshold_pct)
+        else:
+            held_back, gate = self._failing("is_balanced"), quality.Gate.of(self._balance_tests[1], threshold_pct)
+        run.log.add("gate", asdict(gate))
+        gate.enforce()
+        clean_lines = quality.clean(self._transformed, held_back)
+        written, longest = observing(partial(run.write, "clean"), clean_lines, *longest_cells(CLEAN_COLUMNS))
+        if gate.has_report:
+            write_report(gate, render_table(written, longest), validation, run.report_dir)

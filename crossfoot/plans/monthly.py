@@ -1,6 +1,7 @@
 """A journal kept in one folder per month, so that a single month can be reloaded."""
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import types as T
 from crossfoot.functions.dates import UNDATED, period
 from crossfoot.functions.money import side_totals
 from crossfoot.migration.transform import with_day
-from crossfoot.operators.lineage import checkpoint
 from crossfoot.schemas import JOURNAL_COLUMNS, JOURNAL_ENTRIES
-from crossfoot.sources.folders import overwriting
+from crossfoot.sources.folders import Folder, overwriting
 
 _SCHEMA = T.StructType([JOURNAL_ENTRIES[name] for name in JOURNAL_COLUMNS]).add("period", T.StringType())
 _PERIOD = re.compile(rf"[0-9]{{4}}-(0[1-9]|1[0-2])|{UNDATED}")
+_REPLACED = re.compile(r"_replaced\.(?P<number>\d+)\.(?P<period>.+)")
 
 
 def _with_period(journal: DataFrame) -> DataFrame:
@@ -34,17 +35,30 @@ class MonthlyJournal:
         overwriting(_with_period(journal), self.path).save(format="parquet", partitionBy="period")
 
     def reload(self, journal: DataFrame, month: str) -> None:
-        """Replace one period with the lines of `journal` that fall in it. Other folders are not touched."""
+        """Replace one period with the lines of `journal` that fall in it. Other folders are not touched.
+
+        The new lines are written beside the old ones, and two renames switch over, so a crash at any
+        point leaves one of them readable. The old folder stays, as `_replaced.<number>.<period>`.
+        """
         if not _PERIOD.fullmatch(month):
             raise ValueError(f"{month!r} is neither yyyy-MM nor {UNDATED!r}")
-        # The new lines are complete before the old ones go, so they may even be derived from those.
-        lines = checkpoint(_with_period(journal).where(F.col("period") == month).drop("period"))
-        # Dynamic partition overwrite would keep the old lines of a month that has become empty.
-        overwriting(lines, f"{self.path}/period={month}").save(format="parquet")
+        folder, incoming, current = Folder(self.spark, self.path), f"_incoming.{uuid.uuid4().hex}", f"period={month}"
+        _with_period(journal).where(F.col("period") == month).drop("period").write.parquet(f"{self.path}/{incoming}")
+        if folder.has(current):
+            numbers = (int(replaced["number"]) for name in folder.names() if (replaced := _REPLACED.fullmatch(name)))
+            folder.rename(current, f"_replaced.{1 + max(numbers, default=0):08d}.{month}")
+        folder.rename(incoming, current)
 
     def read(self) -> DataFrame:
         """The stored lines with their `period`. A filter on it reads only the folders concerned."""
-        return self.spark.read.schema(_SCHEMA).parquet(self.path)
+        names, lines = Folder(self.spark, self.path).names(), self.spark.read.schema(_SCHEMA).parquet(self.path)
+        last_replaced = {replaced["period"]: name for name in names if (replaced := _REPLACED.fullmatch(name))}
+        for month, name in last_replaced.items():
+            # A reload has stopped between its two renames.
+            if f"period={month}" not in names:
+                old = self.spark.read.schema(_SCHEMA).parquet(f"{self.path}/{name}")
+                lines = lines.union(old.withColumn("period", F.lit(month)))
+        return lines
 
     def totals(self) -> DataFrame:
         """Line count, debits and credits of each period that holds lines."""

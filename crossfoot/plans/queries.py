@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from crossfoot.migration.corrections import apply_revisions, latest_revisions
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.plans import repairs, updates
-from crossfoot.plans.load import Ledger
+from crossfoot.plans.cutover import NO_ID, Updates, cut_over
+from crossfoot.plans.load import Ledger, quarantine
 from crossfoot.plans.migrate import Settings, migrate
 from crossfoot.plans.monthly import MonthlyJournal
 from crossfoot.plans.runs import Run
-from crossfoot.schemas import JOURNAL_COLUMNS
+from crossfoot.schemas import JOURNAL_COLUMNS, named
 from crossfoot.session import work_folder
-from crossfoot.sources.deliveries import accepted_lines
+from crossfoot.sources.deliveries import CsvRules, parse_files
 from crossfoot.sources.export import Export
-from crossfoot.sources.store import Store
+from crossfoot.sources.store import ORIGIN_COLUMNS, Store
 
 
 def run_migration_gate_stop(
@@ -28,21 +29,42 @@ def run_migration_gate_stop(
     return run.output_overview()
 
 
+def run_cutover(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the ledger, apply corrections, a late delivery and chart changes, migrate it, and give the summary."""
+    export, folder = Export(spark, data_dir), work_folder(spark, work_dir)
+    late = Updates(export.table("journal_corrections"), export.table("journal_csv"), export.table("account_changes"))
+    run = cut_over(Store(spark, f"{folder}/store"), Ledger.from_export(export), late, folder, raise_at_gate=False)
+    return run.output("summary").select("*", *run.gate.columns()).drop("invalid_pct")
+
+
+def load_extra_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the delivery with all its columns, and show each line's origin, memo, source and count of extra values."""
+    store = Store(spark, work_folder(spark, work_dir))
+    delivery = parse_files(Export(spark, data_dir).table("journal_csv"), CsvRules(extra_columns="text"))
+    quarantine(store, delivery)
+    store.journal.replace(delivery.accepted)
+
+    stored = store.journal.read()
+    extras = {name: named(name) for name in stored.columns if name not in (*JOURNAL_COLUMNS, *ORIGIN_COLUMNS)}
+    shown = (extras.get(name, F.lit(None).cast("string")).alias(name) for name in ("memo", "source_system"))
+    filled = F.size(F.array_compact(F.array(*extras.values()))).alias("extra_values")
+    return stored.select("file_name", "line_no", *JOURNAL_COLUMNS, *shown, filled)
+
+
 def merge_corrections(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the journal, then replace restated transactions and remove cancelled ones."""
     export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
     store.journal.replace(export.journal.select(*JOURNAL_COLUMNS))
     updates.merge_into_journal(store, export.table("journal_corrections"))
-    return store.journal.read()
+    return store.journal.read().select(*JOURNAL_COLUMNS, "revision")
 
 
 def merge_new_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the journal, then add only the delivered transactions that it lacks, marked `is_new`."""
     export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
-    store.journal.replace(export.journal.select(*JOURNAL_COLUMNS, F.lit(False).alias("is_new")))
-    delivery = accepted_lines(export.table("journal_csv")).withColumn("is_new", F.lit(True))
-    updates.insert_new_transactions(store, delivery, f"{store.path}/lines_without_id")
-    return store.journal.read()
+    store.journal.replace(export.journal.select(*JOURNAL_COLUMNS))
+    updates.insert_new_transactions(store, parse_files(export.table("journal_csv")).accepted, f"{store.path}/{NO_ID}")
+    return store.journal.read().select(*JOURNAL_COLUMNS, F.isnotnull("file_name").alias("is_new"))
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -82,7 +104,7 @@ def repair_journal(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Store the journal with dates recovered, accounts renumbered, ids restored and harmful copies dropped."""
     export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
     store.journal.replace(repairs.repaired(export.journal, export.accounts, export.table("account_mappings")))
-    return store.journal.read()
+    return store.journal.read().drop(*ORIGIN_COLUMNS)
 
 
 def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """Repairs that let more of a journal be migrated. Each changes only lines that are at fault."""
 
-from collections.abc import Callable
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +8,13 @@ from crossfoot.chart.renumbering import remap
 from crossfoot.defaults import THRESHOLD_PCT, YEAR
 from crossfoot.functions.dates import iso_day, lenient_day
 from crossfoot.functions.evaluation import once
-from crossfoot.migration.balances import differences, identified, of_transactions, without_transactions
-from crossfoot.migration.quality import gate_figures
-from crossfoot.migration.transform import transform
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.functions.money import total
+from crossfoot.migration.balances import differences, identified, of_transactions, with_listed, without_transactions
+from crossfoot.migration.quality import transaction_counts, transaction_tallies, with_copies, with_verdict
+from crossfoot.operators.lineage import checkpoint, observing
+
+# In the order in which they are applied. The first two mend single lines, the last two transactions.
+REPAIRS = ("rewrite_dates", "renumber_accounts", "restore_ids", "drop_unbalancing_copies")
 
 
 def rewrite_dates(journal: DataFrame) -> DataFrame:
@@ -39,31 +39,31 @@ def drop_unbalancing_copies(journal: DataFrame) -> DataFrame:
     return without_transactions(journal, mended).unionByName(mended)
 
 
-def restore_ids(journal: DataFrame) -> DataFrame:
+def restore_ids(journal: DataFrame, new_ids_after: int | None = None) -> DataFrame:
     """Give lines without a transaction id the one that `regroup_orphans` proposes."""
-    placed = regroup_orphans(journal).withColumnRenamed("assigned_id", "transaction_id")
+    placed = regroup_orphans(journal, new_ids_after).withColumnRenamed("assigned_id", "transaction_id")
     return identified(journal).unionByName(placed.select(*journal.columns))
 
 
-def repair_stages(journal: DataFrame, accounts: DataFrame, mappings: DataFrame) -> dict[str, DataFrame]:
-    """The journal as given and after each repair in turn, by the repair's name. Its columns stay the same."""
-    repairs: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "rewrite_dates": rewrite_dates,
-        "renumber_accounts": partial(renumber_accounts, mappings=mappings, accounts=accounts),
-        "restore_ids": restore_ids,
-        # Last, because it alone may shuffle all lines, and each repair reads its input several times.
-        "drop_unbalancing_copies": drop_unbalancing_copies,
-    }
-    stages = {"none": journal}
-    for name, repair in repairs.items():
-        stages[name] = journal = repair(journal)
-    return stages
+def _restore_unsettled(journal: DataFrame, mended: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `mended` lines of balanced transactions, and all others after `restore_ids`.
+
+    The last two repairs read their input many times, but concern only those few other lines.
+    """
+    unsettled, found = observing(
+        lambda sums: checkpoint(sums.where((F.col("difference") != 0) | F.isnull("transaction_id"))),
+        journal.groupBy("transaction_id").agg(total("amount").alias("difference")),
+        F.max("transaction_id").alias("highest_id"),
+    )
+    marked = with_listed(mended, unsettled)
+    restored = restore_ids(checkpoint(marked.where("is_listed").drop("is_listed")), found["highest_id"] or 0)
+    return marked.where(~F.col("is_listed")).drop("is_listed"), checkpoint(restored)
 
 
 def repaired(journal: DataFrame, accounts: DataFrame, mappings: DataFrame) -> DataFrame:
-    """The journal after all repairs."""
-    *_, last = repair_stages(journal, accounts, mappings).values()
-    return last
+    """The journal after all `REPAIRS`, with the same columns."""
+    settled, restored = _restore_unsettled(journal, renumber_accounts(rewrite_dates(journal), mappings, accounts))
+    return settled.unionByName(drop_unbalancing_copies(restored))
 
 
 def gate_by_repair(
@@ -73,11 +73,31 @@ def gate_by_repair(
     year: int = YEAR,
     threshold_pct: float = THRESHOLD_PCT,
 ) -> DataFrame:
-    """The gate's figures before any repair (`step` 0) and after each further one."""
-    rows = (
-        gate_figures(transform(stage, accounts, year), differences(stage), threshold_pct).select(
-            F.lit(step).alias("step"), F.lit(name).alias("repair"), "*"
-        )
-        for step, (name, stage) in enumerate(repair_stages(journal, accounts, mappings).items())
+    """The gate's figures before any repair (`step` 0) and after each further one, in three passes over the journal."""
+    before = {"old_date": F.col("transaction_date"), "old_number": F.col("account_number")}
+    mended = renumber_accounts(rewrite_dates(journal.withColumns(before)), mappings, accounts)
+    _, restored = _restore_unsettled(journal, mended.drop(*before))
+
+    values = [("old_date", "old_number"), ("transaction_date", "old_number"), ("transaction_date", "account_number")]
+    versions = (
+        F.struct(F.lit(step).alias("step"), F.col(date).alias("transaction_date"), F.col(key).alias("account_number"))
+        for step, (date, key) in enumerate(values)
+    )
+    lines = mended.select("transaction_id", "amount", F.inline(F.array(*versions)))
+    for step, unsettled in enumerate([restored, drop_unbalancing_copies(restored)], len(values)):
+        lines = lines.union(unsettled.withColumn("step", F.lit(step)).select(*lines.columns))
+
+    # A transaction that is settled once its lines are mended counts unchanged in all later steps.
+    is_settled = (F.col("step") == len(values) - 1) & F.col("is_balanced") & F.isnotnull("transaction_id")
+    last_step = F.when(is_settled, len(REPAIRS)).otherwise(F.col("step"))
+    every_step = journal.sparkSession.range(len(REPAIRS) + 1).select(F.col("id").cast("int").alias("step"))
+    counts = (
+        with_copies(lines, accounts)
+        .groupBy("step", "transaction_id")
+        .agg(*transaction_tallies(year))
+        .withColumn("step", F.explode(F.sequence("step", last_step)))
+        .unionByName(every_step, allowMissingColumns=True)
+        .groupBy("step")
+        .agg(F.get(F.lit(["none", *REPAIRS]), F.col("step")).alias("repair"), *transaction_counts())
     )
-    return reduce(DataFrame.union, rows)
+    return with_verdict(counts, threshold_pct)

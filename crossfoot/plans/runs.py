@@ -10,7 +10,7 @@ Every run has a folder of its own, so a failed run never stands beside an earlie
 """
 
 import re
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ from crossfoot.functions.money import total
 from crossfoot.migration.quality import Gate
 from crossfoot.migration.report import read_report
 from crossfoot.plans.run_log import RunLog
-from crossfoot.sources.csv_files import read_csv, write_csv
+from crossfoot.sources.csv_files import read_written, write_csv
 from crossfoot.sources.folders import Folder
 from crossfoot.sources.store import Store
 
@@ -71,7 +71,7 @@ class Run:
             if name == "report":
                 return read_report(self.spark, self.report_dir)
             if entry := self.log.latest(f"wrote {name}"):
-                return read_csv(self.spark, f"{self.folder}/{name}", T.StructType.fromDDL(entry.facts["columns"]))
+                return read_written(self.spark, f"{self.folder}/{name}", T.StructType.fromDDL(entry.facts["columns"]))
         raise MissingTableError(f"{self.folder} has no finished output {name}")
 
     @property
@@ -84,10 +84,12 @@ class Run:
     def figures(self) -> DataFrame:
         """One row on the run: lines loaded, the gate's figures, transactions listed and the total balance."""
         summary = self.output("summary")
-        return summary.agg(
-            F.lit(self.output("journal").count()).cast("bigint").alias("loaded_records"),
+        loaded = self.output("journal").select(F.lit(True).alias("is_loaded"))
+        listed = self.output("validation").select(F.lit(True).alias("is_listed"))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [summary, loaded, listed]).agg(
+            F.count("is_loaded").alias("loaded_records"),
             *self.gate.columns(),
-            F.lit(self.output("validation").count()).cast("bigint").alias("listed_unbalanced"),
+            F.count("is_listed").alias("listed_unbalanced"),
             total("final_balance").cast(summary.schema["final_balance"].dataType).alias("summary_total"),
         )
 

@@ -27,22 +27,21 @@ QUARANTINED_LINES = "quarantined_lines"
 
 
 def record_revisions(store: Store, corrections: DataFrame) -> None:
-    """Keep the highest revision of each transaction among these corrections and all earlier ones."""
-    rows = corrections.select(*REVISION_COLUMNS)
-    if store.revisions.exists():
-        rows = rows.unionByName(store.revisions.read())
-    store.revisions.replace(latest_revisions(rows))
+    """Add corrections to those of the store. Reading decides which count, so repeats and order do not matter."""
+    store.revisions.append(corrections.select(*REVISION_COLUMNS))
 
 
 def corrected_journal(store: Store) -> DataFrame:
     """The stored journal with all recorded revisions applied, whether or not it was rewritten since."""
     journal = store.journal.read()
-    return apply_revisions(journal, store.revisions.read()) if store.revisions.exists() else journal
+    return apply_revisions(journal, latest_revisions(store.revisions.read())) if store.revisions.exists() else journal
 
 
 def rewrite_journal(store: Store) -> None:
     """Write the recorded revisions into the journal's own files. Until that ends, the old ones count."""
-    store.journal.replace(corrected_journal(store))
+    if store.revisions.exists():
+        store.revisions.replace(latest_revisions(store.revisions.read()))
+        store.journal.replace(apply_revisions(store.journal.read(), store.revisions.read()))
 
 
 def merge_into_journal(store: Store, corrections: DataFrame) -> None:
@@ -52,13 +51,16 @@ def merge_into_journal(store: Store, corrections: DataFrame) -> None:
 
 
 def insert_new_transactions(store: Store, delivery: DataFrame, quarantine_dir: str) -> None:
-    """Append the delivered transactions that the stored journal lacks.
+    """Append the delivered transactions that the stored journal lacks, unless a correction cancelled them.
 
     Lines without an id cannot be recognised when they come again, so they go to the quarantine.
     """
     delivery = checkpoint(delivery)
     write_csv(delivery.where(F.isnull("transaction_id")), quarantine_dir)
-    store.journal.append(new_transactions(store.journal.read(), delivery))
+    known = store.journal.read().select("transaction_id")
+    if store.revisions.exists():
+        known = known.union(store.revisions.read().select("transaction_id"))
+    store.journal.append(new_transactions(known, delivery))
 
 
 def merge_into_chart(store: Store, changes: DataFrame) -> None:

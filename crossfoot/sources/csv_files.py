@@ -4,23 +4,28 @@ Quoting follows RFC 4180. Null is an empty field and empty text is `""`. White s
 breaks within values are kept.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crossfoot.schemas import require_columns
+from crossfoot.functions.csv_fields import NULL_WORDS, has_unpaired_quote
+from crossfoot.schemas import named, require_columns
+from crossfoot.sources.column_types import with_inferred_types
 from crossfoot.sources.folders import overwriting
 
 MALFORMED = "_malformed"
 
-# Unicode reserves this code point for uses like these: it stands for "none" where an option needs a character.
-_NO_CHARACTER = "\uffff"
+# The reader turns one text into null. By default that is the empty one; this one occurs in no data.
+_NULL_TEXT = uuid.uuid4().hex
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     # By default NUL has this role, and would go missing from values.
-    "charToEscapeQuoteEscaping": _NO_CHARACTER,
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -36,35 +41,69 @@ _WRITE_OPTIONS = {
 }
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    # With the default null text, `""` would be read as null too, and not only the empty field.
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=_NO_CHARACTER, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT, multiLine=multiline, nullValue=_NULL_TEXT, enforceSchema=False, mode="FAILFAST"
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite the folder `path` with CSV files of `rows`, and return the rows as read from there."""
-    overwriting(rows, path).save(format="csv", **_WRITE_OPTIONS)
-    return _reader(rows.sparkSession).schema(rows.schema).csv(path)
+def _spans_lines(spark: SparkSession, path: str, multiline: bool | None) -> bool:
+    if multiline is None:
+        return not spark.read.text(path).where(has_unpaired_quote(F.col("value"))).isEmpty()
+    return multiline
+
+
+def write_csv(rows: DataFrame, path: str, null_word: str = "") -> DataFrame:
+    """Overwrite the folder `path` with CSV files of `rows`, and return the rows as read from there.
+
+    With a `null_word`, as other systems may want one, a text that equals it reads back as null.
+    """
+    overwriting(rows, path).save(format="csv", nullValue=null_word, **_WRITE_OPTIONS)
+    return read_written(rows.sparkSession, path, rows.schema, null_word)
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType, null_word: str = "") -> DataFrame:
+    """The rows that `write_csv` wrote with this schema."""
+    return _reader(spark, multiline=True).csv(path, schema, nullValue=null_word or _NULL_TEXT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool | None = None) -> DataFrame:
     """Read the columns of `schema` by name, whatever their order in the header; others are ignored.
 
-    A missing column fails at once. A malformed record fails when it is read, unless the schema has
-    the text column `MALFORMED`, which then receives it.
+    Text is kept exactly. In other columns `""` and words such as NA are null. A missing column fails
+    at once. A malformed record or value fails when it is read, unless the schema has the text column
+    `MALFORMED`, which then receives it.
+
+    A file is shared between tasks unless its records may span lines. `multiline` tells whether they
+    may; by default a quick pass over the files finds out.
     """
-    wanted = [name for name in schema.names if name != MALFORMED]
-    header = require_columns(_reader(spark).csv(path), wanted, f"the header of {path}").schema
-    layout = T.StructType([schema[field.name] if field.name in wanted else field for field in header])
-    reader = _reader(spark)
-    if MALFORMED in schema.names:
+    multiline, wanted = _spans_lines(spark, path, multiline), [name for name in schema.names if name != MALFORMED]
+    layout = require_columns(_reader(spark, multiline).csv(path), wanted, f"the header of {path}").schema
+    reader, is_tolerant = _reader(spark, multiline), MALFORMED in schema.names
+    if is_tolerant:
         layout.add(schema[MALFORMED])
         reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
-    return reader.schema(layout).csv(path).select(*schema.names)
 
+    values, faults = {name: named(name) for name in schema.names}, []
+    for field in schema:
+        if field.dataType != T.StringType():
+            text = F.when(~named(field.name).isin(*NULL_WORDS), named(field.name))
+            value = text.try_cast(field.dataType)
+            faults.append(F.when(value.isNull(), text))
+            values[field.name] = value if is_tolerant else F.coalesce(value, _failure(field.name, text))
+    if is_tolerant:
+        values[MALFORMED] = F.coalesce(MALFORMED, *faults)
+    return reader.csv(path, layout).select(*(value.alias(name) for name, value in values.items()))
+
+
+def _failure(name: str, text: Column) -> Column:
+    return F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"malformed {name}: "), text)))
 
-def infer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of unknown layout, at the price of a further pass that infers the column types."""
-    return _reader(spark).csv(path, inferSchema=True)
+
+def infer_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """Read CSV files of unknown layout, at the price of a further pass for `with_inferred_types`.
+
+    `multiline` is as in `read_csv`.
+    """
+    texts = _reader(spark, _spans_lines(spark, path, multiline)).csv(path)
+    return with_inferred_types(texts, texts.columns)

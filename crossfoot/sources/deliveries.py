@@ -1,32 +1,55 @@
 """Journal deliveries: CSV files that differ in layout and may be damaged.
 
 Everything works on numbered lines (file_name, line_no, line_text), so one huge file is shared
-between tasks like many small ones. A file's first line is its header, and no record spans lines.
+between tasks like many small ones. A file's first line is its header.
 """
 
+import re
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
+from itertools import count
+from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from crossfoot.functions.csv_fields import parse_amount, parse_key, split_record
+from crossfoot.errors import LoadError
+from crossfoot.functions.csv_fields import NULL_WORDS, parse_amount, parse_key, split_record
 from crossfoot.functions.evaluation import once
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import checkpoint_measured, lookup
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.schemas import AMOUNT, JOURNAL_COLUMNS, KEY
-from crossfoot.sources.folders import Folder
+from crossfoot.sources.column_types import with_inferred_types
+from crossfoot.sources.folders import File, Folder
+from crossfoot.sources.multiline import join_continued_lines
+from crossfoot.sources.store import ORIGIN_COLUMNS
+
+# What writers leave beside their files: the marker of a finished output, and checksums.
+_BOOKKEEPING_FILE = re.compile(r".*/(_SUCCESS|\.[^/]*\.crc)", re.DOTALL)
+# A table cannot usefully have more; a delivery that names more is not loaded.
+_MOST_EXTRA_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
 class CsvRules:
-    """How delivered fields become values."""
+    """How delivered fields become values.
+
+    Attributes:
+        multiline: let quoted fields hold line breaks. Otherwise an unclosed quote can only ever cost one line.
+        extra_columns: what becomes of columns other than the journal's four: "drop" them, keep them
+            as "text", or "infer" the type of each from all its values.
+        text_columns: extra columns that stay text whatever they hold.
+    """
 
     key_type: T.DataType = KEY
     amount_type: T.DecimalType = AMOUNT
-    # The ways in which exporters spell a missing value.
-    null_words: tuple[str, ...] = ("", "NA", "N/A", "NULL", "null", "NaN")
+    null_words: tuple[str, ...] = NULL_WORDS
+    multiline: bool = False
+    extra_columns: Literal["drop", "text", "infer"] = "drop"
+    text_columns: tuple[str, ...] = ()
 
     def value(self, text: Column) -> Column:
         """The field's text, or null if it spells a missing value."""
@@ -37,32 +60,33 @@ DEFAULT_RULES = CsvRules()
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files at `path`, each with its file and the start of the split that it is from.
-
-    A line ends with LF or CR LF. A lone CR is data, since half a record might pass for a whole one.
-    """
-    line = F.col("value")
-    return reader.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+    """The lines of the files at and below `path`, each with its file and the start of the split that it is from."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
-def number_lines(scanned: DataFrame, path: str) -> DataFrame:
-    """Number the lines that `scan_lines` found at `path` from 1 within each file, without shuffling them."""
+def number_lines(scanned: DataFrame, path: str, multiline: bool = False) -> DataFrame:
+    """Number the lines that `scan_lines` found at `path` from 1 within each file, without shuffling them.
+
+    A line ends with LF or CR LF. A lone CR is data, since half a record might pass for a whole one.
+    If `multiline`, line breaks within quotes are data too.
+    """
     # A split is read by one task from start to end, so its lines get consecutive ids.
     lines = checkpoint(scanned.withColumn("id", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    splits = (
+    splits, size = checkpoint_measured(
         lines.groupBy("uri", "split_start")
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .withColumn("shift", lines_so_far - F.col("last_id"))
         .withColumn("file_name", _file_name(Folder(scanned.sparkSession, path).absolute_path))
     )
-    return lookup(lines, checkpoint(splits), ["uri", "split_start"], "inner").selectExpr(
+    numbered = lookup(lines, splits, ["uri", "split_start"], "inner", table_bytes=size).selectExpr(
         "file_name", "id + shift AS line_no", "line_text"
     )
+    text = F.col("line_text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (join_continued_lines(numbered) if multiline else numbered).withColumn("line_text", bare)
 
 
 def _file_name(root: str) -> Column:
@@ -76,9 +100,27 @@ def _file_name(root: str) -> Column:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file, of the files in a folder, or of those that match a pattern."""
-    return number_lines(scan_lines(spark.read, path), path)
+def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The numbered lines of a file, of the files below a folder, or of those that match a pattern."""
+    return number_lines(scan_lines(spark.read, path), path, multiline)
+
+
+def delivered_files(spark: SparkSession, path: str, known: Container[str] = ()) -> dict[str, File]:
+    """Every file that `path` stands for, readable or not, by the `file_name` that its lines would have."""
+    folder = Folder(spark, path)
+    root = folder.absolute_path
+    return {
+        root.rpartition("/")[2] if file.absolute_path == root else file.absolute_path.removeprefix(f"{root}/"): file
+        for file in folder.files(known)
+        if not _BOOKKEEPING_FILE.fullmatch(file.absolute_path)
+    }
+
+
+def refusals(spark: SparkSession, unread: Iterable[tuple[str, File]]) -> DataFrame:
+    """Rows like those of `Delivery.refused` for `delivered_files` that gave no line."""
+    rows = [{"file_name": name, "reason": "hidden_name" if file.is_hidden else "empty"} for name, file in unread]
+    layout = pa.schema({"file_name": pa.string(), "header": pa.list_(pa.string()), "reason": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, layout))
 
 
 def times_named(column: str) -> Column:
@@ -115,15 +157,17 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def parse_journal(lines: DataFrame, headers: DataFrame, rules: CsvRules = DEFAULT_RULES) -> DataFrame:
-    """One row per record: its place, its text, the four journal columns and the `reason` to reject it.
+    """One row per record: its place, its text, the four journal columns, `extras` and the `reason` to reject it.
 
     Columns bind by name within each file. The reason is null for a sound record. A malformed number
-    rejects its record, since as a null it would pass for a missing value.
+    rejects its record, since as a null it would pass for a missing value. `extras` holds the values at
+    the places `extras_at`, if the headers have such a column.
     """
     layouts = headers.select(
         "file_name",
         "header_line",
         "header_ok",
+        "extras_at" if "extras_at" in headers.columns else F.lit(None).cast("array<int>").alias("extras_at"),
         F.size("header").alias("width"),
         *((F.array_position("header", name) - 1).cast("int").alias(f"{name}_at") for name in JOURNAL_COLUMNS),
     )
@@ -141,26 +185,74 @@ def parse_journal(lines: DataFrame, headers: DataFrame, rules: CsvRules = DEFAUL
     )
     for name in ("transaction_id", "account_number", "amount"):
         reason = reason.when(F.isnotnull(f"{name}_text") & F.isnull(name), f"bad_{name}")
+    extras = F.transform("extras_at", lambda at: rules.value(F.get("fields", at))).alias("extras")
     return (
         split_records(lines, layouts)
         .withColumns(texts)
         .withColumns(values)
-        .select("file_name", "line_no", "line_text", *JOURNAL_COLUMNS, once(reason).alias("reason"))
+        .select("file_name", "line_no", "line_text", *JOURNAL_COLUMNS, extras, once(reason).alias("reason"))
     )
 
 
-def parse_files(lines: DataFrame, rules: CsvRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """The `file_headers` and the `parse_journal` records of lines that `number_lines` has numbered.
+@dataclass(frozen=True)
+class Delivery:
+    """What became of delivered lines: the `file_headers`, the `accepted` journal lines and the `rejected` records."""
+
+    headers: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
+
+    @property
+    def refused(self) -> DataFrame:
+        """The files of which nothing can be loaded: file_name, header and reason."""
+        return self.headers.where(~F.col("header_ok")).selectExpr("file_name", "header", "'bad_header' AS reason")
 
-    The records are parsed once, for storing both the accepted and the rejected ones. Only the
-    rejected keep their text.
+
+def parse_files(lines: DataFrame, rules: CsvRules = DEFAULT_RULES, *, numbered_from_one: bool = False) -> Delivery:
+    """Parse numbered lines. An accepted line keeps its file_name and line_no, and extra columns as the rules say.
+
+    Extra columns of equal name are one, and null for files that lack it. A name that is taken, also in
+    another case or by an earlier field of the same header, gets a suffix: `memo`, `memo_2`.
     """
-    headers = file_headers(lines.where(F.col("line_no") == 1))
-    kept_text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    return headers, checkpoint(parse_journal(lines, headers, rules).withColumn("line_text", kept_text))
+    headers = file_headers(lines.where(F.col("line_no") == 1) if numbered_from_one else lines)
+    extra = {} if rules.extra_columns == "drop" else _extra_columns(headers)
+    layouts = headers.withColumn("extras_at", F.array(*extra.values())) if extra else headers
+    records = parse_journal(lines, layouts, rules)
+    values = (F.get("extras", index).alias(name) for index, name in enumerate(extra))
+    sound = accepted(records, "file_name", "line_no", *values)
+    if rules.extra_columns == "infer":
+        sound = with_inferred_types(sound, [name for name in extra if name not in rules.text_columns], rules.null_words)
+    return Delivery(headers, sound, rejected(records))
+
+
+def _extra_columns(headers: DataFrame) -> dict[str, Column]:
+    """Each extra column of the sound headers by its stored name, as its place in the column `header`."""
+    name = F.col("name")
+    repeat = F.size(F.filter(F.slice("header", 1, F.col("at")), lambda earlier: earlier == name))
+    found = (
+        headers.where("header_ok")
+        .select("header", F.posexplode("header").alias("at", "name"))
+        .where(~name.isin(*JOURNAL_COLUMNS))
+        .select(repeat.alias("repeat"), (name != F.lower(name)).alias("has_capitals"), name)
+        .distinct()
+        .take(_MOST_EXTRA_COLUMNS + 1)
+    )
+    if len(found) > _MOST_EXTRA_COLUMNS:
+        raise LoadError(f"the headers name more than {_MOST_EXTRA_COLUMNS} different columns")
+    columns, taken = {}, {*JOURNAL_COLUMNS, *ORIGIN_COLUMNS}
+    for row in sorted(found):
+        choices = (f"{row.name or 'unnamed'}{f'_{number}' * (number > 1)}" for number in count(1))
+        stored = next(choice for choice in choices if choice.casefold() not in taken)
+        taken.add(stored.casefold())
+        columns[stored] = F.get(_places_of(row.name), row.repeat)
+    return columns
+
+
+def _places_of(name: str) -> Column:
+    return F.array_compact(F.transform("header", lambda field, at: F.when(field == name, at)))
 
 
-def accepted(records: DataFrame, *keep: str) -> DataFrame:
+def accepted(records: DataFrame, *keep: Column | str) -> DataFrame:
     """The sound records of `parse_journal` as journal lines, followed by the columns `keep`."""
     return records.where(F.isnull("reason")).select(*JOURNAL_COLUMNS, *keep)
 

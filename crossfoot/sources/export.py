@@ -1,10 +1,17 @@
-"""A ledger export: a folder with one Parquet table, `<name>.parquet`, per entry of `EXPORT_TABLES`."""
+"""A ledger export: a folder with one Parquet table, `<name>.parquet`, per entry of `EXPORT_TABLES`.
+
+The folder of a store serves as an export too, so that batch queries can run on what was loaded from CSV.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from crossfoot.schemas import EXPORT_TABLES
+from crossfoot.functions.dates import utc_instant
+from crossfoot.schemas import EXPORT_TABLES, JOURNAL_COLUMNS
+from crossfoot.sources.store import Table
 
 
 @dataclass(frozen=True)
@@ -19,7 +26,10 @@ class Export:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """The named table."""
+        """The named table. Columns that a stored table lacks are null."""
+        stored = Table(self.spark, f"{self.folder}/{name}")
+        if stored.exists():
+            return _as_exported(stored.read(), EXPORT_TABLES[name])
         return self.spark.read.schema(EXPORT_TABLES[name]).parquet(self.path(name))
 
     @property
@@ -31,3 +41,14 @@ class Export:
     def accounts(self) -> DataFrame:
         """The chart of accounts."""
         return self.table("accounts")
+
+
+def _as_exported(stored: DataFrame, schema: T.StructType) -> DataFrame:
+    """Keys and amounts keep the types of the load. Other columns are converted, and null where unreadable."""
+    columns = []
+    for field in schema:
+        value = F.col(field.name) if field.name in stored.columns else F.lit(None)
+        if field.dataType == T.TimestampType() and (field.name, "string") in stored.dtypes:
+            value = utc_instant(value)
+        columns.append(value if field.name in JOURNAL_COLUMNS else value.try_cast(field.dataType).alias(field.name))
+    return stored.select(*columns)

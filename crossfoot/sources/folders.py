@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Container, Iterator
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -16,12 +18,25 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # What Spark leaves in an output folder, finished or not.
 _OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\w+=.*")
 
+# The names that Spark's readers pass over without a word.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
+
+class File(NamedTuple):
+    """A file below a folder. It `is_hidden` if Spark cannot read it because of its name or that of a subfolder."""
+
+    location: str
+    absolute_path: str
+    size: int
+    is_hidden: bool
+
 
 class Folder:
     """A folder, which need not exist yet. Nothing is ever deleted through it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -34,12 +49,43 @@ class Folder:
         """The names of the entries, in order, without hidden ones."""
         if not self._files.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        names = (location.rpartition("/")[2] for location in self._locations(self._files.listStatus(self._path)))
         return sorted(name for name in names if not name.startswith("."))
 
+    def files(self, known: Container[str] = ()) -> Iterator[File]:
+        """All files at any depth, but for those whose location is `known`. The path may be a file or a pattern."""
+        for match in self._files.globStatus(self._path) or ():
+            yield from self._files_below(match.getPath(), known, is_hidden=False)
+
+    def _files_below(self, path: Any, known: Container[str], is_hidden: bool) -> Iterator[File]:
+        statuses = self._files.listStatus(path)
+        for index, location in enumerate(self._locations(statuses)):
+            if location not in known:
+                status, hides = statuses[index], is_hidden or bool(_HIDDEN_NAME.fullmatch(location.rpartition("/")[2]))
+                if status.isDirectory():
+                    yield from self._files_below(status.getPath(), known, hides)
+                else:
+                    yield File(location, re.sub("^[^/]*(//[^/]*)?", "", location), status.getLen(), hides)
+
+    def _locations(self, statuses: Any) -> list[str]:
+        # One text for the whole listing, because every call into the JVM is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def has_finished(self, output: str) -> bool:
         """Whether the subfolder `output` holds a Spark output that was written to the end."""
-        return self._files.exists(self._new_path(self._path, f"{output}/{SUCCESS_MARKER}"))
+        return self.has(f"{output}/{SUCCESS_MARKER}")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        target = self._new_path(self._path, new_name)
+        if self.has(new_name) or not self._files.rename(self._new_path(self._path, name), target):
+            raise FileExistsError(target.toString())
 
     def read_note(self, name: str) -> str:
         """The text of a small file."""
@@ -51,15 +97,13 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Create a small file, which readers see either whole or not at all."""
-        draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._new_path(self._path, draft))
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        note = self._new_path(self._path, name)
-        if self._files.exists(note) or not self._files.rename(draft, note):
-            raise FileExistsError(note.toString())
+        self.rename(draft, name)
 
 
 def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -53,7 +53,7 @@ def store_journal(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Create or replace the stored journal from the export."""
     journal = Store(spark, work_folder(spark, work_dir)).journal
     journal.replace(Export(spark, data_dir).journal.select(*JOURNAL_COLUMNS))
-    return journal.read()
+    return journal.lines()
 
 
 def table_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def table_append(spark: SparkSession, data_dir: str, work_dir: str | None = None
     export, journal = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir)).journal
     journal.replace(export.journal.select(*JOURNAL_COLUMNS))
     journal.append(deliveries.accepted_lines(export.table("journal_csv")))
-    return journal.read()
+    return journal.lines()
 
 
 def sql_query(

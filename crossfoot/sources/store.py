@@ -12,14 +12,21 @@ A table takes one writer at a time.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossfoot.errors import MissingTableError, SchemaError
+from crossfoot.schemas import JOURNAL_COLUMNS, require_columns
 from crossfoot.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
+# What every stored journal line has besides `JOURNAL_COLUMNS`, with the type and default of each: the
+# correction that it comes from, or the file and line that delivered it.
+ORIGIN_COLUMNS = {"revision": ("int", 0), "file_name": ("string", None), "line_no": ("bigint", None)}
+
 _WRITE_NAME = re.compile(r"(?P<number>\d{8})\.(?P<kind>full|append|drop)(?:\.(?P<tag>.+))?")
 
 
@@ -33,19 +40,11 @@ class Table:
 
     def parts(self) -> list[str]:
         """The subfolders that make up the table now, oldest first; none if it is absent."""
-        parts: list[str] = []
-        for write in reversed(self._writes()):
-            if not self._folder.has_finished(write.string):
-                continue
-            if write["kind"] != "drop":
-                parts.append(write.string)
-            if write["kind"] != "append":
-                break
-        return parts[::-1]
+        return list(self._newest_parts())[::-1]
 
     def exists(self) -> bool:
         """Whether the table is completely stored."""
-        return bool(self.parts())
+        return any(self._newest_parts())
 
     def has_write(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
@@ -64,11 +63,11 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add `rows`, creating the table if need be. Columns bind by name and must have the table's types."""
-        if parts := self.parts():
-            stored = self._read(parts[-1:])
-            if sorted(rows.dtypes) != sorted(stored.dtypes):
+        if newest := next(self._newest_parts(), None):
+            stored = self._read([newest])
+            if not self._fits(set(rows.dtypes), set(stored.dtypes)):
                 raise SchemaError(f"{self.path} has the columns {stored.dtypes}, not {rows.dtypes}")
-            rows = rows.select(*stored.columns)
+            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
         rows.write.options(**MARK_SUCCESS).parquet(self._next_path("append", tag))
 
     def drop(self) -> None:
@@ -76,6 +75,17 @@ class Table:
         if self.exists():
             Folder(self.spark, self._next_path("drop")).write_note(SUCCESS_MARKER, "")
 
+    def _fits(self, offered: set[tuple[str, str]], stored: set[tuple[str, str]]) -> bool:
+        return offered == stored
+
+    def _newest_parts(self) -> Iterator[str]:
+        for write in reversed(self._writes()):
+            if self._folder.has_finished(write.string):
+                if write["kind"] != "drop":
+                    yield write.string
+                if write["kind"] != "append":
+                    return
+
     def _read(self, parts: list[str]) -> DataFrame:
         return self.spark.read.parquet(*(f"{self.path}/{part}" for part in parts))
 
@@ -87,6 +97,35 @@ class Table:
         return f"{self.path}/{number:08d}.{kind}" + (f".{tag}" if tag else "")
 
 
+class JournalTable(Table):
+    """The stored journal, which has one schema whichever job writes it.
+
+    Rows must bring `JOURNAL_COLUMNS`, and get the defaults of the `ORIGIN_COLUMNS` that they lack.
+    Further columns are set by `replace`; appended rows may leave them null but cannot add any.
+    """
+
+    def lines(self) -> DataFrame:
+        """Only the columns that a migration needs."""
+        return self.read().select(*JOURNAL_COLUMNS)
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make `rows` the journal."""
+        super().replace(_with_origin(rows), tag)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add lines, refusing unknown columns and other types than the stored ones."""
+        super().append(_with_origin(rows), tag)
+
+    def _fits(self, offered: set[tuple[str, str]], stored: set[tuple[str, str]]) -> bool:
+        return offered <= stored
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    defaults = {name: F.lit(value).cast(kind) for name, (kind, value) in ORIGIN_COLUMNS.items()}
+    missing = {name: default for name, default in defaults.items() if name not in rows.columns}
+    return require_columns(rows, JOURNAL_COLUMNS, "the journal lines").withColumns(missing)
+
+
 @dataclass(frozen=True)
 class Store:
     """The folder that holds a ledger's stored tables. It is created by the first write."""
@@ -99,9 +138,9 @@ class Store:
         return Table(self.spark, f"{self.path}/{name}")
 
     @property
-    def journal(self) -> Table:
+    def journal(self) -> JournalTable:
         """The stored journal."""
-        return self.table("journal_entries")
+        return JournalTable(self.spark, f"{self.path}/journal_entries")
 
     @property
     def accounts(self) -> Table:
@@ -110,7 +149,7 @@ class Store:
 
     @property
     def revisions(self) -> Table:
-        """The highest revision of every transaction that was corrected since the journal was loaded."""
+        """The corrections since the journal was loaded. Superseded ones go when the journal is rewritten."""
         return self.table("revisions")
 
     def is_complete(self) -> bool:

@@ -1,35 +1,56 @@
 """Streams that add to or change the stored journal."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import or_zero
-from crossfoot.plans.load import REJECTED_RECORDS
+from crossfoot.plans.load import REFUSED_FILES, REJECTED_RECORDS
 from crossfoot.plans.updates import record_revisions
 from crossfoot.sources import deliveries
 from crossfoot.sources.deliveries import DEFAULT_RULES, CsvRules
-from crossfoot.sources.store import Store
+from crossfoot.sources.store import Store, Table
 from crossfoot.streaming.runner import Stream, append_once, file_reader
 
 # The store's list of every file picked up, refused ones too.
 RECEIVED_FILES = "received_files"
 
+_NOTHING_LOADED = "file_name string, amount decimal(18,2)"
+
 
 def load_arriving_files(
     store: Store, landing_dir: str, rules: CsvRules = DEFAULT_RULES, files_per_batch: int | None = None
 ) -> Stream:
     """Load each journal CSV file that lands, once: records into the journal, rejects into the quarantine.
 
-    Stored lines keep their `file_name`. A file must appear whole, for instance by being moved into place.
+    Stored lines keep their file and line. A file must appear whole, for instance by being moved into
+    place. Spark passes over empty files and hidden names, so those are looked for at every start and
+    with every batch, and listed as refused.
     """
+    received, refused, listed = store.table(RECEIVED_FILES), store.table(REFUSED_FILES), set()
+
+    def refuse_unreadable() -> None:
+        files = deliveries.delivered_files(store.spark, landing_dir, listed)
+        if unreadable := [(name, file) for name, file in files.items() if file.is_hidden or not file.size]:
+            refusals = deliveries.refusals(store.spark, unreadable)
+            _add_files(refused, refusals)
+            _add_files(received, refusals.select("file_name", F.lit(False).alias("header_ok")))
+        listed.update(file.location for file in files.values())
 
     def store_batch(batch: DataFrame, tag: str) -> None:
-        headers, records = deliveries.parse_files(deliveries.number_lines(batch, landing_dir), rules)
-        append_once(store.table(REJECTED_RECORDS), deliveries.rejected(records), tag)
-        append_once(store.journal, deliveries.accepted(records, "file_name"), tag)
-        append_once(store.table(RECEIVED_FILES), headers.select("file_name", "header_ok"), tag)
+        lines = deliveries.number_lines(batch, landing_dir, rules.multiline)
+        delivery = deliveries.parse_files(lines, rules, numbered_from_one=True)
+        append_once(store.table(REJECTED_RECORDS), delivery.rejected, tag)
+        append_once(refused, delivery.refused, tag)
+        append_once(store.journal, delivery.accepted, tag)
+        append_once(received, delivery.headers.select("file_name", "header_ok"), tag)
+        refuse_unreadable()
+
+    scanned = deliveries.scan_lines(file_reader(store.spark, files_per_batch), landing_dir)
+    return Stream(scanned, store_batch, before_start=refuse_unreadable)
 
-    return Stream(deliveries.scan_lines(file_reader(store.spark, files_per_batch), landing_dir), store_batch)
+
+def _add_files(table: Table, files: DataFrame) -> None:
+    table.append(files.join(table.read(), "file_name", "left_anti") if table.exists() else files)
 
 
 def file_totals(store: Store) -> DataFrame:
@@ -38,10 +59,16 @@ def file_totals(store: Store) -> DataFrame:
     if not received.exists():
         columns = "file_name string, accepted_records bigint, rejected_records bigint, amount_total decimal(28,2)"
         return store.spark.createDataFrame([], columns)
-    accepted = store.journal.read().groupBy("file_name").agg(F.count("*").alias("lines"), F.sum("amount").alias("sum"))
-    rejected = store.table(REJECTED_RECORDS).read().groupBy("file_name").count()
+
+    def by_file(table: Table) -> GroupedData:
+        rows = table.read() if table.exists() else store.spark.createDataFrame([], _NOTHING_LOADED)
+        return rows.groupBy("file_name")
+
+    accepted = by_file(store.journal).agg(F.count("*").alias("lines"), F.sum("amount").alias("sum"))
+    rejected = by_file(store.table(REJECTED_RECORDS)).count()
     return (
         received.read()
+        .dropDuplicates(["file_name"])
         .join(accepted, "file_name", "left")
         .join(rejected, "file_name", "left")
         .select(
@@ -56,7 +83,7 @@ def file_totals(store: Store) -> DataFrame:
 def merge_arriving_corrections(store: Store, corrections: DataFrame) -> Stream:
     """Merge each batch of corrections into the store, where `corrected_journal` shows it at once.
 
-    A batch rewrites only the corrected transactions, not the whole journal. Merging keeps the highest
-    revision and ignores repeats, so late, split and replayed batches are all harmless.
+    A batch only appends its own rows. Reading takes the highest revision and ignores repeats, so late,
+    split and replayed batches are all harmless.
     """
     return Stream(corrections, lambda batch, _: record_revisions(store, batch))

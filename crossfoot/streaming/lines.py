@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from crossfoot.defaults import YEAR
 from crossfoot.migration.quality import flagged
 from crossfoot.migration.transform import transform
-from crossfoot.operators.joins import SALT, join_on, salt_all_keys
+from crossfoot.operators.joins import lookup
 from crossfoot.sources.store import Table
-from crossfoot.streaming.runner import Stream, append_once
+from crossfoot.streaming.history import History
+from crossfoot.streaming.runner import Stream, append_once, cached
 
 
 def transform_arriving_lines(
@@ -41,14 +42,30 @@ def drop_redelivered_lines(journal: DataFrame, output: Table) -> Stream:
     return Stream(first_sightings, partial(append_once, output), "update")
 
 
-def hold_rejected_lines(journal: DataFrame, reviews: DataFrame, holds: Table, within_hours: int = 336) -> Stream:
+def hold_rejected_lines(
+    journal: DataFrame, reviews: DataFrame, holds: Table, history_dir: str, within_hours: int = 336
+) -> Stream:
     """Append a row per line and review that rejects its transaction within so many hours of its posting.
 
-    Both inputs are streams, and either side may arrive first.
+    Both inputs are streams, and either side may arrive first, however late. Both are therefore kept
+    below `history_dir`, and what a batch brings is matched with the stored rows near its ids.
     """
     lines = journal.select("transaction_id", "account_number", "amount", "posted_at")
     rejections = reviews.where("is_rejected").select("transaction_id", "review_id", "reviewed_at")
+    seen_lines, seen_rejections = (History(holds.spark, f"{history_dir}/{side}") for side in ("lines", "rejections"))
     waited = F.unix_micros("reviewed_at") - F.unix_micros("posted_at")
-    in_time = waited.between(0, within_hours * 3_600_000_000)
-    held = join_on(*salt_all_keys(lines, rejections), ["transaction_id", SALT], "inner", where=in_time)
-    return Stream(held.select("review_id", *lines.columns, "reviewed_at"), partial(append_once, holds))
+    match = partial(lookup, on="transaction_id", how="inner", where=waited.between(0, within_hours * 3_600_000_000))
+
+    def store_batch(batch: DataFrame, tag: str) -> None:
+        with cached(batch):
+            new_lines = batch.where(F.isnotnull("posted_at")).select(*lines.columns)
+            new_rejections = batch.where(F.isnotnull("reviewed_at")).select(*rejections.columns)
+            old_lines = seen_lines.near(new_rejections, new_lines, tag)
+            old_rejections = seen_rejections.near(new_lines, new_rejections, tag)
+            held = match(new_lines, new_rejections.union(old_rejections)).union(match(old_lines, new_rejections))
+            append_once(holds, held.select("review_id", *lines.columns, "reviewed_at"), tag)
+            seen_lines.add(new_lines, tag)
+            seen_rejections.add(new_rejections, tag)
+
+    both = lines.unionByName(rejections, allowMissingColumns=True)
+    return Stream(both.where(F.isnotnull("transaction_id")), store_batch)

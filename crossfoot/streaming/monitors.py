@@ -1,8 +1,13 @@
-"""Streams that keep a stored result current while journal lines arrive."""
+"""Streams that keep a stored result current while journal lines arrive.
 
-from collections.abc import Sequence
+A batch writes only what it changes. The lists that grow with the journal are logs of changed rows,
+which `current_unbalanced` and `current_quality` resolve when they are read. The rows hold totals, not
+increments, and a group's count only grows, so its row with the highest count is the one in force.
+"""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.defaults import THRESHOLD_PCT, YEAR
@@ -11,39 +16,45 @@ from crossfoot.functions.money import side_totals, total
 from crossfoot.migration import balances
 from crossfoot.migration.quality import with_verdict
 from crossfoot.migration.transform import annotate, is_valid
-from crossfoot.operators.joins import join_on
+from crossfoot.operators.lineage import checkpoint
 from crossfoot.schemas import JOURNAL_COLUMNS
 from crossfoot.sources.store import Table
+from crossfoot.streaming.history import History
 from crossfoot.streaming.runner import Stream, append_once, cached
 
 
-def _upserting(groups: DataFrame, keys: Sequence[str], table: Table, keep: Column) -> Stream:
-    """After each batch, put the changed groups in place of their stored rows; drop those failing `keep`.
+def _in_force(log: Table, keys: list[str], count: str) -> DataFrame:
+    rows = log.read()
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), count).alias("row")).select("row.*")
 
-    The rows hold totals, not increments, so storing a replayed batch changes nothing.
-    """
 
-    def store_batch(changed: DataFrame, tag: str) -> None:
-        if not table.exists():
-            table.replace(changed.where(keep), tag)
-            return
-        with cached(changed):
-            unchanged = join_on(table.read(), changed.select(*keys), keys, "left_anti", null_safe=True)
-            table.replace(unchanged.unionByName(changed.where(keep)), tag)
+def watch_unbalanced(journal: DataFrame, log: Table) -> Stream:
+    """Keep the list of unbalanced transactions. One leaves it and returns as late lines decide.
 
-    return Stream(groups, store_batch, "update")
+    A transaction that arrives whole and balanced, as nearly all do, never enters the log.
+    """
+    changes = (
+        journal.withColumn("batch_time", F.current_timestamp())
+        .groupBy("transaction_id")
+        .agg(
+            *side_totals(),
+            F.count("*").alias("line_count"),
+            F.max("posted_at").alias("last_posted_at"),
+            (F.min("batch_time") != F.max("batch_time")).alias("was_seen"),
+        )
+        .where(F.col("was_seen") | (F.col("total_debits") != F.col("total_credits")))
+        .drop("was_seen")
+    )
+    return Stream(changes, partial(append_once, log), "update")
 
 
-def watch_unbalanced(journal: DataFrame, unbalanced: Table) -> Stream:
-    """Keep the list of unbalanced transactions. One leaves it and returns as late lines decide."""
-    transactions = journal.groupBy("transaction_id").agg(
-        *side_totals(), F.count("*").alias("line_count"), F.max("posted_at").alias("last_posted_at")
-    )
-    return _upserting(transactions, ["transaction_id"], unbalanced, F.col("total_debits") != F.col("total_credits"))
+def current_unbalanced(log: Table) -> DataFrame:
+    """The list that `watch_unbalanced` keeps. Replacing the log with it, while the stream is stopped, compacts it."""
+    return _in_force(log, ["transaction_id"], "line_count").where(F.col("total_debits") != F.col("total_credits"))
 
 
 def watch_quality(
-    journal: DataFrame, accounts: DataFrame, figures: Table, year: int = YEAR, threshold_pct: float = THRESHOLD_PCT
+    journal: DataFrame, accounts: DataFrame, log: Table, year: int = YEAR, threshold_pct: float = THRESHOLD_PCT
 ) -> Stream:
     """Keep the invalid share per source system and UTC posting day, with an `alert` above the threshold."""
     counts = (
@@ -52,16 +63,21 @@ def watch_quality(
         .agg(F.count("*").alias("total_records"), F.count_if(~is_valid(year)).alias("invalid_records"))
     )
     days = with_verdict(counts, threshold_pct).withColumn("alert", ~F.col("passed")).drop("passed")
-    return _upserting(days, ["source_system", "posting_day"], figures, F.lit(True))
+    return Stream(days, partial(append_once, log), "update")
+
+
+def current_quality(log: Table) -> DataFrame:
+    """The figures that `watch_quality` keeps."""
+    return _in_force(log, ["source_system", "posting_day"], "total_records")
 
 
 def watch_summary(
-    journal: DataFrame, accounts: DataFrame, summary: Table, shares: Table, year: int = YEAR
+    journal: DataFrame, accounts: DataFrame, summary: Table, shares: History, year: int = YEAR
 ) -> Stream:
     """Keep the account summary, in which a transaction counts only while it is balanced.
 
     A late line can bring in or take out all of its transaction's earlier lines. `shares` therefore
-    keeps each transaction's sums per account name, as a table, because one transaction may be too
+    keeps each transaction's sums per account name, in files, because one transaction may be too
     large for a single state entry. A batch changes the summary only by the transactions it touches.
     """
 
@@ -73,10 +89,9 @@ def watch_summary(
             .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
         )
         with cached(arrived):
-            # The summary goes first, because its change is computed from the shares before this batch.
             if not summary.has_write(tag):
-                summary.replace(_next_summary(summary, shares, arrived), tag)
-            append_once(shares, arrived, tag)
+                summary.replace(_next_summary(summary, shares.near(arrived, arrived, tag), arrived), tag)
+            shares.add(arrived, tag)
 
     return Stream(journal.select(*JOURNAL_COLUMNS), store_batch)
 
@@ -87,13 +102,8 @@ def _counted(shares: DataFrame) -> DataFrame:
     return balanced.select("account_name", "line_count", F.col("amount").alias("final_balance"))
 
 
-def _next_summary(summary: Table, shares: Table, arrived: DataFrame) -> DataFrame:
-    if not shares.exists():
+def _next_summary(summary: Table, nearby: DataFrame, arrived: DataFrame) -> DataFrame:
+    if not summary.exists():
         return balances.add_summaries(_counted(arrived))
-    # Ids grow over time, so this range lets Parquet's statistics skip most of the earlier batches.
-    lowest, highest = arrived.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    nearby = shares.read().where(F.col("transaction_id").between(F.lit(lowest), F.lit(highest)))
-    earlier = balances.of_transactions(nearby, arrived)
-    return balances.add_summaries(
-        summary.read(), _counted(earlier.unionByName(arrived)), without=_counted(earlier)
-    )
+    earlier = checkpoint(balances.of_transactions(nearby, arrived))
+    return balances.add_summaries(summary.read(), _counted(earlier.unionByName(arrived)), without=_counted(earlier))

@@ -12,6 +12,7 @@ from crossfoot.session import work_folder
 from crossfoot.sources.export import Export
 from crossfoot.sources.store import Store
 from crossfoot.streaming import ingest, lines, monitors
+from crossfoot.streaming.history import History
 from crossfoot.streaming.runner import arriving_rows
 
 
@@ -40,7 +41,8 @@ def stream_review_holds(spark: SparkSession, data_dir: str, work_dir: str | None
     """Match arriving verdicts with arriving lines, and hold the lines rejected within 14 days."""
     export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
     holds = store.table("held_lines")
-    stream = lines.hold_rejected_lines(_arriving(export), _arriving(export, "transaction_reviews"), holds)
+    journal, reviews = _arriving(export), _arriving(export, "transaction_reviews")
+    stream = lines.hold_rejected_lines(journal, reviews, holds, f"{store.path}/review_history")
     stream.drain(f"{store.path}/progress/holds")
     return holds.read()
 
@@ -50,7 +52,7 @@ def stream_unbalanced_transactions(spark: SparkSession, data_dir: str, work_dir:
     export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
     unbalanced = store.table("unbalanced_transactions")
     monitors.watch_unbalanced(_arriving(export), unbalanced).drain(f"{store.path}/progress/unbalanced")
-    return unbalanced.read()
+    return monitors.current_unbalanced(unbalanced)
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -58,13 +60,13 @@ def stream_quality_gate(spark: SparkSession, data_dir: str, work_dir: str | None
     export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
     figures = store.table("daily_quality")
     monitors.watch_quality(_arriving(export), export.accounts, figures).drain(f"{store.path}/progress/quality")
-    return figures.read()
+    return monitors.current_quality(figures)
 
 
 def stream_account_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep account balances current, counting a transaction only while it is balanced."""
     export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
-    summary, shares = store.table("live_summary"), store.table("transaction_shares")
+    summary, shares = store.table("live_summary"), History(spark, f"{store.path}/transaction_shares")
     stream = monitors.watch_summary(_arriving(export), export.accounts, summary, shares)
     stream.drain(f"{store.path}/progress/summary")
     return summary.read().drop("line_count")
@@ -78,4 +80,4 @@ def stream_merge_corrections(spark: SparkSession, data_dir: str, work_dir: str |
     stream = ingest.merge_arriving_corrections(store, _arriving(export, "journal_corrections"))
     stream.drain(f"{store.path}/progress/corrections")
     rewrite_journal(store)
-    return store.journal.read()
+    return store.journal.read().select(*JOURNAL_COLUMNS, "revision")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from crossfoot.operators.lineage import discard
 from crossfoot.session import fill_in_settings, is_single_machine
 from crossfoot.sources.store import Table
 
@@ -52,6 +53,7 @@ class Stream:
     rows: DataFrame
     store_batch: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    before_start: Callable[[], None] | None = None
 
     def start(self, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as "1 minute", or else until what has arrived is done."""
@@ -60,6 +62,8 @@ class Stream:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.store_batch(batch, f"{query_id}-{batch_id}")
 
+        if self.before_start:
+            self.before_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(store).trigger(**trigger)
         with _state_settings(self.rows.sparkSession):
@@ -98,6 +102,6 @@ def append_once(table: Table, batch: DataFrame, tag: str) -> None:
     """Append the batch, unless it was stored before a restart."""
     if table.has_write(tag):
         # A stateful query saves its state only when the batch is computed.
-        batch.write.save(format="noop", mode="append")
+        discard(batch)
     else:
         table.append(batch, tag)

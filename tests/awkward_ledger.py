@@ -132,6 +132,7 @@ FILES = {
         " ",
     ],
     "a b+%.csv": ['\ufeff"amount",memo,account_number,transaction_date,transaction_id', '2.5,"x,y",10,2024-02-02,703'],
+    "extras.csv": [f"Memo,{HEADER},memo,memo,,a.`b,line_no,account_name", "A,222,2024-02-02,10,1,NA,b,c, ,e,f"],
     "first.csv": [HEADER, "704,2024-01-01,10,1", "704,2024-01-01,20,-1"],
     "second.csv": [HEADER, "704,2024-01-01,10,1", "704,2024-01-01,20,-1"],
     "shuffled.csv": [HEADER, "704,2024-01-01,20,-1", "704,2024-01-01,10,1"],
@@ -197,6 +198,12 @@ MAPPINGS = [
 
 TREE = [(10, 1), (10, 1), (10, 2), (1, 3), (2, 3), (20, 4), (4, 5), (5, 4), (30, 30), (None, 6), (3, None), (60, 10)]
 
+TYPES = [
+    *[(10, "asset"), (10, " Asset "), (10, "cash"), (10, None)],
+    *[(20, "INCOME"), (21, "income"), (22, "\u0131ncome"), (23, "income\n"), (30, "expense"), (31, "expense")],
+    *[(40, "asset"), (40, "liability"), (41, ""), (60, "liability"), (70, "equity"), (99, "expense"), (None, "equity")],
+]
+
 TABLES = {
     "accounts": ACCOUNTS,
     "journal_entries": JOURNAL,
@@ -211,4 +218,5 @@ TABLES = {
     "account_changes": CHANGES,
     "account_mappings": MAPPINGS,
     "account_tree": TREE,
+    "account_types": TYPES,
 }

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,9 @@ AS_IF_LARGE = {
 
 
 def sample_export(scale: str) -> str:
-    """The folder of a supplied export, such as "sf0.001"."""
+    """The folder of a supplied export, such as "sf0.001". Without TEST_DATA_DIR the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample exports")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -101,10 +104,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"found {len(actual_rows)} rows, expected {len(expected_rows)}"
 
 
+def _exact_type(kind: pa.DataType) -> str:
+    # DuckDB widens every sum to 38 digits, that of whole numbers too.
+    if pa.types.is_decimal(kind):
+        return f"decimal with scale {kind.scale}" if kind.scale else "int64"
+    return f"list of {_exact_type(kind.value_type)}" if pa.types.is_list(kind) else str(kind)
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """The DataFrame has the columns and rows that the statement gives."""
-    expected = run_sql(data_dir, statement)
-    assert actual.columns == expected.column_names
+    """The DataFrame has the columns, types and rows that the statement gives."""
+    actual, expected = actual.toArrow(), run_sql(data_dir, statement)
+    found, wanted = ([(field.name, _exact_type(field.type)) for field in rows.schema] for rows in (actual, expected))
+    assert found == wanted, f"found {found}, expected {wanted}"
     assert_same_rows(actual, expected)
 
 
@@ -120,6 +131,20 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that pass through shuffles on the way."""
+
+    def written(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return written(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -1,5 +1,8 @@
 """Loading CSV files into the store. The damaged files here are made up for the tests."""
 
+import csv
+import datetime
+import random
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -7,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
+from crossfoot.catalog import QUERIES
 from crossfoot.errors import LoadError, SchemaError
 from crossfoot.migration.balances import summary
 from crossfoot.plans.load import REFUSED_FILES, REJECTED_RECORDS, ensure_loaded, load, read_chart, receive_csv
@@ -14,7 +18,7 @@ from crossfoot.schemas import JOURNAL_COLUMNS
 from crossfoot.sources.deliveries import CsvRules
 from crossfoot.sources.store import Store
 from tests.small_ledger import ACCOUNTS, JOURNAL, JOURNAL_HEADER, SUMMARY, write_delivery
-from tests.support import assert_same_rows, frame
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings
 
 
 @pytest.fixture
@@ -25,7 +29,7 @@ def loaded(store, tmp_path):
 
 def assert_holds_small_ledger(store):
     assert_same_rows(store.accounts.read(), ACCOUNTS)
-    assert_same_rows(store.journal.read(), frame(store.spark, "journal_entries", JOURNAL).select(*JOURNAL_COLUMNS))
+    assert_same_rows(store.journal.lines(), frame(store.spark, "journal_entries", JOURNAL).select(*JOURNAL_COLUMNS))
 
 
 def test_loading_twice_changes_nothing(loaded, tmp_path):
@@ -40,12 +44,12 @@ def test_each_file_has_its_own_layout_and_damage_is_quarantined(store, tmp_path)
     Path(journal, "reordered.csv").write_text("\r\n".join(lines), encoding="utf-8")
     Path(journal, "refused.csv").write_text("transaction_id,amount\n1,2\n")
     load(store, receive_csv(store, accounts, journal))
-    assert_same_rows(store.journal.read(), [(None, "x", 10, Decimal("1.01"))])
+    assert_same_rows(store.journal.lines(), [(None, "x", 10, Decimal("1.01"))])
     assert_same_rows(
         store.table(REJECTED_RECORDS).read(),
         [("refused.csv", 2, "1,2", "bad_header"), ("reordered.csv", 4, "abc,,1,x,1", "bad_amount")],
     )
-    assert_same_rows(store.table(REFUSED_FILES).read(), [("refused.csv", ["transaction_id", "amount"])])
+    assert_same_rows(store.table(REFUSED_FILES).read(), [("refused.csv", ["transaction_id", "amount"], "bad_header")])
 
 
 @pytest.mark.parametrize(
@@ -53,6 +57,8 @@ def test_each_file_has_its_own_layout_and_damage_is_quarantined(store, tmp_path)
     [
         ("journal/more.csv", f"{JOURNAL_HEADER}\n1,2024-01-01,10,abc", LoadError),
         ("journal/more.csv", "only,a,header", LoadError),
+        ("journal/_march.csv", f"{JOURNAL_HEADER}\n1,2024-01-01,10,1", LoadError),
+        ("journal/more.csv", "", LoadError),
         ("accounts.csv", "number,account_name\n10,Bank", SchemaError),
         ("accounts.csv", "account_number,account_name\nten,Bank", LoadError),
         ("accounts.csv", "account_number,account_name\n10,Bank,London", LoadError),
@@ -66,6 +72,55 @@ def test_a_failed_strict_load_keeps_the_old_tables(loaded, tmp_path, name, text,
     assert_holds_small_ledger(loaded)
 
 
+def test_every_file_is_loaded_or_refused(store, tmp_path):
+    accounts, journal = write_delivery(tmp_path, [])
+    record = f"{JOURNAL_HEADER}\n1,2024-01-01,10,1"
+    unread = {"_march.csv": record, ".old/x.csv": record, "zero.csv": "", "mark.csv": "\ufeff"}
+    for name, text in {"north/a b.csv": record, "_SUCCESS": "", **unread}.items():
+        Path(journal, name).parent.mkdir(exist_ok=True)
+        Path(journal, name).write_text(text, encoding="utf-8")
+    load(store, receive_csv(store, accounts, journal))
+    assert_same_rows(store.journal.read().select("file_name", "line_no"), [("north/a b.csv", 2)])
+    reasons = zip(unread, ["hidden_name", "hidden_name", "empty", "empty"], strict=True)
+    assert_same_rows(store.table(REFUSED_FILES).read().drop("header"), reasons)
+
+
+def test_a_folder_without_files_keeps_the_old_tables(loaded, tmp_path):
+    accounts, _ = write_delivery(tmp_path)
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(LoadError, match="no readable file"):
+        load(loaded, receive_csv(loaded, accounts, str(tmp_path / "nothing")))
+    assert_holds_small_ledger(loaded)
+
+
+def test_extra_columns_are_kept_and_ready_made_queries_run_over_the_store(spark, store, tmp_path):
+    accounts, journal = write_delivery(tmp_path)
+    extra = "posted_at,source_system,account_name,Amount,day,code\n"
+    record = "77,2024-03-01,10,0,2024-03-31 23:30,till,other,NA,2024-03-02,007"
+    Path(journal, "wide.csv").write_text(f"{JOURNAL_HEADER},{extra}{record}")
+    load(store, receive_csv(store, accounts, journal, CsvRules(extra_columns="infer", text_columns=("code",))))
+    wide = store.sql("SELECT account_name, Amount_2, day, code FROM journal_entries WHERE source_system = 'till'")
+    assert_same_rows(wide, [("other", None, datetime.date(2024, 3, 2), "007")])
+    assert_same_rows(QUERIES["account_summary"](spark, store.path), SUMMARY)
+    by_source = QUERIES["quality_by_source_month"](spark, store.path).where("level = 'source_month'")
+    assert_same_rows(by_source.select("source_system", "posting_month"), [(None, None), ("till", "2024-03")])
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_quoted_line_breaks_are_an_option_that_survives_splits_and_stray_quotes(spark, store, tmp_path, session):
+    draw, (accounts, journal) = random.Random(0), write_delivery(tmp_path, [])
+    pieces = ["a", ",", '"', "\n", "\r\n", "\r", "\\", "\uffff", "1,x,10,5,b"]
+    memos = list(enumerate("".join(draw.choices(pieces, k=draw.randint(1, 8))) for _ in range(200)))
+    with open(f"{journal}/memos.csv", "w", newline="", encoding="utf-8") as file:
+        file.write(f'{JOURNAL_HEADER},memo\r\n0,x,10,1,a 5" nail\r\n')
+        csv.writer(file).writerows((number, "x", 10, 1, memo) for number, memo in memos)
+        file.write('0,x,10,1,"never closed\r\n')
+    with settings(spark, {**session, "spark.sql.files.maxPartitionBytes": 900}):
+        load(store, receive_csv(store, accounts, journal, CsvRules(multiline=True, extra_columns="text")))
+    assert_same_rows(store.journal.read().select("transaction_id", "memo"), memos)
+    assert_same_rows(store.table(REJECTED_RECORDS).read().select("reason"), [("bad_quoting",)] * 2)
+
+
 def test_chart_names_are_kept_exactly(spark, tmp_path):
     path = tmp_path / "accounts.csv"
     records = ['"a, ""b""\r\nc\\",1.0', "NA,NA", '"",3', ",4", " caf\u00e9 ,5"]

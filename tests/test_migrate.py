@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from crossfoot.cli import main
-from crossfoot.errors import QualityGateError, ResumeError
+from crossfoot.errors import QualityGateError, ResumeError, SchemaError
+from crossfoot.migration.report import report_from_csv
 from crossfoot.plans.load import Ledger
 from crossfoot.plans.migrate import Settings, migrate, migrate_csv
 from crossfoot.plans.runs import Run
@@ -50,8 +51,8 @@ def entries_of(folder):
     return {path.name for path in Path(folder).iterdir()}
 
 
-def report_of(run):
-    return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(run.folder).glob("report/*/part-*")))
+def report_of(folder):
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("report/*/part-*")))
 
 
 def test_a_run_publishes_everything_and_a_failed_one_only_diagnostics(spark, tmp_path):
@@ -61,7 +62,7 @@ def test_a_run_publishes_everything_and_a_failed_one_only_diagnostics(spark, tmp
     assert_same_rows(run.figures(), [(20, 20, 4, 13, 20.0, True, 3, 25)])
     assert_same_rows(run.output("summary"), SUMMARY)
     assert_same_rows(run.output("validation"), UNBALANCED)
-    assert report_of(run) == REPORT
+    assert report_of(run.folder) == REPORT
 
     with pytest.raises(QualityGateError):
         migrate_csv(spark, *paths)
@@ -72,6 +73,28 @@ def test_a_run_publishes_everything_and_a_failed_one_only_diagnostics(spark, tmp
     assert (failed.gate.passed, failed.gate.threshold_pct) == (False, 5.0)
 
 
+def test_a_stopped_gate_can_be_passed_later_under_a_new_threshold(spark, tmp_path):
+    paths = (*write_delivery(tmp_path), str(tmp_path / "out"))
+    stopped = migrate_csv(spark, *paths, raise_at_gate=False)
+    outputs = f"{stopped.folder}/transformed", f"{stopped.folder}/unbalanced"
+    elsewhere = tmp_path / "again"
+
+    with pytest.raises(QualityGateError, match=r"20\.00%.* 6%"):
+        report_from_csv(spark, *outputs, f"{elsewhere}/report", 6)
+    with pytest.raises(SchemaError, match="is_valid_transaction"):
+        report_from_csv(spark, f"{stopped.folder}/invalid", outputs[1], f"{elsewhere}/report", 25)
+    assert not elsewhere.exists()
+    arguments = ["--transformed", outputs[0], "--unbalanced", outputs[1], "--output", f"{elsewhere}/report"]
+    assert main(["report", *arguments, "--threshold", "20"]) == 0
+    assert report_of(elsewhere) == REPORT
+
+    resumed = migrate_csv(spark, *paths, LENIENT, resume=True)
+    assert (resumed.folder, report_of(resumed.folder)) == (stopped.folder, REPORT)
+    assert [resumed.log.latest(stage).attempt for stage in ("transform", "summary", "report")] == [1, 1, 2]
+    with pytest.raises(ResumeError, match="other settings"):
+        migrate_csv(spark, *paths, resume=True)
+
+
 def test_an_empty_journal_passes_without_a_report(spark, tmp_path):
     run = migrate_csv(spark, *write_delivery(tmp_path, []), str(tmp_path / "out"))
     assert entries_of(run.folder) == DIAGNOSTICS | {"clean"}
@@ -103,7 +126,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, store, tmp
     run = resume(LENIENT)
     assert {part: part.stat().st_mtime_ns for part in finished} == finished
     assert_same_rows(run.output("summary"), SUMMARY)
-    assert report_of(run) == REPORT
+    assert report_of(run.folder) == REPORT
     stages = [("load", 1, 20), ("transform", 1, 20), ("validate", 1, 3), ("summary", 2, 4), ("report", 2, 24)]
     assert_same_rows(run.stage_overview(), stages)
 

@@ -31,7 +31,7 @@ def test_any_text_survives_csv(spark, tmp_path_factory, rows):
 
 
 def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path):
-    texts = ["".join(mix) for length in range(5) for mix in itertools.product('a ",\\\0\r\n', repeat=length)]
+    texts = ["".join(mix) for length in range(5) for mix in itertools.product('a ",\\\0\r\n\uffff', repeat=length)]
     rows = [(text, text) for text in texts]
     assert_same_rows(write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path)), rows)
 
@@ -56,11 +56,32 @@ def test_csv_columns_bind_by_name_or_are_inferred(spark, tmp_path):
     path.write_bytes(b"note,amount,day,id\r\nx,1.50,2024-03-05,7")
     typed = read_csv(spark, str(path), T.StructType.fromDDL("id bigint, day date, amount decimal(18,2)"))
     assert_same_rows(typed, [(7, datetime.date(2024, 3, 5), Decimal("1.50"))])
-    assert [kind for _, kind in infer_csv(spark, str(path)).dtypes] == ["string", "double", "date", "int"]
+    assert [kind for _, kind in infer_csv(spark, str(path)).dtypes] == ["string", "double", "date", "bigint"]
     with pytest.raises(SchemaError, match="account_number, account_name"):
         read_csv(spark, str(path), ACCOUNTS)
 
 
+def test_null_words_and_quoted_blanks_keep_a_column_numeric(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text('"id","amount","note","flag"\n"1","","","true"\n"NA","2.5","NA","N/A"\n3,4,x,\n')
+    expected = [(1, None, "", True), (None, 2.5, "NA", None), (3, 4.0, "x", None)]
+    schema = T.StructType.fromDDL("id bigint, amount double, note string, flag boolean")
+    assert_same_rows(read_csv(spark, str(path), schema), expected)
+    assert infer_csv(spark, str(path)).schema == schema
+    assert_same_rows(infer_csv(spark, str(path)), expected)
+    with pytest.raises(PySparkException, match="malformed flag: true"):
+        read_csv(spark, str(path), T.StructType.fromDDL("flag date")).collect()
+
+
+@pytest.mark.parametrize("last_note, is_shared", [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_is_shared_between_tasks_unless_its_records_span_lines(spark, tmp_path, last_note, is_shared):
+    path = tmp_path / "in.csv"
+    path.write_text("id,note\n" + "".join(f"{number},x\n" for number in range(999)) + f"999,{last_note}\n")
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        sizes = support.rows_per_task(infer_csv(spark, str(path)))
+    assert (sum(sizes), len(sizes) > 5) == (1000, is_shared)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     long_file = [f"line {number}" if number % 9 else "" for number in range(1, 500)]
     files = {"long one+%20.csv": long_file, "short.csv": ["a lone\rreturn"]}
@@ -118,9 +139,10 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, store, write):
 
 
 def test_data_files_without_the_marker_do_not_count(spark, store):
-    store.journal.replace(spark.range(1))
-    Path(store.journal.path, store.journal.parts()[0], "_SUCCESS").unlink()
-    assert not store.journal.exists()
+    table = store.table("numbers")
+    table.replace(spark.range(1))
+    Path(table.path, table.parts()[0], "_SUCCESS").unlink()
+    assert not table.exists()
 
 
 def test_sql_binds_parameters_as_values(spark, store):

@@ -2,18 +2,23 @@
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from crossfoot.definitions import definition
+from crossfoot.plans.load import REFUSED_FILES
 from crossfoot.plans.updates import corrected_journal
 from crossfoot.schemas import EXPORT_TABLES, JOURNAL_COLUMNS
 from crossfoot.sources.export import Export
+from crossfoot.sources.folders import Folder
 from crossfoot.sources.store import Table
 from crossfoot.streaming import ingest, lines, monitors, queries
+from crossfoot.streaming.history import History
 from crossfoot.streaming.runner import arriving_rows
 from tests.awkward_ledger import TABLES
 from tests.small_ledger import JOURNAL_HEADER
@@ -88,38 +93,50 @@ def test_distinct_lines(feed, store, run_with_a_crash):
     feed.assert_gives(distinct.read(), "stream_dedup_lines")
 
 
+def hold_lines(feed, store):
+    streams = feed.stream(), feed.stream("transaction_reviews")
+    return lines.hold_rejected_lines(*streams, store.table("holds"), f"{store.path}/history")
+
+
+def watch_summary(feed, store):
+    shares = History(store.spark, f"{store.path}/shares")
+    return monitors.watch_summary(feed.stream(), feed.export.accounts, store.table("summary"), shares)
+
+
+def watch_unbalanced(feed, store):
+    return monitors.watch_unbalanced(feed.stream(), store.table("unbalanced"))
+
+
+def merge_corrections(feed, store):
+    return ingest.merge_arriving_corrections(store, feed.stream("journal_corrections"))
+
+
 def test_held_lines(feed, store, run_with_a_crash):
-    holds = store.table("holds")
-    run_with_a_crash(
-        feed.land, lambda: lines.hold_rejected_lines(feed.stream(), feed.stream("transaction_reviews"), holds)
-    )
-    feed.assert_gives(holds.read(), "stream_review_holds")
+    run_with_a_crash(feed.land, lambda: hold_lines(feed, store))
+    feed.assert_gives(store.table("holds").read(), "stream_review_holds")
 
 
 def test_unbalanced_transactions(feed, store, run_with_a_crash):
-    unbalanced = store.table("unbalanced")
-    run_with_a_crash(feed.land, lambda: monitors.watch_unbalanced(feed.stream(), unbalanced))
-    feed.assert_gives(unbalanced.read(), "stream_unbalanced_transactions")
+    run_with_a_crash(feed.land, lambda: watch_unbalanced(feed, store))
+    feed.assert_gives(monitors.current_unbalanced(store.table("unbalanced")), "stream_unbalanced_transactions")
 
 
 def test_daily_quality_with_a_chart_too_large_to_broadcast(spark, feed, store, run_with_a_crash):
     figures = store.table("figures")
     with settings(spark, AS_IF_LARGE):
         run_with_a_crash(feed.land, lambda: monitors.watch_quality(feed.stream(), feed.export.accounts, figures))
-    feed.assert_gives(figures.read(), "stream_quality_gate")
+    feed.assert_gives(monitors.current_quality(figures), "stream_quality_gate")
 
 
 def test_account_summary(feed, store, run_with_a_crash):
-    summary, shares = store.table("summary"), store.table("shares")
-    run_with_a_crash(feed.land, lambda: monitors.watch_summary(feed.stream(), feed.export.accounts, summary, shares))
-    feed.assert_gives(summary.read().drop("line_count"), "account_summary")
+    run_with_a_crash(feed.land, lambda: watch_summary(feed, store))
+    feed.assert_gives(store.table("summary").read().drop("line_count"), "account_summary")
 
 
 def test_a_running_summary_takes_a_transaction_in_and_out_again(feed, store, tmp_path):
     summary, landing = store.table("summary"), tmp_path / "journal_entries"
     landing.mkdir()
-    stream = monitors.watch_summary(feed.stream(), feed.export.accounts, summary, store.table("shares"))
-    query = stream.start(str(tmp_path / "progress"), every="100 milliseconds")
+    query = watch_summary(feed, store).start(str(tmp_path / "progress"), every="100 milliseconds")
     steps = [((10, 5), []), ((20, -5), [("Bank", 1, 5), ("Sales", 1, -5)]), ((99, 1), [])]
     try:
         for number, (posting, expected) in enumerate(steps):
@@ -133,8 +150,57 @@ def test_a_running_summary_takes_a_transaction_in_and_out_again(feed, store, tmp
 
 def test_corrections(feed, store, run_with_a_crash):
     store.journal.replace(feed.export.journal.select(*JOURNAL_COLUMNS))
-    run_with_a_crash(feed.land, lambda: ingest.merge_arriving_corrections(store, feed.stream("journal_corrections")))
-    feed.assert_gives(corrected_journal(store), "merge_corrections")
+    run_with_a_crash(feed.land, lambda: merge_corrections(feed, store))
+    feed.assert_gives(corrected_journal(store).select(*JOURNAL_COLUMNS, "revision"), "merge_corrections")
+
+
+@pytest.mark.parametrize("build", [hold_lines, watch_summary, watch_unbalanced, merge_corrections])
+def test_a_batch_costs_the_same_however_long_the_history(feed, store, tmp_path, monkeypatch, build):
+    noon, batches, size = "2024-01-01T12:00", 20, 256
+    for batch in range(batches):
+        # Every batch also brings something for the very first transaction.
+        ids = [0, *range(batch * size, (batch + 1) * size)]
+        arrivals = {
+            "journal_entries": [(key, "2024-01-01", 10, amount, noon) for key in ids for amount in (5, key % 2 - 5)],
+            "transaction_reviews": [(key, key, noon, True) for key in ids[::8]],
+            "journal_corrections": [(key, batch, 1, "2024-01-01", 10, 0, False, noon) for key in ids],
+        }
+        for name, rows in arrivals.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{batch}.parquet")
+            os.utime(tmp_path / name / f"{batch}.parquet", (86_400 + batch, 86_400 + batch))
+
+    def rows_in(*folders):
+        return sum(pq.read_metadata(file).num_rows for folder in folders for file in Path(folder).rglob("*.parquet"))
+
+    def counting_read(reader, *paths):
+        read[-1] += rows_in(*paths)
+        return read_parquet(reader, *paths)
+
+    def counting_store(batch, tag):
+        read.append(0)
+        stream.store_batch(batch, tag)
+        written.append(rows_in(store.path) - sum(written))
+
+    stream, read_parquet, read, written = build(feed, store), DataFrameReader.parquet, [], []
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    replace(stream, store_batch=counting_store).drain(str(tmp_path / "progress"))
+    assert len(written) == batches
+    # Only the first transaction's own rows pile up, a few per batch.
+    assert read[-1] - read[2] <= 8 * batches
+    assert written[-1] - written[2] <= 8 * batches
+
+
+def test_an_unfinished_write_to_the_history_is_never_read(spark, tmp_path, monkeypatch):
+    history, rows = History(spark, str(tmp_path)), spark.range(-300, 300).toDF("transaction_id")
+    history.add(rows, "first")
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "write_note", lambda *_: None)
+        history.add(rows, "second")
+    assert history.near(rows, rows, "third").count() == 600
+    for _ in range(2):
+        history.add(rows, "second")
+    assert [history.near(rows, rows, tag).count() for tag in ("second", "third")] == [600, 1200]
 
 
 @pytest.mark.parametrize("query", [queries.stream_account_summary, queries.stream_merge_corrections])
@@ -160,3 +226,16 @@ def test_landing_files(store, tmp_path, run_with_a_crash):
     run_with_a_crash(land, lambda: ingest.load_arriving_files(store, str(landing)))
     expected = [("a.csv", 2, 1, 5), ("b.csv", 2, 1, 5), ("c.csv", 0, 2, 0), ("d.csv", 0, 0, 0)]
     assert_same_rows(ingest.file_totals(store), expected)
+
+
+def test_every_landing_file_is_loaded_or_refused_once(store, tmp_path):
+    record, landing = f"{JOURNAL_HEADER}\n1,2024-01-01,10,2", tmp_path / "landing"
+    (landing / "north").mkdir(parents=True)
+    expected = []
+    for name, text, loaded in [("_march.csv", record, 0), ("zero.csv", "", 0), ("north/x.csv", record, 1)]:
+        (landing / name).write_text(text)
+        ingest.load_arriving_files(store, str(landing)).drain(str(tmp_path / "progress"))
+        expected.append((name, loaded, 0, 2 * loaded))
+        assert_same_rows(ingest.file_totals(store), expected)
+    refused = store.table(REFUSED_FILES).read().drop("header")
+    assert_same_rows(refused, [("_march.csv", "hidden_name"), ("zero.csv", "empty")])

@@ -1,17 +1,23 @@
 """Updates of a stored ledger are safe to repeat and touch only what they should."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from crossfoot.definitions import definition
+from crossfoot.errors import SchemaError
 from crossfoot.plans import updates
-from crossfoot.plans.load import Ledger, load
+from crossfoot.plans.cutover import Updates, cut_over
+from crossfoot.plans.load import Ledger, load, receive_csv
+from crossfoot.plans.migrate import Settings, migrate_csv
 from crossfoot.plans.monthly import MonthlyJournal
 from crossfoot.schemas import JOURNAL_COLUMNS
 from crossfoot.sources.csv_files import infer_csv
 from crossfoot.sources.export import Export
-from tests.small_ledger import JOURNAL
+from crossfoot.sources.folders import Folder
+from crossfoot.streaming.ingest import load_arriving_files
+from tests.small_ledger import ACCOUNTS, JOURNAL, write_delivery
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
 
@@ -25,14 +31,15 @@ def test_repeated_and_outdated_corrections_change_nothing(export, store):
     store.journal.replace(export.journal.select(*JOURNAL_COLUMNS))
     for delivery in (corrections, corrections, corrections.where("revision = 1")):
         updates.merge_into_journal(store, delivery)
-        assert_matches_sql(store.journal.read(), export.folder, definition("merge_corrections"))
+        merged = store.journal.read().select(*JOURNAL_COLUMNS, "revision")
+        assert_matches_sql(merged, export.folder, definition("merge_corrections"))
 
 
 def test_a_full_reload_forgets_earlier_corrections(export, store):
     ledger = Ledger.from_export(export)
     updates.record_revisions(store, export.table("journal_corrections"))
     load(store, ledger)
-    assert_same_rows(updates.corrected_journal(store), ledger.journal)
+    assert_same_rows(updates.corrected_journal(store).select(*JOURNAL_COLUMNS), ledger.journal)
 
 
 def test_a_delivery_is_inserted_once_and_lines_without_an_id_never(spark, store, tmp_path):
@@ -42,10 +49,57 @@ def test_a_delivery_is_inserted_once_and_lines_without_an_id_never(spark, store,
     store.journal.replace(lines(JOURNAL[:1]))
     for _ in range(2):
         updates.insert_new_transactions(store, lines(JOURNAL), str(tmp_path / "held"))
-        assert_same_rows(store.journal.read(), lines(JOURNAL[:1] + JOURNAL[2:-1]))
+        assert_same_rows(store.journal.lines(), lines(JOURNAL[:1] + JOURNAL[2:-1]))
         assert infer_csv(spark, str(tmp_path / "held")).count() == 1
 
 
+def sale(transaction_id, amount):
+    return [(transaction_id, "2024-11-01", 10, amount), (transaction_id, "2024-11-01", 20, -amount)]
+
+
+# Transaction 3 is restated so that it balances, and transaction 1 is cancelled.
+CORRECTIONS = [
+    (3, 1, 1, "2024-03-01", 10, 60, False),
+    (3, 1, 2, "2024-03-01", 20, -60, False),
+    (1, 1, 1, None, None, None, True),
+]
+
+
+def test_all_jobs_chain_on_one_store(spark, store, tmp_path):
+    def lines(rows):
+        return frame(spark, "journal_entries", rows).select(*JOURNAL_COLUMNS)
+
+    paths = write_delivery(tmp_path)
+    load(store, receive_csv(store, *paths))
+    updates.merge_into_journal(store, frame(spark, "journal_corrections", CORRECTIONS))
+    updates.insert_new_transactions(store, lines(sale(1, 999) + sale(20, 1)), str(tmp_path / "held"))
+    store.journal.append(lines(sale(21, 2)))
+    _, landing = write_delivery(tmp_path / "later", sale(22, 4))
+    load_arriving_files(store, landing).drain(str(tmp_path / "progress"))
+    for misfit in (["* EXCEPT (amount)"], ["*", "1 AS other"], ["*", "'' AS revision"]):
+        with pytest.raises(SchemaError):
+            store.journal.append(lines([]).selectExpr(*misfit))
+
+    run = migrate_csv(spark, *paths, str(tmp_path / "out"), Settings(threshold_pct=25), store_dir=store.path)
+    expected = [("Bank", Decimal("36.70")), ("Fees", Decimal("50.30")), ("Sales", -67), (None, 5)]
+    assert_same_rows(run.output("summary"), expected)
+    origins = store.journal.read().select("transaction_id", "revision", "file_name").distinct()
+    origins = origins.where("transaction_id IN (2, 3, 21, 22)")
+    assert_same_rows(origins, [(2, 0, "lines.csv"), (3, 1, None), (21, 0, None), (22, 0, "lines.csv")])
+
+
+def test_a_cutover_can_be_repeated_and_revives_no_cancelled_transaction(spark, store, tmp_path):
+    ledger = Ledger(frame(spark, "accounts", ACCOUNTS), frame(spark, "journal_entries", JOURNAL))
+    changes = [(1, 99, "open", "Tips", "2024-01-01"), (2, 40, "close", None, "2024-01-01")]
+    _, delivery = write_delivery(tmp_path, sale(1, 999) + sale(2, 999) + sale(20, 1) + sale(None, 999))
+    late = Updates(frame(spark, "journal_corrections", CORRECTIONS), delivery, frame(spark, "account_changes", changes))
+    expected = [("Bank", Decimal("30.70")), ("Fees", Decimal("50.30")), ("Sales", -61), ("Tips", -25)]
+    for _ in range(2):
+        run = cut_over(store, ledger, late, str(tmp_path / "out"), raise_at_gate=False)
+        assert_same_rows(run.output("summary"), expected)
+        assert (run.gate.total_records, run.gate.invalid_records, run.gate.passed) == (20, 4, False)
+
+
 def test_applying_the_change_log_twice_changes_nothing(export, store):
     store.accounts.replace(export.accounts)
     for _ in range(2):
@@ -69,7 +123,7 @@ def test_a_rerun_releases_no_line_twice(export, store):
 
 def test_reloading_a_month_touches_no_other_and_may_empty_it(spark, tmp_path):
     def other_files():
-        parts = Path(stored.path).glob("*/part-*")
+        parts = Path(stored.path).glob("period=*/part-*")
         return {part: part.stat().st_mtime_ns for part in parts if part.parent.name != "period=2024-01"}
 
     journal, stored = frame(spark, "journal_entries", JOURNAL), MonthlyJournal(spark, str(tmp_path / "months"))
@@ -81,3 +135,22 @@ def test_reloading_a_month_touches_no_other_and_may_empty_it(spark, tmp_path):
     assert other_files() == before
     with pytest.raises(ValueError, match="yyyy-MM"):
         stored.reload(journal, "2024-01/..")
+
+
+@pytest.mark.parametrize("failing_name", ["period=", "_incoming"])
+def test_a_crash_during_a_reload_leaves_the_old_month_readable(spark, tmp_path, monkeypatch, failing_name):
+    journal, stored = frame(spark, "journal_entries", JOURNAL), MonthlyJournal(spark, str(tmp_path / "months"))
+    stored.write(journal)
+    before, rename = stored.totals().toArrow(), Folder.rename
+
+    def crashing(folder, name, new_name):
+        if name.startswith(failing_name):
+            raise OSError("made-up crash")
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "rename", crashing)
+        stored.reload(journal.union(journal), "2024-01")
+    assert_same_rows(stored.totals(), before)
+    stored.reload(journal.union(journal), "2024-01")
+    assert_same_rows(stored.totals().where("period = '2024-01'"), [("2024-01", 4, 200, 200)])
