@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossfoot.books import flows, periods, statements
+from crossfoot.books import flows, periods, restatements, statements, year_end
+from crossfoot.defaults import RETAINED_EARNINGS, YEAR
 from crossfoot.migration.quality import migrated_lines
+from crossfoot.session import work_folder
+from crossfoot.sources.csv_files import write_csv
 from crossfoot.sources.export import Export
+from crossfoot.sources.store import Store
 
 
 def _migrated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +28,32 @@ def opening_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.opening_transaction(export.journal, export.accounts)
 
 
+def financial_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Produce the income statement and the balance sheet for every month of the year."""
+    export = Export(spark, data_dir)
+    return year_end.monthly_statements(export.journal, export.accounts, export.table("account_types"))
+
+
+def close_year(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    year: int = YEAR,
+    retained_earnings: int = RETAINED_EARNINGS,
+) -> DataFrame:
+    """Post the year's result to retained earnings, and write the post-closing trial balance."""
+    export, store = Export(spark, data_dir), Store(spark, work_folder(spark, work_dir))
+    types, closings = export.table("account_types"), store.table("closing_entries")
+    closed = year_end.close_books(export.journal, export.accounts, types, closings, year, retained_earnings)
+    return write_csv(closed, f"{store.path}/post_closing_{year}")
+
+
+def restated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each account's balance as known at every month end, and show how far it has moved since."""
+    export = Export(spark, data_dir)
+    return restatements.balances_as_known(export.journal, export.accounts, export.table("journal_corrections"))
+
+
 def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the general ledger: each account's migrated lines in order, with the running balance."""
     return statements.general_ledger(_migrated(spark, data_dir))

@@ -10,25 +10,32 @@ from crossfoot.defaults import YEAR
 from crossfoot.functions.money import credit, debit, or_zero, side_totals, signed_amount, total
 from crossfoot.migration.balances import differences, identified, without_transactions
 from crossfoot.migration.transform import in_year, with_day
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.joins import lookup
+from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.operators.ordering import running_totals
 from crossfoot.schemas import ACCOUNTS, TOTAL
 
 _POSTING_ORDER = ("transaction_date", "transaction_id", "amount")
+_LINES_PER_TASK = 2_000_000
 
 
 def _postings(clean_lines: DataFrame) -> DataFrame:
     return clean_lines.withColumn("amount", signed_amount()).select("account_number", *_POSTING_ORDER)
 
 
+def booked_lines(journal: DataFrame) -> DataFrame:
+    """The lines that the books count, with their `day`: those of transactions that have an id and balance."""
+    lines = identified(journal)
+    return with_day(without_transactions(lines, differences(lines)))
+
+
 def year_trial_balance(journal: DataFrame, accounts: DataFrame, year: int = YEAR) -> DataFrame:
     """Opening balance, debits, credits and closing balance for every number of the chart, used or not.
 
-    Only transactions that have an id and balance count. Lines of earlier years make the opening balance.
+    Only `booked_lines` count. Those of earlier years make the opening balance.
     """
-    lines = identified(journal)
     movements = (
-        with_day(without_transactions(lines, differences(lines)))
+        booked_lines(journal)
         .groupBy("account_number")
         .agg(total("amount", F.year("day") < year).alias("opening_balance"), *side_totals(in_year(year)))
     )
@@ -63,11 +70,35 @@ def opening_transaction(journal: DataFrame, accounts: DataFrame, year: int = YEA
     )
 
 
-def general_ledger(clean_lines: DataFrame) -> DataFrame:
-    """Every line with its position and running balance in its account, by date, transaction and amount."""
+def general_ledger(clean_lines: DataFrame, lines_per_task: int = _LINES_PER_TASK) -> DataFrame:
+    """Every line with its position and running balance in its account, by date, transaction and amount.
+
+    Sums per account and day tell what each day carries over, so the lines are shuffled once, by
+    account and day. Only a day with more than `lines_per_task` lines is cut into slices instead.
+    """
+    lines, day, order = _postings(clean_lines), ["account_number", "transaction_date"], _POSTING_ORDER[1:]
     sums = {"position": F.lit(1), "running_balance": F.col("amount")}
-    return running_totals(_postings(clean_lines), ["account_number"], _POSTING_ORDER, sums).select(
-        "account_number", "position", *_POSTING_ORDER, F.col("running_balance").cast(TOTAL)
+    by_day = Window.partitionBy("account_number").orderBy("transaction_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days, found = observing(
+        checkpoint,
+        lines.groupBy(*day)
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("change"))
+        .withColumns({f"{name}_before": or_zero(F.sum(name).over(earlier)) for name in ("lines", "change")}),
+        F.some(F.col("lines") > lines_per_task).alias("has_long_days"),
+    )
+
+    long_days = days.where(F.col("lines") > lines_per_task)
+    short = lookup(lines, long_days, day, "left_anti") if found["has_long_days"] else lines
+    so_far = Window.partitionBy(*day).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ledger = short.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()}).join(days, day)
+    if found["has_long_days"]:
+        ledger = ledger.unionByName(running_totals(lookup(lines, long_days, day, "inner"), day, order, sums))
+    return ledger.select(
+        "account_number",
+        (F.col("lines_before") + F.col("position")).alias("position"),
+        *_POSTING_ORDER,
+        (F.col("change_before") + F.col("running_balance")).cast(TOTAL).alias("running_balance"),
     )
 
 

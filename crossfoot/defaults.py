@@ -9,5 +9,8 @@ THRESHOLD_PCT = 5.0
 # How many unbalanced transactions the validation output and the report show.
 LISTED_TRANSACTIONS = 10
 
+# The equity account into which a year's income and expenses are closed.
+RETAINED_EARNINGS = 3100100
+
 # Seed of samples and models, so that reruns agree.
 SEED = 42

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from crossfoot.books import statements
-from crossfoot.migration import balances, quality
+from crossfoot.migration import balances, quality, steps
 from crossfoot.migration.transform import explain_invalid, transform
+from crossfoot.operators.lineage import checkpoint
 from crossfoot.session import shared_folder
 from crossfoot.sources.export import Export
 from crossfoot.sources.queries import LARGE_TRANSACTIONS
-from tests.support import BROADCAST_LIMIT, plan_of, settings
+from tests.support import AS_IF_LARGE, BROADCAST_LIMIT, assert_same_rows, plan_of, settings, shuffled_rows
 
 
 def shortlist(journal, _):
@@ -36,6 +37,43 @@ def test_core_jobs_scan_narrowly_and_stay_in_the_jvm(spark, sample, job, shuffle
     assert not re.search("memo|Python|Window|Cartesian|NestedLoop", plan)
 
 
+def test_the_gate_scans_the_journal_once_and_the_lookup_reads_no_date(spark, sample):
+    export = Export(spark, sample)
+    assert plan_of(quality.journal_gate(export.journal, export.accounts)).count("FileScan parquet [transaction_id") == 1
+    assert "RLIKE" not in plan_of(steps.account_lookup(spark, sample))
+
+
+@pytest.mark.parametrize("job", [quality.migrated_lines, balances.balanced_lines])
+def test_a_list_too_long_to_broadcast_shuffles_only_the_lines_that_may_be_on_it(spark, job):
+    journal = spark.range(40_000).selectExpr(
+        "nullif(id div 2, 0) AS transaction_id",
+        "'2024-01-01' AS transaction_date",
+        "1L AS account_number",
+        "if(id % 100 = 0, 7, 1 - id % 2 * 2) AS amount",
+    )
+    accounts = spark.sql("SELECT 1L AS account_number, 'Bank' AS account_name")
+    expected = job(journal, accounts).toArrow()
+    with settings(spark, {BROADCAST_LIMIT: "1k"}):
+        kept = job(journal, accounts)
+        assert 800 <= shuffled_rows(kept) < 2000
+        assert_same_rows(kept, expected)
+
+
+def test_the_general_ledger_shuffles_its_lines_once_and_may_slice_long_days(spark):
+    lines = checkpoint(
+        spark.range(10_000).selectExpr(
+            "id % 2 AS account_number",
+            "date'2024-01-01' + int(least(id % 9, 4)) AS transaction_date",
+            "id % 50 AS transaction_id",
+            "decimal(id % 7 + 1) AS debit_amount",
+            "decimal(0) AS credit_amount",
+        )
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(statements.general_ledger(lines)) < 10_100
+        assert_same_rows(statements.general_ledger(lines, lines_per_task=1000), statements.general_ledger(lines))
+
+
 def test_the_largest_lines_are_limited_before_the_shuffle(spark, sample):
     export = Export(spark, sample)
     plan = plan_of(statements.largest_lines(quality.migrated_lines(export.journal, export.accounts)))
