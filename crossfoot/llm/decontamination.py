@@ -2,22 +2,27 @@
 
 Texts are compared in folded form: lower case, with every run of other characters than letters, marks
 and digits as one space. The benchmark is broadcast in blocks of bounded size, and every whole text
-is searched for each block where it lies, so the corpus is never shuffled.
+is searched where it lies. With one block that is a single pass without a shuffle. With more, each
+block gets a pass of its own, so that a worker holds one index at a time, and the leaks are joined back.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import astuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.llm.batches import per_worker, portions, text_or_empty
 from crossfoot.llm.qgram_filter import MatchRules, PassageIndex
+from crossfoot.operators.joins import lookup_rare
+from crossfoot.operators.lineage import checkpoint
+from crossfoot.schemas import spare_name
 
 # The index of a block takes about 100 bytes per character.
 BLOCK_CHARS = 2_000_000
@@ -39,29 +44,40 @@ def with_leaks(
     its last, give or take the edit budget, and the edits of the closest one. Leaks are sorted. A null
     text has none, a null item matches nothing, and repeated items count once. Every row is kept.
     """
-    return docs.withColumn("leaks", _leaks(benchmark, rules, block_chars))
+    return _search(docs, "leaks", benchmark, rules, block_chars)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """The unchanged rows in which `with_leaks` finds nothing."""
-    return docs.where(F.array_size(_leaks(benchmark, rules, block_chars)) == 0)
+    leaks = spare_name(docs, "_leaks")
+    return _search(docs, leaks, benchmark, rules, block_chars).where(F.array_size(leaks) == 0).drop(leaks)
 
 
-def _leaks(benchmark: DataFrame, rules: MatchRules, block_chars: int) -> Column:
-    def of_block(items: list[Item]) -> Column:
-        finder = per_worker(benchmark.sparkSession, LeakFinder, items, astuple(rules))
+def _search(docs: DataFrame, column: str, benchmark: DataFrame, rules: MatchRules, block_chars: int) -> DataFrame:
+    per_block = [_leaks_of(docs.sparkSession, items, rules) for items in _blocks(benchmark, block_chars)]
+    none = F.array().cast(_LEAKS)
+    if len(per_block) <= 1:
+        return docs.withColumn(column, F.sort_array(F.array_distinct(F.concat(none, *per_block))))
 
-        @F.arrow_udf(_LEAKS)
-        def find(texts: pa.Array) -> pa.Array:
-            parts = (finder().find(texts[portion].to_pylist()) for portion in portions(texts, _PORTION_BYTES))
-            leak = pa.struct(dict.fromkeys(_LEAK_FIELDS, pa.int64()))
-            return pa.array([leaks for part in parts for leaks in part], pa.list_(leak))
+    digest, found = spare_name(docs, "_digest"), spare_name(docs, "_found")
+    keyed = docs.withColumn(digest, F.md5(text_or_empty()))
+    passes = (checkpoint(keyed.select(digest, F.explode(leaks).alias(found)).distinct()) for leaks in per_block)
+    by_text = reduce(DataFrame.union, passes).groupBy(digest).agg(F.sort_array(F.collect_set(found)).alias(found))
+    return lookup_rare(keyed, by_text, digest).withColumn(column, F.coalesce(found, none)).drop(digest, found)
 
-        return find(text_or_empty())
 
-    return F.sort_array(F.concat(F.array().cast(_LEAKS), *map(of_block, _blocks(benchmark, block_chars))))
+def _leaks_of(spark: SparkSession, items: list[Item], rules: MatchRules) -> Column:
+    finder = per_worker(spark, LeakFinder, items, astuple(rules))
+
+    @F.arrow_udf(_LEAKS)
+    def find(texts: pa.Array) -> pa.Array:
+        parts = (finder().find(texts[portion].to_pylist()) for portion in portions(texts, _PORTION_BYTES))
+        leak = pa.struct(dict.fromkeys(_LEAK_FIELDS, pa.int64()))
+        return pa.array([leaks for part in parts for leaks in part], pa.list_(leak))
+
+    return find(text_or_empty())
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:

@@ -21,9 +21,12 @@ from crossfoot.llm.batches import portions, text_or_empty
 from crossfoot.llm.html_blocks import Page
 from crossfoot.llm.suffix_array import repeated_phrases
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.lineage import checkpoint, observing
+from crossfoot.session import shuffle_partitions
 
 _PORTION_BYTES = 4 * 2**20
+# In a shard of only a page or two, every substring would be a candidate.
+_LEAST_SHARD_BYTES = 2**18
 _HOST_IN_URL = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
@@ -36,7 +39,7 @@ class RepeatRules:
         min_share: the least share of the host's pages that hold it; two pages at least.
         widespread_share: the same inside `<article>` or `<main>`, where the page vouches for its text.
         widespread_pages: the least number of pages there.
-        shard_bytes: the HTML under one suffix array. This steers the work, not the result.
+        shard_bytes: the most HTML under one suffix array. This steers the work, not the result.
     """
 
     min_tokens: int = 5
@@ -95,6 +98,8 @@ def host_boilerplate(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> Da
     candidates = (
         shards.applyInArrow(propose, "host string, shards long, phrase string")
         .distinct()
+        # These rows are few but are about to be copied to every shard, which one task must not do alone.
+        .repartition(shuffle_partitions(pages.sparkSession), "host", "phrase")
         .select("host", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "phrase")
     )
     counts = checkpoint(
@@ -138,9 +143,8 @@ def _distinct_streams(pages: DataFrame, shard_bytes: int) -> DataFrame:
             yield tokenized.filter(is_new)
 
     located = pages.select(_host().alias("host"), text_or_empty("html").alias("html")).dropna(subset="host")
-    sizes = located.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html")) / shard_bytes).alias("shards"))
     return (
-        lookup(located, checkpoint(sizes.where(F.col("shards") > 1)), "host")
+        lookup(located, _large_hosts(located, shard_bytes), "host")
         .fillna({"shards": 1})
         .mapInArrow(tokenize, "host string, shards long, digest long, stream string")
         .withColumn("shard", F.col("digest") % F.col("shards"))
@@ -149,6 +153,16 @@ def _distinct_streams(pages: DataFrame, shard_bytes: int) -> DataFrame:
     )
 
 
+def _large_hosts(pages: DataFrame, most_bytes: int) -> DataFrame:
+    """The number of `shards` of each host that exceeds `most_bytes`, or a task's even share of all pages."""
+    sizes = pages.groupBy("host").agg(F.sum(F.octet_length("html")).alias("bytes"))
+    sizes, overall = observing(checkpoint, sizes, F.sum("bytes").alias("bytes"))
+    even_share = (overall["bytes"] or 0) // shuffle_partitions(pages.sparkSession)
+    shard_bytes = min(most_bytes, max(even_share, _LEAST_SHARD_BYTES))
+    shards = F.ceil(F.col("bytes") / shard_bytes)
+    return sizes.where(shards > 1).select("host", shards.alias("shards"))
+
+
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[portion] for batch in batches for portion in portions(batch["html"], _PORTION_BYTES))
 

@@ -114,8 +114,8 @@ def nearest_codes(
 
 
 def _coded(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("id").cast("long").alias("id"), "code").dropna()
-    return checkpoint(rows.groupBy("id").agg(F.min("code").alias("code")))
+    # A filter below the aggregate would make Spark compute a derived code twice.
+    return checkpoint(rows.groupBy(F.col("id").cast("long").alias("id")).agg(F.min("code").alias("code")).dropna())
 
 
 def _extent(rows: DataFrame) -> tuple[int, int]:

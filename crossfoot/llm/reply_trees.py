@@ -2,18 +2,17 @@
 
 Self-joins double the stretch of ancestors that each message knows, until every leaf has the length
 and score of its path from the root. The branches are ranked, and the links of all those passes then
-unfold only the chosen ones into their messages. A tree of depth d takes log2(d) passes each way, and
-no pass carries text.
+unfold only the chosen ones into their messages. A tree of depth d takes log2(d) passes each way. No
+pass carries text, and a message leaves the passes once no deeper one needs it.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from functools import reduce
 
-from crossfoot.operators.joins import join_on, lookup, measure_bytes
-from crossfoot.operators.lineage import checkpoint
-from crossfoot.operators.ordering import with_position
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-_MESSAGE = ["conv_id", "message_id"]
+from crossfoot.operators.joins import checkpoint_measured, lookup
+from crossfoot.operators.lineage import checkpoint, observing
 
 
 def reply_chains(turns: DataFrame) -> DataFrame:
@@ -22,10 +21,12 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     Every row is a message. Rows follow each other by turn, then role, then text, with nulls first,
     and rows without a conv_id form one conversation. Other columns are ignored.
     """
-    numbered = with_position(turns.select("conv_id", "turn", "role", "text"), ["conv_id"], ["turn", "role", "text"])
-    position = F.col("position")
-    links = [position.alias("message_id"), F.nullif(position - 1, F.lit(0)).alias("parent_id")]
-    return numbered.select("conv_id", *links, "role", "text", F.lit(None).cast("double").alias("score"))
+    # A plain conversation becomes a single formatted row, so one task can hold it.
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    return numbered.withColumns(
+        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(None).cast("double")}
+    )
 
 
 def best_branches(messages: DataFrame, keep: int | None = 1) -> DataFrame:
@@ -39,62 +40,75 @@ def best_branches(messages: DataFrame, keep: int | None = 1) -> DataFrame:
     parent is null or missing is a root. One without an id, or in or below a cycle, is on no path. Of
     the rows that share an id the smallest counts. Null is a conv_id like any other.
     """
+    nodes = _nodes(messages)
+    paths, jumps = _paths_to_roots(nodes)
+    branches = paths.join(nodes.select(F.col("above").alias("node")).distinct(), "node", "left_anti")
+    if keep is not None:
+        best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "node")
+        # Spark applies this limit in every task before the shuffle, so a bushy tree does not gather in one.
+        branches = branches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= keep)
+    on_paths = lookup(_unfold(branches, jumps), nodes.select("node", "role", "text"), "node", "inner")
+    return on_paths.select("node.conv_id", "leaf_id", "branch_score", "position", "role", "text")
+
+
+def _nodes(messages: DataFrame) -> DataFrame:
+    """Each message once, as a `node` (conv_id, message_id) with the one `above` it, its score, role and text."""
+
+    def node(message_id: str) -> Column:
+        typed = F.col(message_id).cast(messages.schema["message_id"].dataType)
+        return F.when(typed.isNotNull(), F.struct("conv_id", typed.alias("message_id")))
+
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
-    unique = checkpoint(
+    return checkpoint(
         messages.where(F.col("message_id").isNotNull())
-        .groupBy(*_MESSAGE)
+        .groupBy("conv_id", "message_id")
         .agg(F.min(F.struct("parent_id", score, "role", "text")).alias("message"))
-        .select(*_MESSAGE, "message.*")
+        .select("conv_id", "message_id", "message.*")
+        .select(node("message_id").alias("node"), node("parent_id").alias("above"), "score", "role", "text")
     )
-    paths, jumps = _paths_to_roots(unique)
-    parents = unique.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    branches = join_on(paths, parents, _MESSAGE, "left_anti", null_safe=True)
-    if keep is not None:
-        best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
-        # Spark applies this limit in every task before the shuffle, so a bushy tree does not gather in one.
-        branches = branches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= keep)
-    steps = _unfold(branches, jumps)
-    on_paths = lookup(steps, unique.select(*_MESSAGE, "role", "text"), _MESSAGE, "inner", null_safe=True)
-    return on_paths.select("conv_id", "leaf_id", "branch_score", "position", "role", "text")
 
 
-def _paths_to_roots(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The `length` and `branch_score` of the path that ends at each message, and the jumps that were made.
+def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The `length` and `branch_score` of the path that ends at each node, and the jumps that were made.
 
-    The k-th table of jumps links each message to the one 2^k steps `above` it.
+    The k-th table of jumps links each node that is deep enough to the one 2^k steps `above` it.
     """
-    sums = {"length": F.lit(1), "scored": F.col("score").isNotNull(), "total": F.coalesce("score", F.lit(0.0))}
-    known = messages.select(
-        *_MESSAGE,
-        F.col("parent_id").alias("above"),
-        *(value.cast("double" if name == "total" else "long").alias(name) for name, value in sums.items()),
-    )
-    is_open, size = F.col("above").isNotNull(), measure_bytes(known)
-    jumps, open_before = [], None
+    is_open, score = F.col("above").isNotNull(), F.col("score")
+    sums = {"length": F.lit(1).cast("long"), "scored": score.isNotNull().cast("long"), "total": F.zeroifnull(score)}
+    known = nodes.select("node", "above", *(value.alias(name) for name, value in sums.items()))
+    finished, jumps = [known.where(~is_open)], []
+    open_before, open_now = None, known.where(is_open).count()
     # In a tree some path reaches its root in every pass. If none does, the rest are cycles.
-    while (open_now := known.where(is_open).count()) not in (0, open_before):
-        jumps.append(known.where(is_open).select(*_MESSAGE, "above"))
-        further = known.select("conv_id", F.col("message_id").alias("above"), F.struct("above", *sums).alias("further"))
-        doubled = lookup(known.where(is_open), further, ["conv_id", "above"], null_safe=True, table_bytes=size).select(
-            *_MESSAGE,
-            "further.above",
-            *((F.col(name) + F.coalesce(F.col("further")[name], F.lit(0))).alias(name) for name in sums),
+    while open_now not in (0, open_before):
+        climbing = known.where(is_open)
+        jumps.append(climbing.select("node", "above"))
+        needed = known.join(climbing.select(F.col("above").alias("node")).distinct(), "node", "left_semi")
+        needed, size = checkpoint_measured(needed)
+        further = needed.select(F.col("node").alias("above"), F.struct("above", *sums).alias("further"))
+        doubled = lookup(climbing, further, "above", table_bytes=size).select(
+            "node", "further.above", *((F.col(name) + F.zeroifnull(f"further.{name}")).alias(name) for name in sums)
         )
-        known, open_before = checkpoint(doubled.unionByName(known.where(~is_open))), open_now
+        doubled, counted = observing(checkpoint, doubled, F.count("above").alias("open"))
+        finished.append(doubled.where(~is_open))
+        known, open_before, open_now = doubled.union(needed.where(~is_open)), open_now, counted["open"]
     mean = F.round(F.try_divide("total", "scored"), 12).alias("branch_score")
-    return known.where(~is_open).select(*_MESSAGE, "length", mean), jumps
+    return reduce(DataFrame.union, finished).select("node", "length", mean), jumps
 
 
 def _unfold(branches: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every message of each branch with its `position`; each pass fills in the middles between those found so far."""
-    last = [F.col("message_id").alias("leaf_id"), "message_id", (F.col("length") - 1).alias("position")]
-    steps = checkpoint(branches.select("conv_id", "branch_score", *last))
+    """Every node of each branch with its `position`.
+
+    A branch joins in at the longest jump that fits it. Each pass then halves the gaps between its nodes.
+    """
+    position = F.col("position")
+    leaf = [F.col("node.message_id").alias("leaf_id"), "branch_score", "node", (F.col("length") - 1).alias("position")]
+    leaves = checkpoint(branches.select(*leaf))
+    steps = leaves.limit(0)
     for power, links in reversed(list(enumerate(jumps))):
-        here = F.struct("message_id", "position")
-        earlier = F.struct(F.col("above").alias("message_id"), (F.col("position") - 2**power).alias("position"))
+        earlier = F.struct(F.col("above").alias("node"), (position - 2**power).alias("position"))
         steps = checkpoint(
-            lookup(steps, links, _MESSAGE, null_safe=True)
-            .select("conv_id", "branch_score", "leaf_id", F.inline(F.array(here, earlier)))
-            .where(F.col("position") >= 0)
+            lookup(steps.union(leaves.where(F.shiftright(position, power) == 1)), links, "node")
+            .select("leaf_id", "branch_score", F.inline(F.array(F.struct("node", position), earlier)))
+            .where(position >= 0)
         )
-    return steps
+    return steps.union(leaves.where(position == 0))

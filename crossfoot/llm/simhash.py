@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.llm.pigeonring import near_pairs
 from crossfoot.operators.components import connected_components
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import lookup, lookup_rare
 from crossfoot.operators.key_filter import KeyFilter
 from crossfoot.operators.lineage import checkpoint
 
@@ -87,17 +87,12 @@ def _identity() -> Column:
 def _with_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per row, its `document` and `fingerprint`, and the `first` document and `size` of its group."""
     documents = checkpoint(docs.select(_identity().alias("document"), fingerprint(shingle_words).alias("fingerprint")))
-    # From here on, any number of equal fingerprints is a single row.
-    distinct = checkpoint(
-        documents.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("size"))
-    )
-    labels = connected_components(near_pairs(distinct.select("fingerprint"), max_distance))
-    linked = checkpoint(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    components = checkpoint(linked.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("size")))
-    groups = distinct.join(linked, "fingerprint", "left_anti").unionByName(
-        lookup(linked.select("fingerprint", "component"), components, "component").drop("component")
-    )
-    shared = checkpoint(groups.where(F.col("size") > 1))
-    return lookup(documents, shared, "fingerprint").withColumns(
+    # In the search, any number of equal fingerprints is a single row.
+    distinct = checkpoint(documents.select("fingerprint").distinct())
+    labels = connected_components(near_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    labelled = lookup_rare(documents, labels, "fingerprint")
+    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    groups = labelled.groupBy("component").agg(F.min("document").alias("first"), F.count("*").alias("size"))
+    return lookup_rare(labelled, groups.where(F.col("size") > 1), "component").withColumns(
         {"first": F.coalesce("first", "document"), "size": F.coalesce("size", F.lit(1))}
     )

@@ -5,7 +5,8 @@ tokenizer would cut them too, and only the words that are new to the worker go t
 """
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -15,16 +16,29 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from crossfoot.llm.batches import per_worker, utf8_bytes
+from crossfoot.session import fill_in_settings
 
-# How much text to encode at a time. The work takes about 25 times as much memory.
-PORTION_BYTES = 4 * 2**20
+# The most text to encode at a time. The work takes about 20 times as much memory.
+PORTION_BYTES = 6 * 2**20
+# By default a batch between the JVM and Python has 64 MB, and each task holds several copies outside the heap.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _MAX_REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 4096
 
-# The bytes with which no white-space character begins in UTF-8.
-_STARTS_VISIBLE = np.ones(256, bool)
-_STARTS_VISIBLE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+# Whether a text may be cut between two bytes: at the first blank after a visible ASCII character, and
+# at a stop after a letter.
+_IS_CUT_BETWEEN = (
+    np.outer(_byte_set(range(0x21, 0x7F)), _byte_set(b" \n"))
+    | np.outer(_byte_set(string.ascii_letters.encode()), _byte_set(b".,;:!?"))
+).ravel()
+# The bytes with which no white-space character begins in UTF-8. A text may be cut before a space that precedes one.
+_STARTS_VISIBLE = ~_byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # A tokenizer that marks the start of a text or merges across white space treats this differently word by word.
 _PROBE = "One of the two,  it's 1234.\n\nThree:\n  four été \n(five)\tsix\nseven "
@@ -36,7 +50,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], "Encoder"]:
-    """A function that gives tasks their worker's `Encoder`. Executors need no access to the file."""
+    """A function that gives tasks their worker's `Encoder`. Executors need no access to the file.
+
+    Unless the session has chosen a size for Arrow batches, this sets one that fits a portion.
+    """
+    fill_in_settings(spark, _BATCH_SETTINGS)
     return per_worker(spark, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
 
 
@@ -62,6 +80,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that bound each text's ids."""
+        # Arrow would keep the memory of earlier portions, although the growing tables no longer fit into it.
+        pa.default_memory_pool().release_unused()
         data, text_bounds = utf8_bytes(texts)
         is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
@@ -98,9 +118,9 @@ class Encoder:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks the first blank after a visible ASCII character, and the last space before any visible character."""
-    is_space = data == 0x20
+    """Marks the places, from 0 to the end, at which the bytes may be cut."""
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (is_space | (data == 0x0A))[1:] & ((data > 0x20) & (data < 0x7F))[:-1]
-    starts[:-2] |= is_space[:-1] & _STARTS_VISIBLE.take(data[1:])
+    starts[1:-1] = _IS_CUT_BETWEEN.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    spaces = np.flatnonzero((data[:-1] == 0x20) & ~starts[:-2])
+    starts[spaces] = _STARTS_VISIBLE.take(data[spaces + 1])
     return starts

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.operators.joins import lookup
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.joins import checkpoint_measured, lookup
+from crossfoot.operators.lineage import checkpoint, observing
 
 # A task needs about 150 bytes of memory per link.
 _LINKS_PER_TASK = 1_000_000
@@ -25,38 +25,37 @@ def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK
 
     Null ends and links from a node to itself are ignored.
     """
-    links = _oriented(links)
-    size = links.count()
+    links, size = _oriented(links)
     even_share = -(-size // links.sparkSession.sparkContext.defaultParallelism)
     return _solve(links, size, max(2, min(links_per_task, even_share)))
 
 
 def _solve(links: DataFrame, size: int, links_per_task: int) -> DataFrame:
-    shares = links.repartitionByRange(max(1, -(-size // links_per_task)), "source", "target")
+    if size <= links_per_task:
+        return _merge_within_tasks(links.coalesce(1)).toDF("node", "component")
+    shares = links.repartitionByRange(-(-size // links_per_task), "source", "target")
     # A node occurs at most once per task, which bounds this window.
     lowest_root = F.min("root").over(Window.partitionBy("node"))
     local = checkpoint(_merge_within_tasks(shares).withColumn("component", lowest_root))
     labels = local.select("node", "component").distinct()
 
-    ties = _oriented(local.select(F.col("root").alias("source"), F.col("component").alias("target")))
-    if not (tie_count := ties.count()):
+    ties, tie_count = _oriented(local.select(F.col("root").alias("source"), F.col("component").alias("target")))
+    if not tie_count:
         return labels
-    merged = checkpoint(_solve(ties, tie_count, links_per_task)).toDF("component", "merged")
-    return lookup(labels, merged, "component").select("node", F.coalesce("merged", "component").alias("component"))
+    merged, merged_bytes = checkpoint_measured(_solve(ties, tie_count, links_per_task).toDF("component", "merged"))
+    relabelled = lookup(labels, merged, "component", table_bytes=merged_bytes)
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def _oriented(links: DataFrame) -> DataFrame:
-    """Each proper link once, pointing from the higher-ranked end to the lower."""
+def _oriented(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each proper link once, pointing from the higher-ranked end to the lower; and how many they are."""
     keep = F.xxhash64("source") > F.xxhash64("target")
     source, target = F.col("source"), F.col("target")
-    return checkpoint(
-        links.where(source != target)
-        .select(
-            F.when(keep, source).otherwise(target).alias("source"),
-            F.when(keep, target).otherwise(source).alias("target"),
-        )
-        .distinct()
+    oriented = links.where(source != target).select(
+        F.when(keep, source).otherwise(target).alias("source"), F.when(keep, target).otherwise(source).alias("target")
     )
+    stored, counted = observing(checkpoint, oriented.distinct(), F.count("*").alias("links"))
+    return stored, counted["links"]
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _AT_STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run or a stream batch generates more classes than the default 100, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _UNLESS_SET = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",

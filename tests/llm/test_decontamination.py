@@ -81,9 +81,10 @@ def test_copies_are_found_wherever_they_stand(spark, block_chars):
     assert leaks[101] == [(1, len(lead), len(lead) + len(QUESTION), 0)]
 
     kept = drop_contaminated(docs, benchmark, block_chars=block_chars)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept).count("find(") <= 1
     assert rows_of(kept.select("doc_id", "text")) == rows_of(rows[4:] + ODD_DOCUMENTS)
     assert_clashing_columns_kept(kept)
-    assert "hashpartitioning" not in plan_of(kept)
 
 
 def test_empty_tables(spark):

@@ -25,7 +25,7 @@ from tests.support import settings as session_settings
 
 END = 1
 CORPUS = [*ODD_DOCUMENTS, *((100 + seed, prose(seed, seed % 90)) for seed in range(300))]
-FRAGMENTS = [*"ab Z9'.\n\t\r\u00a0\u0085\u2003\u3000\u0301é漢😀Σİ\x1c\x00", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9'.,\n\t\r\u00a0\u0085\u2003\u3000\u0301é漢😀Σİ\x1c\x00", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @cache
