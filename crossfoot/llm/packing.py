@@ -68,12 +68,19 @@ class OpenBins:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    shard_bytes: int = SHARD_BYTES,
+    *,
+    keep_ids: bool = True,
 ) -> DataFrame:
     """The `cut_into_pieces` of the documents, each with its `sequence_id` and its `offset` there.
 
     The pieces of a sequence lie without gaps from offset 0 and hold at most `capacity` ids. The result
-    does not depend on the order or partitioning of the rows.
+    does not depend on the order or partitioning of the rows. Without `keep_ids` the layout is the
+    same, but the ids are neither shuffled nor returned; that suits a trainer that reads a token store.
     """
     size = docs.agg(F.sum(F.octet_length(text_or_empty()) + 16)).first()[0] or 1
     shards = -(-size // shard_bytes)
@@ -87,17 +94,18 @@ def pack_documents(
             yield placed.append_column("offset", pa.array(places[:, 1]))
 
     pieces = cut_into_pieces(docs, tokenizer_file, end_id, capacity)
+    if not keep_ids:
+        pieces = pieces.drop("ids")
     return (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)).cast("int"))
+        pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int"))
         .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
+        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32")
         .mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
-        .select("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
     )
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of a document (doc_id, text): doc_id, piece, start, length and ids.
+    """One row per piece of a document (doc_id, text): doc_id, piece, start, length, ids_crc32 and ids.
 
     A document is its token ids followed by `end_id`, so a null or empty text is one piece of length 1.
     All pieces but the last hold `capacity` ids, as little-endian unsigned 32-bit integers. Every row
@@ -123,7 +131,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    pieces = texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -35,14 +35,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens, with the CRC-32 of its ids."""
-    return training_pieces(table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return training_pieces(table(spark, data_dir, "documents"), tokenizer_dir, keep_ids=False)
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents packed with the production vocabulary: the columns of `packed_pieces`, and the `ids` themselves."""
-    pieces = pack_documents(docs, vocabulary_file(PACKING_VOCABULARY, tokenizer_dir), PACKING_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """The result of `pack_documents` with the production vocabulary."""
+    return pack_documents(docs, vocabulary_file(PACKING_VOCABULARY, tokenizer_dir), PACKING_END_ID, keep_ids=keep_ids)
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

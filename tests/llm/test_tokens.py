@@ -106,6 +106,11 @@ def test_packing_keeps_every_token_in_few_gapless_sequences(spark, shard_bytes):
     assert {row.sequence_id: unpacked(row.ids) for row in sequences(packed).collect()} == joined
 
 
+def test_the_layout_is_the_same_without_the_ids(spark):
+    arguments = documents(spark, CORPUS), vocabulary_file(PACKING_VOCABULARY), END, 128, 60_000
+    assert rows_of(pack_documents(*arguments, keep_ids=False)) == rows_of(pack_documents(*arguments).drop("ids"))
+
+
 def test_a_document_that_just_fits_is_not_cut(spark):
     docs = documents(spark, [(1, "a " * 7), (2, "a " * 8)])
     packed = pack_documents(docs, vocabulary_file(PACKING_VOCABULARY), END, capacity=8)
