@@ -18,12 +18,13 @@ from tokenizers import Tokenizer
 from crossfoot.llm.batches import per_worker, utf8_bytes
 from crossfoot.session import fill_in_settings
 
-# The most text to encode at a time. The work takes about 20 times as much memory.
+# The most text to encode at a time. The work takes about ten times as much memory.
 PORTION_BYTES = 6 * 2**20
 # By default a batch between the JVM and Python has 64 MB, and each task holds several copies outside the heap.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
-_MAX_REMEMBERED_BYTES = 64 * 2**20
+# Enough for about one and a half million words.
+_MAX_REMEMBERED_BYTES = 40 * 2**20
 _WORDS_PER_CALL = 4096
 
 
@@ -31,12 +32,14 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-# Whether a text may be cut between two bytes: at the first blank after a visible ASCII character, and
-# at a stop after a letter.
-_IS_CUT_BETWEEN = (
-    np.outer(_byte_set(range(0x21, 0x7F)), _byte_set(b" \n"))
-    | np.outer(_byte_set(string.ascii_letters.encode()), _byte_set(b".,;:!?"))
-).ravel()
+def _byte_flags(first: Iterable[int], second: Iterable[int]) -> bytes:
+    return (_byte_set(first) + 2 * _byte_set(second)).astype(np.uint8).tobytes()
+
+
+# A text may be cut between two bytes that share a flag: at the first blank after a visible ASCII
+# character, and at a stop after a letter.
+_BEFORE_CUT = _byte_flags(range(0x21, 0x7F), string.ascii_letters.encode())
+_AFTER_CUT = _byte_flags(b" \n", b".,;:!?")
 # The bytes with which no white-space character begins in UTF-8. A text may be cut before a space that precedes one.
 _STARTS_VISIBLE = ~_byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -72,8 +75,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
+        self._words = pa.array([], pa.string())
+        self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
         self._by_word = True
         by_word, _ = self.encode(pa.array([_PROBE]))
         self._by_word = by_word[:-1].tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -85,11 +89,10 @@ class Encoder:
         data, text_bounds = utf8_bytes(texts)
         is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds.astype(np.int32))]
         return np.insert(ids.values.to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
@@ -114,13 +117,14 @@ class Encoder:
     def _tokenize(self, words: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, self._id_type))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks the places, from 0 to the end, at which the bytes may be cut."""
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = _IS_CUT_BETWEEN.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    before, after = (np.frombuffer(data.tobytes().translate(flags), np.uint8) for flags in (_BEFORE_CUT, _AFTER_CUT))
+    starts[1:-1] = before[:-1] & after[1:]
     spaces = np.flatnonzero((data[:-1] == 0x20) & ~starts[:-2])
     starts[spaces] = _STARTS_VISIBLE.take(data[spaces + 1])
     return starts
