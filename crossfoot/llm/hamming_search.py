@@ -68,6 +68,24 @@ class MultiIndex:
                 return best % size, best // size
 
 
+def nearest_rows(codes: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the k nearest rows of `codes` and their distances. Ties go to the earlier row.
+
+    So only the first k rows with a code can be anyone's neighbour, and equal queries share one
+    search. A mass of copies thus costs no more than k of them.
+    """
+    code_of = np.unique(codes, axis=0, return_inverse=True)[1].ravel()
+    by_code = np.argsort(code_of, kind="stable")
+    copies_before = np.arange(len(codes)) - np.searchsorted(code_of[by_code], code_of[by_code])
+    indexed = np.sort(by_code[copies_before < k])
+
+    distinct, query_of = np.unique(queries, axis=0, return_inverse=True)
+    index = MultiIndex(codes[indexed])
+    found = np.array([index.nearest(query, k) for query in distinct], np.int64)
+    found = found.reshape(len(distinct), 2, min(k, len(codes)))[query_of.ravel()]
+    return indexed[found[:, 0]], found[:, 1]
+
+
 def nearest_codes(
     items: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
@@ -91,10 +109,8 @@ def nearest_codes(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        index, found = MultiIndex(matrix(shard)), min(k, shard.num_rows)
-        results = np.array([index.nearest(query, k) for query in matrix(block)], np.int64)
-        rows, distances = results.reshape(block.num_rows, 2, found).transpose(1, 0, 2)
-        query_ids, neighbor_ids = np.repeat(block["id"].to_numpy(), found), shard["id"].to_numpy()[rows.ravel()]
+        rows, distances = nearest_rows(matrix(shard), matrix(block), k)
+        query_ids, neighbor_ids = np.repeat(block["id"].to_numpy(), rows.shape[1]), shard["id"].to_numpy()[rows.ravel()]
         return pa.table({"query_id": query_ids, "neighbor_id": neighbor_ids, "distance": distances.ravel()})
 
     def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:

@@ -1,11 +1,12 @@
 """Exact nearest neighbours by Hamming distance, against brute force."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 
-from crossfoot.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from crossfoot.llm.hamming_search import MultiIndex, nearest_codes, nearest_rows, sign_code
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -31,6 +32,16 @@ def test_a_search_stops_once_near_neighbours_are_certain():
     assert index.verified < 100
 
 
+def test_a_mass_of_copies_does_not_cost_its_square():
+    codes = np.zeros((200_000, 4), np.uint16)
+    codes[1] = 1
+    began = time.process_time()
+    rows, distances = nearest_rows(codes, codes, 3)
+    assert time.process_time() - began < 20
+    assert (rows[1].tolist(), distances[1].tolist()) == ([1, 0, 2], [0, 4, 4])
+    assert (rows[2:] == [0, 2, 3]).all() and not distances[2:].any()
+
+
 @pytest.mark.parametrize(("shard_rows", "block_queries"), [(10**6, 10**6), (50, 4)])
 def test_search_matches_brute_force_with_many_equal_codes(spark, shard_rows, block_queries):
     draw = random.Random(0)
