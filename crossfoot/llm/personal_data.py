@@ -28,6 +28,8 @@ _CARD_CUES = frozenset("amex card carte credit debit diners karte kreditkarte ma
 _PHONE_CUES = frozenset("call cell fax mobile móvil phone tel telefon telephone teléfono téléphone".split())
 _ADDRESS_CUES = frozenset("address client host ip login server".split())
 _WORD = regex.compile(r"\p{L}+")
+# Every span holds a match of this. Most texts have none, and need no further search.
+_IN_EVERY_SPAN = "[0-9@]|:[A-Fa-f]*:"
 
 
 @dataclass(frozen=True)
@@ -191,8 +193,7 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def _scan(texts: pa.Array, min_score: float) -> Iterator[list[Span]]:
-    # Most texts hold nothing that any recognizer could start from.
-    for text, is_suspect in zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True):
+    for text, is_suspect in zip(texts, pc.match_substring_regex(texts, _IN_EVERY_SPAN).to_pylist(), strict=True):
         yield find_spans(text.as_py(), min_score) if is_suspect else []
 
 

@@ -81,3 +81,8 @@ def test_every_row_is_scanned_to_its_end_and_masked(spark):
     assert rows_of(masked.select("doc_id", "text")) == rows_of([*ODD_DOCUMENTS, (20, f"{lead}<EMAIL>, <PHONE>")])
     assert_clashing_columns_kept(masked)
     assert with_personal_data(documents(spark, [])).collect() == []
+
+
+def test_a_span_is_found_in_a_text_without_any_digit(spark):
+    masked = mask_personal_data(documents(spark, [(1, "from fdab:beef::cafe today")]))
+    assert masked.first().text == "from <IPV6> today"
