@@ -1,6 +1,6 @@
 """Finding the types of text columns from all their values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +24,27 @@ def _readings(text: Column) -> list[Column]:
     ]
 
 
-def with_inferred_types(rows: DataFrame, names: Sequence[str], null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
+def with_inferred_types(
+    rows: DataFrame,
+    names: Sequence[str],
+    null_words: Sequence[str] = NULL_WORDS,
+    when_blank: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Make each named column the first of bigint, double, boolean, date and timestamp that fits all its values.
 
-    The `null_words` fit every type and become null, so a column without other values is bigint. A column
-    that no type fits stays as it is. This reads the rows once.
+    The `null_words` fit every type and become null. A column without other values has the type that
+    `when_blank` names for it, or else bigint. A column that no type fits stays as it is. This reads the rows once.
     """
     if not names:
         return rows
 
-    def misfits(name: str) -> Column:
+    def findings(name: str) -> Column:
         is_value = ~named(name).isin(*null_words)
-        return F.array(*(F.some(is_value & reading.isNull()) for reading in _readings(named(name))))
+        return F.array(F.some(is_value), *(F.some(is_value & reading.isNull()) for reading in _readings(named(name))))
 
     columns = {name: named(name) for name in rows.columns}
-    for name, ruled_out in zip(names, rows.agg(*map(misfits, names)).first(), strict=True):
+    for name, (has_value, *ruled_out) in zip(names, rows.agg(*map(findings, names)).first(), strict=True):
         readings = _readings(F.when(~named(name).isin(*null_words), named(name)))
-        columns[name] = next((value for value, out in zip(readings, ruled_out, strict=True) if not out), named(name))
+        narrowest = next((value for value, out in zip(readings, ruled_out, strict=True) if not out), named(name))
+        columns[name] = narrowest if has_value else F.lit(None).cast((when_blank or {}).get(name, "bigint"))
     return rows.select(*(value.alias(name) for name, value in columns.items()))

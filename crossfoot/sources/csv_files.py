@@ -100,10 +100,13 @@ def _failure(name: str, text: Column) -> Column:
     return F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"malformed {name}: "), text)))
 
 
-def infer_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def infer_csv(
+    spark: SparkSession, path: str, multiline: bool | None = None, when_blank: dict[str, str] | None = None
+) -> DataFrame:
     """Read CSV files of unknown layout, at the price of a further pass for `with_inferred_types`.
 
-    `multiline` is as in `read_csv`.
+    `multiline` is as in `read_csv`. `when_blank` names the types of columns that hold no value to infer
+    from, so that a file with only a header does not change the schema.
     """
     texts = _reader(spark, _spans_lines(spark, path, multiline)).csv(path)
-    return with_inferred_types(texts, texts.columns)
+    return with_inferred_types(texts, texts.columns, when_blank=when_blank)

@@ -73,6 +73,14 @@ def test_null_words_and_quoted_blanks_keep_a_column_numeric(spark, tmp_path):
         read_csv(spark, str(path), T.StructType.fromDDL("flag date")).collect()
 
 
+def test_only_a_column_without_values_takes_the_type_named_for_it(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text("id,day,other\n1,NA,\n")
+    inferred = infer_csv(spark, str(path), when_blank={"id": "string", "day": "date"})
+    assert inferred.dtypes == [("id", "bigint"), ("day", "date"), ("other", "bigint")]
+    assert_same_rows(inferred, [(1, None, None)])
+
+
 @pytest.mark.parametrize("last_note, is_shared", [('"a, ""b"""', True), ('"a\nb"', False)])
 def test_a_large_file_is_shared_between_tasks_unless_its_records_span_lines(spark, tmp_path, last_note, is_shared):
     path = tmp_path / "in.csv"
