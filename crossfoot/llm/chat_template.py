@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.evaluation import let
 from crossfoot.llm.batches import text_or_empty
-from crossfoot.llm.reply_trees import best_branches
+from crossfoot.llm.reply_trees import ConversationSet, best_branches, message_fields
+from crossfoot.operators.joins import checkpoint_measured, lookup
+from crossfoot.operators.ordering import running_totals
 
 TRAINED_ROLE = "assistant"
+# A path with more code points than this goes on in further rows, so that no task has to hold it whole.
+ROW_CHARS = 2**24
 
+_MESSAGE, _PATH = ["conv_id", "message_id"], ["conv_id", "leaf_id"]
 _ROLE_START, _ROLE_END, _TURN_END = "<|", "|>\n", "</s>\n"
 _NEEDS_BACKSLASH = r"\\|<(?=\||/?s>)|\|(?=>)|\[(?=/?INST\])"
 
@@ -28,28 +33,84 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def format_conversations(messages: DataFrame, keep: int | None = 1) -> DataFrame:
-    """One row per path that `best_branches` chooses: conv_id, leaf_id, branch_score, formatted and loss_spans.
+def format_conversations(messages: DataFrame, keep: int | None = 1, row_chars: int = ROW_CHARS) -> DataFrame:
+    """Each path that `best_branches` chooses, written out from the `role` and `text` of its messages.
 
+    The columns are conv_id, leaf_id, branch_score, start, formatted, loss_spans and is_whole.
     `loss_spans` is the loss mask: the (start, end) of each assistant text in `formatted`, in code
     points from 0 with the end excluded. A null role or text is written as an empty one.
+
+    A row holds the turns that begin within one stretch of `row_chars` code points, and `start` counts
+    the path's code points before it. So a path of any ordinary length is one row, which `is_whole`.
     """
-    header = F.concat(F.lit(_ROLE_START), escape(text_or_empty("role")), F.lit(_ROLE_END))
-    turn, text_end = F.col("turn"), F.col("turn_end") - len(_TURN_END)
-    so_far = Window.partitionBy("conv_id", "leaf_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    span = F.struct((F.col("turn_end") - F.length(turn) + F.length(header)).alias("start"), text_end.alias("end"))
+    places = best_branches(messages, keep)
+    contents = messages.select(*_MESSAGE, message_fields("role", "text").alias("content"))
+    # Escaping at most doubles a text, and each chosen path holds a message at most once.
+    own_chars = sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))).cast("long") for name in ("role", "text"))
+    most_chars = F.sum(2.0 * own_chars + len(_ROLE_START + _ROLE_END + _TURN_END))
+    large = ConversationSet(messages, most_chars * (F.count("*") if keep is None else keep) > row_chars)
+    if not large:
+        return _format_small(places, contents)
+    small_paths = _format_small(large.outside(places), large.outside(contents))
+    return small_paths.unionByName(_format_large(large.inside(places), large.inside(contents), row_chars))
+
+
+def _format_small(places: DataFrame, contents: DataFrame) -> DataFrame:
+    """One shuffle by conversation brings the texts to their places, orders the turns and gathers each path."""
+    so_far = Window.partitionBy(*_PATH).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        best_branches(messages, keep)
-        .withColumn("turn", F.concat(header, escape(text_or_empty()), F.lit(_TURN_END)))
-        .withColumn("turn_end", F.sum(F.length(turn)).over(so_far))
-        .groupBy("conv_id", "leaf_id", "branch_score")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", turn)))["turn"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))).alias("loss_spans"),
-        )
+        places.unionByName(contents, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("content", F.min("content").over(Window.partitionBy(*_MESSAGE)))
+        .where(F.col("position").isNotNull())
+        .transform(_as_turns)
+        .withColumn("turn_end", F.sum("chars").over(so_far))
+        .groupBy(*_PATH, "branch_score")
+        .agg(*_gathered_turns())
+        .withColumn("is_whole", F.lit(True))
     )
 
 
+def _format_large(places: DataFrame, contents: DataFrame, row_chars: int) -> DataFrame:
+    """The same rows without ever gathering a conversation: joined by message, then cut by running length."""
+    contents, size = checkpoint_measured(contents.groupBy(*_MESSAGE).agg(F.min("content").alias("content")))
+    turns = _as_turns(lookup(places, contents, _MESSAGE, "inner", null_safe=True, table_bytes=size))
+    is_whole = (F.min("position") == 0) & F.bool_or(F.col("message_id") == F.col("leaf_id"))
+
+    def within_row(span: Column) -> Column:
+        return F.struct(*((span[edge] - F.col("start")).alias(edge) for edge in ("start", "end")))
+
+    return (
+        running_totals(turns, _PATH, ["position"], {"turn_end": F.col("chars")})
+        .groupBy(*_PATH, "branch_score", F.floor((F.col("turn_end") - F.col("chars")) / row_chars).alias("stretch"))
+        .agg(*_gathered_turns(), is_whole.alias("is_whole"))
+        .withColumn("loss_spans", F.transform("loss_spans", within_row))
+        .drop("stretch")
+    )
+
+
+def _as_turns(placed: DataFrame) -> DataFrame:
+    """Replace each `content` by its written `turn`, with its `chars`, `header_chars` and whether it `is_trained`."""
+    header = F.concat(F.lit(_ROLE_START), escape(text_or_empty("content.role")), F.lit(_ROLE_END))
+    written = {
+        "turn": F.concat(header, escape(text_or_empty("content.text")), F.lit(_TURN_END)),
+        "header_chars": F.length(header),
+        "is_trained": F.col("content.role") == TRAINED_ROLE,
+    }
+    return placed.withColumns(written).withColumn("chars", F.length("turn")).drop("content")
+
+
+def _gathered_turns() -> list[Column]:
+    """The aggregates start, formatted and loss_spans of turns that know their `turn_end` in the path."""
+    turn_start, text_end = F.col("turn_end") - F.col("chars"), F.col("turn_end") - len(_TURN_END)
+    span = F.struct((turn_start + F.col("header_chars")).alias("start"), text_end.alias("end"))
+    return [
+        F.min(turn_start).alias("start"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("loss_spans"),
+    ]
+
+
 def parse_turns(formatted: Column) -> Column:
     """The (role, text) of each turn of a formatted conversation, unescaped."""
 

@@ -55,21 +55,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What can be read back from each row of `format_conversations`: its turns, and the text under its loss mask."""
+    """What can be read back from each path of `format_conversations`: its turns, and the text under its loss mask."""
     text, turns, trained = F.col("formatted"), F.col("turns"), F.col("trained")
     plain = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return (
+    read_back = (
         formatted.withColumn("turns", once(chat_template.parse_turns(text)))
         .withColumn("trained", once(chat_template.text_under_mask(text, F.col("loss_spans"))))
-        .select(
-            "conv_id",
-            F.array_size(turns).cast("long").alias("n_turns"),
-            F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
-            F.length(trained).cast("long").alias("loss_chars"),
-            F.sha2(trained, 256).alias("loss_sha256"),
-            F.length(text).cast("long").alias("formatted_chars"),
-        )
+        .withColumns({"n_turns": F.array_size(turns), "plain": F.array_join(plain, ""), "chars": F.length(text)})
     )
+    return _whole_paths(read_back, texts=["plain", "trained"], counts=["n_turns", "chars"]).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("plain", 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.col("chars").alias("formatted_chars"),
+    )
+
+
+def _whole_paths(rows: DataFrame, texts: list[str], counts: list[str]) -> DataFrame:
+    """One row per path. SHA-256 cannot be computed in parts, so a path of several rows is put together for it."""
+    in_order = (F.sort_array(F.collect_list(F.struct("start", name)))[name] for name in texts)
+    continued = rows.where(~F.col("is_whole")).groupBy("conv_id", "leaf_id")
+    rejoined = continued.agg(*(F.array_join(parts, "") for parts in in_order), *map(F.sum, counts))
+    return rows.where("is_whole").select("conv_id", "leaf_id", *texts, *counts).union(rejoined)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,27 +13,57 @@ from pyspark.sql import functions as F
 
 from crossfoot.operators.joins import checkpoint_measured, lookup
 from crossfoot.operators.lineage import checkpoint, observing
+from crossfoot.operators.ordering import with_position
+
+
+class ConversationSet:
+    """The conversations whose rows meet an aggregate condition. It is false if there are none."""
+
+    def __init__(self, rows: DataFrame, condition: Column):
+        judged = rows.groupBy("conv_id").agg(condition.alias("is_member"))
+        self._ids, self._bytes = checkpoint_measured(judged.where("is_member").select("conv_id"))
+
+    def __bool__(self) -> bool:
+        return self._bytes > 0
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows of these conversations."""
+        return lookup(rows, self._ids, "conv_id", "left_semi", null_safe=True, table_bytes=self._bytes)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other conversations."""
+        return lookup(rows, self._ids, "conv_id", "left_anti", null_safe=True, table_bytes=self._bytes)
 
 
 def reply_chains(turns: DataFrame) -> DataFrame:
-    """Plain conversations (conv_id, turn, role, text) as messages, each a reply to the one before it.
+    """Plain conversations (conv_id, an integer turn, role, text) as messages, each a reply to the one before it.
 
     Every row is a message. Rows follow each other by turn, then role, then text, with nulls first,
     and rows without a conv_id form one conversation. Other columns are ignored.
+
+    Consecutive turns serve as message ids, so their rows stay where they are. Only conversations
+    with gaps, ties or null turns are numbered anew, in slices that spread even a huge one over tasks.
     """
-    # A plain conversation becomes a single formatted row, so one task can hold it.
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    return numbered.withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(None).cast("double")}
+    rows, count = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text"), F.count("*")
+    spread = F.try_subtract(F.max("turn"), F.min("turn"))
+    if irregular := ConversationSet(rows, (F.count_distinct("turn") < count) | ~spread.eqNullSafe(count - 1)):
+        numbered = with_position(irregular.inside(rows), ["conv_id"], ["turn", "role", "text"])
+        rows = irregular.outside(rows).union(checkpoint(numbered.select("conv_id", "position", "role", "text")))
+    return rows.withColumnRenamed("turn", "message_id").withColumns(
+        {"parent_id": F.try_subtract("message_id", F.lit(1)), "score": F.lit(None).cast("double")}
     )
 
 
+def message_fields(*further: str) -> Column:
+    """A row's parent_id, score and `further` columns. Of the rows that share an id, the smallest of these counts."""
+    return F.struct("parent_id", F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"), *further)
+
+
 def best_branches(messages: DataFrame, keep: int | None = 1) -> DataFrame:
     """The messages on the `keep` best root-to-leaf paths of each conversation, or on all paths if it is None.
 
-    `messages` has conv_id, message_id, parent_id, role, text and score. The result has one row per
-    message of a path: conv_id, leaf_id, branch_score, position (from 0 at the root), role and text.
+    `messages` has conv_id, message_id, parent_id and score. The result has one row per message of a
+    path: conv_id, leaf_id, branch_score, position (from 0 at the root) and message_id.
 
     A branch's score is the mean of its messages' scores, ignoring nulls and NaN. Branches without
     any come last, and ties go to the longer branch and then to the smaller leaf id. A message whose
@@ -47,24 +77,21 @@ def best_branches(messages: DataFrame, keep: int | None = 1) -> DataFrame:
         best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "node")
         # Spark applies this limit in every task before the shuffle, so a bushy tree does not gather in one.
         branches = branches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= keep)
-    on_paths = lookup(_unfold(branches, jumps), nodes.select("node", "role", "text"), "node", "inner")
-    return on_paths.select("node.conv_id", "leaf_id", "branch_score", "position", "role", "text")
+    return _unfold(branches, jumps).select("node.conv_id", "leaf_id", "branch_score", "position", "node.message_id")
 
 
 def _nodes(messages: DataFrame) -> DataFrame:
-    """Each message once, as a `node` (conv_id, message_id) with the one `above` it, its score, role and text."""
+    """Each message once, as a `node` (conv_id, message_id) with the one `above` it and its score."""
 
     def node(message_id: str) -> Column:
         typed = F.col(message_id).cast(messages.schema["message_id"].dataType)
         return F.when(typed.isNotNull(), F.struct("conv_id", typed.alias("message_id")))
 
-    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
     return checkpoint(
         messages.where(F.col("message_id").isNotNull())
         .groupBy("conv_id", "message_id")
-        .agg(F.min(F.struct("parent_id", score, "role", "text")).alias("message"))
-        .select("conv_id", "message_id", "message.*")
-        .select(node("message_id").alias("node"), node("parent_id").alias("above"), "score", "role", "text")
+        .agg(F.min(message_fields()).alias("message"))
+        .select(node("message_id").alias("node"), node("message.parent_id").alias("above"), "message.score")
     )
 
 

@@ -3,11 +3,13 @@
 import random
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from crossfoot.llm.chat_template import escape, format_conversations, parse_turns, text_under_mask, unescape
+from crossfoot.llm.chat_template import ROW_CHARS, escape, format_conversations, parse_turns, text_under_mask, unescape
+from crossfoot.llm.queries import conversation_digests
 from crossfoot.llm.reply_trees import best_branches, reply_chains
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, plan_of, rows_of, settings
@@ -31,20 +33,32 @@ def paths_by_walking(rows, keep):
         scores = [row[5] for row in path if row[5] is not None]
         branches[conv_id].append((-sum(scores) / len(scores) if scores else float("inf"), -len(path), leaf, path))
     chosen = [(leaf, path) for ranked in branches.values() for _, _, leaf, path in sorted(ranked)[:keep]]
-    return rows_of((row[0], leaf, position, row[4]) for leaf, path in chosen for position, row in enumerate(path))
+    return rows_of((row[0], leaf, position, row[1]) for leaf, path in chosen for position, row in enumerate(path))
 
 
-@pytest.mark.parametrize(("keep", "session"), [(1, {}), (None, {}), (3, AS_IF_LARGE)])
-def test_branches_match_a_walk_up_from_every_leaf(spark, keep, session):
+def random_trees():
     draw = random.Random(2)
-    rows = [
+    return [
         (conv_id, node, draw.randrange(max(0, node - 4), node) if node else None, "user", f"m{node}", score)
         for conv_id in (None, *range(8))
         for node, score in enumerate(draw.choices([None, 0.0, 1.0, 2.0], k=draw.randint(1, 25)))
     ]
+
+
+@pytest.mark.parametrize(("keep", "session"), [(1, {}), (None, {}), (3, AS_IF_LARGE)])
+def test_branches_match_a_walk_up_from_every_leaf(spark, keep, session):
+    rows = random_trees()
     with settings(spark, session):
         found = best_branches(documents(spark, rows, MESSAGES), keep)
-        assert rows_of(found.select("conv_id", "leaf_id", "position", "text")) == paths_by_walking(rows, keep)
+        assert rows_of(found.select("conv_id", "leaf_id", "position", "message_id")) == paths_by_walking(rows, keep)
+
+
+@pytest.mark.parametrize(("keep", "row_chars"), [(None, ROW_CHARS), (2, 300)])
+def test_every_chosen_path_holds_the_texts_of_its_messages(spark, keep, row_chars):
+    rows = random_trees()
+    formatted = format_conversations(documents(spark, rows, MESSAGES), keep, row_chars)
+    found = formatted.select("conv_id", "leaf_id", F.posexplode(parse_turns(F.col("formatted"))["text"]))
+    assert rows_of(found) == [(*place, f"m{node}") for *place, node in paths_by_walking(rows, keep)]
 
 
 def test_the_better_answer_is_formatted_and_broken_links_have_defined_results(spark):
@@ -63,8 +77,8 @@ def test_the_better_answer_is_formatted_and_broken_links_have_defined_results(sp
     ]
     formatted = format_conversations(with_clashing_columns(documents(spark, rows, MESSAGES)))
     assert rows_of(formatted) == [
-        (1, 3, 1.0, "<|user|>\nHi</s>\n<|assistant|>\nHello</s>\n", [{"start": 30, "end": 35}]),
-        (2, 1, None, "<||>\n</s>\n", []),
+        (1, 3, 1.0, 0, "<|user|>\nHi</s>\n<|assistant|>\nHello</s>\n", [{"start": 30, "end": 35}], True),
+        (2, 1, None, 0, "<||>\n</s>\n", [], True),
     ]
     assert not re.search("Python|Arrow|Pandas", plan_of(formatted))
 
@@ -90,5 +104,27 @@ def test_every_row_of_a_plain_conversation_reads_back(spark):
         assert trained == "".join(text for role, text in expected if role == "assistant")
 
 
+def test_a_huge_conversation_goes_on_in_bounded_rows_and_reads_back_whole(spark):
+    texts = hostile_texts(120)
+    rows = [(1, turn // 2, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]
+    rows += [(2, 7, "user", "Hi"), (2, 8, "assistant", "Hello"), (3, -(2**63), "user", "first"), (3, 9, "user", "last")]
+    messages = reply_chains(documents(spark, rows, TURNS))
+    whole, cut = format_conversations(messages), format_conversations(messages, row_chars=200)
+    parts = cut.where("conv_id = 1").orderBy("start").collect()
+    assert len(parts) > 10 and all(len(part.formatted) < 300 and not part.is_whole for part in parts)
+    assert all(part.start + len(part.formatted) == following.start for part, following in pairwise(parts))
+    assert "".join(part.formatted for part in parts) == whole.where("conv_id = 1").first().formatted
+    digests = rows_of(conversation_digests(cut))
+    assert [row[:2] for row in digests] == [(1, 120), (2, 2), (3, 2)]
+    assert digests == rows_of(conversation_digests(whole))
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, tmp_path):
+    rows = [(conv_id, turn, "user", prose(turn, 5)) for conv_id in range(4) for turn in range(conv_id, 2 * conv_id)]
+    documents(spark, rows, TURNS).write.parquet(str(tmp_path / "turns"))
+    formatted = format_conversations(reply_chains(spark.read.parquet(str(tmp_path / "turns"))))
+    assert plan_of(conversation_digests(formatted)).count("Exchange") == 1
+
+
 def test_no_conversations(spark):
     assert format_conversations(reply_chains(documents(spark, [], TURNS))).count() == 0
