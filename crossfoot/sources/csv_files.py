@@ -63,8 +63,11 @@ def write_csv(rows: DataFrame, path: str, null_word: str = "") -> DataFrame:
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType, null_word: str = "") -> DataFrame:
-    """The rows that `write_csv` wrote with this schema."""
-    return _reader(spark, multiline=True).csv(path, schema, nullValue=null_word or _NULL_TEXT)
+    """The rows that `write_csv` wrote with this schema. A malformed record or value fails when it is read."""
+    # Casts in generated code are quicker than the CSV reader's own parsers of dates and decimals.
+    layout = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    texts = _reader(spark, multiline=True).csv(path, layout, nullValue=null_word or _NULL_TEXT)
+    return texts.select(*(_strict_cast(named(field.name), field).alias(field.name) for field in schema))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool | None = None) -> DataFrame:
@@ -90,14 +93,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
             text = F.when(~named(field.name).isin(*NULL_WORDS), named(field.name))
             value = text.try_cast(field.dataType)
             faults.append(F.when(value.isNull(), text))
-            values[field.name] = value if is_tolerant else F.coalesce(value, _failure(field.name, text))
+            values[field.name] = value if is_tolerant else _strict_cast(text, field)
     if is_tolerant:
         values[MALFORMED] = F.coalesce(MALFORMED, *faults)
     return reader.csv(path, layout).select(*(value.alias(name) for name, value in values.items()))
 
 
-def _failure(name: str, text: Column) -> Column:
-    return F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"malformed {name}: "), text)))
+def _strict_cast(text: Column, field: T.StructField) -> Column:
+    """The text as the field's type. Other text than null that does not fit fails, whatever the ANSI mode."""
+    if field.dataType == T.StringType():
+        return text
+    failure = F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), text))
+    return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), failure))
 
 
 def infer_csv(
