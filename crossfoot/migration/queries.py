@@ -6,6 +6,7 @@ from crossfoot.defaults import THRESHOLD_PCT
 from crossfoot.migration import balances, controls, corrections, quality
 from crossfoot.migration.report import REPORT_SCHEMA, gate_and_report, read_report
 from crossfoot.migration.transform import explain_invalid, transform
+from crossfoot.operators.concurrency import together
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.session import work_folder
 from crossfoot.sources.csv_files import write_csv
@@ -79,10 +80,13 @@ def migration_report(
 ) -> DataFrame:
     """Gate the written transformed lines, then write the text report; no rows if there is none."""
     folder = work_folder(spark, work_dir)
-    transformed = transform_journal(spark, data_dir, folder)
-    unbalanced = checkpoint(unbalanced_transactions(spark, data_dir))
-    validation = write_csv(balances.shortlist(unbalanced), f"{folder}/validation")
-    if not gate_and_report(transformed, unbalanced, validation, f"{folder}/report", threshold_pct).has_report:
+
+    def validate() -> tuple[DataFrame, DataFrame]:
+        found = checkpoint(unbalanced_transactions(spark, data_dir))
+        return found, write_csv(balances.shortlist(found), f"{folder}/validation")
+
+    lines, (unbalanced, validation) = together(spark, lambda: transform_journal(spark, data_dir, folder), validate)
+    if not gate_and_report(lines, unbalanced, validation, f"{folder}/report", threshold_pct).has_report:
         return spark.createDataFrame([], REPORT_SCHEMA)
     return read_report(spark, f"{folder}/report")
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from crossfoot.errors import LoadError
 from crossfoot.functions.csv_fields import parse_key
+from crossfoot.operators.concurrency import together
 from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.schemas import ACCOUNTS, JOURNAL_COLUMNS, require_columns
 from crossfoot.sources import deliveries
@@ -83,8 +84,8 @@ def receive_journal(store: Store, path: str, rules: CsvRules = DEFAULT_RULES, *,
 def quarantine(store: Store, delivery: Delivery, unread: DataFrame | None = None, *, strict: bool = False) -> None:
     """Store the delivery's rejected records, and its refused and `unread` files. If `strict`, any is a `LoadError`."""
     rejected, refused = store.table(REJECTED_RECORDS), store.table(REFUSED_FILES)
-    rejected.replace(delivery.rejected)
-    refused.replace(delivery.refused if unread is None else delivery.refused.union(unread))
+    refusals = delivery.refused if unread is None else delivery.refused.union(unread)
+    together(store.spark, lambda: rejected.replace(delivery.rejected), lambda: refused.replace(refusals))
     if strict:
         record_count, file_count = rejected.read().count(), refused.read().count()
         if record_count or file_count:
@@ -102,8 +103,8 @@ def load(store: Store, ledger: Ledger) -> None:
     """
     for table in (store.accounts, store.journal, store.revisions):
         table.drop()
-    store.accounts.replace(ledger.accounts)
-    store.journal.replace(ledger.journal)
+    accounts, journal = store.accounts, store.journal
+    together(store.spark, lambda: journal.replace(ledger.journal), lambda: accounts.replace(ledger.accounts))
 
 
 def ensure_loaded(store: Store, offer: Callable[[], Ledger]) -> bool:

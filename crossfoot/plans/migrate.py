@@ -14,6 +14,7 @@ from crossfoot.functions.money import side_totals, total
 from crossfoot.migration import balances, quality
 from crossfoot.migration.report import write_report
 from crossfoot.migration.transform import CLEAN_COLUMNS, annotate, explain_annotated, ledger_columns, validity_flag
+from crossfoot.operators.concurrency import meanwhile, together
 from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.operators.text_table import longest_cells, render_table
 from crossfoot.plans.load import Ledger, ensure_loaded, receive_csv
@@ -119,7 +120,11 @@ def _load(run: Run, offer: Callable[[], Ledger]) -> dict[str, Any]:
 
 
 class _Stages:
-    """The stages after the load. What several of them need is computed once, by the first that an attempt runs."""
+    """The stages after the load. What several of them need is computed once per attempt.
+
+    While a stage writes, it prepares the input of the next. That publishes nothing, and if it fails
+    the next stage tries again, so an error is always logged against the stage that it belongs to.
+    """
 
     def __init__(self, run: Run, settings: Settings):
         self._run, self._settings = run, settings
@@ -159,33 +164,48 @@ class _Stages:
     def _failing(self, test: str) -> DataFrame:
         return self._balance_tests[0].where(~F.col(test))
 
+    @cached_property
+    def _summary(self) -> DataFrame:
+        counted = balances.without_transactions(balances.identified(self._journal), self._failing("is_counted"))
+        of_year = balances.balances_by_name(counted, self._accounts).where(F.col("year") == self._settings.year)
+        return of_year.select("account_name", "final_balance")
+
+    @cached_property
+    def _clean_lines(self) -> DataFrame:
+        only_listed = self._settings.exclude_only_listed
+        held_back = self._run.output("validation") if only_listed else self._failing("is_balanced")
+        return quality.clean(self._transformed, held_back)
+
+    def _write(self, **outputs: DataFrame) -> None:
+        together(self._run.spark, *(partial(self._run.write, name, rows) for name, rows in outputs.items()))
+
     def transform(self) -> None:
         """Write all lines with their flag, and the invalid ones with their reasons."""
-        self._run.write("transformed", self._transformed)
-        self._run.write("invalid", explain_annotated(self._annotated, self._settings.year))
+        with meanwhile(self._run.spark, lambda: self._balance_tests):
+            self._write(transformed=self._transformed, invalid=explain_annotated(self._annotated, self._settings.year))
 
     def validate(self) -> None:
         """Write all unbalanced transactions, and the validation list."""
         unbalanced = balances.with_difference(self._failing("is_balanced"))
-        self._run.write("unbalanced", unbalanced)
-        self._run.write("validation", balances.shortlist(unbalanced, self._settings.listed_transactions))
+        listed = balances.shortlist(unbalanced, self._settings.listed_transactions)
+        with meanwhile(self._run.spark, lambda: self._summary):
+            self._write(unbalanced=unbalanced, validation=listed)
 
     def summarise(self) -> None:
         """Write the final balance per account name."""
-        counted = balances.without_transactions(balances.identified(self._journal), self._failing("is_counted"))
-        of_year = balances.balances_by_name(counted, self._accounts).where(F.col("year") == self._settings.year)
-        self._run.write("summary", of_year.select("account_name", "final_balance"))
+        summary = self._summary
+        with meanwhile(self._run.spark, lambda: self._clean_lines):
+            self._write(summary=summary)
 
     def gate_and_report(self) -> None:
         """Log the gate's figures, and only if it passes write the clean lines and the report."""
         run, threshold_pct, validation = self._run, self._settings.threshold_pct, self._run.output("validation")
         if self._settings.exclude_only_listed:
-            held_back, gate = validation, quality.Gate.measure(self._transformed, validation, threshold_pct)
+            gate = quality.Gate.measure(self._transformed, validation, threshold_pct)
         else:
-            held_back, gate = self._failing("is_balanced"), quality.Gate.of(self._balance_tests[1], threshold_pct)
+            gate = quality.Gate.of(self._balance_tests[1], threshold_pct)
         run.log.add("gate", asdict(gate))
         gate.enforce()
-        clean_lines = quality.clean(self._transformed, held_back)
-        written, longest = observing(partial(run.write, "clean"), clean_lines, *longest_cells(CLEAN_COLUMNS))
+        written, longest = observing(partial(run.write, "clean"), self._clean_lines, *longest_cells(CLEAN_COLUMNS))
         if gate.has_report:
             write_report(gate, render_table(written, longest), validation, run.report_dir)

@@ -1,6 +1,7 @@
 """The lasting record of a migration run: one small JSON file per event."""
 
 import json
+import threading
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -27,14 +28,16 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._adding = threading.Lock()
         self.entries = [Entry(**json.loads(self._folder.read_note(name))) for name in self._folder.names()]
 
     def add(self, event: str, facts: dict[str, Any] | None = None, error: str | None = None) -> None:
         """Record an event of the current attempt; `START` begins the next one."""
-        attempt = [*(entry.event for entry in self.entries), event].count(START)
-        entry = Entry(attempt, event, facts or {}, error)
-        self._folder.write_note(f"{len(self.entries) + 1:06d}.json", json.dumps(asdict(entry), indent=2))
-        self.entries.append(entry)
+        with self._adding:
+            attempt = [*(entry.event for entry in self.entries), event].count(START)
+            entry = Entry(attempt, event, facts or {}, error)
+            self._folder.write_note(f"{len(self.entries) + 1:06d}.json", json.dumps(asdict(entry), indent=2))
+            self.entries.append(entry)
 
     def latest(self, event: str) -> Entry | None:
         """The event's last entry, if it has one."""

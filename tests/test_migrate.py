@@ -135,6 +135,19 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, store, tmp
         resume(LENIENT)
 
 
+def test_an_error_in_work_done_ahead_counts_against_its_own_stage(spark, store, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("executor lost")
+
+    monkeypatch.setattr("crossfoot.migration.quality.with_copies", fail)
+    ledger = Ledger(frame(spark, "accounts", ACCOUNTS), frame(spark, "journal_entries", JOURNAL))
+    run = Run.new(store, str(tmp_path))
+    with pytest.raises(OSError, match="executor lost"):
+        migrate(run, lambda: ledger, LENIENT)
+    assert run.log.has_finished("transform") and "executor lost" in run.log.latest("validate").error
+    assert entries_of(run.folder) == {"log", "transformed", "invalid"}
+
+
 def test_the_command_line_loads_migrates_and_queries(spark, tmp_path, capsys):
     accounts, journal = write_delivery(tmp_path, [(number, "2024-01-01", 10, "1.00") for number in range(12)])
     store = ["--store", str(tmp_path / "store")]
