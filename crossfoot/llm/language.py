@@ -2,9 +2,12 @@
 
 The network is fitted on a bounded sample of labelled documents. It is then applied, without a
 shuffle, to all windows of every text, and the windows vote in proportion to the letters they hold.
+A softmax picks a known language for any input, so letters of unlearned scripts count against the score.
 """
 
+import string
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,14 +34,23 @@ _PORTION_BYTES = 2 * 2**20
 _LETTER = r"\p{L}"
 # ASCII letters, and the bytes of all other scripts.
 _IS_LETTER_BYTE = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)], np.uint8)
+# The first byte of a character tells its script well enough. The others, 0x80 to 0xBF, are common to all scripts.
+_FIRST_BYTES = [string.ascii_letters.encode(), *(bytes([byte]) for byte in range(0xC0, 0x100))]
+_OTHER_BYTES = bytes(range(256)).translate(None, b"".join(_FIRST_BYTES))
+# A script is learned if it has this share of some language's letters, which stray characters do not reach.
+_MIN_SCRIPT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that a network tells apart, and its weights; neither, if there was nothing to learn from."""
+    """The languages that a network tells apart, its weights, and the first bytes of their scripts.
+
+    All are empty if there was nothing to learn from.
+    """
 
     languages: tuple[str, ...] = ()
     weights: Weights | None = None
+    scripts: bytes = b""
 
 
 def train_language_model(
@@ -61,7 +73,15 @@ def train_language_model(
     if not by_language:
         return LanguageModel()
     languages = tuple(sorted(by_language))
-    return LanguageModel(languages, train([by_language[name] for name in languages], filters_per_width, steps, seed))
+    excerpts = [by_language[name] for name in languages]
+    return LanguageModel(languages, train(excerpts, filters_per_width, steps, seed), _learned_scripts(excerpts))
+
+
+def _learned_scripts(texts_by_language: Iterable[list[bytes]]) -> bytes:
+    letters = (b"".join(texts).translate(None, _OTHER_BYTES) for texts in texts_by_language)
+    counts = np.array([np.bincount(np.frombuffer(found, np.uint8), minlength=256) for found in letters])
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return b"".join(script for script in _FIRST_BYTES if shares[:, list(script)].sum(axis=1).max() >= _MIN_SCRIPT_SHARE)
 
 
 def _balanced_sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
@@ -85,6 +105,7 @@ def _balanced_sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace `lang_pred` and `score`: the likeliest language of the whole `text`, and its mean probability.
 
+    The score is scaled by the share of the letters that are in learned scripts, so it is 0 for a foreign one.
     A text that is null or has no letter gets `und` and 0, and so does every text if the model knows
     no language. Ties go to the language that sorts first. Every row is kept.
     """
@@ -106,16 +127,18 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    network, languages = per_worker(spark, Network, *model.weights), list(model.languages)
+    network, languages, scripts = per_worker(spark, Network, *model.weights), list(model.languages), model.scripts
 
     @F.arrow_udf("lang_pred string, score double")
     def guess(texts: pa.Array) -> pa.Array:
-        shares = np.empty((len(texts), len(languages)))
+        shares, familiar = np.empty((len(texts), len(languages))), np.empty(len(texts))
         for portion in portions(texts, _PORTION_BYTES):
-            shares[portion] = _language_shares(network(), _folded_bytes(texts[portion]))
+            folded = _folded_bytes(texts[portion])
+            shares[portion] = _language_shares(network(), folded)
+            familiar[portion] = [_share_in_scripts(text, scripts) for text in folded]
         has_letter = pc.match_substring_regex(texts, _LETTER)
         names = pc.if_else(has_letter, pa.array(languages).take(shares.argmax(axis=1)), UNDETERMINED)
-        scores = pc.if_else(has_letter, pa.array(shares.max(axis=1).clip(0, 1).round(6)), 0.0)
+        scores = pc.if_else(has_letter, pa.array((shares.max(axis=1) * familiar).clip(0, 1).round(6)), 0.0)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
     return guess(text_or_empty())
@@ -125,6 +148,11 @@ def _folded_bytes(texts: pa.Array) -> list[bytes]:
     return pc.replace_substring(pc.utf8_lower(texts), "\n", " ").cast(pa.large_binary()).to_pylist()
 
 
+def _share_in_scripts(text: bytes, scripts: bytes) -> float:
+    letters = text.translate(None, _OTHER_BYTES)
+    return 1 - len(letters.translate(None, scripts)) / max(len(letters), 1)
+
+
 def _language_shares(network: Network, texts: list[bytes]) -> np.ndarray:
     """Per text, the mean probabilities of the windows that cover it, weighted by their letters."""
     counts = np.array([len(text) // STRIDE + 1 for text in texts])

@@ -84,6 +84,13 @@ def test_an_even_mix_is_rejected(spark, model):
     assert rows_of(kept.select("doc_id")) == [(2,)]
 
 
+def test_a_script_that_was_never_learned_is_rejected_but_a_quotation_in_it_is_not(spark, model):
+    greek, chinese = "αυτό είναι ένα κείμενο " * 9, "这是一段文字" * 20
+    docs = documents(spark, [(1, greek), (2, chinese), (3, f"{text_in('cv', 3)} {chinese[:6]} 😀")])
+    assert rows_of(with_language(docs, model).where("doc_id < 3").select("score")) == [(0.0,)] * 2
+    assert rows_of(keep_identified(docs, model).select("doc_id")) == [(3,)]
+
+
 def test_nothing_to_learn_from(spark, model):
     docs = documents(spark, [(1, "words", None), (2, "", "cv")], LABELLED)
     untrained = train_language_model(docs)
