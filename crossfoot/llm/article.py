@@ -6,12 +6,16 @@ against the markup and limited to the element that holds the article.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+
 from crossfoot.llm.html_blocks import Block, Element, Page
 
 Phrase = tuple[str, ...]
+Span = tuple[int, int]
 
 # A run of so many words is judged on its own, not by the rest of its block.
 _LONG_RUN = 12
@@ -19,10 +23,23 @@ _LONG_COVERED_RUN = re.compile(b"\1{%d,}" % _LONG_RUN)
 # An element around the headline with so many words of prose is taken to be the article.
 _ARTICLE_WORDS = 60
 _LINK_LIST_SHARE = 0.8
+# A text with no more than this share of words of its own is a near copy of other pages.
+_OWN_SHARE = 0.1
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _COMMENTS_HEADING = re.compile(r"(\d+ )?(reader )?(comments?|responses|replies)( \(\d+\))?:?", re.IGNORECASE)
 
 
+@dataclass
+class Repeat:
+    """A stretch of the token stream that several `pages` hold. Only a widespread one leaves a declared article."""
+
+    start: int
+    stop: int
+    pages: int
+    is_boilerplate: bool
+    is_widespread: bool
+
+
 def token_stream(page: Page) -> list[str]:
     """The words of all blocks, each block between two markup tokens. Those let even a one-word block recur."""
     return [token for block in page.blocks for token in (f"<{block.element.signature}>", *block.words, "</>")]
@@ -33,25 +50,30 @@ def phrases(tokens: list[str], length: int) -> Iterator[Phrase]:
     return zip(*(tokens[start:] for start in range(length)), strict=False)
 
 
-def main_text(page: Page, boilerplate: Mapping[Phrase, bool], length: int) -> tuple[str, int]:
-    """The page's article, and how many of the page's words the `boilerplate` covers.
+def main_text(
+    page: Page, boilerplate: Mapping[Phrase, bool], length: int, repeats: Sequence[Repeat] = ()
+) -> tuple[str, int]:
+    """The page's article, and how many of the page's words the `boilerplate` and the further `repeats` cover.
 
     A phrase maps to whether it is so widespread that it is removed even from a declared article.
     """
     own_phrases = phrases(token_stream(page), length) if boilerplate else ()
     found = [(at, boilerplate[phrase]) for at, phrase in enumerate(own_phrases) if phrase in boilerplate]
-    unique = _unique_runs(page, (at for at, _ in found), length)
-    removed = sum(len(block.words) for block in page.blocks) - sum(map(len, unique))
+    common, rarer = [(at, at + length) for at, _ in found], [repeat for repeat in repeats if repeat.is_boilerplate]
+    unrepeated = _unique_runs(page, common + [(repeat.start, repeat.stop) for repeat in rarer])
+    removed = sum(len(block.words) for block in page.blocks) - sum(map(len, unrepeated))
 
     is_furniture = _furniture(page)
     sizes = [0 if furniture else len(block.words) for block, furniture in zip(page.blocks, is_furniture, strict=True)]
     article = _declared(page, "article", sizes)
     declared = article or _declared(page, "main", sizes)
     if declared:
-        unique = _unique_runs(page, (at for at, is_widespread in found if is_widespread), length)
-        # Where a host consists of near copies of one article, that article is no boilerplate.
-        if not any(unique[index] and sizes[index] for index in range(declared.start, declared.stop)):
-            unique = [block.words for block in page.blocks]
+        common = [(at, at + length) for at, is_widespread in found if is_widespread]
+        rarer = [repeat for repeat in repeats if repeat.is_widespread]
+    unique = _unique_runs(page, common)
+    # Where a host consists of near copies of one article, that article is no boilerplate.
+    if declared and not any(unique[index] and sizes[index] for index in range(declared.start, declared.stop)):
+        common, unique = [], [block.words for block in page.blocks]
 
     scope = declared or page.elements[0]
     kept = {
@@ -59,15 +81,35 @@ def main_text(page: Page, boilerplate: Mapping[Phrase, bool], length: int) -> tu
         for index in range(scope.start, _start_of_comments(page, scope, is_furniture))
         if unique[index] and not is_furniture[index] and not _is_link_list(page.blocks[index], article is not None)
     }
+    if kept and rarer:
+        # A copied article stays, and loses only what is on far more pages than it is itself.
+        copies = _near_copies(page, kept, common, repeats)
+        spans = [(repeat.start, repeat.stop) for repeat in rarer if repeat.pages > 2 * copies]
+        unique = _unique_runs(page, common + spans)
+        kept = {index: unique[index] for index in kept if unique[index]}
     region = range(article.start, article.stop) if article else _densest_region(page, kept)
     return "\n\n".join(" ".join(words) for index, words in kept.items() if index in region), removed
 
 
-def _unique_runs(page: Page, phrase_starts: Iterable[int], length: int) -> list[list[str]]:
-    """Per block, the words that stay if the phrases at these places of the token stream are removed."""
+def _near_copies(page: Page, blocks: Iterable[int], removed: Iterable[Span], repeats: Iterable[Repeat]) -> int:
+    """How many pages hold nearly all the words that are left in these blocks; 0 if enough are the page's own."""
+    firsts = list(accumulate((len(block.words) + 2 for block in page.blocks), initial=1))
+    holders, is_left = np.zeros(firsts[-1], np.int64), np.zeros(firsts[-1], bool)
+    for repeat in sorted(repeats, key=lambda repeat: repeat.pages):
+        holders[repeat.start : repeat.stop] = repeat.pages
+    for index in blocks:
+        is_left[firsts[index] : firsts[index + 1] - 2] = True
+    for start, stop in removed:
+        is_left[start:stop] = False
+    counts = np.sort(holders[is_left])
+    return int(counts[int(_OWN_SHARE * len(counts))]) if len(counts) else 0
+
+
+def _unique_runs(page: Page, spans: Iterable[Span]) -> list[list[str]]:
+    """Per block, the words that stay if these stretches of the token stream are removed."""
     covered = bytearray(sum(len(block.words) + 2 for block in page.blocks))
-    for start in phrase_starts:
-        covered[start : start + length] = b"\1" * length
+    for start, stop in spans:
+        covered[start:stop] = b"\1" * (stop - start)
     firsts = accumulate((len(block.words) + 2 for block in page.blocks), initial=1)
     return [
         _uncovered(block.words, covered[first : first + len(block.words)])

@@ -5,6 +5,9 @@ substrings that recur across pages. A large host is dealt into shards of bounded
 substring on some share of the host's pages is on that share in at least one shard, so the shards'
 findings are complete as candidates, and they are then counted exactly over all shards. Sharding thus
 changes no result. What a host's pages share is at most a few pages long, and is joined to each of them.
+
+That share is asked only of short phrases, which also recur by chance. A long substring or a whole block
+needs just a few pages, however large the host. Those are joined back as places, page by page.
 """
 
 from collections import Counter
@@ -13,11 +16,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from crossfoot.llm.article import main_text, phrases, token_stream
+from crossfoot.llm.article import Repeat, main_text, phrases, token_stream
 from crossfoot.llm.batches import portions, text_or_empty
+from crossfoot.llm.host_repeats import read_places, repeated_places
 from crossfoot.llm.html_blocks import Page
 from crossfoot.llm.suffix_array import repeated_phrases
 from crossfoot.operators.joins import lookup
@@ -40,6 +44,8 @@ class RepeatRules:
         widespread_share: the same inside `<article>` or `<main>`, where the page vouches for its text.
         widespread_pages: the least number of pages there.
         shard_bytes: the most HTML under one suffix array. This steers the work, not the result.
+        long_tokens: from this length on it needs no share: only `min_pages`, or `widespread_pages` in an article.
+        min_pages: the least number of pages that hold a long substring or, outside an article, a whole block.
     """
 
     min_tokens: int = 5
@@ -47,6 +53,8 @@ class RepeatRules:
     widespread_share: float = 0.8
     widespread_pages: int = 4
     shard_bytes: int = 4 * 2**20
+    long_tokens: int = 12
+    min_pages: int = 3
 
 
 def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
@@ -61,53 +69,78 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_portions(batches):
             texts, removed = [], []
-            for markup, shared in zip(batch["html"].to_pylist(), batch["boilerplate"].to_pylist(), strict=True):
+            columns = (batch[name].to_pylist() for name in ("html", "boilerplate", "places"))
+            for markup, shared, places in zip(*columns, strict=True):
                 entries = (line.split(" ") for line in shared.split("\n")) if shared else ()
                 boilerplate = {tuple(phrase): is_widespread == "true" for is_widespread, *phrase in entries}
-                text, repeated_words = main_text(Page(markup), boilerplate, rules.min_tokens)
+                repeats = [
+                    Repeat(start, stop, count, count >= rules.min_pages, is_long and count >= rules.widespread_pages)
+                    for start, stop, count, is_long in read_places(places)
+                ]
+                text, repeated_words = main_text(Page(markup), boilerplate, rules.min_tokens, repeats)
                 texts.append(text)
                 removed.append(repeated_words)
             yield batch.select(["page_id", "url"]).append_column("text", texts).append_column("repeated_words", removed)
 
+    shards = _distinct_streams(pages, rules.shard_bytes).groupBy("host", "shard")
+    counts, places = _phrase_counts(shards, rules), repeated_places(shards, rules.long_tokens)
+    # As parts of one result, both read the same shuffle, and the pages are parsed once for them.
+    found = checkpoint(counts.unionByName(places, allowMissingColumns=True))
     entry = F.concat_ws(" ", F.col("is_widespread").cast("string"), "phrase")
-    by_host = host_boilerplate(pages, rules).groupBy("host").agg(F.listagg(entry, "\n").alias("boilerplate"))
-    located = pages.select("page_id", "url", _host().alias("host"), text_or_empty("html").alias("html"))
+    common = _common_phrases(found.select(*counts.columns).dropna(), rules)
+    by_host = checkpoint(common.groupBy("host").agg(F.listagg(entry, "\n").alias("boilerplate")))
+    by_stream = found.where(F.octet_length("places") > 0).select("digest", "places")
+    by_page = checkpoint(lookup(found.select("page", "digest").dropna(), by_stream, "digest", "inner").drop("digest"))
+
+    located = _located(pages, "page_id", "url")
     schema = located.select("page_id", "url").schema.toDDL() + ", text string, repeated_words long"
-    return lookup(located, checkpoint(by_host), "host").mapInArrow(extract, schema)
+    return lookup(lookup(located, by_page, "page"), by_host, "host").mapInArrow(extract, schema)
 
 
 def host_boilerplate(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
-    """One row per `phrase` of `min_tokens` that a `host` repeats: on how many `pages`, and if it `is_widespread`."""
+    """One row per `phrase` of `min_tokens` on `min_share` of a `host`: on how many `pages`, and if it `is_widespread`.
+
+    These are the host-wide phrases. `extract_main_text` also removes long substrings and blocks on fewer pages.
+    """
+    shards = _distinct_streams(pages, rules.shard_bytes).groupBy("host", "shard")
+    return _common_phrases(checkpoint(_phrase_counts(shards, rules)), rules)
+
+
+def _phrase_counts(shards: GroupedData, rules: RepeatRules) -> DataFrame:
+    """On how many `pages` of its `host` each `phrase` is that reaches `min_share` in some shard."""
 
     def propose(shard: pa.Table) -> pa.Table:
-        # The margin keeps rounding from losing a phrase that is exactly at the threshold.
-        min_pages = rules.min_share * shard.num_rows - 1e-6
+        streams = shard["stream"].combine_chunks().drop_null()
         is_whole_host = shard["shards"][0].as_py() == 1
-        found = repeated_phrases(shard["stream"].combine_chunks(), rules.min_tokens, max(min_pages, 1 + is_whole_host))
+        # The margin keeps rounding from losing a phrase that is exactly at the threshold.
+        min_pages = max(rules.min_share * len(streams) - 1e-6, 1 + is_whole_host)
+        found = repeated_phrases(streams, rules.min_tokens, min_pages) if len(streams) else []
         return _with_key(shard, ["host", "shards"], phrase=pa.array(found, pa.string()))
 
     def count(shard: pa.Table, proposed: pa.Table) -> pa.Table:
         wanted, holders = {tuple(phrase.split(" ")) for phrase in proposed["phrase"].to_pylist()}, Counter()
-        for stream in shard["stream"].to_pylist() if wanted else ():
+        for stream in shard["stream"].drop_null().to_pylist() if wanted else ():
             # Every page holds the empty phrase, which thus counts the host's pages.
             holders.update([(), *wanted.intersection(phrases(stream.split(" "), rules.min_tokens))])
         found = pa.array(map(" ".join, holders), pa.string())
         return _with_key(shard, ["host"], phrase=found, pages=pa.array(holders.values(), pa.int64()))
 
-    shards = _distinct_streams(pages, rules.shard_bytes).groupBy("host", "shard")
+    proposals = shards.applyInArrow(propose, "host string, shards long, phrase string")
     candidates = (
-        shards.applyInArrow(propose, "host string, shards long, phrase string")
-        .distinct()
+        proposals.distinct()
         # These rows are few but are about to be copied to every shard, which one task must not do alone.
-        .repartition(shuffle_partitions(pages.sparkSession), "host", "phrase")
+        .repartition(shuffle_partitions(proposals.sparkSession), "host", "phrase")
         .select("host", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "phrase")
     )
-    counts = checkpoint(
+    return (
         shards.cogroup(candidates.groupBy("host", "shard"))
         .applyInArrow(count, "host string, phrase string, pages long")
         .groupBy("host", "phrase")
         .agg(F.sum("pages").alias("pages"))
     )
+
+
+def _common_phrases(counts: DataFrame, rules: RepeatRules) -> DataFrame:
     totals = counts.where(F.col("phrase") == "").select("host", F.col("pages").alias("host_pages"))
 
     def reaches(share: float, least: int) -> Column:
@@ -126,28 +159,40 @@ def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower(text_or_empty("url")), _HOST_IN_URL, 1), F.lit(""))
 
 
+def _located(pages: DataFrame, *columns: str) -> DataFrame:
+    """The columns with `host`, `html` and `page`, a hash of those two."""
+    located = pages.select(*columns, _host().alias("host"), text_or_empty("html").alias("html"))
+    return located.withColumn("page", F.xxhash64("host", "html"))
+
+
 def _distinct_streams(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each different token `stream` of a `host` once, partitioned by its `shard`, one of the host's `shards`."""
+    """Each different token `stream` of a `host` once, partitioned by its `shard`, one of the host's `shards`.
+
+    Further rows, without a stream, link each `page` to the `digest` of its stream.
+    """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies are dropped here already, so that no mass of them reaches a single shard.
-        seen = set()
+        seen, linked = set(), set()
         for batch in _in_portions(batches):
-            streams = [" ".join(token_stream(Page(markup))) for markup in batch["html"].to_pylist()]
-            digests, is_new = [], []
-            for host, stream in zip(batch["host"].to_pylist(), streams, strict=True):
-                digests.append(xxhash.xxh64_intdigest(f"{host} {stream}".encode()) >> 1)
-                is_new.append(stream != "" and digests[-1] not in seen)
-                seen.add(digests[-1])
-            tokenized = batch.drop_columns("html").append_column("digest", digests).append_column("stream", streams)
-            yield tokenized.filter(is_new)
-
-    located = pages.select(_host().alias("host"), text_or_empty("html").alias("html")).dropna(subset="host")
+            rows = []
+            for row in batch.to_pylist():
+                if row["page"] in linked or not (stream := " ".join(token_stream(Page(row.pop("html"))))):
+                    continue
+                row["digest"] = xxhash.xxh64_intdigest(f"{row['host']} {stream}".encode()) >> 1
+                rows += [row] if row["digest"] in seen else [row, row | {"page": None, "stream": stream}]
+                seen.add(row["digest"])
+                linked.add(row["page"])
+            text, number = batch["html"].type, pa.int64()
+            layout = pa.schema({"host": text, "shards": number, "page": number, "digest": number, "stream": text})
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    located = _located(pages).dropna(subset="host")
     return (
         lookup(located, _large_hosts(located, shard_bytes), "host")
         .fillna({"shards": 1})
-        .mapInArrow(tokenize, "host string, shards long, digest long, stream string")
-        .withColumn("shard", F.col("digest") % F.col("shards"))
+        .mapInArrow(tokenize, "host string, shards long, page long, digest long, stream string")
+        .withColumn("shard", F.pmod(F.coalesce("page", "digest"), F.col("shards")))
         .repartition("host", "shard")
         .distinct()
     )

@@ -101,7 +101,38 @@ def test_shards_change_no_count(spark):
     assert rows_of(host_boilerplate(pages, RepeatRules(shard_bytes=3000))) == whole
     counts = {phrase: count for _, phrase, count, _ in whole}
     assert counts[" ".join(FIRST.split()[:5])] == 30
+    # A passage on 29 of 60 pages is not host-wide, but goes for its length.
     assert " ".join(SECOND.split()[:5]) not in counts
+    texts = rows_of(extract_main_text(pages).select("page_id", "text"))
+    assert texts == [(seed, unmarked_article(seed % 60)) for seed in range(90)]
+
+
+@pytest.mark.parametrize(("session", "shard_bytes"), [({}, 2**22), (AS_IF_LARGE, 500)])
+def test_each_template_of_a_host_loses_its_boilerplate(spark, session, shard_bytes):
+    def page(seed):
+        template = 3 if seed < 3 else seed % 3
+        inline = f"{prose(200 + seed, 20)} {prose(920 + template, 12)}"
+        blocks = [f"Section{template}", prose(100 + seed, 30), inline, prose(910 + template, 40)]
+        return "".join(f"<div>{block}</div>" for block in blocks)
+
+    rows = [(seed, "http://big.example/", f"<!-- {seed} -->{page(seed % 30)}") for seed in range(35)]
+    with session_settings(spark, session):
+        texts = texts_of(spark, [*rows, (99, "http://other.example/", page(0))], RepeatRules(shard_bytes=shard_bytes))
+    assert texts[:-1] == [(seed, unmarked_article(seed % 30)) for seed in range(35)]
+    assert prose(913, 40) in texts[-1][1]
+
+
+def test_a_rare_notice_goes_but_copied_and_quoted_articles_stay(spark):
+    story, notice = prose(5, 200), prose(6, 20)
+    cases = [
+        *((f"<main><p>{prose(300 + n, 30)}<p>{notice}</main>", prose(300 + n, 30)) for n in range(8)),
+        *((f"<p>{story} edition{n}<p>{notice}", f"{story} edition{n}") for n in range(4)),
+        *((f"<article><p>{FIRST}<p>update{n}</article>", f"{FIRST}\n\nupdate{n}") for n in range(5)),
+        *((f"<p>{prose(400 + n, 30)} {OTHER}", f"{prose(400 + n, 30)} {OTHER}") for n in range(2)),
+        *((f"<p>{prose(500 + n, 30)}", prose(500 + n, 30)) for n in range(20)),
+    ]
+    rows = [(page_id, "http://big.example/", markup) for page_id, (markup, _) in enumerate(cases)]
+    assert [text for _, text in texts_of(spark, rows)] == [text for _, text in cases]
 
 
 def test_copies_of_an_article_are_not_boilerplate(spark):
