@@ -6,7 +6,8 @@ Lines are parsed like log messages, by a tree of fixed depth (after He et al., "
 2. The number of tokens and then the leading tokens lead a line to its leaf.
 3. Within the leaf, a line's core is the better-supported `similarity` share of its fields. A field
    with less than half the support of the core varies between the lines that share the core, and
-   becomes `<*>` too. A line whose core is rare is like no other and has no template.
+   becomes `<*>` too. A line whose core is in no other text has no template.
+4. The more constant tokens a template has, the fewer texts it needs in order to recur, down to two.
 
 Step 3 uses counts where Drain merges lines one by one, so that it can run in parallel and no result
 depends on the order of rows. Leaves, lines and texts are identified by 64-bit hashes.
@@ -14,7 +15,7 @@ depends on the order of rows. Leaves, lines and texts are identified by 64-bit h
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.evaluation import let, once
@@ -22,24 +23,36 @@ from crossfoot.operators.joins import lookup
 from crossfoot.operators.key_filter import KeyFilter
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.schemas import spare_name
+from crossfoot.session import shuffle_partitions
 
 WILDCARD = "<*>"
 
+# A leaf with more lines is counted by many tasks instead of one. This steers the work, not the result.
+_CROWDED_LEAF = 200
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How lines are parsed, and when a template counts as recurring.
 
     Attributes:
-        min_documents: in how many different texts a template must occur. Whole copies of a text count
-            once, so that a much-copied document is not erased before deduplication can keep one.
+        min_documents: a template in so many different texts goes from all of them, however short. Whole copies
+            of a text count once, so that a much-copied document is not erased before deduplication can keep one.
         leading_tokens: the levels of the tree below the token count.
         similarity: the share of its fields that a line must have in common with its template.
+        repeated_tokens: a template in fewer texts, two at least, recurs if its constant tokens times its texts
+            reach this. It may be prose that near copies share, so the text with the smallest `doc_id` keeps it.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     similarity: float = 0.6
+    repeated_tokens: int = 20
+
+    @property
+    def least_documents(self) -> int:
+        """In how many different texts the longest templates must occur."""
+        return min(2, self.min_documents)
 
 
 def drop_recurring_lines(
@@ -50,12 +63,14 @@ def drop_recurring_lines(
     Lines end at a line feed, and the others stay as they are, in order. Blank lines, lines that hold
     only variable fields, and repeats within a single document are kept. Every row is kept, also with
     a null or repeated `doc_id`; a null text stays null, and one that loses all its lines is empty.
+    A template in fewer than `min_documents` texts stays in the first of them, and in its whole copies.
     """
     lines, _ = _parse(docs, settings)
-    recurring = checkpoint(_in_many_documents(lines, "template_id", settings).select("template_id"))
+    recurring = checkpoint(_recurring(lines, settings).select("template_id", "keeper"))
     key, dropped = spare_name(docs, "_document"), spare_name(docs, "_dropped")
     by_document = (
-        lookup(lines, recurring, "template_id", "left_semi")
+        lookup(lines, recurring, "template_id", "inner")
+        .where(~F.col("digest").eqNullSafe(F.col("keeper")))
         .groupBy(F.struct("doc_id", "digest").alias(key))
         .agg(F.collect_set("line_no").alias(dropped))
     )
@@ -71,23 +86,26 @@ def drop_recurring_lines(
 def recurring_templates(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """One row per recurring `template` of the documents (doc_id, text), with its number of different `documents`."""
     lines, templates = _parse(docs, settings)
-    recurring = _in_many_documents(lines, "template_id", settings)
-    return templates.join(recurring, "template_id").select("template", "documents")
+    return templates.join(_recurring(lines, settings), "template_id").select("template", "documents")
 
 
 def _parse(docs: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
     """The lines that have a template, and those templates; `template_id` links them."""
     lines = _lines(docs, settings)
-    # A template cannot be in more documents than its leaf, which rules out most prose by its hash alone.
-    busy_leaves = checkpoint(_in_many_documents(lines, "leaf", settings))
+    # A template cannot have more documents or tokens than its leaf, which rules out most prose by its hash alone.
+    leaves = lines.groupBy("leaf", F.array_size("tokens").alias("size"))
+    leaves = leaves.agg(F.count_distinct("digest").alias("documents"), F.count("*").alias("lines"))
+    busy_leaves = checkpoint(leaves.where(_recurs(F.col("size"), settings)).select("leaf", "lines"))
     candidates = checkpoint(
         KeyFilter(busy_leaves, ["leaf"])
         .candidates(lines)
         .select("doc_id", "digest", "line_no", "leaf", once(_masked(F.col("tokens"))).alias("shape"))
         .withColumn("shape_id", F.xxhash64("shape"))
     )
-    shapes = checkpoint(candidates.groupBy("shape_id", "leaf", "shape").agg(F.count_distinct("digest").alias("weight")))
-    generalised = checkpoint(_generalise(shapes, settings))
+    crowded = KeyFilter(busy_leaves.where(F.col("lines") > _CROWDED_LEAF), ["leaf"])
+    in_small_leaves = _generalise(_supports_per_task(crowded.others(candidates), settings), settings)
+    in_crowded_leaves = _generalise(_supports_across_tasks(crowded.candidates(candidates), settings), settings)
+    generalised = checkpoint(in_small_leaves.union(in_crowded_leaves))
     parsed = checkpoint(
         lookup(candidates.drop("leaf", "shape"), generalised.drop("template"), "shape_id", "inner").drop("shape_id")
     )
@@ -111,31 +129,66 @@ def _masked(tokens: Column) -> Column:
     return F.regexp_replace(F.array_join(tokens, " "), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
 
 
-def _in_many_documents(lines: DataFrame, key: str, settings: TreeSettings) -> DataFrame:
-    counted = lines.groupBy(key).agg(F.count_distinct("digest").alias("documents"))
-    return counted.where(F.col("documents") >= settings.min_documents)
+def _recurs(tokens: Column, settings: TreeSettings) -> Column:
+    documents = F.col("documents")
+    is_long_enough = (documents >= settings.least_documents) & (documents * tokens >= settings.repeated_tokens)
+    return (documents >= settings.min_documents) | is_long_enough
 
 
-def _generalise(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The template of each distinct masked line that has one: shape_id, template and template_id."""
-    fields = shapes.select("shape_id", "leaf", "weight", F.posexplode(F.split("shape", " ")).alias("place", "token"))
-    fields = fields.select("shape_id", "weight", "place", F.xxhash64("leaf", "place", "token").alias("field"))
-    supports = fields.groupBy("field").agg(F.sum("weight").alias("support"))
-    shared_fields = (
-        lookup(fields, checkpoint(supports.where(F.col("support") >= settings.min_documents)), "field", "inner")
-        .groupBy("shape_id")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "place")), asc=False).alias("shared"))
+def _recurring(lines: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each recurring template_id, its `documents`, and the digest of the text that is its `keeper`, if it has one."""
+    place = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "digest")
+    keeper = F.when(F.col("documents") < settings.min_documents, F.col("first.digest"))
+    return (
+        lines.groupBy("template_id", "constants")
+        .agg(F.count_distinct("digest").alias("documents"), F.min(place).alias("first"))
+        .where(_recurs(F.col("constants"), settings))
+        .select("template_id", "documents", keeper.alias("keeper"))
     )
-    tokens, shared = F.col("tokens"), F.col("shared")
-    core_size = F.ceil(F.round(F.array_size(tokens) * settings.similarity, 6)).cast("int")
-    constant_places = F.filter(shared, lambda field: 2 * field["support"] > F.col("core_support"))["place"]
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("shape_id", "leaf", "shape").agg(F.count_distinct("digest").alias("weight"))
+
+
+def _fields(shapes: DataFrame) -> DataFrame:
+    return (
+        shapes.select("shape_id", "leaf", "weight", once(F.split("shape", " ")).alias("tokens"))
+        .withColumn("size", F.array_size("tokens"))
+        .select("shape_id", "leaf", "weight", "size", F.posexplode("tokens").alias("place", "token"))
+        .withColumn("field", F.xxhash64("leaf", "place", "token"))
+    )
+
+
+def _supports_per_task(lines: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The shared fields of each distinct masked line, with their `support`. Whole leaves are shuffled, not fields."""
+    fields = _fields(_shapes(lines.repartition(shuffle_partitions(lines.sparkSession), "leaf")))
+    supported = fields.withColumn("support", F.sum("weight").over(Window.partitionBy("field", "leaf")))
+    return supported.where(F.col("support") >= settings.least_documents)
+
+
+def _supports_across_tasks(lines: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The same as `_supports_per_task`, for leaves of any size."""
+    fields = _fields(checkpoint(_shapes(lines)))
+    supports = fields.groupBy("field").agg(F.sum("weight").alias("support"))
+    return lookup(fields, checkpoint(supports.where(F.col("support") >= settings.least_documents)), "field", "inner")
+
+
+def _generalise(fields: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The template of each distinct masked line that has one: shape_id, template, constants and template_id."""
+    size, shared, core = F.col("size"), F.col("shared"), F.col("core_support")
+    core_size = F.ceil(F.round(size * settings.similarity, 6)).cast("int")
+    # Rare fields must not split a common template into rare ones.
+    least = F.when(core >= settings.min_documents, settings.min_documents).otherwise(settings.least_documents)
+    constant = F.filter(shared, lambda field: (2 * field["support"] > core) & (field["support"] >= least))
     return (
-        shapes.join(shared_fields, "shape_id")
-        .select("shape_id", "shared", once(F.split("shape", " ")).alias("tokens"))
+        fields.groupBy("shape_id", "leaf", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "place", "token")), asc=False).alias("shared"))
         .withColumn("core_support", F.get(shared, core_size - 1)["support"])
-        .where(F.col("core_support").isNotNull())
-        .select("shape_id", once(_wildcards_except(tokens, constant_places)).alias("template"))
-        .where(F.exists("template", lambda token: token != WILDCARD))
+        .where(core.isNotNull())
+        .select("shape_id", once(_wildcards_except(size, constant)).alias("template"))
+        .withColumn("constants", F.array_size(F.array_remove("template", WILDCARD)))
+        .where(F.col("constants") > 0)
         .withColumn("template", F.array_join("template", " "))
         .withColumn("template_id", F.xxhash64("template"))
     )
@@ -145,13 +198,14 @@ def _places(values: Column) -> Column:
     return F.sequence(F.lit(0), F.array_size(values) - 1)
 
 
-def _wildcards_except(tokens: Column, places: Column) -> Column:
+def _wildcards_except(size: Column, fields: Column) -> Column:
     # Merging by a sort keeps a line of many thousand tokens from costing its length squared.
     def field(place: Column, token: Column) -> Column:
         return F.struct(place.alias("place"), token.alias("token"))
 
-    constant = F.transform(places, lambda place: field(place, F.get(tokens, place)))
-    variable = F.transform(F.array_except(_places(tokens), places), lambda place: field(place, F.lit(WILDCARD)))
+    constant = F.transform(fields, lambda known: field(known["place"], known["token"]))
+    others = F.array_except(F.sequence(F.lit(0), size - 1), fields["place"])
+    variable = F.transform(others, lambda place: field(place, F.lit(WILDCARD)))
     return F.sort_array(F.concat(constant, variable))["token"]
 
 

@@ -6,7 +6,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
+from crossfoot.llm import line_templates
 from crossfoot.llm.line_templates import WILDCARD, TreeSettings, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import ODD_DOCUMENTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, plan_of, rows_of, settings
@@ -33,14 +35,27 @@ def by_the_definition(rows, tree):
     for tokens, texts in texts_by_shape.items():
         supports = [support[field] for field in fields(tokens)]
         core = sorted(supports, reverse=True)[math.ceil(round(len(tokens) * tree.similarity, 6)) - 1]
-        is_constant = [count >= tree.min_documents and 2 * count > core for count in supports]
+        least = tree.min_documents if core >= tree.min_documents else 2
+        is_constant = [count >= least and 2 * count > core for count in supports]
         template = tuple(token if constant else WILDCARD for token, constant in zip(tokens, is_constant, strict=True))
-        if core >= tree.min_documents and set(template) != {WILDCARD}:
+        if core >= least and set(template) != {WILDCARD}:
             template_of[tokens] = template
             texts_by_template[template] |= texts
+
+    def place(row):
+        return row[0] is None, row[0] or 0, int.from_bytes(xxhash.xxh64_digest(row[1].encode(), 42), signed=True)
+
+    def stays(line, text):
+        template = template_of.get(shape(line), ())
+        texts, constants = texts_by_template[template], len(template) - template.count(WILDCARD)
+        if len(texts) >= tree.min_documents:
+            return False
+        return len(texts) * constants < tree.repeated_tokens or text == min(texts, key=first_place.get)
+
+    first_place = {row[1]: place(row) for row in sorted(rows, key=place, reverse=True)}
     for doc_id, text in rows:
         lines = text.split("\n")
-        kept = [line for line in lines if len(texts_by_template[template_of.get(shape(line))]) < tree.min_documents]
+        kept = [line for line in lines if stays(line, text)]
         yield doc_id, "\n".join(kept), len(lines) - len(kept)
 
 
@@ -78,6 +93,25 @@ def test_random_lines_follow_the_definition(spark, session):
         assert rows_of(drop_recurring_lines(documents(spark, rows), FROM_THREE)) == expected
 
 
+@pytest.mark.parametrize("crowded_leaf", [2, 200])
+def test_longer_lines_need_fewer_texts_and_the_first_keeps_them(spark, monkeypatch, crowded_leaf):
+    monkeypatch.setattr(line_templates, "_CROWDED_LEAF", crowded_leaf)
+    families = [
+        [prose(900, 60)] * 2,
+        [prose(901, 60)] * 3,
+        [f"{prose(902, 20)} {name}" for name in ("x", "y")],
+        ["All rights reserved."] * 7,
+    ]
+    rows, expected = [], []
+    for family in [*families, ["Thanks for reading."] * 6]:
+        for number, line in enumerate(family):
+            doc_id, own = len(rows), prose(len(rows), 30)
+            rows.append((doc_id, f"{own}\n{line}"))
+            expected.append((doc_id, own, 1) if number and family in families else (*rows[-1], 0))
+    whole_copy = (99, rows[0][1])
+    assert rows_of(drop_recurring_lines(documents(spark, [*rows, whole_copy]))) == [*expected, (*whole_copy, 0)]
+
+
 def test_odd_rows_keep_their_place_and_columns(spark):
     long_notice = prose(0, 20_000)
     noticed = [(doc_id, f"{prose(seed, 9)}\r\n{long_notice}") for seed, doc_id in enumerate([None, 6, 6], 20)]
