@@ -14,7 +14,7 @@ import numpy as np
 from crossfoot.llm.batches import ranges
 
 # Counts are kept per tile of so many consecutive passages, which then share their index entries.
-_PASSAGES_PER_TILE = 16
+_PASSAGES_PER_TILE = 128
 # Bounds on the memory of one step; a longer text or more hits take more steps.
 _CHARS_AT_ONCE = 2**17
 _HITS_AT_ONCE = 2**21
@@ -55,10 +55,9 @@ class MatchRules:
         """The budget of a passage. That of a very short one is lowered until one q-gram is sure to survive."""
         return np.minimum(length // self.chars_per_edit, length // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        """Where an item's passages begin: so densely that any verbatim stretch of their length matches one."""
-        last = max(0, length - self.passage_chars)
-        return [*range(0, last, max(1, self.max_edits)), last] if length >= self.min_chars else []
+    def passage_count(self, length: int) -> int:
+        """How many passages an item has: one from every character on that leaves room for it."""
+        return max(0, length - self.passage_chars) + 1 if length >= self.min_chars else 0
 
 
 class PassageIndex:
@@ -67,17 +66,14 @@ class PassageIndex:
     def __init__(self, items: Sequence[np.ndarray], rules: MatchRules):
         self._rules, self._half_band = rules, rules.max_edits + 1
         self._chars = np.concatenate([*items, np.zeros(rules.passage_chars, np.uint32)])
-        passage_starts, tiles, offset = [], [], 0
+        tiles, offset = [], 0
         for number, item in enumerate(items):
-            starts, length = rules.passage_starts(len(item)), min(len(item), rules.passage_chars)
-            for at in range(0, len(starts), _PASSAGES_PER_TILE):
-                own = [offset + start for start in starts[at : at + _PASSAGES_PER_TILE]]
-                tiles.append((number, length, len(passage_starts), len(own), own[0], own[-1] + length - own[0]))
-                passage_starts += own
+            count, length = rules.passage_count(len(item)), min(len(item), rules.passage_chars)
+            for at in range(0, count, _PASSAGES_PER_TILE):
+                tiles.append((number, length, min(count - at, _PASSAGES_PER_TILE), offset + at))
             offset += len(item)
-        self._passage_starts = np.array(passage_starts, np.int64)
-        columns = np.array(tiles, np.int64).reshape(-1, 6).T
-        self._item, self._length, self._first_passage, self._passage_count, self._tile_start, tile_chars = columns
+        self._item, self._length, self._passage_count, self._tile_start = np.array(tiles, np.int64).reshape(-1, 4).T
+        tile_chars = self._passage_count + self._length - 1
         self._bound = self._length + 1 - rules.q * (rules.edits(self._length) + 1)
         self._widest_tile = int(tile_chars.max(initial=0))
         self._index_grams(tile_chars - rules.q + 1)
@@ -144,19 +140,38 @@ class PassageIndex:
 
     def _verify(self, text: np.ndarray, tiles: np.ndarray, origins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Align each passage of the tiles within its band; (item, end, length, edits) of those in budget."""
-        bands_at_once = _ALIGNMENTS_AT_ONCE // _PASSAGES_PER_TILE
+        group = max(1, self._rules.max_edits)
+        bands_at_once = max(1, _ALIGNMENTS_AT_ONCE * group // _PASSAGES_PER_TILE)
         for at in range(0, len(tiles), bands_at_once):
             some, some_origins = tiles[at : at + bands_at_once], origins[at : at + bands_at_once]
-            counts = self._passage_count[some]
-            tile, starts = np.repeat(some, counts), self._passage_starts[ranges(self._first_passage[some], counts)]
-            lengths, text_starts = self._length[tile], np.repeat(some_origins, counts) + starts - self._tile_start[tile]
-            steps = np.arange(self._rules.passage_chars + 2 * self._half_band - 1)[:, None]
-            passages = self._chars[starts + steps[: self._rules.passage_chars]]
-            stretches = np.pad(text, 1).take(text_starts + steps + 1, mode="clip")
-            edits, diagonal = banded_distances(passages, lengths, stretches)
-            found = np.column_stack([self._item[tile], text_starts + lengths + diagonal, lengths, edits])
+            groups = -(-self._passage_count[some] // group)
+            tile, origin = np.repeat(some, groups), np.repeat(some_origins, groups)
+            firsts = group * ranges(np.zeros_like(groups), groups)
+            counts = np.minimum(group, self._passage_count[tile] - firsts)
+            # No passage is within the budget unless the part that it shares with its group of neighbours is.
+            edits, _ = self._align(text, tile, origin, firsts + counts - 1, self._length[tile] - counts + 1)
+            counts[edits > self._rules.edits(self._length[tile])] = 0
+
+            tile, origin = np.repeat(tile, counts), np.repeat(origin, counts)
+            lengths = self._length[tile]
+            edits, ends = self._align(text, tile, origin, ranges(firsts, counts), lengths)
+            found = np.column_stack([self._item[tile], ends, lengths, edits])
             yield from found[edits <= self._rules.edits(lengths)].tolist()
 
+    def _align(
+        self, text: np.ndarray, tiles: np.ndarray, origins: np.ndarray, offsets: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The fewest edits of these pieces of tiles within their bands, and where in the text they end."""
+        starts, text_starts = self._tile_start[tiles] + offsets, origins + offsets
+        steps = np.arange(self._rules.passage_chars + 2 * self._half_band - 1)[:, None]
+        edits, diagonals = np.zeros((2, len(tiles)), np.int64)
+        for at in range(0, len(tiles), _ALIGNMENTS_AT_ONCE):
+            some = slice(at, at + _ALIGNMENTS_AT_ONCE)
+            pieces = self._chars[starts[some] + steps[: self._rules.passage_chars]]
+            stretches = np.pad(text, 1).take(text_starts[some] + steps + 1, mode="clip")
+            edits[some], diagonals[some] = banded_distances(pieces, lengths[some], stretches)
+        return edits, text_starts + lengths + diagonals
+
 
 def banded_distances(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per column, the fewest edits that turn the pattern into a piece of the text, and the diagonal where that ends.

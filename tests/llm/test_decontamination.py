@@ -15,13 +15,14 @@ BENCHMARK = "item_id long, text string"
 QUESTION, ESSAY = prose(1000, 25), prose(1001, 400)
 
 
-def fewest_edits(pattern, text):
-    chars, steps = np.array(list(text)), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for done, char in enumerate(pattern, 1):
-        row = np.r_[done, np.minimum(row[:-1] + (chars != char), row[1:] + 1)]
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+def fewest_edits(patterns, text):
+    chars, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
+    rows = np.zeros((len(patterns), len(text) + 1), int)
+    for done, column in enumerate(np.array([list(map(ord, pattern)) for pattern in patterns]).T, 1):
+        rows[:, 1:] = np.minimum(rows[:, :-1] + (chars != column[:, None]), rows[:, 1:] + 1)
+        rows[:, 0] = done
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min()
 
 
 def corrupted(text, edits, draw):
@@ -53,15 +54,28 @@ def test_the_filter_loses_no_match_and_invents_none(monkeypatch, settings, limit
     expected = set()
     for number, text in enumerate(texts):
         for item_id, item in items:
-            passages = [item[start : start + rules.passage_chars] for start in rules.passage_starts(len(item))]
-            edits = min((fewest_edits(passage, text) for passage in passages), default=None)
-            if passages and edits <= rules.edits(len(passages[0])):
+            starts = range(max(1, len(item) - rules.passage_chars + 1)) if len(item) >= rules.min_chars else ()
+            passages = [item[start : start + rules.passage_chars] for start in starts]
+            if passages and (edits := fewest_edits(passages, text)) <= rules.edits(len(passages[0])):
                 expected.add((number, item_id, edits))
     found = LeakFinder(items, settings).find(texts)
     assert {(number, leak[0], leak[3]) for number, leaks in enumerate(found) for leak in leaks} == expected
     assert 20 < len({number for number, _, _ in expected}) < len(texts)
 
 
+def test_every_start_has_the_whole_budget():
+    item = ESSAY.replace(" ", "")[:300]
+
+    def excerpt(start, edits):
+        """Made up: an excerpt with evenly spread typing errors."""
+        return "".join("z" if at in range(8, 8 * edits + 1, 8) else item[start + at] for at in range(80))
+
+    finder, starts = LeakFinder([(1, item)], (80, 10, 20)), range(len(item) - 79)
+    found = finder.find([excerpt(start, 8) for start in starts])
+    assert [[leak[3] for leak in leaks] for leaks in found] == [[8]] * len(starts)
+    assert not any(finder.find([excerpt(start, 9) for start in starts]))
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 200])
 def test_copies_are_found_wherever_they_stand(spark, block_chars):
     lead = f"😀 --- {prose(0, 40_000)}\n"
