@@ -1,19 +1,22 @@
 """Finding the documents that contain passages of a benchmark, also slightly edited ones.
 
 Texts are compared in folded form: lower case, with every run of other characters than letters, marks
-and digits as one space. The benchmark is broadcast in blocks of bounded size, and every whole text
-is searched where it lies. With one block that is a single pass without a shuffle. With more, each
-block gets a pass of its own, so that a worker holds one index at a time, and the leaks are joined back.
+and digits as one space. A benchmark that fits one block of bounded size is broadcast, and every whole
+text is searched where it lies, in a single pass without a shuffle. A larger one stays on the executors:
+a task holds one shard of the texts while the items stream past it, indexed one block at a time, and
+the leaks are joined back.
 """
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +24,13 @@ from pyspark.sql import functions as F
 from crossfoot.llm.batches import per_worker, portions, text_or_empty
 from crossfoot.llm.qgram_filter import MatchRules, PassageIndex
 from crossfoot.operators.joins import lookup_rare
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.schemas import spare_name
 
 # The index of a block takes about 100 bytes per character.
 BLOCK_CHARS = 2_000_000
 
+_SHARD_BYTES = 2**25
 _PORTION_BYTES = 2**19
 _SPACE = ord(" ")
 _LEAK_FIELDS = ("item_id", "start", "end", "edits")
@@ -56,15 +60,23 @@ def drop_contaminated(
 
 
 def _search(docs: DataFrame, column: str, benchmark: DataFrame, rules: MatchRules, block_chars: int) -> DataFrame:
-    per_block = [_leaks_of(docs.sparkSession, items, rules) for items in _blocks(benchmark, block_chars)]
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    items, measured = observing(checkpoint, items, F.sum(F.length("text") + 1).alias("chars"))
     none = F.array().cast(_LEAKS)
-    if len(per_block) <= 1:
-        return docs.withColumn(column, F.sort_array(F.array_distinct(F.concat(none, *per_block))))
+    if not measured["chars"]:
+        return docs.withColumn(column, none)
+    if measured["chars"] <= block_chars:
+        leaks = _leaks_of(docs.sparkSession, list(map(tuple, items.collect())), rules)
+        return docs.withColumn(column, F.sort_array(F.array_distinct(leaks)))
 
     digest, found = spare_name(docs, "_digest"), spare_name(docs, "_found")
     keyed = docs.withColumn(digest, F.md5(text_or_empty()))
-    passes = (checkpoint(keyed.select(digest, F.explode(leaks).alias(found)).distinct()) for leaks in per_block)
-    by_text = reduce(DataFrame.union, passes).groupBy(digest).agg(F.sort_array(F.collect_set(found)).alias(found))
+    texts = keyed.select(F.col(digest).alias("digest"), text_or_empty().alias("text"))
+    by_text = (
+        _leaks_by_shard(texts, items, astuple(rules), block_chars)
+        .groupBy(F.col("digest").alias(digest))
+        .agg(F.sort_array(F.collect_set(F.struct(*_LEAK_FIELDS))).alias(found))
+    )
     return lookup_rare(keyed, by_text, digest).withColumn(column, F.coalesce(found, none)).drop(digest, found)
 
 
@@ -80,11 +92,46 @@ def _leaks_of(spark: SparkSession, items: list[Item], rules: MatchRules) -> Colu
     return find(text_or_empty())
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
-    """The distinct items in lists within `block_chars`, or of a single longer item; one list is held at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
+def _leaks_by_shard(texts: DataFrame, items: DataFrame, rules: tuple[int, ...], block_chars: int) -> DataFrame:
+    """One row per leak of the texts (digest, text). They are not copied per block; each shard gets all items."""
+
+    def leaks_in(shard: list[pa.RecordBatch], streamed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = pa.schema({"digest": shard[0]["digest"].type} | dict.fromkeys(_LEAK_FIELDS, pa.int64()))
+        pairs = ((row["item_id"], row["text"]) for batch in streamed for row in batch.to_pylist())
+        for block in _blocks(pairs, block_chars):
+            finder = LeakFinder(block, rules)
+            for part in (batch[portion] for batch in shard for portion in portions(batch["text"], _PORTION_BYTES)):
+                found = zip(part["digest"].to_pylist(), finder.find(part["text"].to_pylist()), strict=True)
+                if rows := [(digest, *leak) for digest, leaks in found for leak in leaks]:
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(layout)))
+            del finder
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = ((side, batch.filter(pc.equal(batch["is_item"], side))) for batch in batches for side in (False, True))
+        shard = []
+        for is_item, parts in groupby((pair for pair in sides if pair[1].num_rows), itemgetter(0)):
+            if not is_item:
+                shard = [part for _, part in parts]
+            elif shard:
+                yield from leaks_in(shard, (part for _, part in parts))
+
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(-(-text_bytes // _SHARD_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    dealt = texts.distinct().withColumn("shard", F.pmod(F.hash("digest"), F.lit(shards)))
+    copied = items.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return (
+        dealt.unionByName(copied, allowMissingColumns=True)
+        .withColumn("is_item", F.col("digest").isNull())
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("is_item")
+        .mapInArrow(search, ", ".join(["digest string", *(f"{name} long" for name in _LEAK_FIELDS)]))
+    )
+
+
+def _blocks(items: Iterable[Item], block_chars: int) -> Iterator[list[Item]]:
+    """The items in lists within `block_chars`, or of a single longer item; one list is held at a time."""
     block, size = [], 0
-    for item_id, text in items.toLocalIterator():
+    for item_id, text in items:
         if block and size + len(text) > block_chars:
             yield block
             block, size = [], 0

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from crossfoot.llm import qgram_filter
+from crossfoot.llm import decontamination, qgram_filter
 from crossfoot.llm.decontamination import LeakFinder, drop_contaminated, with_leaks
 from crossfoot.llm.qgram_filter import MatchRules
 from tests.llm.corpus import ODD_DOCUMENTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -101,6 +101,16 @@ def test_copies_are_found_wherever_they_stand(spark, block_chars):
     assert_clashing_columns_kept(kept)
 
 
+def test_a_benchmark_of_many_blocks_is_neither_fetched_nor_broadcast(spark, monkeypatch):
+    benchmark = documents(spark, [(n, prose(500 + n, 25)) for n in range(6)], BENCHMARK)
+    docs = documents(spark, [(n, f"{prose(500 + n, 25)} {prose(n, 30)} {prose(501 + n, 25)}") for n in range(9)])
+    expected = dict(with_leaks(docs, benchmark).select("doc_id", "leaks").collect())
+    assert sum(map(len, expected.values())) == 11
+    for owner, name in [(type(docs), "toLocalIterator"), (decontamination, "per_worker")]:
+        monkeypatch.setattr(owner, name, lambda *_: pytest.fail("the items left the executors"))
+    assert dict(with_leaks(docs, benchmark, block_chars=400).select("doc_id", "leaks").collect()) == expected
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), documents(spark, [], BENCHMARK)).count() == 1
     assert with_leaks(documents(spark, []), documents(spark, [(1, QUESTION)], BENCHMARK)).collect() == []
