@@ -1,10 +1,12 @@
 """The migration's text report.
 
 It lists every migrated line, so it is rendered and written by the executors. Each section has its
-own numbered subfolder, which orders the report without a sort: `cat report/*/part-*` prints it.
+own numbered subfolder, which orders the report without a sort: `zcat -f report/*/part-*` prints it.
+Aligned lines are mostly padding, so the report of a long journal is compressed with gzip.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,18 @@ from crossfoot.defaults import THRESHOLD_PCT
 from crossfoot.migration.balances import VALIDATION_COLUMNS
 from crossfoot.migration.quality import Gate, line_counts, with_clean
 from crossfoot.migration.transform import CLEAN_COLUMNS
+from crossfoot.operators.concurrency import together
 from crossfoot.operators.text_table import TextTable, longest_cells, render_table
 from crossfoot.schemas import TRANSFORMED, VALIDATION
 from crossfoot.sources.csv_files import read_csv
-from crossfoot.sources.folders import overwriting
+from crossfoot.sources.folders import (
+    LEAVE_UNMARKED,
+    RECORDS_PER_FILE,
+    SUCCESS_MARKER,
+    Folder,
+    overwriting,
+    text_compression,
+)
 
 REPORT_SCHEMA = "section int, line string"
 
@@ -36,7 +46,9 @@ def metric_lines(figure: Callable[[str], Column] = F.col) -> list[Column]:
     return [F.format_string(wording, figure(name)) for name, wording in _METRICS.items()]
 
 
-def write_sections(spark: SparkSession, sections: Sequence[str | Column | DataFrame], path: str) -> None:
+def write_sections(
+    spark: SparkSession, sections: Sequence[str | Column | DataFrame], path: str, compression: str = "none"
+) -> None:
     """Overwrite `path` with a UTF-8 text made of constant texts and of tables with the column `line`."""
     numbered = [(f"{number:02d}", section) for number, section in enumerate(sections, start=1)]
     texts = [
@@ -45,10 +57,17 @@ def write_sections(spark: SparkSession, sections: Sequence[str | Column | DataFr
         if not isinstance(section, DataFrame)
     ]
     lines = spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*texts)))
-    for number, section in numbered:
-        if isinstance(section, DataFrame):
-            lines = lines.unionByName(section.withColumn("section", F.lit(number)))
-    overwriting(lines, path).save(format="text", partitionBy="section")
+    options = {"format": "text", "compression": compression, "maxRecordsPerFile": RECORDS_PER_FILE, **LEAVE_UNMARKED}
+    overwriting(lines, path).save(partitionBy="section", **options)
+    # Tables go straight into their subfolders, because a partitioned write would sort all lines of each task.
+    tables = [
+        partial(section.write.save, f"{path}/section={number}", **options)
+        for number, section in numbered
+        if isinstance(section, DataFrame)
+    ]
+    if tables:
+        together(spark, *tables)
+    Folder(spark, path).write_note(SUCCESS_MARKER, "")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -103,4 +122,5 @@ def write_report(gate: Gate, migrated: TextTable, validation: DataFrame, path: s
         listed.heading,
         listed.body,
     ]
-    write_sections(validation.sparkSession, sections, path)
+    spark = validation.sparkSession
+    write_sections(spark, sections, path, text_compression(spark, gate.total_records))

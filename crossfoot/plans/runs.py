@@ -7,10 +7,12 @@ Every run has a folder of its own, so a failed run never stands beside an earlie
                summary                     the final balance per account name
                clean, report               only if the gate passed
                log                         the settings, and what became of each stage
+
+For a long journal, the outputs that list its lines are compressed with gzip.
 """
 
 import re
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,7 @@ from crossfoot.migration.quality import Gate
 from crossfoot.migration.report import read_report
 from crossfoot.plans.run_log import RunLog
 from crossfoot.sources.csv_files import read_written, write_csv
-from crossfoot.sources.folders import Folder
+from crossfoot.sources.folders import Folder, text_compression
 from crossfoot.sources.store import Store
 
 # The output that each stage is known by.
@@ -35,6 +37,7 @@ _STAGE_OUTPUTS = {
     "report": "report",
 }
 _PUBLISHED_OUTPUTS = ("transformed", "validation", "summary", "invalid", "clean", "report")
+_LINE_OUTPUTS = ("transformed", "invalid", "clean")
 
 
 class Run:
@@ -59,10 +62,15 @@ class Run:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named CSV output, log its column types, and return the rows as written."""
-        written = write_csv(rows, f"{self.folder}/{name}")
+        compression = self._line_compression if name in _LINE_OUTPUTS else "none"
+        written = write_csv(rows, f"{self.folder}/{name}", compression=compression)
         self.log.add(f"wrote {name}", {"columns": rows.schema.simpleString()})
         return written
 
+    @cached_property
+    def _line_compression(self) -> str:
+        return text_compression(self.spark, self.store.journal.read().count())
+
     def output(self, name: str) -> DataFrame:
         """The rows of a finished output; "journal" is the stored journal."""
         if name == "journal":

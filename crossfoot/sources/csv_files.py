@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from crossfoot.functions.csv_fields import NULL_WORDS, has_unpaired_quote
 from crossfoot.schemas import named, require_columns
 from crossfoot.sources.column_types import with_inferred_types
-from crossfoot.sources.folders import overwriting
+from crossfoot.sources.folders import RECORDS_PER_FILE, overwriting
 
 MALFORMED = "_malformed"
 
@@ -30,14 +30,11 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose records may span lines is read by a single task, so files are kept small.
-_RECORDS_PER_FILE = 1_000_000
-
 _WRITE_OPTIONS = {
     **_DIALECT,
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "maxRecordsPerFile": _RECORDS_PER_FILE,
+    "maxRecordsPerFile": RECORDS_PER_FILE,
 }
 
 
@@ -53,12 +50,12 @@ def _spans_lines(spark: SparkSession, path: str, multiline: bool | None) -> bool
     return multiline
 
 
-def write_csv(rows: DataFrame, path: str, null_word: str = "") -> DataFrame:
+def write_csv(rows: DataFrame, path: str, null_word: str = "", compression: str = "none") -> DataFrame:
     """Overwrite the folder `path` with CSV files of `rows`, and return the rows as read from there.
 
     With a `null_word`, as other systems may want one, a text that equals it reads back as null.
     """
-    overwriting(rows, path).save(format="csv", nullValue=null_word, **_WRITE_OPTIONS)
+    overwriting(rows, path).save(format="csv", nullValue=null_word, compression=compression, **_WRITE_OPTIONS)
     return read_written(rows.sparkSession, path, rows.schema, null_word)
 
 

@@ -14,6 +14,15 @@ SUCCESS_MARKER = "_SUCCESS"
 
 # Writer options that ask for the marker even where the cluster has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Writer options for the first of several writes that make up one output.
+LEAVE_UNMARKED = dict.fromkeys(MARK_SUCCESS, "false")
+
+# The session setting for the most lines of an uncompressed text output. The default is about what a spreadsheet opens.
+MAX_PLAIN_LINES = "spark.crossfoot.output.maxPlainLines"
+_PLAIN_LINES = 1_000_000
+
+# A file that is compressed, or whose records may span lines, is read by a single task, so files are kept small.
+RECORDS_PER_FILE = 1_000_000
 
 # What Spark leaves in an output folder, finished or not.
 _OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\w+=.*")
@@ -112,3 +121,8 @@ def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     if foreign:
         raise OccupiedFolderError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
     return rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static", path=path)
+
+
+def text_compression(spark: SparkSession, line_count: int) -> str:
+    """The codec for text or CSV files that list so many lines: "gzip" beyond `MAX_PLAIN_LINES`, or else "none"."""
+    return "gzip" if line_count > int(spark.conf.get(MAX_PLAIN_LINES, str(_PLAIN_LINES))) else "none"
