@@ -40,3 +40,32 @@ def test_a_cutover_writes_the_same_text_in_a_fraction_of_the_bytes(spark, tmp_pa
         text = "".join(part.read_text(encoding="utf-8") for part in parts_of(plain))
         assert unzipped(packed) == text
         assert sum(part.stat().st_size for part in parts_of(packed)) < len(text) / 3
+
+
+@pytest.fixture
+def export(tmp_path):
+    return write_export(tmp_path / "export", accounts=ACCOUNTS, journal_entries=JOURNAL)
+
+
+def test_a_stopped_run_resumes_beside_its_compressed_outputs(spark, store, export, tmp_path):
+    ledger, folder = Ledger.from_export(Export(spark, export)), str(tmp_path / "out")
+    with settings(spark, AS_IF_LONG):
+        with pytest.raises(OSError, match="disk full"):
+            migrate(StopsInSummary.new(store, folder), lambda: ledger, LENIENT)
+        finished = {part: part.stat().st_mtime_ns for part in parts_of(folder) if part.suffix == ".gz"}
+        run = migrate(Run.latest(store, folder), lambda: ledger, LENIENT)
+    assert finished and {part: part.stat().st_mtime_ns for part in finished} == finished
+    assert unzipped(run.report_dir) == REPORT
+    stages = [("load", 1, 20), ("transform", 1, 20), ("validate", 1, 3), ("summary", 2, 4), ("report", 2, 24)]
+    assert_same_rows(run.stage_overview(), stages)
+
+
+def test_a_report_counts_only_once_all_its_sections_are_written(spark, store, tmp_path):
+    run = Run.new(store, str(tmp_path))
+    sound, failing = (spark.sql(f"SELECT string({line}) AS line") for line in ("'row'", "raise_error('made-up crash')"))
+    with pytest.raises(Exception, match="made-up crash"):
+        write_sections(spark, ["title", sound, failing], run.report_dir, "gzip")
+    with pytest.raises(MissingTableError):
+        run.output("report")
+    write_sections(spark, ["title", sound, sound], run.report_dir, "gzip")
+    assert_same_rows(run.output("report"), [(1, "title"), (2, "row"), (3, "row")])
