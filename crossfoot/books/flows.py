@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from crossfoot.functions.money import total
 from crossfoot.migration.balances import identified, of_transactions, without_transactions
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.operators.page_rank import page_rank
-from crossfoot.session import shuffle_partitions
+from crossfoot.session import shuffle_partitions, tasks_for
 
 # Transactions with more lines than this are cut into tiles of about this many accounts per side.
 _TILE_SIZE = 256
@@ -22,12 +22,14 @@ def flows_between_accounts(journal: DataFrame, tile_size: int = _TILE_SIZE) -> D
     result, so a transaction never yields more pairs than the result has rows.
     """
     lines = identified(journal).where(F.col("amount") != 0).select("transaction_id", "account_number", "amount")
-    exceptions = checkpoint(
-        lines.groupBy("transaction_id")
-        .agg((F.sum("amount") == 0).alias("is_balanced"), F.count("*").alias("lines"))
-        .where(~F.col("is_balanced") | (F.col("lines") > tile_size))
+    is_exception = ~F.col("is_balanced") | (F.col("lines") > tile_size)
+    exceptions, counted = observing(
+        lambda transactions: checkpoint(transactions.where(is_exception)),
+        lines.groupBy("transaction_id").agg((F.sum("amount") == 0).alias("is_balanced"), F.count("*").alias("lines")),
+        total("lines", ~is_exception).alias("ordinary_lines"),
     )
-    ordinary = _whole_transactions(without_transactions(lines, exceptions))
+    tasks = tasks_for(journal.sparkSession, counted["ordinary_lines"])
+    ordinary = _whole_transactions(without_transactions(lines, exceptions), tasks)
     large = _tiles(of_transactions(lines, exceptions.where("is_balanced")), tile_size)
     sent = -F.col("sender.net") * F.col("receiver.net") / F.col("received")
     return (
@@ -52,11 +54,11 @@ def _nets(lines: DataFrame) -> DataFrame:
     )
 
 
-def _whole_transactions(lines: DataFrame) -> DataFrame:
+def _whole_transactions(lines: DataFrame, tasks: int) -> DataFrame:
     """A row per transaction with its `senders`, `receivers` and the total `received`, in one shuffle."""
     receives = F.col("receives")
     return (
-        _nets(lines.repartition("transaction_id"))
+        _nets(lines.repartition(tasks, "transaction_id"))
         .groupBy("transaction_id")
         .agg(
             F.collect_list(F.when(~receives, F.col("party"))).alias("senders"),

@@ -1,5 +1,6 @@
 """The Spark session and the shared folder in which jobs keep intermediate data."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROWS_PER_TASK = 500_000
+
 # Tuning only. No result depends on these, nor on the session's time zone or ANSI mode.
 _AT_STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -56,6 +59,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Into how many parts to cut a shuffle whose tasks hold their share of `row_count` rows in memory.
+
+    Spark itself goes by compressed bytes, and would give one task many millions of journal lines.
+    """
+    return max(shuffle_partitions(spark), math.ceil(row_count / _ROWS_PER_TASK))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which outlives any executor.
 

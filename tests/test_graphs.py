@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -17,7 +18,7 @@ from crossfoot.operators.page_rank import page_rank
 from crossfoot.operators.paths import follow_chains, reachable
 from crossfoot.operators.similarity import one_edit_apart
 from crossfoot.sources.export import Export
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, rows_of, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql, settings
 
 LINKS = "source long, target long"
 
@@ -103,6 +104,21 @@ def test_flows_are_the_same_when_transactions_are_cut_into_tiles(spark, sample):
     assert_matches_sql(tiled, sample, definition("account_flows"))
 
 
+def ring_of_accounts(spark, transactions):
+    """Transactions that each send 5 from one of three accounts to the next."""
+    return spark.range(2 * transactions).selectExpr(
+        "id div 2 AS transaction_id", "(id div 2 + id % 2) % 3 AS account_number", "id % 2 * 10 - 5 AS amount"
+    )
+
+
+@pytest.mark.parametrize("transactions, tasks", [(300, 6), (900, 18)])
+def test_a_longer_journal_is_netted_by_more_tasks(spark, monkeypatch, transactions, tasks):
+    monkeypatch.setattr("crossfoot.session._ROWS_PER_TASK", 100)
+    flows, each = flows_between_accounts(ring_of_accounts(spark, transactions)), transactions // 3
+    assert re.search(rf"hashpartitioning\(transaction_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(flows))
+    assert_same_rows(flows, [(account, (account + 1) % 3, 5.0 * each, each) for account in range(3)])
+
+
 @pytest.mark.parametrize("large_baskets", [3, 6])
 def test_rules_count_baskets_of_any_size(spark, large_baskets):
     draw = random.Random(2)
