@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from crossfoot.books.flows import flows_between_accounts
+from crossfoot.books.flows import flows_between_accounts, rank_accounts
 from crossfoot.books.queries import account_flow_rank
 from crossfoot.definitions import definition
 from crossfoot.operators.components import connected_components
@@ -119,6 +119,13 @@ def test_a_longer_journal_is_netted_by_more_tasks(spark, monkeypatch, transactio
     assert_same_rows(flows, [(account, (account + 1) % 3, 5.0 * each, each) for account in range(3)])
 
 
+def test_accounts_are_ranked_by_the_flows_of_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr("crossfoot.session._ROWS_PER_TASK", 100)
+    flows = flows_between_accounts(ring_of_accounts(spark, 450))
+    assert ", 9), REPARTITION_BY_NUM" in plan_of(flows)
+    assert_same_rows(rank_accounts(flows), [(account, 1 / 3, 1, 1) for account in range(3)])
+
+
 @pytest.mark.parametrize("large_baskets", [3, 6])
 def test_rules_count_baskets_of_any_size(spark, large_baskets):
     draw = random.Random(2)
