@@ -12,18 +12,25 @@ from crossfoot.session import work_folder
 from crossfoot.sources.csv_files import write_csv
 from crossfoot.sources.deliveries import accepted_lines
 from crossfoot.sources.export import Export
+from crossfoot.sources.folders import text_compression
+
+
+def _write_lines(export: Export, lines: DataFrame, path: str) -> DataFrame:
+    return write_csv(lines, path, compression=text_compression(export.spark, export.journal.count()))
 
 
 def transform_journal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write every line with its day, account name, debit, credit and validity flag."""
     export = Export(spark, data_dir)
-    return write_csv(transform(export.journal, export.accounts), f"{work_folder(spark, work_dir)}/transformed")
+    transformed = transform(export.journal, export.accounts)
+    return _write_lines(export, transformed, f"{work_folder(spark, work_dir)}/transformed")
 
 
 def invalid_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the lines that fail validation, with the reasons and the original date text."""
     export = Export(spark, data_dir)
-    return write_csv(explain_invalid(export.journal, export.accounts), f"{work_folder(spark, work_dir)}/invalid")
+    invalid = explain_invalid(export.journal, export.accounts)
+    return _write_lines(export, invalid, f"{work_folder(spark, work_dir)}/invalid")
 
 
 def unbalanced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def clean_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Write the migrated ledger: the valid lines outside all unbalanced transactions."""
     export = Export(spark, data_dir)
     migrated = quality.migrated_lines(export.journal, export.accounts)
-    return write_csv(migrated, f"{work_folder(spark, work_dir)}/clean")
+    return _write_lines(export, migrated, f"{work_folder(spark, work_dir)}/clean")
 
 
 def exclude_listed_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -69,3 +69,18 @@ def test_a_report_counts_only_once_all_its_sections_are_written(spark, store, tm
         run.output("report")
     write_sections(spark, ["title", sound, sound], run.report_dir, "gzip")
     assert_same_rows(run.output("report"), [(1, "title"), (2, "row"), (3, "row")])
+
+
+def test_the_ready_made_report_is_made_from_compressed_lines(spark, export, tmp_path):
+    expected = queries.migration_report(spark, export, str(tmp_path / "plain"), 25)
+    with settings(spark, AS_IF_LONG):
+        assert_same_rows(queries.migration_report(spark, export, str(tmp_path / "long"), 25), expected)
+    assert len(unzipped(tmp_path / "long/transformed").splitlines()) == 1 + len(JOURNAL)
+    assert unzipped(tmp_path / "long/report") == REPORT
+
+
+@pytest.mark.parametrize("query", [queries.transform_journal, queries.invalid_lines, queries.clean_lines])
+def test_compressed_lines_read_back_exactly(spark, awkward, tmp_path, query):
+    with settings(spark, AS_IF_LONG):
+        assert_matches_sql(query(spark, awkward, str(tmp_path)), awkward, definition(query.__name__))
+    assert unzipped(tmp_path).startswith("transaction_id,transaction_date,")
