@@ -84,3 +84,18 @@ def test_compressed_lines_read_back_exactly(spark, awkward, tmp_path, query):
     with settings(spark, AS_IF_LONG):
         assert_matches_sql(query(spark, awkward, str(tmp_path)), awkward, definition(query.__name__))
     assert unzipped(tmp_path).startswith("transaction_id,transaction_date,")
+
+
+def test_a_later_report_only_reads_the_compressed_outputs(spark, export, tmp_path):
+    folder, report = tmp_path / "earlier", str(tmp_path / "report")
+    outputs = f"{folder}/transformed", f"{folder}/validation"
+    with settings(spark, AS_IF_LONG):
+        queries.transform_journal(spark, export, str(folder))
+        queries.validate_balances(spark, export, str(folder))
+        written = {part: part.read_bytes() for part in parts_of(folder)}
+        assert not report_from_csv(spark, *outputs, report, 1, raise_at_gate=False).passed
+        assert not Path(report).exists()
+        assert report_from_csv(spark, *outputs, report, 25).passed
+    assert {part.suffix for part in parts_of(outputs[0])} == {".gz"}
+    assert {part: part.read_bytes() for part in parts_of(folder)} == written
+    assert unzipped(report) == REPORT
