@@ -1,6 +1,7 @@
 """The chance that auditors would reject a transaction, by logistic regression on their past verdicts."""
 
 import datetime
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,7 @@ from crossfoot.functions.dates import utc_day, utc_hour
 from crossfoot.functions.money import or_zero, total
 from crossfoot.migration.balances import identified, of_transactions
 from crossfoot.migration.transform import chart_numbers, in_year, with_chart, with_day
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import lookup, split_for_grouping
 from crossfoot.operators.lineage import checkpoint, observing
 
 TRAIN_BEFORE = datetime.datetime(2024, 10, 1, tzinfo=datetime.UTC)
@@ -103,12 +104,12 @@ def rejection_risk(
     features, verdicts = _features(year), checkpoint(deciding_verdicts(reviews, train_before))
     lines = identified(journal).withColumn("source", F.xxhash64(F.lower(F.trim("source_system"))))
     lines = lookup(lines, _source_odds(lines, verdicts.where(F.col("split") == "train")), "source")
-    transactions = checkpoint(
-        with_chart(with_day(lines), chart_numbers(accounts))
-        .groupBy("transaction_id")
+    described = (
+        part.groupBy("transaction_id")
         .agg(*(value.alias(name) for name, value in features.items()))
         .join(verdicts, "transaction_id", "left")
-        .fillna({"split": "unlabelled"})
+        for part in split_for_grouping(with_chart(with_day(lines), chart_numbers(accounts)), "transaction_id")
     )
+    transactions = checkpoint(reduce(DataFrame.union, described).fillna({"split": "unlabelled"}))
     risk = _fit(checkpoint(transactions.where(F.col("split") == "train")), list(features))
     return transactions.select("transaction_id", "split", "is_rejected", risk.alias("risk"))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from crossfoot.operators.key_filter import KeyFilter
 from crossfoot.operators.lineage import checkpoint, discard, observing
 from crossfoot.schemas import spare_name
-from crossfoot.session import broadcast_limit, shuffle_partitions
+from crossfoot.session import broadcast_limit, shuffle_partitions, tasks_for
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -125,6 +125,19 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def split_for_grouping(lines: DataFrame, key: str) -> list[DataFrame]:
+    """The lines in parts that share no key, each of which can be aggregated by `key` in bounded memory.
+
+    The lines of ordinary keys are dealt over as many tasks as their number needs. Those of hot keys stay
+    where they are, so that they are pre-aggregated and never meet in one task.
+    """
+    tasks, hot = tasks_for(lines.sparkSession, lines.count()), _hot_keys(lines, [key]).select(key)
+    if hot.isEmpty():
+        return [lines.repartition(tasks, key)]
+    matching = partial(join_on, lines, F.broadcast(hot), [key], null_safe=True)
+    return [matching("left_anti").repartition(tasks, key), matching("left_semi")]
+
+
 def _salt_all_keys(lines: DataFrame, table: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
     """Add the column `salt` to a stream of lines, and to copies of a much smaller table or stream."""
     chosen = F.pmod(F.hash(F.spark_partition_id(), *lines.columns), F.lit(_STREAM_SALTS))

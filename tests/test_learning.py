@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from crossfoot.learning import anomalies, behaviour, queries, risk, suggestions
 from crossfoot.migration.quality import migrated_lines
+from crossfoot.operators.joins import split_for_grouping
 from crossfoot.operators.lineage import checkpoint
 from crossfoot.sources.export import Export
-from tests.support import assert_same_rows, frame, sample_export
+from tests.support import assert_same_rows, frame, rows_per_task, sample_export
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,21 @@ def test_even_the_rarest_of_many_sources_get_their_own_risk(spark):
     assert always > never + 0.2
 
 
+def test_grouped_lines_are_dealt_by_their_number_and_a_huge_group_stays_spread(spark, monkeypatch):
+    monkeypatch.setattr("crossfoot.session._ROWS_PER_TASK", 50_000)
+    lines = spark.range(0, 900_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id div 3) AS transaction_id")
+    ordinary, hot = map(rows_per_task, split_for_grouping(lines, "transaction_id"))
+    assert (len(ordinary), sum(ordinary), len(hot), sum(hot)) == (18, 600_000, 8, 300_000)
+    assert max(ordinary + hot) <= 50_000
+
+
+def test_risks_are_the_same_when_long_transactions_are_described_apart(spark, awkward, monkeypatch):
+    expected = queries.review_risk_scores(spark, awkward)
+    monkeypatch.setattr("crossfoot.operators.joins._SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("crossfoot.operators.joins._HITS_PER_SALT", 2)
+    assert_same_rows(queries.review_risk_scores(spark, awkward), expected)
+
+
 def test_the_latest_decided_review_labels_a_transaction(spark, awkward):
     scored = queries.review_risk_scores(spark, awkward)
     assert all(0 <= row.risk <= 1 for row in scored.collect())
