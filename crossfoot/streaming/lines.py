@@ -1,9 +1,12 @@
 """Streams that pass on journal lines: transformed, without redeliveries, or held for review."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crossfoot.defaults import YEAR
 from crossfoot.migration.quality import flagged
@@ -29,17 +32,21 @@ def transform_arriving_lines(
 def drop_redelivered_lines(journal: DataFrame, output: Table) -> Stream:
     """Append each distinct row once, however long after the first a copy arrives.
 
-    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before
-    the shuffle, and a row is new if the first batch that saw it is also the latest.
+    Rows are checked against the state store one by one, so no task holds its share of a batch in memory.
     """
-    first_sightings = (
-        journal.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*journal.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-    return Stream(first_sightings, partial(append_once, output), "update")
+    return Stream(_thin_out_copies(journal).dropDuplicates(), partial(append_once, output))
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a mass of them does not reach the one task of their row."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # Arrow cannot group by nested values.
+    is_flat = all(isinstance(field.dataType, T.AtomicType) for field in rows.schema)
+    return rows.mapInArrow(distinct, rows.schema) if is_flat else rows
 
 
 def hold_rejected_lines(

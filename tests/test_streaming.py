@@ -93,6 +93,18 @@ def test_distinct_lines(feed, store, run_with_a_crash):
     feed.assert_gives(distinct.read(), "stream_dedup_lines")
 
 
+def test_distinct_lines_need_no_table_in_memory_and_copies_are_thinned_before_the_shuffle(spark, store, tmp_path):
+    memos = [None, "", " ", "a", "A", "\u00e9", "e\u0301"]
+    rows = [(1, None, 10, 5, None, None, None, memo) for memo in memos]
+    export, distinct = Export(spark, write_export(tmp_path / "in", journal_entries=rows * 1000)), store.table("lines")
+    journal = arriving_rows(spark, export.path("journal_entries"), EXPORT_TABLES["journal_entries"])
+    query = lines.drop_redelivered_lines(journal, distinct).start(str(tmp_path / "progress"))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.operatorName, state.customMetrics["numDroppedDuplicateRows"]) == ("dedupe", 0)
+    assert_same_rows(distinct.read(), arrow_table("journal_entries", rows))
+
+
 def hold_lines(feed, store):
     streams = feed.stream(), feed.stream("transaction_reviews")
     return lines.hold_rejected_lines(*streams, store.table("holds"), f"{store.path}/history")
