@@ -119,6 +119,8 @@ def _unique_runs(page: Page, spans: Iterable[Span]) -> list[list[str]]:
 
 def _uncovered(words: list[str], covered: bytearray) -> list[str]:
     """A mostly covered block goes with its short variable parts. Any other loses only long covered runs."""
+    if 1 not in covered:
+        return words
     if 2 * covered.count(1) >= len(words) and b"\0" * _LONG_RUN not in covered:
         return []
     kept, at = [], 0

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 Tool = TypeVar("Tool")
 
+_ZSTD_LEVEL = 3
+_SIZE_BYTES = 4
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text that every task can read: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -45,6 +48,22 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def compress_text(text: str) -> bytes:
+    """The text as it should cross a shuffle, whose own codec saves little on prose. Equal texts give equal bytes."""
+    encoded = text.encode()
+    return len(encoded).to_bytes(_SIZE_BYTES) + pa.Codec("zstd", _ZSTD_LEVEL).compress(encoded, asbytes=True)
+
+
+def decompress_texts(compressed: pa.ChunkedArray) -> pa.Array:
+    """The texts that `compress_text` was given, leaving out nulls."""
+    codec = pa.Codec("zstd")
+    texts = [
+        codec.decompress(value[_SIZE_BYTES:], int.from_bytes(value[:_SIZE_BYTES]), asbytes=True)
+        for value in compressed.drop_null().to_pylist()
+    ]
+    return pa.array(texts, pa.string())
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets that bound each text."""
     texts = texts.cast(pa.large_string())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crossfoot.llm.article import Repeat, main_text, phrases, token_stream
-from crossfoot.llm.batches import portions, text_or_empty
+from crossfoot.llm.batches import compress_text, decompress_texts, portions, text_or_empty
 from crossfoot.llm.host_repeats import read_places, repeated_places
 from crossfoot.llm.html_blocks import Page
 from crossfoot.llm.suffix_array import repeated_phrases
@@ -110,7 +110,7 @@ def _phrase_counts(shards: GroupedData, rules: RepeatRules) -> DataFrame:
     """On how many `pages` of its `host` each `phrase` is that reaches `min_share` in some shard."""
 
     def propose(shard: pa.Table) -> pa.Table:
-        streams = shard["stream"].combine_chunks().drop_null()
+        streams = decompress_texts(shard["stream"])
         is_whole_host = shard["shards"][0].as_py() == 1
         # The margin keeps rounding from losing a phrase that is exactly at the threshold.
         min_pages = max(rules.min_share * len(streams) - 1e-6, 1 + is_whole_host)
@@ -119,7 +119,7 @@ def _phrase_counts(shards: GroupedData, rules: RepeatRules) -> DataFrame:
 
     def count(shard: pa.Table, proposed: pa.Table) -> pa.Table:
         wanted, holders = {tuple(phrase.split(" ")) for phrase in proposed["phrase"].to_pylist()}, Counter()
-        for stream in shard["stream"].drop_null().to_pylist() if wanted else ():
+        for stream in decompress_texts(shard["stream"]).to_pylist() if wanted else ():
             # Every page holds the empty phrase, which thus counts the host's pages.
             holders.update([(), *wanted.intersection(phrases(stream.split(" "), rules.min_tokens))])
         found = pa.array(map(" ".join, holders), pa.string())
@@ -168,7 +168,7 @@ def _located(pages: DataFrame, *columns: str) -> DataFrame:
 def _distinct_streams(pages: DataFrame, shard_bytes: int) -> DataFrame:
     """Each different token `stream` of a `host` once, partitioned by its `shard`, one of the host's `shards`.
 
-    Further rows, without a stream, link each `page` to the `digest` of its stream.
+    Streams are as `compress_text` gives them. Further rows, without one, link each `page` to its stream's `digest`.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,18 +180,19 @@ def _distinct_streams(pages: DataFrame, shard_bytes: int) -> DataFrame:
                 if row["page"] in linked or not (stream := " ".join(token_stream(Page(row.pop("html"))))):
                     continue
                 row["digest"] = xxhash.xxh64_intdigest(f"{row['host']} {stream}".encode()) >> 1
-                rows += [row] if row["digest"] in seen else [row, row | {"page": None, "stream": stream}]
+                rows += [row] if row["digest"] in seen else [row, row | {"page": None, "stream": compress_text(stream)}]
                 seen.add(row["digest"])
                 linked.add(row["page"])
             text, number = batch["html"].type, pa.int64()
-            layout = pa.schema({"host": text, "shards": number, "page": number, "digest": number, "stream": text})
+            packed = pa.large_binary() if pa.types.is_large_string(text) else pa.binary()
+            layout = pa.schema({"host": text, "shards": number, "page": number, "digest": number, "stream": packed})
             yield pa.RecordBatch.from_pylist(rows, layout)
 
     located = _located(pages).dropna(subset="host")
     return (
         lookup(located, _large_hosts(located, shard_bytes), "host")
         .fillna({"shards": 1})
-        .mapInArrow(tokenize, "host string, shards long, page long, digest long, stream string")
+        .mapInArrow(tokenize, "host string, shards long, page long, digest long, stream binary")
         .withColumn("shard", F.pmod(F.coalesce("page", "digest"), F.col("shards")))
         .repartition("host", "shard")
         .distinct()

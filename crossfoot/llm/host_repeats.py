@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
 
+from crossfoot.llm.batches import decompress_texts
+
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "host string, shard long, bucket long, hashes binary, pages binary"
 _COUNTS_LAYOUT = pa.schema(
@@ -22,7 +24,7 @@ _COUNTS_LAYOUT = pa.schema(
 
 
 def repeated_places(shards: GroupedData, length: int) -> DataFrame:
-    """For each row of the shards (host, shard, shards, page, digest, stream): page, digest and `places`.
+    """For each row of the shards (host, shard, shards, page, digest, compressed stream): page, digest and `places`.
 
     `places` is for `read_places`, and null without a stream. A substring is long from `length` tokens on.
     """
@@ -56,7 +58,7 @@ class _Tokens:
     """The streams of a shard end to end. Long substrings start at `windows`; only shorter blocks are listed."""
 
     def __init__(self, shard: pa.Table, length: int):
-        streams = pc.split_pattern(shard["stream"].combine_chunks().drop_null(), " ")
+        streams = pc.split_pattern(decompress_texts(shard["stream"]), " ")
         words, self._bounds = streams.flatten().dictionary_encode(), streams.offsets.to_numpy()
         spellings, symbols = words.dictionary.cast(pa.binary()).to_numpy(False), words.indices.to_numpy()
         self._codes, self._length = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)[symbols], length

@@ -42,6 +42,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNTELLING_NAME = re.compile(r"(?:has|no|with|tag|category)[-_]|.*\d[a-zA-Z]")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_Description = tuple[list[str], set[str], bool]
+# Pages of one site repeat their attributes, so a task remembers what it read from some thousand short ones.
+_DESCRIBED: dict[str, _Description] = {}
+_MOST_DESCRIBED, _LONGEST_DESCRIBED = 4096, 256
+
 
 @dataclass(eq=False)
 class Element:
@@ -107,7 +112,7 @@ class Page:
             self._text.append(" ")
             self._after_break = True
             return True
-        classes, words, is_hidden = _describe(attributes)
+        classes, words, is_hidden = _DESCRIBED.get(attributes) or _describe(attributes)
         if tag in _INLINE:
             is_code = self._open["pre"] > 0
             is_skipped = not is_empty and (is_hidden or (not is_code and bool(words & _FURNITURE_WORDS)))
@@ -158,7 +163,7 @@ class Page:
             self._text, self._linked, self._after_break = [], 0, False
 
 
-def _describe(attributes: str) -> tuple[list[str], set[str], bool]:
+def _describe(attributes: str) -> _Description:
     """An element's classes, the words in its class, id and role, and whether it is hidden."""
     if not attributes:
         return [], set(), False
@@ -166,4 +171,9 @@ def _describe(attributes: str) -> tuple[list[str], set[str], bool]:
     classes = values.get("class", "").split()
     names = (*classes, values.get("id", ""), values.get("role", ""))
     words = {word.lower() for name in names if not _UNTELLING_NAME.match(name) for word in _NAME_WORD.findall(name)}
-    return classes, words, "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
+    description = classes, words, "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
+    if len(_DESCRIBED) >= _MOST_DESCRIBED:
+        _DESCRIBED.clear()
+    if len(attributes) <= _LONGEST_DESCRIBED:
+        _DESCRIBED[attributes] = description
+    return description

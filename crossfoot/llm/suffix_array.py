@@ -16,12 +16,22 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         step = min(sorted_depth, depth - sorted_depth)
         following = np.zeros_like(ranks)
         following[:-step] = ranks[step:] + 1
-        _, ranks = np.unique(ranks << 32 | following, return_inverse=True)
+        ranks = _dense_ranks(ranks * (ranks.max(initial=0) + 2) + following)
         sorted_depth += step
     order = np.sort(ranks << 32 | np.arange(len(ranks)))
     return order & 0xFFFFFFFF, order >> 32
 
 
+def _dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's number among the distinct keys. Where positions fit beside the keys, a far quicker sort does."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)[1]
+    ordered, ranks = np.sort(keys << bits | np.arange(len(keys))), np.empty_like(keys)
+    ranks[ordered & (2**bits - 1)] = np.cumsum(np.diff(ordered >> bits, prepend=-1) != 0) - 1
+    return ranks
+
+
 def repeated_phrases(streams: pa.Array, length: int, min_pages: float) -> list[str]:
     """The substrings of `length` tokens that occur in at least `min_pages` streams of space-separated tokens.
 

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crossfoot.llm.article import main_text, phrases
-from crossfoot.llm.extraction import RepeatRules, extract_main_text, host_boilerplate
+from crossfoot.llm.article import main_text, phrases, token_stream
+from crossfoot.llm.batches import decompress_texts
+from crossfoot.llm.extraction import RepeatRules, _distinct_streams, extract_main_text, host_boilerplate
 from crossfoot.llm.html_blocks import Page
 from crossfoot.llm.suffix_array import repeated_phrases, suffix_array
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -42,6 +43,21 @@ def test_suffixes_are_sorted_to_their_depth(symbols, depth):
     assert order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at : at + depth])
 
 
+def test_suffixes_of_a_huge_alphabet_are_sorted_too():
+    symbols = [2**30, 7, 2**30, 7, 2**30 - 1, 0, 2**30, 7, 7]
+    order, _ = suffix_array(np.array(symbols), 3)
+    assert order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at : at + 3])
+
+
+def test_token_streams_are_shuffled_compressed_and_whole(spark):
+    markups = [f"<p>{prose(seed, 2000)} é☺" for seed in range(3)]
+    pages = documents(spark, [(seed, "http://a.example/", markup) for seed, markup in enumerate(markups)], PAGES)
+    shuffled = _distinct_streams(pages, 2**22).toArrow()["stream"]
+    streams = sorted(" ".join(token_stream(Page(markup))) for markup in markups)
+    assert sum(map(len, shuffled.drop_null().to_pylist())) < 0.6 * sum(map(len, streams))
+    assert sorted(decompress_texts(shuffled).to_pylist()) == streams
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("abc", min_size=1, max_size=15), min_size=1, max_size=6), st.integers(1, 5), st.integers(1, 3))
 def test_repeats_are_counted_by_page(pages, length, min_pages):
