@@ -147,7 +147,13 @@ class _Stages:
 
     @cached_property
     def _balance_tests(self) -> tuple[DataFrame, dict[str, int]]:
-        """The transactions that fail to balance before or after the chart lookup, and the gate's counts."""
+        """The transactions that fail to balance before or after the chart lookup, and the gate's counts.
+
+        Finding them shuffles every transaction, so a resumed run takes them from its finished validation.
+        """
+        log, kept = self._run.log, self._run.failing_transactions
+        if log.has_finished("validate") and kept.exists():
+            return kept.read(), log.latest("validate").facts
         transactions = (
             quality.with_copies(self._journal, self._accounts)
             .groupBy("transaction_id")
@@ -184,12 +190,15 @@ class _Stages:
         with meanwhile(self._run.spark, lambda: self._balance_tests):
             self._write(transformed=self._transformed, invalid=explain_annotated(self._annotated, self._settings.year))
 
-    def validate(self) -> None:
-        """Write all unbalanced transactions, and the validation list."""
+    def validate(self) -> dict[str, int]:
+        """Write all unbalanced transactions and the validation list, and keep the tests' results for later attempts."""
+        run, (failing, counts) = self._run, self._balance_tests
         unbalanced = balances.with_difference(self._failing("is_balanced"))
         listed = balances.shortlist(unbalanced, self._settings.listed_transactions)
-        with meanwhile(self._run.spark, lambda: self._summary):
-            self._write(unbalanced=unbalanced, validation=listed)
+        publish = partial(self._write, unbalanced=unbalanced, validation=listed)
+        with meanwhile(run.spark, lambda: self._summary):
+            together(run.spark, publish, partial(run.failing_transactions.replace, failing))
+        return counts
 
     def summarise(self) -> None:
         """Write the final balance per account name."""

@@ -29,7 +29,8 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._adding = threading.Lock()
-        self.entries = [Entry(**json.loads(self._folder.read_note(name))) for name in self._folder.names()]
+        notes = [name for name in self._folder.names() if name.endswith(".json")]
+        self.entries = [Entry(**json.loads(self._folder.read_note(name))) for name in notes]
 
     def add(self, event: str, facts: dict[str, Any] | None = None, error: str | None = None) -> None:
         """Record an event of the current attempt; `START` begins the next one."""

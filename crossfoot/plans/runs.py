@@ -6,7 +6,7 @@ Every run has a folder of its own, so a failed run never stands beside an earlie
                unbalanced, validation      all unbalanced transactions; the first ten of them
                summary                     the final balance per account name
                clean, report               only if the gate passed
-               log                         the settings, and what became of each stage
+               log                         the settings, what became of each stage, and what the validation found
 
 For a long journal, the outputs that list its lines are compressed with gzip.
 """
@@ -26,7 +26,7 @@ from crossfoot.migration.report import read_report
 from crossfoot.plans.run_log import RunLog
 from crossfoot.sources.csv_files import read_written, write_csv
 from crossfoot.sources.folders import Folder, text_compression
-from crossfoot.sources.store import Store
+from crossfoot.sources.store import Store, Table
 
 # The output that each stage is known by.
 _STAGE_OUTPUTS = {
@@ -49,6 +49,7 @@ class Run:
         self.folder = f"{output_dir.rstrip('/')}/run-{number:06d}"
         self.report_dir = f"{self.folder}/report"
         self.log = RunLog(self.spark, f"{self.folder}/log")
+        self.failing_transactions = Table(self.spark, f"{self.folder}/log/failing_transactions")
 
     @classmethod
     def new(cls, store: Store, output_dir: str) -> Self:

@@ -1,11 +1,13 @@
 """Whole runs: their outputs, the gate, and resuming."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from crossfoot.cli import main
 from crossfoot.errors import QualityGateError, ResumeError, SchemaError
+from crossfoot.migration import quality
 from crossfoot.migration.report import report_from_csv
 from crossfoot.plans.load import Ledger
 from crossfoot.plans.migrate import Settings, migrate, migrate_csv
@@ -135,6 +137,25 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, store, tmp
         resume(LENIENT)
 
 
+@pytest.mark.parametrize("is_kept", [True, False])
+def test_a_resumed_run_balances_the_journal_again_only_if_no_result_was_kept(spark, store, tmp_path, is_kept):
+    # The repeated number makes the two balance tests disagree.
+    ledger = Ledger(frame(spark, "accounts", [*ACCOUNTS, (30, "Dues")]), frame(spark, "journal_entries", JOURNAL))
+    unstopped = migrate(Run.new(store, str(tmp_path)), lambda: ledger, LENIENT)
+    stopped = StopsInSummary.new(store, str(tmp_path))
+    if not is_kept:
+        stopped.failing_transactions = store.table("elsewhere")
+    with pytest.raises(OSError, match="disk full"):
+        migrate(stopped, lambda: ledger, LENIENT)
+
+    with mock.patch.object(quality, "with_copies", wraps=quality.with_copies) as balance_pass:
+        resumed = migrate(Run.latest(store, str(tmp_path)), lambda: ledger, LENIENT)
+    assert balance_pass.call_count == (0 if is_kept else 1)
+    assert (resumed.folder, resumed.gate) == (stopped.folder, unstopped.gate)
+    for name in ("summary", "clean", "report"):
+        assert_same_rows(resumed.output(name), unstopped.output(name))
+
+
 def test_an_error_in_work_done_ahead_counts_against_its_own_stage(spark, store, tmp_path, monkeypatch):
     def fail(*arguments):
         raise OSError("executor lost")
