@@ -1,11 +1,13 @@
 """How value moves between accounts."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.money import total
 from crossfoot.migration.balances import identified, of_transactions, without_transactions
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import lookup, split_for_grouping
 from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.operators.page_rank import page_rank
 from crossfoot.session import shuffle_partitions, tasks_for
@@ -22,15 +24,15 @@ def flows_between_accounts(journal: DataFrame, tile_size: int = _TILE_SIZE) -> D
     result, so a transaction never yields more pairs than the result has rows.
     """
     lines = identified(journal).where(F.col("amount") != 0).select("transaction_id", "account_number", "amount")
-    is_exception = ~F.col("is_balanced") | (F.col("lines") > tile_size)
-    exceptions, counted = observing(
-        lambda transactions: checkpoint(transactions.where(is_exception)),
-        lines.groupBy("transaction_id").agg((F.sum("amount") == 0).alias("is_balanced"), F.count("*").alias("lines")),
-        total("lines", ~is_exception).alias("ordinary_lines"),
+    is_large = F.col("lines") > tile_size
+    tiled, counted = observing(
+        lambda transactions: checkpoint(transactions.where(is_large)),
+        _sizes(lines),
+        total("lines", ~is_large).alias("ordinary_lines"),
     )
     tasks = tasks_for(journal.sparkSession, counted["ordinary_lines"])
-    ordinary = _whole_transactions(without_transactions(lines, exceptions), tasks)
-    large = _tiles(of_transactions(lines, exceptions.where("is_balanced")), tile_size)
+    ordinary = _whole_transactions(without_transactions(lines, tiled), tasks)
+    large = _tiles(of_transactions(lines, tiled), tile_size)
     sent = -F.col("sender.net") * F.col("receiver.net") / F.col("received")
     return (
         ordinary.unionByName(large)
@@ -44,6 +46,17 @@ def flows_between_accounts(journal: DataFrame, tile_size: int = _TILE_SIZE) -> D
     )
 
 
+def _sizes(lines: DataFrame) -> DataFrame:
+    """The number of `lines` of each transaction. A longer journal takes more tasks, not larger ones."""
+    parts = split_for_grouping(lines.select("transaction_id"), "transaction_id")
+    return reduce(DataFrame.union, (part.groupBy("transaction_id").agg(F.count("*").alias("lines")) for part in parts))
+
+
+def _received() -> Column:
+    """The aggregate `received`: the sum of a transaction's positive nets; null if it does not balance."""
+    return F.when(F.sum("net") == 0, total("net", F.col("receives")).cast("double")).alias("received")
+
+
 def _nets(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("transaction_id", "account_number")
@@ -55,7 +68,7 @@ def _nets(lines: DataFrame) -> DataFrame:
 
 
 def _whole_transactions(lines: DataFrame, tasks: int) -> DataFrame:
-    """A row per transaction with its `senders`, `receivers` and the total `received`, in one shuffle."""
+    """A row per balanced transaction with its `senders`, `receivers` and the total `received`, in one shuffle."""
     receives = F.col("receives")
     return (
         _nets(lines.repartition(tasks, "transaction_id"))
@@ -63,8 +76,9 @@ def _whole_transactions(lines: DataFrame, tasks: int) -> DataFrame:
         .agg(
             F.collect_list(F.when(~receives, F.col("party"))).alias("senders"),
             F.collect_list(F.when(receives, F.col("party"))).alias("receivers"),
-            total("net", receives).cast("double").alias("received"),
+            _received(),
         )
+        .where(F.isnotnull("received"))
     )
 
 
@@ -75,9 +89,9 @@ def _tiles(lines: DataFrame, tile_size: int) -> DataFrame:
     shapes = nets.groupBy("transaction_id").agg(
         F.ceil(F.count_if(~receives) / tile_size).alias("rows"),
         F.ceil(F.count_if(receives) / tile_size).alias("columns"),
-        total("net", receives).cast("double").alias("received"),
+        _received(),
     )
-    parties = lookup(nets, checkpoint(shapes), "transaction_id", "inner")
+    parties = lookup(nets, checkpoint(shapes.where(F.isnotnull("received"))), "transaction_id", "inner")
 
     def blocks(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("account_number"), F.col(f"{own}s")).alias(own)

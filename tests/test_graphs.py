@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,11 +15,22 @@ from crossfoot.books.queries import account_flow_rank
 from crossfoot.definitions import definition
 from crossfoot.operators.components import connected_components
 from crossfoot.operators.itemsets import association_rules
+from crossfoot.operators.lineage import observing
 from crossfoot.operators.page_rank import page_rank
 from crossfoot.operators.paths import follow_chains, reachable
 from crossfoot.operators.similarity import one_edit_apart
 from crossfoot.sources.export import Export
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql, settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    plan_of,
+    rows_of,
+    rows_per_task,
+    run_sql,
+    settings,
+)
 
 LINKS = "source long, target long"
 
@@ -126,6 +138,36 @@ def test_accounts_are_ranked_by_the_flows_of_all_tasks(spark, monkeypatch):
     assert_same_rows(rank_accounts(flows), [(account, 1 / 3, 1, 1) for account in range(3)])
 
 
+@pytest.mark.parametrize("transactions", [300, 900])
+def test_no_task_sizes_up_more_transactions_in_a_longer_journal(spark, monkeypatch, transactions):
+    monkeypatch.setattr("crossfoot.session._ROWS_PER_TASK", 100)
+    with mock.patch("crossfoot.books.flows.observing", wraps=observing) as first_pass:
+        flows_between_accounts(ring_of_accounts(spark, transactions))
+    held = rows_per_task(first_pass.call_args.args[1])
+    assert sum(held) == transactions and max(held) <= 100
+
+
+@pytest.mark.parametrize("tile_size", [1, 256])
+def test_only_balanced_transactions_flow_whether_tiled_or_not(spark, tile_size):
+    postings = {
+        1: [(10, -6), (20, 2), (20, 2), (None, 2), (30, None)],
+        2: [(10, -6), (20, 5)],
+        3: [(10, -1), (30, -1)],
+        4: [(20, 1), (30, 1)],
+        5: [(10, -3), (10, 3)],
+        None: [(10, -1), (20, 1)],
+    }
+    lines = [(number, None, *posting) for number, posted in postings.items() for posting in posted]
+    flows = flows_between_accounts(frame(spark, "journal_entries", lines), tile_size)
+    assert_same_rows(flows, [(10, 20, 4.0, 1), (10, None, 2.0, 1)])
+
+
+def test_a_huge_transaction_flows_beside_the_ordinary_ones(spark):
+    huge = spark.range(400_000).selectExpr("-1L", "id % 2", "id % 2 * 2 - 1")
+    flows = flows_between_accounts(ring_of_accounts(spark, 3).union(huge))
+    assert_same_rows(flows, [(0, 1, 200_005.0, 2), (1, 2, 5.0, 1), (2, 0, 5.0, 1)])
+
+
 @pytest.mark.parametrize("large_baskets", [3, 6])
 def test_rules_count_baskets_of_any_size(spark, large_baskets):
     draw = random.Random(2)
