@@ -55,14 +55,18 @@ def _ids(listed: DataFrame) -> DataFrame:
     return listed.select("transaction_id").distinct()
 
 
-def of_transactions(lines: DataFrame, listed: DataFrame) -> DataFrame:
-    """The lines whose transaction id is not null and is listed."""
-    return lookup_rare(lines, _ids(listed), "transaction_id", "left_semi")
+def of_transactions(lines: DataFrame, listed: DataFrame, *, store_candidates: bool = False) -> DataFrame:
+    """The lines whose transaction id is not null and is listed. `store_candidates` is as in `lookup_rare`."""
+    return lookup_rare(lines, _ids(listed), "transaction_id", "left_semi", store_candidates=store_candidates)
 
 
-def without_transactions(lines: DataFrame, listed: DataFrame) -> DataFrame:
-    """The lines whose transaction is not listed. A null id on the list removes the lines without an id."""
-    return lookup_rare(lines, _ids(listed), "transaction_id", "left_anti", null_safe=True)
+def without_transactions(lines: DataFrame, listed: DataFrame, *, store_candidates: bool = False) -> DataFrame:
+    """The lines whose transaction is not listed. A null id on the list removes the lines without an id.
+
+    `store_candidates` is as in `lookup_rare`.
+    """
+    ids = _ids(listed)
+    return lookup_rare(lines, ids, "transaction_id", "left_anti", null_safe=True, store_candidates=store_candidates)
 
 
 def with_listed(lines: DataFrame, listed: DataFrame) -> DataFrame:

@@ -27,15 +27,16 @@ def latest_revisions(corrections: DataFrame) -> DataFrame:
     return lookup(rows, highest, ["transaction_id", "revision"], "left_semi").distinct()
 
 
-def apply_revisions(journal: DataFrame, revisions: DataFrame) -> DataFrame:
+def apply_revisions(journal: DataFrame, revisions: DataFrame, *, store_candidates: bool = False) -> DataFrame:
     """The journal with each transaction of `latest_revisions` replaced, added or cancelled as a whole.
 
-    Lines that were never restated have `revision` 0.
+    Lines that were never restated have `revision` 0. `store_candidates` is as in `lookup_rare`.
     """
     if "revision" not in journal.columns:
         journal = journal.withColumn("revision", F.lit(0))
     restated = revisions.where(~F.col("is_void")).select(*JOURNAL_COLUMNS, "revision")
-    return without_transactions(journal, revisions).unionByName(restated, allowMissingColumns=True)
+    untouched = without_transactions(journal, revisions, store_candidates=store_candidates)
+    return untouched.unionByName(restated, allowMissingColumns=True)
 
 
 def migrated_changes(journal: DataFrame, accounts: DataFrame, corrections: DataFrame, year: int = YEAR) -> DataFrame:
@@ -60,7 +61,7 @@ def migrated_changes(journal: DataFrame, accounts: DataFrame, corrections: DataF
 def new_transactions(journal: DataFrame, delivery: DataFrame) -> DataFrame:
     """The delivered lines whose transaction id is not null and not in the journal."""
     # Narrowed to the delivered ids first, a large journal is only scanned for a small delivery.
-    stored = of_transactions(journal.select("transaction_id"), delivery)
+    stored = of_transactions(journal.select("transaction_id"), delivery, store_candidates=True)
     return without_transactions(identified(delivery), stored)
 
 

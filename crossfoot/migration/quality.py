@@ -38,10 +38,10 @@ def flagged(transformed: DataFrame, *, valid: bool) -> DataFrame:
     return transformed.where(F.col(FLAG) == int(valid))
 
 
-def clean(transformed: DataFrame, listed: DataFrame) -> DataFrame:
-    """The valid lines outside the listed transactions, without the flag."""
+def clean(transformed: DataFrame, listed: DataFrame, *, store_candidates: bool = False) -> DataFrame:
+    """The valid lines outside the listed transactions, without the flag. `store_candidates` is as in `lookup_rare`."""
     _check_columns(transformed, listed)
-    return without_transactions(flagged(transformed, valid=True).drop(FLAG), listed)
+    return without_transactions(flagged(transformed, valid=True).drop(FLAG), listed, store_candidates=store_candidates)
 
 
 def migrated_lines(journal: DataFrame, accounts: DataFrame, year: int = YEAR) -> DataFrame:

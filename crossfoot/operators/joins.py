@@ -85,12 +85,23 @@ def lookup(
 
 
 def lookup_rare(
-    lines: DataFrame, table: DataFrame, on: str, how: JoinType = "left", *, null_safe: bool = False
+    lines: DataFrame,
+    table: DataFrame,
+    on: str,
+    how: JoinType = "left",
+    *,
+    null_safe: bool = False,
+    store_candidates: bool = False,
 ) -> DataFrame:
     """`lookup` for a table that only a small share of the lines match. The table is computed once, now.
 
     If it is too large to broadcast, a Bloom filter of its keys lets most lines stay where they are,
     and only those that may match are shuffled.
+
+    Args:
+        store_candidates: `checkpoint` the lines that may match. Otherwise all lines are read once to look for
+            hot keys among those, and again to join them. It suits a caller that needs every column of the
+            lines, since none can be pruned from a checkpoint.
     """
     table, size = checkpoint_measured(table)
     join = partial(lookup, table=table, on=on, how=how, null_safe=null_safe, table_bytes=size)
@@ -100,7 +111,8 @@ def lookup_rare(
     listed = KeyFilter(table, [on])
     if not listed.is_selective:
         return join(lines)
-    joined = join(listed.candidates(lines))
+    candidates = listed.candidates(lines)
+    joined = join(checkpoint(candidates) if store_candidates else candidates)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(listed.others(lines), allowMissingColumns=True)

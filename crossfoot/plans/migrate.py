@@ -172,7 +172,8 @@ class _Stages:
 
     @cached_property
     def _summary(self) -> DataFrame:
-        counted = balances.without_transactions(balances.identified(self._journal), self._failing("is_counted"))
+        identified = balances.identified(self._journal)
+        counted = balances.without_transactions(identified, self._failing("is_counted"), store_candidates=True)
         of_year = balances.balances_by_name(counted, self._accounts).where(F.col("year") == self._settings.year)
         return of_year.select("account_name", "final_balance")
 
@@ -180,7 +181,7 @@ class _Stages:
     def _clean_lines(self) -> DataFrame:
         only_listed = self._settings.exclude_only_listed
         held_back = self._run.output("validation") if only_listed else self._failing("is_balanced")
-        return quality.clean(self._transformed, held_back)
+        return quality.clean(self._transformed, held_back, store_candidates=True)
 
     def _write(self, **outputs: DataFrame) -> None:
         together(self._run.spark, *(partial(self._run.write, name, rows) for name, rows in outputs.items()))

@@ -41,7 +41,7 @@ def rewrite_journal(store: Store) -> None:
     """Write the recorded revisions into the journal's own files. Until that ends, the old ones count."""
     if store.revisions.exists():
         store.revisions.replace(latest_revisions(store.revisions.read()))
-        store.journal.replace(apply_revisions(store.journal.read(), store.revisions.read()))
+        store.journal.replace(apply_revisions(store.journal.read(), store.revisions.read(), store_candidates=True))
 
 
 def merge_into_journal(store: Store, corrections: DataFrame) -> None:

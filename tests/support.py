@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,6 +146,16 @@ def shuffled_rows(rows: DataFrame) -> int:
     return written(rows._jdf.queryExecution().executedPlan())
 
 
+def counting(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to the counter whenever it is computed."""
+
+    def count() -> bool:
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -35,6 +35,25 @@ def test_filtering_out_the_lines_that_cannot_match_changes_no_result(spark, how,
         assert_same_rows(lookup_rare(lines, table, "key", how, null_safe=null_safe), expected)
 
 
+@pytest.mark.parametrize("how, null_safe", [("left", False), ("left_semi", False), ("left_anti", True)])
+def test_storing_the_lines_that_may_match_keeps_null_keys_and_repeats(spark, how, null_safe):
+    lines = spark.range(3000).selectExpr("nullif(id % 1000, 5) AS key", "nullif(id % 4, 0) AS value")
+    table = spark.range(0, 4000, 7).selectExpr("nullif(id % 1400, 7) AS key", "id AS fact")
+    expected = lookup(lines, table, "key", how, null_safe=null_safe).toArrow()
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(lookup_rare(lines, table, "key", how, null_safe=null_safe, store_candidates=True), expected)
+        assert lookup_rare(lines.limit(0), table, "key", how, null_safe=null_safe, store_candidates=True).isEmpty()
+
+
+def test_a_hot_key_is_spread_from_the_stored_lines_too(spark):
+    lines = spark.range(0, 1_000_000, numPartitions=16).selectExpr("if(id % 10 > 0, 7, id) AS key")
+    table = spark.range(1000).selectExpr("id AS key", "id AS fact")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": 16}):
+        sizes = rows_per_task(lookup_rare(lines, table, "key", store_candidates=True))
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < 500_000
+
+
 @pytest.mark.parametrize("rows, name, fits", [(100, "short", True), (100, "long" * 100, False), (1000, "", False)])
 def test_the_broadcast_limit_counts_rows_and_the_length_of_texts(spark, rows, name, fits):
     with settings(spark, {BROADCAST_LIMIT: "10k"}):
