@@ -47,6 +47,6 @@ def cut_over(
 def _receive(store: Store, delivery: str | DataFrame) -> DataFrame:
     if isinstance(delivery, str):
         return receive_journal(store, delivery)
-    parsed = parse_files(delivery)
+    parsed = parse_files(delivery, store_records=True)
     quarantine(store, parsed)
     return parsed.accepted

load_multiline_export: parse each delivered record once

Symptom: A load joined, split and checked every record again for type inference, for the quarantine and for the stored journal.
Evidence: On 6.0 million records those three stages took 29, 23 and 42 task seconds, two thirds of the run.
Fix: A load checkpoints the parsed records, with the raw text of rejected ones only, and the three steps read that; without rejects the quarantine needs no pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2643 -> 1223 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.65 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 13521 -> 5666 s, shuffle 0.15 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 33.90 -> 33.90 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 2679 -> 2036 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 5.66 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -73,7 +73,7 @@ def receive_journal(store: Store, path: str, rules: CsvRules = DEFAULT_RULES, *,
     if all(file.is_hidden or not file.size for file in files.values()):
         raise LoadError(f"{path} holds no readable file" + (f", only {', '.join(sorted(files)[:5])}" if files else ""))
     lines = deliveries.read_lines(store.spark, path, rules.multiline)
-    delivery = deliveries.parse_files(lines, rules, numbered_from_one=True)
+    delivery = deliveries.parse_files(lines, rules, numbered_from_one=True, store_records=True)
     unread = None
     if delivery.headers.count() != len(files):
         unread = deliveries.refusals(store.spark, files.items()).join(delivery.headers, "file_name", "left_anti")

@@ -20,7 +20,7 @@ from crossfoot.errors import LoadError
 from crossfoot.functions.csv_fields import NULL_WORDS, parse_amount, parse_key, split_record
 from crossfoot.functions.evaluation import once
 from crossfoot.operators.joins import checkpoint_measured, lookup
-from crossfoot.operators.lineage import checkpoint
+from crossfoot.operators.lineage import checkpoint, observing
 from crossfoot.schemas import AMOUNT, JOURNAL_COLUMNS, KEY
 from crossfoot.sources.column_types import with_inferred_types
 from crossfoot.sources.folders import File, Folder
@@ -208,21 +208,35 @@ class Delivery:
         return self.headers.where(~F.col("header_ok")).selectExpr("file_name", "header", "'bad_header' AS reason")
 
 
-def parse_files(lines: DataFrame, rules: CsvRules = DEFAULT_RULES, *, numbered_from_one: bool = False) -> Delivery:
+def parse_files(
+    lines: DataFrame, rules: CsvRules = DEFAULT_RULES, *, numbered_from_one: bool = False, store_records: bool = False
+) -> Delivery:
     """Parse numbered lines. An accepted line keeps its file_name and line_no, and extra columns as the rules say.
 
     Extra columns of equal name are one, and null for files that lack it. A name that is taken, also in
     another case or by an earlier field of the same header, gets a suffix: `memo`, `memo_2`.
+
+    With `store_records`, the lines are parsed now, into a `checkpoint`. Otherwise inferring the types and
+    each use of the accepted or the rejected records parses all of them again.
     """
     headers = file_headers(lines.where(F.col("line_no") == 1) if numbered_from_one else lines)
     extra = {} if rules.extra_columns == "drop" else _extra_columns(headers)
     layouts = headers.withColumn("extras_at", F.array(*extra.values())) if extra else headers
-    records = parse_journal(lines, layouts, rules)
+    records, may_have_rejects = parse_journal(lines, layouts, rules), True
+    if store_records:
+        records, may_have_rejects = _checkpoint_records(records)
     values = (F.get("extras", index).alias(name) for index, name in enumerate(extra))
     sound = accepted(records, "file_name", "line_no", *values)
     if rules.extra_columns == "infer":
         sound = with_inferred_types(sound, [name for name in extra if name not in rules.text_columns], rules.null_words)
-    return Delivery(headers, sound, rejected(records))
+    return Delivery(headers, sound, rejected(records if may_have_rejects else records.limit(0)))
+
+
+def _checkpoint_records(records: DataFrame) -> tuple[DataFrame, bool]:
+    """A `checkpoint` of `parse_journal` in which only rejected records keep their text, and whether there are any."""
+    slim = records.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    stored, found = observing(checkpoint, slim, F.count("reason").alias("rejects"))
+    return stored, found["rejects"] > 0
 
 
 def _extra_columns(headers: DataFrame) -> dict[str, Column]:

@@ -3,10 +3,20 @@
 import pytest
 
 from crossfoot.definitions import definition
+from crossfoot.plans.load import REJECTED_RECORDS, receive_journal
 from crossfoot.plans.queries import run_cutover
+from crossfoot.sources import deliveries
 from crossfoot.sources.store import JournalTable, Table
 from tests.small_ledger import ACCOUNTS, JOURNAL, JOURNAL_HEADER
-from tests.support import BROADCAST_LIMIT, assert_matches_sql, counting, settings, write_export
+from tests.support import (
+    AS_IF_LARGE,
+    BROADCAST_LIMIT,
+    assert_matches_sql,
+    assert_same_rows,
+    counting,
+    settings,
+    write_export,
+)
 
 # The chart fits this limit, but a list of a hundred transactions does not.
 LONG_LISTS = {BROADCAST_LIMIT: "1k"}
@@ -37,3 +47,29 @@ def test_a_cutover_makes_no_pass_over_the_journal_just_to_find_hot_keys(spark, t
     assert_matches_sql(summary, export, definition("run_cutover"))
     assert summary.first().passed
     assert lines_read.value <= 12 * len(LINES)
+
+
+# Each record's text, with its transaction_id, related_id and memo.
+RECORDS = [
+    ('1,2024-01-01,10,5,7,"two\r\n""lines"""', (1, 7, 'two\r\n"lines"')),
+    ("1,2024-01-01,10,-5,NA, x ", (1, None, " x ")),
+    ("1,2024-01-01,10,-5,NA, x ", (1, None, " x ")),
+    ("NA,NA,NA,NA,NA,NA", (None, None, None)),
+]
+# Made-up damage. The word in related_id must not make that column text, since its record is rejected.
+DAMAGED = [('2,2024-01-01,10,abc,word,"a\nb"', "bad_amount"), ("3,2024-01-01", "field_count")]
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+@pytest.mark.parametrize("sound, damaged", [(RECORDS, DAMAGED), (RECORDS, []), ([], [])])
+def test_a_load_parses_each_record_once(spark, store, tmp_path, monkeypatch, sound, damaged, session):
+    parsed, parse = spark.sparkContext.accumulator(0), deliveries.parse_journal
+    monkeypatch.setattr(deliveries, "parse_journal", lambda *arguments: counting(parse(*arguments), parsed))
+    path = tmp_path / "journal.csv"
+    path.write_bytes("\n".join([f"{JOURNAL_HEADER},related_id,memo", *(text for text, _ in sound + damaged)]).encode())
+    rules = deliveries.CsvRules(multiline=True, extra_columns="infer", text_columns=("memo",))
+    with settings(spark, session):
+        store.journal.replace(receive_journal(store, str(path), rules))
+    assert_same_rows(store.journal.read().select("transaction_id", "related_id", "memo"), [row for _, row in sound])
+    assert_same_rows(store.table(REJECTED_RECORDS).read().select("line_text", "reason"), damaged)
+    assert parsed.value == len(sound + damaged)
