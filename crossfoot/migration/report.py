resume_migration: drop the passes that attempts and the overview repeated

Symptom: A run that stopped and resumed counted the journal in both attempts, prepared the clean lines in both, and read its outputs again to count them.
Evidence: On 6.0 million journal lines, 35.8 of 101.8 million rows read went to two repeated counts, one discarded preparation and the stage overview.
Fix: Row counts are logged at the load and as outputs are written, and reused while the files are unchanged; the clean lines are prepared only once the gate has passed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2508 -> 2602 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 5.24 GB, longest task 72 -> 64 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 14227 -> 10750 s, shuffle 5.27 -> 5.23 GB, spill 0.34 -> 0.00 GB, read 46.11 -> 34.99 GB, longest task 128 -> 91 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2952 -> 2092 s, shuffle 2.83 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 5.68 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,6 +7,7 @@ Aligned lines are mostly padding, so the report of a long journal is compressed
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from crossfoot.migration.balances import VALIDATION_COLUMNS
 from crossfoot.migration.quality import Gate, line_counts, with_clean
 from crossfoot.migration.transform import CLEAN_COLUMNS
 from crossfoot.operators.concurrency import together
+from crossfoot.operators.lineage import observing
 from crossfoot.operators.text_table import TextTable, longest_cells, render_table
 from crossfoot.schemas import TRANSFORMED, VALIDATION
 from crossfoot.sources.csv_files import read_csv
@@ -48,8 +50,11 @@ def metric_lines(figure: Callable[[str], Column] = F.col) -> list[Column]:
 
 def write_sections(
     spark: SparkSession, sections: Sequence[str | Column | DataFrame], path: str, compression: str = "none"
-) -> None:
-    """Overwrite `path` with a UTF-8 text made of constant texts and of tables with the column `line`."""
+) -> int:
+    """Overwrite `path` with a UTF-8 text made of constant texts and of tables with the column `line`.
+
+    Return how many lines are not blank. A table's row counts as one line.
+    """
     numbered = [(f"{number:02d}", section) for number, section in enumerate(sections, start=1)]
     texts = [
         F.struct(F.lit(number).alias("section"), F.lit(section).alias("line"))
@@ -58,16 +63,23 @@ def write_sections(
     ]
     lines = spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*texts)))
     options = {"format": "text", "compression": compression, "maxRecordsPerFile": RECORDS_PER_FILE, **LEAVE_UNMARKED}
-    overwriting(lines, path).save(partitionBy="section", **options)
+    filled = F.sum(F.regexp_count("line", F.lit(r"[^\r\n]+"))).alias("lines")
+    _, found = observing(lambda rows: overwriting(rows, path).save(partitionBy="section", **options), lines, filled)
     # Tables go straight into their subfolders, because a partitioned write would sort all lines of each task.
     tables = [
-        partial(section.write.save, f"{path}/section={number}", **options)
+        partial(_write_table, section, f"{path}/section={number}", **options)
         for number, section in numbered
         if isinstance(section, DataFrame)
     ]
-    if tables:
-        together(spark, *tables)
+    table_lines = together(spark, *tables) if tables else []
     Folder(spark, path).write_note(SUCCESS_MARKER, "")
+    return found["lines"] + sum(table_lines)
+
+
+def _write_table(table: DataFrame, path: str, **options: Any) -> int:
+    """Write the lines of a table, and return how many are not blank."""
+    filled = F.count_if(F.col("line") != "").alias("lines")
+    return observing(lambda rows: rows.write.save(path, **options), table, filled)[1]["lines"]
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -109,8 +121,8 @@ def gate_and_report(
     return gate
 
 
-def write_report(gate: Gate, migrated: TextTable, validation: DataFrame, path: str) -> None:
-    """Write the title, the gate's figures, the clean lines and the validation list."""
+def write_report(gate: Gate, migrated: TextTable, validation: DataFrame, path: str) -> int:
+    """Write the title, the gate's figures, the clean lines and the validation list, and count the non-blank lines."""
     listed = render_table(validation.select(*VALIDATION_COLUMNS).orderBy("transaction_id"))
     sections = [
         f"{_TITLE}\n",
@@ -123,4 +135,4 @@ def write_report(gate: Gate, migrated: TextTable, validation: DataFrame, path: s
         listed.body,
     ]
     spark = validation.sparkSession
-    write_sections(spark, sections, path, text_compression(spark, gate.total_records))
+    return write_sections(spark, sections, path, text_compression(spark, gate.total_records))

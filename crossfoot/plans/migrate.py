@@ -116,7 +116,7 @@ def _check_resumable(run: Run, settings: Settings) -> None:
 
 def _load(run: Run, offer: Callable[[], Ledger]) -> dict[str, Any]:
     loaded = ensure_loaded(run.store, offer)
-    return {"loaded": loaded, "parts": _stored_parts(run.store)}
+    return {"loaded": loaded, "parts": _stored_parts(run.store), "rows": run.store.journal.read().count()}
 
 
 class _Stages:
@@ -124,6 +124,7 @@ class _Stages:
 
     While a stage writes, it prepares the input of the next. That publishes nothing, and if it fails
     the next stage tries again, so an error is always logged against the stage that it belongs to.
+    The clean lines wait for the gate, since preparing them can take a pass over the journal.
     """
 
     def __init__(self, run: Run, settings: Settings):
@@ -203,9 +204,7 @@ class _Stages:
 
     def summarise(self) -> None:
         """Write the final balance per account name."""
-        summary = self._summary
-        with meanwhile(self._run.spark, lambda: self._clean_lines):
-            self._write(summary=summary)
+        self._write(summary=self._summary)
 
     def gate_and_report(self) -> None:
         """Log the gate's figures, and only if it passes write the clean lines and the report."""
@@ -218,4 +217,5 @@ class _Stages:
         gate.enforce()
         written, longest = observing(partial(run.write, "clean"), self._clean_lines, *longest_cells(CLEAN_COLUMNS))
         if gate.has_report:
-            write_report(gate, render_table(written, longest), validation, run.report_dir)
+            line_count = write_report(gate, render_table(written, longest), validation, run.report_dir)
+            run.log_output("report", line_count)

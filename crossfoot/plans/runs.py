@@ -12,8 +12,9 @@ For a long journal, the outputs that list its lines are compressed with gzip.
 """
 
 import re
+from contextlib import suppress
 from functools import cached_property, partial, reduce
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from crossfoot.errors import MissingTableError
 from crossfoot.functions.money import total
 from crossfoot.migration.quality import Gate
 from crossfoot.migration.report import read_report
+from crossfoot.operators.lineage import observing
 from crossfoot.plans.run_log import RunLog
 from crossfoot.sources.csv_files import read_written, write_csv
 from crossfoot.sources.folders import Folder, text_compression
@@ -62,15 +64,34 @@ class Run:
         return cls(store, output_dir, max(_latest_number(store, output_dir), 1))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the named CSV output, log its column types, and return the rows as written."""
+        """Replace the named CSV output, log its column types and size, and return the rows as written."""
         compression = self._line_compression if name in _LINE_OUTPUTS else "none"
-        written = write_csv(rows, f"{self.folder}/{name}", compression=compression)
-        self.log.add(f"wrote {name}", {"columns": rows.schema.simpleString()})
+        save = partial(write_csv, path=f"{self.folder}/{name}", compression=compression)
+        written, found = observing(save, rows, F.count("*").alias("rows"))
+        self.log_output(name, found["rows"], columns=rows.schema.simpleString())
         return written
 
+    def log_output(self, name: str, row_count: int, **facts: Any) -> None:
+        """Record a finished output, so that no later stage or attempt has to read it just to count its rows."""
+        self.log.add(f"wrote {name}", {**facts, "rows": row_count, "bytes": self._bytes_of(name)})
+
+    def _bytes_of(self, name: str) -> int:
+        return sum(file.size for file in Folder(self.spark, f"{self.folder}/{name}").files() if not file.is_hidden)
+
+    def _logged_count(self, name: str) -> int | None:
+        """An output's row count from the log; None if there is none, or if the output's files have changed since."""
+        if name == "journal":
+            entry = self.log.latest("load")
+            is_current = self.log.has_finished("load") and entry.facts["parts"]["journal"] == self.store.journal.parts()
+        else:
+            entry, is_finished = self.log.latest(f"wrote {name}"), Folder(self.spark, self.folder).has_finished(name)
+            is_current = entry and is_finished and entry.facts.get("bytes") == self._bytes_of(name)
+        return entry.facts.get("rows") if is_current else None
+
     @cached_property
     def _line_compression(self) -> str:
-        return text_compression(self.spark, self.store.journal.read().count())
+        logged = self._logged_count("journal")
+        return text_compression(self.spark, self.store.journal.read().count() if logged is None else logged)
 
     def output(self, name: str) -> DataFrame:
         """The rows of a finished output; "journal" is the stored journal."""
@@ -118,10 +139,11 @@ class Run:
         return reduce(DataFrame.union, rows).fillna({"row_count": 0})
 
     def _counted(self, output: str, *labels: Column) -> DataFrame:
-        try:
-            return self.output(output).agg(*labels, F.count("*").alias("row_count"))
-        except MissingTableError:
-            return self.spark.range(1).select(*labels, F.lit(None).cast("bigint").alias("row_count"))
+        logged = self._logged_count(output)
+        if logged is None:
+            with suppress(MissingTableError):
+                return self.output(output).agg(*labels, F.count("*").alias("row_count"))
+        return self.spark.range(1, numPartitions=1).select(*labels, F.lit(logged).cast("bigint").alias("row_count"))
 
 
 def _latest_number(store: Store, output_dir: str) -> int:

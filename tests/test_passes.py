@@ -1,10 +1,16 @@
 """How often loads and runs pass over their lines. The ledgers here are made up for the tests."""
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
 
 from crossfoot.definitions import definition
-from crossfoot.plans.load import REJECTED_RECORDS, receive_journal
+from crossfoot.migration import quality
+from crossfoot.plans.load import REJECTED_RECORDS, Ledger, receive_journal
+from crossfoot.plans.migrate import migrate
 from crossfoot.plans.queries import run_cutover
+from crossfoot.plans.runs import Run
 from crossfoot.sources import deliveries
 from crossfoot.sources.store import JournalTable, Table
 from tests.small_ledger import ACCOUNTS, JOURNAL, JOURNAL_HEADER
@@ -14,9 +20,12 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     counting,
+    frame,
+    plan_of,
     settings,
     write_export,
 )
+from tests.test_migrate import LENIENT, StopsInSummary
 
 # The chart fits this limit, but a list of a hundred transactions does not.
 LONG_LISTS = {BROADCAST_LIMIT: "1k"}
@@ -73,3 +82,36 @@ def test_a_load_parses_each_record_once(spark, store, tmp_path, monkeypatch, sou
     assert_same_rows(store.journal.read().select("transaction_id", "related_id", "memo"), [row for _, row in sound])
     assert_same_rows(store.table(REJECTED_RECORDS).read().select("line_text", "reason"), damaged)
     assert parsed.value == len(sound + damaged)
+
+
+def test_a_resumed_run_counts_its_outputs_without_reading_them(spark, store, tmp_path, lines_read):
+    accounts = frame(spark, "accounts", [*ACCOUNTS, (30, "two\r\n\nlines"), (31, ""), (None, None)])
+    ledger = Ledger(accounts, frame(spark, "journal_entries", [*LINES, (None, None, None, None)]))
+    with mock.patch.object(quality, "clean", wraps=quality.clean) as clean, pytest.raises(OSError, match="disk full"):
+        migrate(StopsInSummary.new(store, str(tmp_path)), lambda: ledger)
+    assert not clean.called
+    run = migrate(Run.latest(store, str(tmp_path)), lambda: ledger)
+    # The count, the balance tests, and the transformed, invalid, summary and clean outputs.
+    assert lines_read.value == 6 * ledger.journal.count()
+
+    overview = Run.latest(store, str(tmp_path)).stage_overview()
+    assert "FileScan" not in plan_of(overview)
+    outputs = ("journal", "transformed", "validation", "summary", "report")
+    assert [row.row_count for row in overview.collect()] == [run.output(name).count() for name in outputs]
+
+
+def test_the_outputs_of_an_empty_journal_count_no_rows(spark, store, tmp_path):
+    ledger = Ledger(frame(spark, "accounts", []), frame(spark, "journal_entries", []))
+    run = migrate(Run.new(store, str(tmp_path)), lambda: ledger)
+    assert_same_rows(run.stage_overview().select("row_count"), [(0,)] * 5)
+
+
+def test_outputs_that_have_changed_or_have_no_logged_count_are_read(spark, store, tmp_path):
+    ledger = Ledger(frame(spark, "accounts", ACCOUNTS), frame(spark, "journal_entries", JOURNAL))
+    run = migrate(Run.new(store, str(tmp_path)), lambda: ledger, LENIENT)
+    store.journal.append(ledger.journal)
+    Path(run.folder, "summary", "part-more.csv").write_text("account_name,final_balance\nTips,1.00\n")
+    Path(run.report_dir, "_SUCCESS").unlink()
+    run.log.latest("wrote transformed").facts.pop("rows", None)
+    counts = [("load", 40), ("transform", 20), ("validate", 3), ("summary", 5), ("report", 0)]
+    assert_same_rows(run.stage_overview().drop("attempt"), counts)
